@@ -99,9 +99,8 @@ def _by_bracketing(
 
     cells = _bracketed_histogram(df, keys, value, list(fractions.values()))
     ranked = with_running_total(cells, keys, ["_low"], F.col("_weight"), "_through")
-    return ranked.groupBy(*keys).agg(
-        *[_between(position(p, F.col("_n")), value_at).alias(name) for name, p in fractions.items()]
-    )
+    found = [_between(position(p, F.col("_n")), value_at).alias(name) for name, p in fractions.items()]
+    return ranked.groupBy(*keys, "_n").agg(*found).drop("_n")
 
 
 def _bracketed_histogram(df: DataFrame, keys: Sequence[str], value: str, fractions: list[float]) -> DataFrame:
