@@ -1,27 +1,35 @@
-"""The command line: ``python -m quadra panel|train|score|run|ingest``."""
+"""The command line. ``python -m quadra --help`` lists the jobs."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from quadra.models.boosted_trees import Boosting
+from quadra.models.elastic_net import Penalty
+from quadra.models.forecast import DEFAULT_HORIZON
 from quadra.operators.split import DEFAULT_FRACTION
 from quadra.plans.end_to_end import run_end_to_end
+from quadra.plans.forecast_job import run_forecast_job
 from quadra.plans.panel_job import DEFAULT_PANEL, LISTINGS_IN_BASE_DIR, run_panel_job
+from quadra.plans.refresh_job import run_listing_load, run_update_load
 from quadra.plans.scoring_job import run_scoring_job
 from quadra.plans.training_job import DEFAULT_REPORT, TrainingOptions, run_training_job
+from quadra.queries.catalog import all_queries
 from quadra.runtime import session_builder
 from quadra.schema import SALE, InputError
 from quadra.sources.artifacts import DEFAULT_ARTIFACTS_DIR
 from quadra.sources.deliveries import watch_files
 from quadra.sources.inputs import LISTING_FORMATS, PANEL_FORMATS
 from quadra.sources.reports import REPORT_FORMATS
+from quadra.sources.tables import write_table
 from quadra.streaming.listings import FileIngest
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name. Faulty input ends it with one line of explanation."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
@@ -33,32 +41,65 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _panel(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_panel_job(spark, args.input, args.output, base_dir=args.base_dir, **_panel_options(args))
+    """Build the monthly panel from listings."""
+    run_panel_job(spark, args.input, args.output, base_dir=args.base_dir, month_end=args.month_end, **_listings(args))
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train both models on a panel, report their errors and save the better one."""
     options = _training_options(args, line=args.line_column, date_format=args.date_format)
     run = run_training_job(spark, args.input, args.output, args.artifacts_dir, options, args.format)
     run.report.by_model.orderBy("rank").show()
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the panel and train on it, resuming from the panel after a stop."""
+    options = _training_options(args)
+    run = run_end_to_end(spark, args.input, args.output, month_end=args.month_end, options=options, **_listings(args))
+    run.report.by_model.orderBy("rank").show()
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    layout = {"line": args.line_column, "date_format": args.date_format, "input_format": args.format}
-    run_scoring_job(spark, args.input, args.output, args.artifacts_dir, **layout)
+    """Score every row of a panel with the saved model."""
+    run_scoring_job(spark, args.input, args.output, args.artifacts_dir, **_layout(args))
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    run = run_end_to_end(spark, args.input, args.output, **_panel_options(args), options=_training_options(args))
-    run.report.by_model.orderBy("rank").show()
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast each series of a panel beyond its last month."""
+    run_forecast_job(spark, args.input, args.output, args.months, **_layout(args))
+
+
+def _add_listings(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one more load of listings into a stored panel and publish it."""
+    run_listing_load(spark, args.input, args.table, args.label, args.output, **_listings(args))
+
+
+def _apply_updates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge restated and new rows into a stored panel and publish it."""
+    run_update_load(spark, args.input, args.table, args.label, args.output, initial_panel=args.initial_panel)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the listings of arriving JSON files to a table, each exactly once."""
     files = watch_files(spark, args.input, args.files_per_batch)
     FileIngest(spark, args.output).start(files, args.interval).awaitTermination()
 
 
-def _panel_options(args: argparse.Namespace) -> dict:
-    return {"offer": args.offer, "month_end": args.month_end, "input_format": args.format}
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = all_queries()[args.name](spark, args.tables)
+    if args.output:
+        write_table(result, args.output)
+    else:
+        result.show()
+
+
+def _listings(args: argparse.Namespace) -> dict:
+    return {"offer": args.offer, "input_format": args.format}
+
+
+def _layout(args: argparse.Namespace) -> dict:
+    return {"line": args.line_column, "date_format": args.date_format, "input_format": args.format}
 
 
 def _training_options(args: argparse.Namespace, **layout) -> TrainingOptions:
@@ -66,60 +107,103 @@ def _training_options(args: argparse.Namespace, **layout) -> TrainingOptions:
         frac_train=args.frac_train,
         past_only=args.past_only,
         exclude=tuple(args.exclude),
-        boosting=Boosting(max_trees=args.max_trees, tolerance=args.tolerance),
+        boosting=Boosting(args.max_trees, args.learning_rate, args.max_depth, tolerance=args.tolerance),
+        penalty=Penalty(args.alpha, args.l1_ratio),
         report_format=args.report_format,
         **layout,
     )
 
 
 def _parser() -> argparse.ArgumentParser:
-    listings = argparse.ArgumentParser(add_help=False)
-    listings.add_argument("--offer", default=SALE, help="offer type to keep (default: %(default)s)")
-    listings.add_argument("--month-end", action="store_true", help="date each month on its last day")
-    listings.add_argument("--format", choices=LISTING_FORMATS, help="default: by extension, else json")
-
-    layout = argparse.ArgumentParser(add_help=False)
-    layout.add_argument("--input", default=DEFAULT_PANEL, help="the panel (default: %(default)s)")
-    layout.add_argument("--format", choices=PANEL_FORMATS, help="default: by extension, else csv")
-    layout.add_argument("--line-column", help="column that gives the row order")
-    layout.add_argument("--date-format", help="Spark datetime pattern, for dates other than YYYY-MM-DD")
-    layout.add_argument("--artifacts-dir", default=DEFAULT_ARTIFACTS_DIR, help="home of models/ and specs/")
-
-    fitting = argparse.ArgumentParser(add_help=False)
-    fitting.add_argument("--frac-train", type=float, default=DEFAULT_FRACTION, help="date quantile to cut at")
-    fitting.add_argument("--past-only", action="store_true", help="use nothing from the predicted month")
-    fitting.add_argument("--exclude", nargs="*", default=[], metavar="COLUMN", help="never use as a feature")
-    fitting.add_argument("--max-trees", type=int, default=Boosting.max_trees)
-    fitting.add_argument("--tolerance", type=float, default=Boosting.tolerance, help="lower grows more trees")
-    fitting.add_argument("--report-format", choices=REPORT_FORMATS, default="parquet")
-
     parser = argparse.ArgumentParser(prog="quadra", description="Property price panels and models on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, job: Callable, *option_groups: Callable, **details) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__, **details)
+        options.set_defaults(job=job)
+        for add_options in option_groups:
+            add_options(options)
+        return options
 
-    panel = commands.add_parser("panel", parents=[listings], help="build the monthly panel from listings")
+    panel = command("panel", _panel, _add_listing_options, _add_month_end)
     source = panel.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", help="a file or folder of listings")
     source.add_argument("--base-dir", help=f"a folder that holds {LISTINGS_IN_BASE_DIR}")
     panel.add_argument("--output", default=DEFAULT_PANEL, help="folder of CSV parts (default: %(default)s)")
-    panel.set_defaults(job=_panel)
 
-    train = commands.add_parser("train", parents=[layout, fitting], help="train, report and save a model")
+    train = command("train", _train, _add_panel_options, _add_artifacts_dir, _add_fitting_options)
     train.add_argument("--output", default=DEFAULT_REPORT, help="report folder (default: %(default)s)")
-    train.set_defaults(job=_train)
-
-    score = commands.add_parser("score", parents=[layout], help="score a panel with the saved model")
-    score.add_argument("--output", required=True, help="table of scores")
-    score.set_defaults(job=_score)
 
-    run = commands.add_parser("run", parents=[listings, fitting], help="panel and train, resumable in between")
+    run = command("run", _run, _add_listing_options, _add_month_end, _add_fitting_options)
     run.add_argument("--input", required=True, help="a file or folder of listings")
     run.add_argument("--output", required=True, help="folder for the panel, the report and the model")
-    run.set_defaults(job=_run)
 
-    ingest = commands.add_parser("ingest", help="append the listings of arriving JSON files to a table")
+    score = command("score", _score, _add_panel_options, _add_artifacts_dir)
+    score.add_argument("--output", required=True, help="table of scores")
+
+    forecast = command("forecast", _forecast, _add_panel_options)
+    forecast.add_argument("--months", type=int, default=DEFAULT_HORIZON, help="how far ahead (default: %(default)s)")
+    forecast.add_argument("--output", required=True, help="table of forecasts")
+
+    add_listings = command("add-listings", _add_listings, _add_listing_options, _add_load_options)
+    add_listings.add_argument("--input", required=True, help="a file or folder of listings")
+
+    apply_updates = command("apply-updates", _apply_updates, _add_load_options)
+    apply_updates.add_argument("--input", required=True, help="Parquet panel rows, each with an update_no")
+    apply_updates.add_argument("--initial-panel", help="a Parquet panel to start from")
+
+    ingest = command("ingest", _ingest)
     ingest.add_argument("--input", required=True, help="the folder in which files land")
     ingest.add_argument("--output", required=True, help="folder for listings, quarantine and progress")
     ingest.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
-    ingest.add_argument("--files-per-batch", type=int)
-    ingest.set_defaults(job=_ingest)
+    ingest.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
+
+    queries = all_queries()
+    overview = "".join(f"\n  {name:27}{inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
+    query = command("query", _query, epilog=f"queries:{overview}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.add_argument("--tables", required=True, help="the folder with listings.parquet and the other tables")
+    query.add_argument("--output", help="table to write the result to (default: show its first rows)")
     return parser
+
+
+def _add_listing_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--offer", default=SALE, help="offer type to keep (default: %(default)s)")
+    options.add_argument("--format", choices=LISTING_FORMATS, help="default: by extension, else json")
+
+
+def _add_month_end(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--month-end", action="store_true", help="date each month on its last day")
+
+
+def _add_panel_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--input", default=DEFAULT_PANEL, help="the panel (default: %(default)s)")
+    options.add_argument("--format", choices=PANEL_FORMATS, help="default: by extension, else csv")
+    options.add_argument("--line-column", help="column that gives the row order")
+    options.add_argument("--date-format", help="Spark datetime pattern, for dates other than YYYY-MM-DD")
+
+
+def _add_artifacts_dir(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--artifacts-dir", default=DEFAULT_ARTIFACTS_DIR, help="home of models/ and specs/")
+
+
+def _add_load_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--table", required=True, help="folder of the stored panel")
+    options.add_argument("--label", required=True, help="name of this load; a known one is not applied again")
+    options.add_argument("--output", default=DEFAULT_PANEL, help="folder of CSV parts (default: %(default)s)")
+
+
+def _add_fitting_options(options: argparse.ArgumentParser) -> None:
+    def setting(name: str, default: float, meaning: str) -> None:
+        options.add_argument(name, type=type(default), default=default, help=f"{meaning} (default: %(default)s)")
+
+    setting("--frac-train", DEFAULT_FRACTION, "date quantile to cut at")
+    setting("--max-trees", Boosting.max_trees, "most trees to grow")
+    setting("--learning-rate", Boosting.learning_rate, "share of the residual that a tree corrects")
+    setting("--max-depth", Boosting.max_depth, "levels per tree")
+    setting("--tolerance", Boosting.tolerance, "least gain per tree; lower grows more trees")
+    setting("--alpha", Penalty.alpha, "strength of the elastic net's penalty")
+    setting("--l1-ratio", Penalty.l1_ratio, "share of that penalty that is L1")
+    options.add_argument("--past-only", action="store_true", help="use nothing from the predicted month")
+    options.add_argument("--exclude", nargs="*", default=[], metavar="COLUMN", help="never use as a feature")
+    options.add_argument("--report-format", choices=REPORT_FORMATS, default="parquet", help="default: %(default)s")

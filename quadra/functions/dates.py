@@ -31,7 +31,7 @@ def parse_day(text: Column, pattern: str | None = None) -> Column:
 
 def format_day(day: Column | str) -> Column:
     """The day as YYYY-MM-DD."""
-    return F.date_format(day, "yyyy-MM-dd")
+    return F.to_date(day).cast("string")
 
 
 def month_key(day: Column | str) -> Column:

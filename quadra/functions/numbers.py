@@ -24,12 +24,12 @@ def finite(value: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The value of a finite ASCII decimal, with optional sign, point, exponent and padding."""
-    return finite(F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double"))
+    return finite(F.when(_is_all_digits(text) | text.rlike(DECIMAL_TEXT), text).try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:
     """The value of an optionally signed integer that fits 64 bits."""
-    return F.when(text.rlike(INTEGER_TEXT), text).try_cast("bigint")
+    return F.when(_is_all_digits(text) | text.rlike(INTEGER_TEXT), text).try_cast("bigint")
 
 
 def to_number(value: Column, data_type: DataType) -> Column:
@@ -47,3 +47,8 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def sql_double(value: float) -> str:
     """SQL text for exactly this double."""
     return f"double('{float(value)!r}')"
+
+
+def _is_all_digits(text: Column) -> Column:
+    """True for most numbers, and far cheaper than the regular expression that it spares them."""
+    return F.ltrim(text, F.lit("0123456789")) == ""

@@ -11,7 +11,7 @@ from quadra.functions.errors import all_metrics, mae, mape
 from quadra.models.elastic_net import LinearFit, Penalty, gram_matrices
 from quadra.models.scaling import QUARTILES, Scaler
 from quadra.operators.features import stack_features
-from quadra.operators.quantiles import exact_quantiles
+from quadra.operators.quantiles import cumulative_quantiles
 from quadra.operators.skew import lookup
 from quadra.operators.split import TemporalSplit, log_target
 from quadra.runtime import materialize
@@ -78,11 +78,10 @@ def _fit_folds(folds: list[TemporalSplit], period: Column, penalty: Penalty) ->
     longest = folds[-1]
     if not longest.n_train:
         return {}
-    values = stack_features(longest.train.withColumn("_period", period), longest.features, ["_period"])
-    values = values.withColumn("fold", F.explode(F.sequence("_period", F.lit(len(folds) - 1))))
+    values = stack_features(longest.train.withColumn("_fold", period), longest.features, ["_fold"])
     quartiles = defaultdict(list)
-    for row in exact_quantiles(values, ["fold", "feature"], "value", QUARTILES).collect():
-        quartiles[row.fold].append(row)
+    for row in cumulative_quantiles(values, ["position"], "value", QUARTILES, "_fold", len(folds)).collect():
+        quartiles[row["_fold"]].append(row)
     scalers = {index: Scaler.from_quartiles(longest.features, rows) for index, rows in quartiles.items()}
 
     common = scalers[len(folds) - 1]

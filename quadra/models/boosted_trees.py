@@ -19,6 +19,7 @@ LOG_PRICE = "_log_price"
 # Every tree level is a Spark job in which each task ships a full histogram, so tasks should be few.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
+MAX_TASKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def dealt_rows(rows: DataFrame, n_rows: int, scaler: Scaler, seed: int, keep: Se
     vector = array_to_vector(F.expr(f"array({', '.join(scaler.scaled_sql())})"))
     return (
         rows.withColumn("_draw", F.xxhash64(F.lit(seed), F.struct("*")))
-        .repartition(tasks, "_draw")
+        .repartition(min(tasks, MAX_TASKS), "_draw")
         .sortWithinPartitions("_draw")
         .select(vector.alias(FEATURE_VECTOR), log_target().alias("label"), *keep)
     )

@@ -1,16 +1,19 @@
 """Questions about the features: do they drift, do they leak the target, and do the models use them?"""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadra.functions.dates import month_key
 from quadra.functions.errors import mape
-from quadra.functions.names import column
+from quadra.functions.names import column, quoted
 from quadra.models.price_model import Candidates
 from quadra.models.scaling import fit_scaler
-from quadra.operators.features import stack_features
+from quadra.operators.features import feature_name, stack_features
 from quadra.operators.quantiles import exact_quantiles
 from quadra.operators.split import TemporalSplit, log_target
+from quadra.runtime import run_together
 from quadra.schema import TARGET
 from quadra.sources.tables import small_table
 
@@ -24,32 +27,33 @@ def feature_drift(split: TemporalSplit) -> DataFrame:
     ``shift`` is the move of its median, in training interquartile ranges. ``n_outside`` counts the
     values beyond the extremes seen in training.
     """
-    scaler = fit_scaler(split)
-    lowest, highest = split.train.agg(
-        *[F.array(*[extreme(column(name)) for name in split.features]) for extreme in (F.min, F.max)]
-    ).first()
-    trained = small_table(
+    split.require_train_rows()
+    keys = ["position", "_month"]
+    values = stack_features(split.test.withColumn("_month", F.trunc("date", "month")), split.features, ["_month"])
+    extremes = [F.array(*[extreme(quoted(name)) for name in split.features]) for extreme in (F.min, F.max)]
+    scaler, (lowest, highest), medians = run_together(
         split.rows.sparkSession,
-        zip(scaler.features, scaler.medians, scaler.ranges, lowest, highest),
-        "feature string, train_median double, train_range double, lowest double, highest double",
+        [
+            lambda: fit_scaler(split),
+            lambda: split.train.agg(*extremes).collect()[0],
+            lambda: exact_quantiles(values, keys, "value", {"test_median": 0.5}, largest_group=split.n_test),
+        ],
     )
 
-    keys = ["feature", "_month"]
-    values = stack_features(split.test.withColumn("_month", F.trunc("date", "month")), split.features, ["_month"])
-    is_outside = (F.col("lowest") - F.col("value") > SLACK) | (F.col("value") - F.col("highest") > SLACK)
-    counts = (
-        values.join(F.broadcast(trained), "feature")
-        .groupBy(*keys, "train_median", "train_range")
-        .agg(F.count("*").alias("n_test"), F.count_if(is_outside).alias("n_outside"))
-    )
-    return counts.join(exact_quantiles(values, keys, "value", {"test_median": 0.5}), keys).select(
-        "feature",
+    def of_feature(statistics: Sequence[float]) -> Column:
+        return F.get(F.lit(list(statistics)), "position")
+
+    is_outside = (of_feature(lowest) - F.col("value") > SLACK) | (F.col("value") - of_feature(highest) > SLACK)
+    counts = values.groupBy(*keys).agg(F.count("*").alias("n_test"), F.count_if(is_outside).alias("n_outside"))
+    centre, spread = of_feature(scaler.medians), of_feature(scaler.ranges)
+    return counts.join(medians, keys).select(
+        feature_name(split.features),
         month_key("_month").alias("mes"),
         "n_test",
-        "train_median",
-        "train_range",
+        centre.alias("train_median"),
+        spread.alias("train_range"),
         "test_median",
-        ((F.col("test_median") - F.col("train_median")) / F.col("train_range")).alias("shift"),
+        ((F.col("test_median") - centre) / spread).alias("shift"),
         "n_outside",
     )
 
@@ -70,13 +74,15 @@ def leakage_audit(split: TemporalSplit) -> DataFrame:
     value, price = F.col("value"), F.col(TARGET)
     return (
         stack_features(train, names, [TARGET, "_log_price"])
-        .groupBy("feature")
+        .groupBy("position")
         .agg(
+            feature_name(names),
             F.count("*").alias("n_train"),
             _correlation(value, price).alias("correlation"),
             _correlation(value, F.col("_log_price")).alias("log_correlation"),
             F.count_if(F.abs(value - price) <= SLACK * F.greatest(F.abs(price), F.lit(1.0))).alias("n_equal"),
         )
+        .drop("position")
     )
 
 

@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +16,7 @@ from quadra.functions.names import column
 from quadra.functions.numbers import sql_double
 from quadra.models import solver
 from quadra.models.scaling import Scaler, fit_scaler
-from quadra.operators.skew import lookup
 from quadra.operators.split import TemporalSplit, log_target
-from quadra.runtime import materialize
-from quadra.schema import TARGET
-
-# The solver travels with the tasks that use it, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(solver)
 
 
 @dataclass(frozen=True)
@@ -72,63 +64,18 @@ def gram_matrix(df: DataFrame, features: Sequence[str], label: Column) -> np.nda
     return gram_matrices(df, features, label, F.lit(0))[0]
 
 
-def gram_matrices(df: DataFrame, features: Sequence[str], label: Column, by: Column) -> dict:
-    """``gram_matrix`` for each value of ``by``, which must have few values."""
-    size = len(features) + 2
-    matrices = {}
-    for group, index, sums in _gram_rows(df, features, label, by).collect():
-        matrices.setdefault(group, np.zeros((size, size)))[index] = sums
-    return matrices
-
-
-def fit_per_series(
-    scaled: DataFrame, features: Sequence[str], penalty: Penalty = Penalty(), min_rows: int = 24
-) -> DataFrame:
-    """``id``, ``n_train`` and ``coefficients``, intercept first, which are null under ``min_rows``.
-
-    Only each series' Gram matrix is shuffled, and the executors solve them in batches.
-    """
-    size, l1, l2, solve = len(features) + 2, penalty.l1, penalty.l2, solver.solve
-
-    @F.pandas_udf("array<double>")
-    def coefficients(grams: pd.Series) -> pd.Series:
-        intercepts, weights, _ = solve(np.stack(grams).reshape(-1, size, size), l1, l2)
-        return pd.Series(list(np.column_stack([intercepts, weights])))
-
-    matrix = F.flatten(F.sort_array(F.collect_list(F.struct("index", "sums")))["sums"])
-    grams = _gram_rows(scaled, features, log_target(), F.col("id")).groupBy("group").agg(matrix.alias("gram"))
-    n_train = F.col("gram")[0].cast("bigint")
-    return grams.select(
-        F.col("group").alias("id"),
-        n_train.alias("n_train"),
-        F.when(n_train >= min_rows, coefficients("gram")).alias("coefficients"),
-    )
-
-
-def own_and_pooled_predictions(split: TemporalSplit, penalty: Penalty = Penalty()) -> DataFrame:
-    """Predict each test row by its own series' model, if that has one, and by the pooled model."""
-    scaler = fit_scaler(split)
-    pooled = fit_elastic_net(split, scaler, penalty)
-    models = materialize(fit_per_series(scaler.scale(split.train), split.features, penalty))
-    terms = ["1", *scaler.scaled_sql()]
-    own = F.expr(" + ".join(f"coefficients[{index}] * ({term})" for index, term in enumerate(terms)))
-    return lookup(split.test, models, ["id"]).select(
-        "id",
-        "date",
-        F.coalesce("n_train", F.lit(0)).alias("n_train"),
-        F.col(TARGET).alias("y_true"),
-        F.expm1(own).alias("y_pred_own"),
-        pooled.price(scaler).alias("y_pred_pooled"),
-    )
-
-
-def _gram_rows(df: DataFrame, features: Sequence[str], label: Column, by: Column) -> DataFrame:
-    """``group``, ``index`` and ``sums``: one matrix row per group keeps the aggregate in generated code."""
+def gram_matrices(df: DataFrame, features: Sequence[str], label: Column, by: Column) -> dict[int, np.ndarray]:
+    """``gram_matrix`` for each value of ``by``, which numbers a handful of periods."""
     terms = {f"t{index}": term for index, term in enumerate([F.lit(1.0), *map(column, features), label])}
-    sums = F.expr(f"array({', '.join(f'sum(factor * {name})' for name in terms)})")
-    return (
-        df.select(by.alias("group"), *[term.alias(name) for name, term in terms.items()])
+    # One group per matrix row keeps the aggregate narrow enough for generated code.
+    matrix_rows = (
+        df.select(by.alias("group"), *terms.values())
+        .toDF("group", *terms)
         .select("*", F.posexplode(F.array(*terms)).alias("index", "factor"))
         .groupBy("group", "index")
-        .agg(sums.alias("sums"))
+        .agg(F.expr(f"array({', '.join(f'sum(factor * {name})' for name in terms)})"))
     )
+    matrices = {}
+    for group, index, sums in matrix_rows.collect():
+        matrices.setdefault(group, np.zeros((len(terms), len(terms))))[index] = sums
+    return matrices

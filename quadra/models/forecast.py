@@ -4,19 +4,52 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadra.functions.errors import mae, mape
 from quadra.models.elastic_net import LinearFit, Penalty, gram_matrices
 from quadra.operators.features import LagSpec, with_temporal_features
-from quadra.operators.series import priced_rows
-from quadra.operators.split import log_target
+from quadra.operators.series import latest_per_month, priced_rows
+from quadra.operators.split import DEFAULT_FRACTION, log_target, split_stored_rows
 from quadra.runtime import materialize
-from quadra.schema import InputError
+from quadra.schema import TARGET, InputError
 
+DEFAULT_HORIZON = 12
 
-def recursive_forecast(panel: DataFrame, months: int = 12, penalty: Penalty = Penalty()) -> DataFrame:
+
+def recursive_forecast(panel: DataFrame, months: int = DEFAULT_HORIZON, penalty: Penalty = Penalty()) -> DataFrame:
     """Forecast every series with two positive prices or more, feeding each forecast back in as a lag.
 
     An elastic net predicts z = ln(1 + price) from the two z before it.
     """
+    return _forecasts(panel, months, penalty).drop("last_price")
+
+
+def forecast_backtest(
+    panel: DataFrame, months: int = DEFAULT_HORIZON, fraction: float = DEFAULT_FRACTION, penalty: Penalty = Penalty()
+) -> DataFrame:
+    """The errors per horizon of the forecast that could have been made at a date quantile of the panel.
+
+    ``MAPE_last_pct`` is the error of repeating the last price. Where it is lower, the model adds nothing.
+    """
+    split = split_stored_rows(priced_rows(panel), [], fraction)
+    split.require_both_sides()
+    outcomes = latest_per_month(split.test).withColumn("date", F.trunc("date", "month"))
+    actual, predicted = F.col(TARGET), F.col("y_pred")
+    return (
+        _forecasts(split.train, months, penalty)
+        .join(outcomes, ["id", "date"])
+        .groupBy("horizon")
+        .agg(
+            F.count("*").alias("n_test"),
+            mape(actual, predicted).alias("MAPE_pct"),
+            mae(actual, predicted).alias("MAE"),
+            mape(actual, F.col("last_price")).alias("MAPE_last_pct"),
+        )
+    )
+
+
+def _forecasts(panel: DataFrame, months: int, penalty: Penalty) -> DataFrame:
+    if months < 1:
+        raise InputError(f"A forecast needs one month or more, not {months}")
     logs = priced_rows(panel).select("id", "date", log_target().alias("z"))
     lagged = materialize(with_temporal_features(logs, LagSpec(window=0), ["z"]))
     grams = gram_matrices(lagged.dropna(), ["z_L1", "z_L2"], F.col("z"), F.lit(0))
@@ -33,12 +66,13 @@ def recursive_forecast(panel: DataFrame, months: int = 12, penalty: Penalty = Pe
     horizon = F.col("pos") + 1
     return (
         latest.where(F.col("z_L1").isNotNull())
-        .select("id", "date", F.posexplode(F.array(*path)))
+        .select("id", "date", "z", F.posexplode(F.array(*path)))
         .select(
             "id",
             horizon.alias("horizon"),
             F.add_months(F.trunc("date", "month"), horizon).alias("date"),
             F.expm1("col").alias("y_pred"),
+            F.expm1("z").alias("last_price"),
         )
     )
 

@@ -31,9 +31,9 @@ class Scaler:
 
     @classmethod
     def from_quartiles(cls, features: Sequence[str], rows: Iterable[Row]) -> "Scaler":
-        """From one row of ``feature`` and ``QUARTILES`` per feature."""
-        found = {row.feature: (row.median, (row.q75 - row.q25) or 1.0) for row in rows}
-        return cls(tuple(features), *zip(*[found[name] for name in features]))
+        """From one row per feature, with its ``position`` in the list and its ``QUARTILES``."""
+        rows = sorted(rows, key=lambda row: row.position)
+        return cls(tuple(features), *zip(*[(row.median, (row.q75 - row.q25) or 1.0) for row in rows]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
@@ -75,9 +75,10 @@ def fit_scaler(split: TemporalSplit, exact: bool = True) -> Scaler:
     split.require_train_rows()
     if exact:
         values = stack_features(split.train, split.features)
-        quartiles = exact_quantiles(values, ["feature"], "value", QUARTILES, group_size=split.n_train)
+        quartiles = exact_quantiles(values, ["position"], "value", QUARTILES, largest_group=split.n_train)
     else:
-        quartiles = approximate_quartiles(split.train, split.features)
+        position = F.array_position(F.lit(split.features), F.col("feature"))
+        quartiles = approximate_quartiles(split.train, split.features).withColumn("position", position)
     return Scaler.from_quartiles(split.features, quartiles.collect())
 
 

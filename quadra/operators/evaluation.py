@@ -8,7 +8,7 @@ metric table takes one scan and joins no score.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadra.functions.dates import format_day, month_key
@@ -50,8 +50,7 @@ def blend(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFrame:
 
 def with_blend(scores: DataFrame, weights: DataFrame) -> DataFrame:
     """Append ``y_pred_ens``, by the ``w_hgb`` that ``weights`` gives each run."""
-    joined = lookup(scores, weights.select("run_id", "w_hgb"), ["run_id"])
-    return joined.withColumn("y_pred_ens", weighted(F.col("w_hgb"))).drop("w_hgb")
+    return _with_weight(scores, weights).withColumn("y_pred_ens", weighted(F.col("w_hgb"))).drop("w_hgb")
 
 
 def prediction_table(blended: DataFrame) -> DataFrame:
@@ -109,15 +108,27 @@ def select_champion(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "w_hgb", "w_enet", winner, "saved.*").withColumnRenamed("modelo", "model_name")
 
 
-def metrics_by_id(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFrame:
-    """Errors per run and series, with the series' ``rank`` in its run by the blend's MAPE."""
-    metrics = _with_run_blend(group_errors(scores, ["id"], mix_weight), "id", mix_weight)
-    return with_rank(metrics, ["run_id"], ["MAPE_ens_pct", "id"], "rank")
+def metrics_by_id(scores: DataFrame, mix_weight: float = MIX_WEIGHT, runs: DataFrame | None = None) -> DataFrame:
+    """Errors per run and series, with the series' ``rank`` in its run by the blend's MAPE.
+
+    The blend weights are those of the summarized ``runs``, or else are worked out from the same scan.
+    """
+    series = materialize(group_errors(scores, ["id"], mix_weight))
+    if runs is None:
+        weight = blend_weight(summed_error("trees"), summed_error("linear"), mix_weight)
+        runs = materialize(series.groupBy("run_id").agg(weight.alias("w_hgb")))
+    return with_rank(_reported(_with_weight(series, runs), "id"), ["run_id"], ["MAPE_ens_pct", "id"], "rank")
 
 
-def metrics_by_month(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFrame:
-    """Errors per run and month."""
-    return _with_run_blend(monthly_errors(scores, mix_weight), "mes", mix_weight)
+def metrics_by_month(scores: DataFrame, mix_weight: float = MIX_WEIGHT, runs: DataFrame | None = None) -> DataFrame:
+    """Errors per run and month, with blend weights as in ``metrics_by_id``."""
+    months = monthly_errors(scores, mix_weight)
+    if runs is not None:
+        return _reported(_with_weight(months, runs), "mes")
+    # The window holds one row per calendar month.
+    run = Window.partitionBy("run_id")
+    weight = blend_weight(summed_error("trees").over(run), summed_error("linear").over(run), mix_weight)
+    return _reported(months.withColumn("w_hgb", weight), "mes")
 
 
 def group_errors(scores: DataFrame, keys: Sequence[Column | str], mix_weight: float) -> DataFrame:
@@ -155,11 +166,12 @@ def blend_errors() -> Column:
     return F.when(F.col("w_hgb") == 1, F.col("trees")).otherwise(F.col("mix"))
 
 
-def _with_run_blend(groups: DataFrame, key: str, mix_weight: float) -> DataFrame:
-    groups = materialize(groups)
-    weight = blend_weight(summed_error("trees"), summed_error("linear"), mix_weight)
-    weights = materialize(groups.groupBy("run_id").agg(weight.alias("w_hgb")))
-    return lookup(groups, weights, ["run_id"]).select(
+def _with_weight(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    return lookup(rows, weights.select("run_id", "w_hgb"), ["run_id"])
+
+
+def _reported(groups: DataFrame, key: str) -> DataFrame:
+    return groups.select(
         "run_id",
         key,
         F.col("trees.mape").alias("MAPE_hgb_pct"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from quadra.functions.names import column
+from quadra.functions.names import column, quoted
 from quadra.operators.listings import coerce_numeric
 from quadra.operators.ordering import with_lookback
 from quadra.schema import MEASURES, ROOM_MEASURES, TARGET, present
@@ -113,9 +113,17 @@ def training_matrix(
     return complete_rows(featured).select(*map(column, lines), "id", "date", *values), features
 
 
-def stack_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row and feature, as the ``keep`` columns, ``feature`` and ``value``."""
-    return df.unpivot(list(keep), [column(name) for name in features], "feature", "value")
+def stack_features(df: DataFrame, features: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per row and feature: the ``keep`` columns, the feature's ``position`` in the list and its ``value``.
+
+    Positions are much cheaper to group by than names. ``feature_name`` turns them back afterwards.
+    """
+    return df.select(*keep, F.posexplode(F.array(*map(quoted, features))).alias("position", "value"))
+
+
+def feature_name(features: Sequence[str]) -> Column:
+    """The name that goes with a ``position`` of ``stack_features``."""
+    return F.get(F.lit(list(features)), "position").alias("feature")
 
 
 def _mean_of_known(values: Sequence[Column]) -> Column:

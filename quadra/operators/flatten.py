@@ -1,15 +1,11 @@
 """Nested records as flat ``parent.child`` fields. Arrays are leaves and are never opened."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from quadra.functions.json_values import LEAF_KINDS, json_kind
 from quadra.functions.names import column
-from quadra.runtime import materialize
 
 
 def flatten_records(df: DataFrame) -> DataFrame:
@@ -23,47 +19,3 @@ def flatten_records(df: DataFrame) -> DataFrame:
             yield value.alias(name)
 
     return df.select(*[leaf for f in df.schema for leaf in leaves(column(f.name), f.name, f.dataType)])
-
-
-def field_census(records: DataFrame) -> DataFrame:
-    """Count the files and records that have each flattened field, and the JSON types of its values.
-
-    ``records`` has ``file_id``, ``pos`` and a variant ``record``. Neither the fields nor their depth
-    are known in advance, so objects are opened level by level until none is left.
-    """
-    objects = records.select("file_id", "pos", F.lit("").alias("prefix"), "record")
-    levels = []
-    while True:
-        members = materialize(_count_members(objects))
-        levels.append(members.where("kind != 'object'").withColumn("depth", F.lit(len(levels))))
-        nested = members.where("kind = 'object'")
-        if nested.isEmpty():
-            break
-        objects = nested.selectExpr("file_id", "pos", "field || '.' AS prefix", "parse_json(json) AS record")
-
-    # Where a record has both a key 'a.b' and an object a with a key b, the nested value counts.
-    leaves = (
-        reduce(DataFrame.unionByName, levels)
-        .groupBy("file_id", "pos", "field", F.when(F.col("pos").isNull(), F.col("kind")))
-        .agg(F.max_by("kind", "depth").alias("kind"), F.max("n").alias("n"))
-    )
-    by_kind = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n_{k}") for k in LEAF_KINDS]
-    return leaves.groupBy("field").agg(
-        F.count_distinct("file_id").alias("n_files"), F.sum("n").alias("n_records"), *by_kind
-    )
-
-
-def _count_members(objects: DataFrame) -> DataFrame:
-    """Count the objects' members per file. Only nested objects and dotted names stay per record."""
-    members = objects.select("*", F.explode(F.col("record").cast("map<string, variant>"))).select(
-        "file_id", "pos", F.concat("prefix", "key").alias("field"), json_kind(F.col("value")).alias("kind"), "value"
-    )
-    is_nested = F.col("kind") == "object"
-    counts = members.groupBy(
-        "file_id",
-        F.when(is_nested | F.col("field").contains("."), F.col("pos")).alias("pos"),
-        "field",
-        "kind",
-        F.when(is_nested, F.to_json("value")).alias("json"),
-    ).count()
-    return counts.withColumn("n", F.when(F.col("pos").isNull(), F.col("count")).otherwise(1)).drop("count")

@@ -10,6 +10,7 @@ from quadra.functions.names import column
 from quadra.functions.numbers import ratio, to_number
 from quadra.functions.text import normalize_label
 from quadra.operators.categories import sorted_dictionary, with_ids
+from quadra.operators.filters import where_computed
 from quadra.schema import NUMERIC_FIELDS, SALE, TARGET, InputError, present, require_columns
 
 
@@ -58,7 +59,7 @@ def filter_offer(listings: DataFrame, offer: str = SALE, offer_col: str = "final
 
 def panel_listings(listings: DataFrame, offer: str = SALE) -> DataFrame:
     """The prepared listings that enter the offer's panel: those that have a month."""
-    return prepare_listings(filter_offer(listings, offer)).where(F.col("date").isNotNull())
+    return where_computed(prepare_listings(filter_offer(listings, offer)), F.col("date").isNotNull())
 
 
 def clean_listings(listings: DataFrame, offer: str = SALE, month_end: bool = False) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadra.operators.categories import sorted_dictionary, with_ids
+from quadra.operators.filters import where_computed
 from quadra.operators.listings import panel_listings
 from quadra.operators.quantiles import with_quantiles
 from quadra.runtime import materialize
@@ -25,7 +26,7 @@ def price_quartiles(listings: DataFrame, offer: str = SALE) -> DataFrame:
     price, low, high = F.col(TARGET), F.col("q25_m2"), F.col("q75_m2")
     reach = FENCE_WIDTH * (high - low) + FENCE_SLACK
     cells = (
-        with_quantiles(_prices(listings, offer), ["date", "bairro"], TARGET, quartiles)
+        with_quantiles(materialize(_prices(listings, offer)), ["date", "bairro"], TARGET, quartiles)
         .groupBy("date", "bairro")
         .agg(
             F.count("*").alias("n_priced"),
@@ -93,4 +94,4 @@ def market_coverage(listings: DataFrame, offer: str = SALE) -> DataFrame:
 
 
 def _prices(listings: DataFrame, offer: str) -> DataFrame:
-    return panel_listings(listings, offer).where(F.col(TARGET).isNotNull()).select("date", "bairro", TARGET)
+    return where_computed(panel_listings(listings, offer).select("date", "bairro", TARGET), F.col(TARGET).isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quadra.functions.names import column
 from quadra.operators.skew import lookup, split_by_group_size
-from quadra.runtime import materialize, max_group_rows
+from quadra.runtime import materialize, max_group_rows, shuffle_partitions
 
 
 def with_position(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -71,6 +71,8 @@ def with_lookback(
     segments = (
         with_position(heavy, [*keys, *order], "_position")
         .withColumn("_segment", F.explode(F.sequence(own, last_reached)))
+        # Sorted rows compress so well that Spark, left to choose, would merge the segments into too few tasks.
+        .repartition(shuffle_partitions(df.sparkSession), "_segment")
         .withColumns(derive(_window([*keys, "_segment"], ["_position"])))
     )
     return result.unionByName(segments.where(F.col("_segment") == own).drop("_position", "_segment"))

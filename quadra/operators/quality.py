@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quadra.functions.dates import month_key
 from quadra.functions.numbers import parse_number
 from quadra.functions.text import normalize_label
+from quadra.operators.filters import where_computed
 from quadra.operators.listings import prepare_listings
 from quadra.schema import NUMERIC_FIELDS, TARGET, present, require_columns
 
@@ -25,10 +26,8 @@ def listing_problems(listings: DataFrame) -> DataFrame:
     }
     failed = F.concat_ws(" ", *[F.when(applies, name) for name, applies in checks.items()])
     prepared = prepare_listings(listings.withColumn("_raw", F.struct("*")))
-    # A plain filter would be pushed below the parsing and repeat it for every check. It cannot pass
-    # the explode of this one-element array.
-    checked = prepared.select("_raw.*", F.explode(F.array(failed)).alias("problems"))
-    return checked.where("problems != ''").withColumn("problems", F.split("problems", " "))
+    flagged = where_computed(prepared.select("_raw.*", failed.alias("problems")), F.col("problems") != "")
+    return flagged.withColumn("problems", F.split("problems", " "))
 
 
 def field_quality(listings: DataFrame, collected_col: str = "coletado_em") -> DataFrame:

@@ -1,21 +1,26 @@
-"""Exact quantiles per group, at any group size. Keys and values must not be null.
+"""Exact quantiles per group, at any group size. Keys must not be null, and values neither null nor NaN.
 
-A light group is sorted in one task. A heavy one is never gathered: a sketch brackets each wanted
-quantile, the values between the brackets are only counted, and the few inside them are ranked. The
-sketch decides how much is ranked, not what the answer is.
+A group that is known to be small is sorted in one task. Any other is never gathered or sorted. Its
+values are counted map-side into the *cells* of a coarse histogram, whose running total shows which few
+cells hold the wanted ranks. Only the values in those cells are counted again, in finer cells, until each
+wanted rank lies in a cell of equal values. That takes two scans, and only counts are shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadra.operators.ordering import with_running_total
 from quadra.operators.skew import lookup, split_by_group_size
 from quadra.runtime import materialize, max_group_rows
 
-SKETCH_ACCURACY = 1000
+# The values of a coarse cell agree in this many leading bits, so a group has about a million cells at most.
+COARSE_BITS = 9
+
+# A cell that is too large to count value by value is cut into this many of equal width.
+SUBCELLS = 2**14
 
 # Gives the 0-based, possibly fractional, sorted position of a quantile among n values.
 Position = Callable[[float, Column], Column]
@@ -37,27 +42,42 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     position: Position = interpolated,
-    group_size: int | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """One row per group, with a column for each named fraction.
 
-    Pass ``group_size`` if all groups have that many rows, which saves counting them.
+    ``largest_group`` is a known upper bound on the rows of a group, which can save the second scan.
     """
-    values = df.select(*keys, value)
-    if group_size is not None:
-        is_light = group_size <= max_group_rows(df.sparkSession)
-        return (_by_sorting if is_light else _by_bracketing)(values, keys, value, fractions, position)
-    light, heavy = split_by_group_size(values, keys)
-    result = _by_sorting(light, keys, value, fractions, position)
-    if heavy is None:
-        return result
-    return result.unionByName(_by_bracketing(heavy, keys, value, fractions, position))
+    values = df.select(*keys, F.col(value).alias("_value"))
+    positions = {name: position(fraction, F.col("_n")) for name, fraction in fractions.items()}
+    if largest_group is not None and largest_group <= max_group_rows(df.sparkSession):
+        return _by_sorting(values, keys, positions)
+    return _by_narrowing(values, keys, _count_cells(values, keys, _coarse_cell()), positions)
 
 
-def with_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+def cumulative_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], period: str, n_periods: int
 ) -> DataFrame:
-    """Give every row the interpolated quantiles of its group. Light groups are shuffled only once."""
+    """Per group and per ``period`` k, counted from 0, the interpolated quantiles of the periods up to k.
+
+    The histograms of periods add up, so all the overlapping stretches share the same two scans.
+    """
+    values = df.select(*keys, F.col(period).alias("_own_period"), F.col(value).alias("_value"))
+    cells = (
+        _count_cells(values, [*keys, "_own_period"], _coarse_cell())
+        .withColumn(period, F.explode(F.sequence("_own_period", F.lit(n_periods - 1))))
+        .groupBy(*keys, period, "_cell")
+        .agg(F.sum("_size").alias("_size"), F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    )
+    positions = {name: interpolated(fraction, F.col("_n")) for name, fraction in fractions.items()}
+    return _by_narrowing(values, [*keys, period], cells, positions, F.col("_own_period") <= F.col(period))
+
+
+def with_quantiles(df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """Give every row the interpolated quantiles of its group. ``df`` should be cheap to read again.
+
+    This suits many groups of which most are light. Those are shuffled once, and the heavy ones never.
+    """
     light, heavy = split_by_group_size(df, keys)
     found = F.percentile(value, list(fractions.values())).over(Window.partitionBy(*keys))
     result = (
@@ -67,55 +87,87 @@ def with_quantiles(
     )
     if heavy is None:
         return result
-    quantiles = materialize(_by_bracketing(heavy, keys, value, fractions, interpolated))
-    return result.unionByName(lookup(heavy, quantiles, keys))
+    return result.unionByName(lookup(heavy, materialize(exact_quantiles(heavy, keys, value, fractions)), keys))
 
 
-def _between(position: Column, value_at: Callable[[Column], Column]) -> Column:
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * (position - F.floor(position))
+def _quantile_columns(positions: Mapping[str, Column], value_at: Callable[[Column], Column]) -> list[Column]:
+    columns = []
+    for name, position in positions.items():
+        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+        between = below + (above - below) * (position - F.floor(position))
+        columns.append(F.when(below == above, below).otherwise(between).alias(name))
+    return columns
 
 
-def _by_sorting(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], position: Position
-) -> DataFrame:
-    def value_at(index: Column) -> Column:
-        return F.get("_sorted", index.cast("int"))
-
-    groups = df.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("_sorted"))
-    n = F.size("_sorted")
-    return groups.select(
-        *keys, *[_between(position(p, n), value_at).alias(name) for name, p in fractions.items()]
+def _by_sorting(values: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
+    groups = values.groupBy(*keys).agg(
+        F.count("*").alias("_n"), F.sort_array(F.collect_list("_value")).alias("_sorted")
     )
+    return groups.select(*keys, *_quantile_columns(positions, lambda rank: F.get("_sorted", rank.cast("int"))))
 
 
-def _by_bracketing(
-    df: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], position: Position
+def _by_narrowing(
+    values: DataFrame,
+    keys: Sequence[str],
+    coarse_cells: DataFrame,
+    positions: Mapping[str, Column],
+    is_member: Column | str = "true",
 ) -> DataFrame:
-    def value_at(index: Column) -> Column:
-        holds_index = (F.col("_through") - F.col("_weight") <= index) & (index < F.col("_through"))
-        missed = F.raise_error("A quantile lies outside the bracket that its sketch guarantees")
-        return F.max(F.when(holds_index, F.when(F.col("_is_single"), F.col("_low")).otherwise(missed)))
-
-    cells = _bracketed_histogram(df, keys, value, list(fractions.values()))
-    ranked = with_running_total(cells, keys, ["_low"], F.col("_weight"), "_through")
-    found = [_between(position(p, F.col("_n")), value_at).alias(name) for name, p in fractions.items()]
-    return ranked.groupBy(*keys, "_n").agg(*found).drop("_n")
-
-
-def _bracketed_histogram(df: DataFrame, keys: Sequence[str], value: str, fractions: list[float]) -> DataFrame:
-    """Count each distinct value inside a bracket by itself, and each stretch between brackets as one."""
-    # Twice the sketch's rank error, plus the few rows by which a position can differ from fraction * n.
-    margin = 2 / SKETCH_ACCURACY + 4 / max(max_group_rows(df.sparkSession), 1)
-    edges = [min(max(p + side * margin, 0.0), 1.0) for p in fractions for side in (-1, 1)]
-    sketches = df.groupBy(*keys).agg(
-        F.count("*").alias("_n"), F.percentile_approx(value, edges, SKETCH_ACCURACY).alias("_edges")
-    )
-    x = F.col(value)
-    entered = sum((x >= F.col("_edges")[i]).cast("int") for i in range(0, len(edges), 2))
-    passed = sum((x > F.col("_edges")[i]).cast("int") for i in range(1, len(edges), 2))
-    return materialize(
-        lookup(df, materialize(sketches), keys)
-        .groupBy(*keys, "_n", passed.alias("_stretch"), F.when(entered > passed, x).alias("_inside"))
-        .agg(F.count("*").alias("_weight"), F.min(x).alias("_low"), (F.min(x) == F.max(x)).alias("_is_single"))
+    """Where ``values`` lacks one of the keys, ``is_member`` says which of the groups a value belongs to.
+
+    A cell holds ``_size`` of its group's ``_n`` values, from ``_low`` to ``_high`` and from rank ``_start`` on.
+    """
+    limit = max_group_rows(values.sparkSession)
+    cells = coarse_cells.withColumns({"_n": F.sum("_size").over(Window.partitionBy(*keys)), "_start": F.lit(0)})
+    settled = []
+    while True:
+        cells = materialize(_wanted_cells(cells, keys, positions))
+        settled.append(cells.where("_low = _high"))
+        unsettled = cells.where("_low < _high")
+        largest = unsettled.agg(F.max("_size")).collect()[0][0]
+        if largest is None:
+            break
+        inside = _values_inside(values, unsettled, keys).where(is_member)
+        if largest <= limit:
+            single_values = _count_cells(inside, [*keys, "_n", "_start"], F.col("_value"))
+            settled.append(_wanted_cells(single_values, keys, positions))
+            break
+        # Further rounds read only this small share of the values.
+        inside = materialize(inside)
+        values, is_member = inside.select(*keys, "_value"), "true"
+        subcell = F.expr(f"rint((_value - _low) / (_high - _low) * {SUBCELLS})")
+        cells = _count_cells(inside, [*keys, "_n", "_start"], subcell)
+
+    found = _quantile_columns(positions, lambda rank: F.max(F.when(F.col("_start") <= rank, F.col("_low"))))
+    return reduce(DataFrame.unionByName, settled).groupBy(*keys, "_n").agg(*found).drop("_n")
+
+
+def _coarse_cell() -> Column:
+    """The value rounded to ``COARSE_BITS`` bits by Veltkamp's splitting, which keeps the order of values."""
+    value = F.expr("least(greatest(_value, -1e290), 1e290)")
+    enlarged = value * float(2 ** (53 - COARSE_BITS) + 1)
+    return enlarged - (enlarged - value)
+
+
+def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
+    return values.groupBy(*keys, cell.alias("_cell")).agg(
+        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
+
+
+def _wanted_cells(cells: DataFrame, keys: Sequence[str], positions: Mapping[str, Column]) -> DataFrame:
+    """Move ``_start`` on from that of the enclosing cell to each cell's own, and keep those with a wanted rank."""
+    so_far = Window.partitionBy(*keys, "_start").orderBy("_low").rowsBetween(Window.unboundedPreceding, 0)
+    start, size = F.col("_start"), F.col("_size")
+    is_wanted = [(start <= F.ceil(position)) & (F.floor(position) < start + size) for position in positions.values()]
+    placed = cells.withColumn("_start", start + F.sum(size).over(so_far) - size)
+    return placed.where(reduce(lambda a, b: a | b, is_wanted)).drop("_cell")
+
+
+def _values_inside(values: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values that lie in one of their group's few cells, each with the columns of that cell."""
+    shared = [name for name in keys if name in values.columns]
+    cell = F.struct(*[name for name in cells.columns if name not in shared])
+    per_group = cells.groupBy(*shared).agg(F.collect_list(cell).alias("_cells"))
+    candidates = lookup(values, per_group, shared, "inner").select(*values.columns, F.inline("_cells"))
+    return candidates.where("_value >= _low AND _value <= _high")

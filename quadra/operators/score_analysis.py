@@ -1,10 +1,10 @@
-"""Closer looks at test scores: other blends, the worst misses, progress between runs and intervals."""
+"""Closer looks at test scores: other blends, the worst misses, bias, progress between runs and intervals."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadra.functions.dates import month_key
-from quadra.functions.errors import ROW_FLOOR, mae, mape, percent_error, rmse
+from quadra.functions.errors import MAPE_FLOOR, ROW_FLOOR, mae, mape, percent_error, rmse
 from quadra.functions.text import normalize_label
 from quadra.operators.evaluation import (
     MIX_WEIGHT,
@@ -24,6 +24,9 @@ from quadra.schema import LINEAR, TREES
 # Errors closer than this are taken as equal.
 TIE = 1e-9
 
+# A lead of this many standard errors arises by chance in one run out of twenty.
+CLEAR_LEAD = 1.96
+
 
 def blend_weight_search(scores: DataFrame, step_pct: int = 5) -> DataFrame:
     """Each run's errors at every weight of the trees, from one scan. Among ties the largest is best."""
@@ -79,6 +82,55 @@ def worst_predictions(scores: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
+def champion_significance(scores: DataFrame) -> DataFrame:
+    """Whether the better model's lead in each run is more than the luck of which series were tested.
+
+    ``difference_pct`` is the trees' MAPE less the linear model's. The errors of one series go together, so
+    its standard error is clustered by series. The ``verdict`` is the model with a clear lead, else ``undecided``.
+    """
+    actual = F.col("y_true")
+    trees, linear = [percent_error(actual, F.col(name), MAPE_FLOOR) for name in ("y_pred_hgb", "y_pred_enet")]
+    series = scores.where(is_counted()).groupBy("run_id", "id")
+    totals = series.agg(F.sum(trees - linear).alias("total"), F.count("*").alias("n"))
+
+    total, n, n_series = F.col("total"), F.col("n").cast("double"), F.count("*")
+    mean = F.sum(total) / F.sum(n)
+    scatter = F.greatest(F.sum(total * total) - 2 * mean * F.sum(total * n) + mean * mean * F.sum(n * n), F.lit(0.0))
+    runs = totals.groupBy("run_id").agg(
+        F.sum("n").alias("n_test"),
+        n_series.alias("n_series"),
+        mean.alias("difference_pct"),
+        (F.sqrt(scatter * F.try_divide(n_series, n_series - 1)) / F.sum(n)).alias("std_error"),
+    )
+    difference, margin = F.col("difference_pct"), CLEAR_LEAD * F.col("std_error")
+    verdict = F.when(difference < -margin, TREES).when(difference > margin, LINEAR).otherwise("undecided")
+    return runs.withColumn("verdict", verdict)
+
+
+def errors_by_price_band(scores: DataFrame, bands: int = 4) -> DataFrame:
+    """The blend's bias and error in each run, from the ``band`` of the cheapest predictions to the dearest.
+
+    The bands are cut at exact quantiles of the prediction. A model of log prices tends to come out too
+    low on the price scale, and a penalised one to flatten the extremes. ``bias_pct`` shows both.
+    """
+    blended = blend(scores)
+    actual, predicted = F.col("y_true"), F.col("y_pred_ens")
+    fractions = {f"edge_{band}": band / bands for band in range(1, bands)}
+    edges = materialize(exact_quantiles(blended, ["run_id"], "y_pred_ens", fractions))
+    band = 1 + sum((predicted > F.col(edge)).cast("int") for edge in fractions)
+    return (
+        lookup(blended, edges, ["run_id"])
+        .groupBy("run_id", band.alias("band"))
+        .agg(
+            F.count("*").alias("n_test"),
+            F.avg(actual).alias("mean_true"),
+            F.avg(predicted).alias("mean_pred"),
+            (100 * F.try_divide(F.sum(predicted - actual), F.sum(F.abs(actual)))).alias("bias_pct"),
+            mae(actual, predicted).alias("MAE"),
+        )
+    )
+
+
 def run_comparison(scores: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run against the one before it for the same offer, on the ``(id, date)`` keys that both scored.
 

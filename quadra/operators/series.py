@@ -1,4 +1,4 @@
-"""Each series along the calendar: growth, gaps and coverage.
+"""Each series along the calendar: growth, spikes, gaps and coverage.
 
 Rows are first reduced to one per series and month, so a window never holds more rows than there are
 months, however many rows its series has.
@@ -22,6 +22,13 @@ def priced_rows(panel: DataFrame) -> DataFrame:
     return panel.where((price > 0) & is_finite(price)).select("id", "date", TARGET)
 
 
+def latest_per_month(panel: DataFrame) -> DataFrame:
+    """``id``, the ``month`` number, and the price and ``date`` of the series' last row in that month."""
+    return panel.groupBy("id", month_number("date").alias("month")).agg(
+        F.max_by(TARGET, "date").alias(TARGET), F.max("date").alias("date")
+    )
+
+
 def price_growth(panel: DataFrame) -> DataFrame:
     """Change on the month and on the year, null across a gap, and an index that starts at 100."""
     price = F.col(TARGET)
@@ -29,7 +36,7 @@ def price_growth(panel: DataFrame) -> DataFrame:
     def change(months: int) -> Column:
         return 100 * (price / F.max(price).over(_by_month().rangeBetween(-months, -months)) - 1)
 
-    return _latest_per_month(priced_rows(panel)).select(
+    return latest_per_month(priced_rows(panel)).select(
         "id",
         "date",
         TARGET,
@@ -39,11 +46,52 @@ def price_growth(panel: DataFrame) -> DataFrame:
     )
 
 
+def market_price_index(panel: DataFrame) -> DataFrame:
+    """A chained index of the whole market that starts at 100, beside the plain mean of the series.
+
+    Each month's change is the geometric mean over the series that have a price in it and in the month
+    before. A dear neighbourhood that enters or leaves thus moves ``mean_m2`` but not the index, which
+    stands still through a month without any such series.
+    """
+    change = F.log(TARGET) - F.log(F.max(TARGET).over(_by_month().rangeBetween(-1, -1)))
+    months = (
+        latest_per_month(priced_rows(panel))
+        .withColumn("change", change)
+        .groupBy(F.trunc("date", "month").alias("date"))
+        .agg(
+            F.count("*").alias("n_series"),
+            F.count("change").alias("n_matched"),
+            F.avg(TARGET).alias("mean_m2"),
+            F.avg("change").alias("change"),
+        )
+    )
+    # The whole market has been reduced to one row per calendar month, so one task can chain them.
+    chained = F.sum(F.coalesce("change", F.lit(0.0))).over(Window.orderBy("date"))
+    indexed = months.withColumns({"change_pct": 100 * F.expm1("change"), "price_index": 100 * F.exp(chained)})
+    return indexed.drop("change")
+
+
+def price_spikes(panel: DataFrame, factor: float = 1.5) -> DataFrame:
+    """The prices that lie above both the previous and the next one by more than ``factor``, or that far below.
+
+    A lasting change of level is no spike. ``ratio`` sets the price against the geometric mean of those two.
+    """
+    price, previous, following = F.col(TARGET), F.col("previous_m2"), F.col("next_m2")
+    is_peak = (price > factor * previous) & (price > factor * following)
+    is_dip = (previous > factor * price) & (following > factor * price)
+    return (
+        latest_per_month(priced_rows(panel))
+        .withColumns({"previous_m2": F.lag(price).over(_by_month()), "next_m2": F.lead(price).over(_by_month())})
+        .where(is_peak | is_dip)
+        .select("id", "date", price, previous, following, (price / F.sqrt(previous) / F.sqrt(following)).alias("ratio"))
+    )
+
+
 def calendar_features(panel: DataFrame) -> DataFrame:
     """A row for every month in each series' span, with price lags in months. Nothing is carried forward."""
     observed = F.col("step") == 0
     months = (
-        _latest_per_month(panel.withColumn(TARGET, finite(F.col(TARGET))))
+        latest_per_month(panel.withColumn(TARGET, finite(F.col(TARGET))))
         .withColumn("gap", _gap_after())
         .withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
         .select(
@@ -85,12 +133,6 @@ def series_coverage(panel: DataFrame, fraction: float = DEFAULT_FRACTION) -> Dat
     )
 
 
-def _latest_per_month(panel: DataFrame) -> DataFrame:
-    return panel.groupBy("id", month_number("date").alias("month")).agg(
-        F.max_by(TARGET, "date").alias(TARGET), F.max("date").alias("date")
-    )
-
-
 def _by_month() -> WindowSpec:
     return Window.partitionBy("id").orderBy("month")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from quadra.functions.names import column
-from quadra.runtime import materialize, max_broadcast_bytes, max_group_rows
+from quadra.runtime import max_broadcast_bytes, max_group_rows
 
 # At most this many heavy groups are named in a query plan.
 MAX_NAMED_GROUPS = 5000
@@ -26,7 +26,7 @@ def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     if len(heavy) == MAX_NAMED_GROUPS:
         return df.limit(0), df
     is_heavy = _is_among(keys, heavy)
-    return df.where(~is_heavy), materialize(df.where(is_heavy))
+    return df.where(~is_heavy), df.where(is_heavy)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -42,7 +42,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if not heavy:
         return rows.join(table.hint("merge"), keys, how)
     # Equal keys have equal fingerprints only if their types agree.
-    table = table.withColumns({key: column(key).cast(rows.schema[key].dataType) for key in keys})
+    table = table.withColumns({key: column(key).try_cast(rows.schema[key].dataType) for key in keys})
     is_heavy = _is_among(keys, heavy)
     shuffled = rows.where(~is_heavy).join(table.hint("merge"), keys, how)
     return shuffled.unionByName(rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), keys, how))

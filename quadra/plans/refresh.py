@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadra.operators.features import STANDARD, with_temporal_features
-from quadra.operators.listings import coerce_numeric, is_offer, prepare_listings
+from quadra.operators.listings import coerce_numeric, is_offer
 from quadra.operators.ordering import with_lookback, with_position
 from quadra.operators.panel import added_totals, cell_totals, identified_cells, means
 from quadra.operators.skew import lookup
@@ -39,7 +39,7 @@ class StoredListingPanel:
             return
         require_columns(listings.columns, NUMERIC_FIELDS, "the listings")
         number = F.lit(len(self.table.loads()))
-        totals = cell_totals(prepare_listings(listings), is_offer(self.offer))
+        totals = cell_totals(listings, is_offer(self.offer))
         new = materialize(totals.withColumns({"first_load": number, "last_load": number}))
         self.table.merge(new, label, self._added)
 

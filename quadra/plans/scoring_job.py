@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from quadra.functions.names import column
 from quadra.operators.features import PAST_ONLY, STANDARD, with_temporal_features
-from quadra.operators.normalize import normalize_panel
 from quadra.schema import TARGET
 from quadra.sources.artifacts import DEFAULT_ARTIFACTS_DIR, load_model, read_spec
-from quadra.sources.inputs import line_column, read_panel
-from quadra.sources.tables import write_table
+from quadra.sources.inputs import read_normalized_panel
+from quadra.sources.tables import quarantine_path, write_table
 
 
 def run_scoring_job(
@@ -29,12 +28,10 @@ def run_scoring_job(
     """
     lags = PAST_ONLY if read_spec(spark, artifacts_dir).get("past_only") else STANDARD
     model = load_model(spark, artifacts_dir)
-    panel = read_panel(spark, input_path, input_format)
-    tie_break = line_column(panel, line)
-    normalized = normalize_panel(panel, tie_break, date_format)
-    featured = with_temporal_features(normalized.rows, lags, order=["date", tie_break] if tie_break else ["date"])
+    panel, tie_break = read_normalized_panel(
+        spark, input_path, quarantine_path(output), line, date_format, input_format
+    )
+    featured = with_temporal_features(panel, lags, order=["date", tie_break] if tie_break else ["date"])
     scored = model.score(featured.drop(TARGET)).withColumn("model_name", F.lit(model.name))
-
-    write_table(normalized.misdated.hint("rebalance"), f"{output.rstrip('/')}.quarantine")
     keys = [column(line), "id", "date"] if line else ["id", "date"]
     return write_table(scored.select(*keys, "model_name", "n_imputed", "y_pred"), output)

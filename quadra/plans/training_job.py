@@ -13,15 +13,14 @@ from quadra.models.boosted_trees import Boosting
 from quadra.models.elastic_net import Penalty
 from quadra.models.price_model import Candidates, fit_candidates
 from quadra.operators.features import training_matrix
-from quadra.operators.normalize import normalize_panel
 from quadra.operators.split import DEFAULT_FRACTION, TemporalSplit, temporal_split
 from quadra.plans.panel_job import DEFAULT_PANEL
 from quadra.runtime import materialize, run_together
 from quadra.schema import TARGET
 from quadra.sources.artifacts import DEFAULT_ARTIFACTS_DIR, save_model
-from quadra.sources.inputs import line_column, read_panel
+from quadra.sources.inputs import read_normalized_panel
 from quadra.sources.reports import Report, write_report
-from quadra.sources.tables import write_table
+from quadra.sources.tables import write_quarantine
 
 logger = logging.getLogger(__name__)
 
@@ -74,12 +73,10 @@ def run_training_job(
     Rows with a malformed date and train rows with an unusable price are set aside under
     ``output/quarantine``. Everything written replaces what an earlier run left there.
     """
-    panel = read_panel(spark, input_path, input_format)
-    line = line_column(panel, options.line)
-    normalized = normalize_panel(panel, line, options.date_format)
-    write_table(normalized.misdated.hint("rebalance"), f"{output}/quarantine/dates")
-
-    split = split_panel(normalized.rows, options, line)
+    panel, line = read_normalized_panel(
+        spark, input_path, f"{output}/quarantine/dates", options.line, options.date_format, input_format
+    )
+    split = split_panel(panel, options, line)
     split.require_both_sides()
     report_rejected(split, output)
     models = fit_candidates(split, options.boosting, options.penalty, options.exact_quantiles)
@@ -102,7 +99,7 @@ def split_panel(
 
 def report_rejected(split: TemporalSplit, output: str) -> None:
     """Set aside the rows before the cutoff whose price has no logarithm, and log the size of each side."""
-    write_table(split.rejected.hint("rebalance"), f"{output}/quarantine/rejected")
+    write_quarantine(split.rejected, f"{output}/quarantine/rejected")
     level = logging.WARNING if split.n_rejected else logging.INFO
     logger.log(level, "%d train, %d test and %d rejected rows", split.n_train, split.n_test, split.n_rejected)
 

@@ -72,6 +72,16 @@ def worst_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_analysis.worst_predictions(_scores(spark, sf_dir))
 
 
+def champion_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the better model's lead in each run is clear or could be luck."""
+    return score_analysis.champion_significance(_scores(spark, sf_dir))
+
+
+def errors_by_price_band(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the blend is too high or too low for cheap and for dear neighbourhoods."""
+    return score_analysis.errors_by_price_band(_scores(spark, sf_dir))
+
+
 def run_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each run against the previous run for the same offer."""
     return score_analysis.run_comparison(_scores(spark, sf_dir), load_table(spark, sf_dir, "training_runs"))

@@ -137,3 +137,28 @@ SELECT run_id, modelo, id, date, y_true, y_pred, margin, y_pred - margin * size
        y_pred + margin * size AS upper_bound, miss <= margin AS covered
 FROM long JOIN margins USING (run_id, modelo) WHERE is_later
 """
+
+CHAMPION_SIGNIFICANCE = f"""
+WITH paired AS (
+    SELECT run_id, id, {ape("y_pred_hgb", floor="pow(2, -52)")} - {ape("y_pred_enet", floor="pow(2, -52)")} AS d
+    FROM ({COUNTED_SCORES})
+), series AS (
+    SELECT run_id, id, mean, count(*) AS n, sum(d - mean) AS deviation
+    FROM (SELECT *, avg(d) OVER (PARTITION BY run_id) AS mean FROM paired) GROUP BY ALL
+)
+SELECT run_id, sum(n)::BIGINT AS n_test, count(*) AS n_series, mean AS difference_pct,
+       sqrt(sum(deviation ** 2) * n_series / nullif(n_series - 1, 0)) / n_test AS std_error,
+       CASE WHEN mean < -1.96 * std_error THEN 'HGB' WHEN mean > 1.96 * std_error THEN 'ElasticNet'
+            ELSE 'undecided' END AS verdict
+FROM series GROUP BY run_id, mean
+"""
+
+ERRORS_BY_PRICE_BAND = f"""
+SELECT run_id, (1 + len(list_filter(edges, lambda edge: y_pred_ens > edge)))::INT AS band, count(*) AS n_test,
+       avg(y_true) AS mean_true, avg(y_pred_ens) AS mean_pred,
+       100 * sum(y_pred_ens - y_true) / nullif(sum(abs(y_true)), 0) AS bias_pct, avg(abs(y_true - y_pred_ens)) AS MAE
+FROM ({BLENDED_SCORES})
+JOIN (SELECT run_id, quantile_cont(y_pred_ens, [0.25, 0.5, 0.75]) AS edges FROM ({BLENDED_SCORES}) GROUP BY run_id)
+    USING (run_id)
+GROUP BY 1, 2
+"""

@@ -9,21 +9,11 @@ from quadra.models.scaling import Scaler, approximate_quartiles, count_unknown,
 from quadra.operators import features, normalize, series
 from quadra.operators.categories import with_first_seen_ids
 from quadra.operators.features import PAST_ONLY, with_temporal_features
-from quadra.operators.split import DEFAULT_FRACTION, TemporalSplit
-from quadra.plans.training_job import TrainingOptions, split_panel
+from quadra.operators.split import DEFAULT_FRACTION
+from quadra.queries.inputs import price_panel, price_split
 from quadra.runtime import run_folder, run_together
-from quadra.schema import MEASURES, TARGET
-from quadra.sources.tables import load_table, write_table
-
-
-def price_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored monthly panel."""
-    return load_table(spark, sf_dir, "price_panel").select("id", "date", *MEASURES)
-
-
-def price_split(spark: SparkSession, sf_dir: str, frac_train: float = DEFAULT_FRACTION) -> TemporalSplit:
-    """The complete feature rows of the stored panel, divided in time."""
-    return split_panel(price_panel(spark, sf_dir), TrainingOptions(frac_train))
+from quadra.schema import TARGET
+from quadra.sources.tables import load_table, write_quarantine, write_table
 
 
 def first_seen_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,7 +25,7 @@ def first_seen_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def normalize_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outside panel with parsed dates, an id and a target. Malformed dates are quarantined."""
     normalized = normalize.normalize_panel(load_table(spark, sf_dir, "unit_panel"), "linha")
-    write_table(normalized.misdated.hint("rebalance"), run_folder(spark, "misdated"))
+    write_quarantine(normalized.misdated, run_folder(spark, "misdated"))
     return normalized.rows
 
 

@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadra.operators.flatten import field_census
 from quadra.runtime import run_folder, run_together
 from quadra.sources.csv_panels import PanelScan, check_panel_files
-from quadra.sources.json_listings import ListingScan, check_listing_files, json_records
-from quadra.sources.tables import load_table, write_table
+from quadra.sources.json_census import field_census
+from quadra.sources.json_listings import ListingScan, check_listing_files
+from quadra.sources.tables import load_table, write_quarantine
 
 
 def json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_field_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which flattened fields occur in the delivered JSON, how often and with which types."""
-    return field_census(json_records(load_table(spark, sf_dir, "listing_files")))
+    return field_census(load_table(spark, sf_dir, "listing_files"))
 
 
 def listing_file_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,5 +49,4 @@ def normalize_panel_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _quarantine(spark: SparkSession, **tables: DataFrame) -> None:
     folder = run_folder(spark, "quarantine")
-    writes = [partial(write_table, rows.hint("rebalance"), f"{folder}/{name}") for name, rows in tables.items()]
-    run_together(spark, writes)
+    run_together(spark, [partial(write_quarantine, rows, f"{folder}/{name}") for name, rows in tables.items()])

@@ -7,7 +7,7 @@ from quadra.models.elastic_net import fit_elastic_net
 from quadra.models.price_model import PriceModel
 from quadra.models.scaling import fit_scaler
 from quadra.plans.refresh import StoredLatestFeatures, StoredListingPanel
-from quadra.queries.features import price_panel, price_split
+from quadra.queries.inputs import price_panel, price_split
 from quadra.runtime import run_folder
 from quadra.schema import FILE_SCHEMA, LISTING_SCHEMA, SCORE_SCHEMA, UPDATE_SCHEMA
 from quadra.sources.tables import table_path

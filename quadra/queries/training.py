@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quadra.models import backtest, diagnostics, forecast
 from quadra.models.boosted_trees import fit_boosted_trees
-from quadra.models.elastic_net import fit_elastic_net, own_and_pooled_predictions
+from quadra.models.elastic_net import fit_elastic_net
+from quadra.models.per_series import own_and_pooled_predictions
 from quadra.models.price_model import PriceModel, fit_candidates
 from quadra.models.scaling import fit_scaler
 from quadra.models.tuning import tune_boosted_trees, tune_elastic_net
@@ -13,7 +14,7 @@ from quadra.plans.end_to_end import run_end_to_end, run_overview
 from quadra.plans.panel_job import DEFAULT_PANEL
 from quadra.plans.scoring_job import run_scoring_job
 from quadra.plans.training_job import TrainingOptions, report_rejected, run_training_job
-from quadra.queries.features import price_panel, price_split
+from quadra.queries.inputs import price_panel, price_split
 from quadra.runtime import run_folder
 from quadra.schema import TARGET
 from quadra.sources.tables import small_table, table_path, write_csv, write_table
@@ -99,6 +100,11 @@ def recursive_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     return write_table(forecast.recursive_forecast(price_panel(spark, sf_dir)), run_folder(spark, "forecast"))
 
 
+def forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the error of the recursive forecast grows with its horizon, beside that of the last price."""
+    return forecast.forecast_backtest(price_panel(spark, sf_dir))
+
+
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each model's test error rises when a feature is unknown."""
     split = price_split(spark, sf_dir)

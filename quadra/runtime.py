@@ -1,12 +1,13 @@
 """What the jobs need from the Spark session: shared storage, size limits and concurrent actions."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -20,6 +21,9 @@ def session_builder(name: str = "quadra") -> SparkSession.Builder:
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        # Lets Spark remove its checkpoints once they are out of use, which long-running streams need.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every expression slows the planning of wide tables.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -35,6 +39,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines can reach, as named by ``spark.checkpoint.dir``.
 
@@ -67,3 +76,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need not install this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

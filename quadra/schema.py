@@ -2,11 +2,14 @@
 
 The names are Portuguese, as in the feeds: ``preco`` price, ``preco_m2`` price per square metre,
 ``bairro`` neighbourhood, ``finalidade`` offer type, ``quartos`` bedrooms, ``suites`` en-suite rooms,
-``banheiros`` bathrooms, ``vagas`` parking spaces, ``ano`` year, ``mes`` month, ``unidade`` unit.
+``banheiros`` bathrooms, ``vagas`` parking spaces, ``ano`` year, ``mes`` month, ``unidade`` unit,
+``anuncio_id`` ad number, ``coletado_em`` time of collection.
 """
 
 from collections.abc import Collection, Iterable
 
+AD = "anuncio_id"
+COLLECTED = "coletado_em"
 TARGET = "preco_m2"
 ROOM_MEASURES = ("quartos", "suites", "banheiros", "vagas")
 MEASURES = (TARGET, *ROOM_MEASURES)

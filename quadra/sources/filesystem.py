@@ -1,21 +1,18 @@
-"""Listings and small text files on whichever file system Spark itself reads and writes."""
+"""Folder listings and small text files, on whichever file system Spark itself reads and writes."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, or none if it does not exist."""
     file_system, location = _resolve(spark, folder)
@@ -25,16 +22,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file, creating its folder and replacing any earlier content."""
+    """Write one UTF-8 file, creating its folder. Readers find the earlier text or the new one, never a part."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
+    draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
@@ -44,13 +47,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write one JSON document, indented for people to read."""
     write_text(spark, path, json.dumps(document, ensure_ascii=False, indent=2) + "\n")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """The document in one small JSON file."""
     return json.loads(read_text(spark, path))
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)

@@ -1,7 +1,8 @@
 """Parquet tables that take one load after another, with one writer at a time.
 
-Every load has a label and writes a folder of its own, which counts only once Spark has marked it
-complete. A stop therefore leaves the earlier state readable, and a label is never applied twice.
+Every load has a label and writes a folder of its own. The folder counts only once a receipt of the same
+name stands in ``_loads``. A stop therefore leaves the earlier state readable, and a label is never
+applied twice. Nothing that an earlier load wrote is changed or removed.
 """
 
 from collections.abc import Callable, Collection
@@ -10,53 +11,57 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quadra.sources.filesystem import is_complete, list_names
+from quadra.sources.filesystem import list_names, read_json, write_json
 from quadra.sources.tables import small_table
 
 LOAD_PREFIX = "load-"
+PART_PREFIX = "part="
 
 
 class _LoadedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
-        self._complete: set[str] = set()
+        self._receipts = f"{path}/_loads"
 
     def loads(self) -> list[str]:
         """The folder names of the complete loads, oldest first."""
-        names = {name for name in list_names(self.spark, self.path) if name.startswith(LOAD_PREFIX)}
-        unchecked = names - self._complete
-        self._complete |= {name for name in unchecked if is_complete(self.spark, f"{self.path}/{name}")}
-        return sorted(self._complete)
+        return [name for name in list_names(self.spark, self._receipts) if name.startswith(LOAD_PREFIX)]
 
     def has_load(self, label: str) -> bool:
+        """Whether a load with this label is complete."""
         return any(name.split("-", 2)[2] == quote(label, safe="") for name in self.loads())
 
-    def _next_folder(self, label: str) -> str:
-        return f"{self.path}/{LOAD_PREFIX}{len(self.loads()):08d}-{quote(label, safe='')}"
+    def _next_load(self, label: str) -> str:
+        return f"{LOAD_PREFIX}{len(self.loads()):08d}-{quote(label, safe='')}"
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
 
 class AppendTable(_LoadedTable):
     """A table to which each load adds rows."""
 
     def read(self) -> DataFrame:
-        return self._read([f"{self.path}/{name}" for name in self.loads()])
+        """The rows of all complete loads."""
+        return self._read(self.loads())
 
     def append(self, rows: DataFrame, label: str) -> None:
-        if not self.has_load(label):
-            rows.select(self.columns).write.mode("overwrite").parquet(self._next_folder(label))
+        """Add ``rows``, unless a load with this label is complete already."""
+        if self.has_load(label):
+            return
+        load = self._next_load(label)
+        rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/{load}")
+        write_json(self.spark, f"{self._receipts}/{load}", {"label": label})
 
 
 class MergeTable(_LoadedTable):
     """A table in parts, of which each load rewrites only those that it touches. Rows are never deleted.
 
-    ``part`` is an integer expression of the key columns. A part's current rows are those of the newest
-    load that wrote it.
+    ``part`` is an integer expression of the key columns with a bounded range, such as the year. The
+    newest receipt names the folder that holds each part's current rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
@@ -64,16 +69,19 @@ class MergeTable(_LoadedTable):
         self.part = part
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        current = dict(self._part_folders())
-        return self._read([folder for part, folder in current.items() if parts is None or part in parts])
+        """The current rows of the given parts, or of all."""
+        current = self._current_folders()
+        return self._read([folder for part, folder in current.items() if parts is None or int(part) in parts])
 
     def merge(self, changes: DataFrame, label: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``changes`` touches by ``combine(their stored rows, changes)``."""
         if self.has_load(label):
             return
-        touched = {part for (part,) in changes.select(self.part).distinct().collect()} if self.loads() else ()
+        load, current = self._next_load(label), self._current_folders()
+        touched = {part for (part,) in changes.select(self.part).distinct().collect()} if current else ()
         rows = combine(self.read(touched), changes).select(*self.columns, self.part.alias("part"))
-        rows.write.mode("overwrite").partitionBy("part").parquet(self._next_folder(label))
+        rows.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/{load}")
+        write_json(self.spark, f"{self._receipts}/{load}", {"label": label, "parts": current | self._folders_of(load)})
 
     def upsert(self, rows: DataFrame, label: str, keys: list[str]) -> None:
         """Insert ``rows``, in place of any stored rows with the same ``keys``."""
@@ -81,14 +89,15 @@ class MergeTable(_LoadedTable):
 
     def superseded_folders(self) -> list[str]:
         """The part folders that later loads have replaced, for a retention job to remove."""
-        folders = self._part_folders()
-        current = dict(folders)
-        return [folder for part, folder in folders if current[part] != folder]
-
-    def _part_folders(self) -> list[tuple[int, str]]:
-        return [
-            (int(name.removeprefix("part=")), f"{self.path}/{load}/{name}")
-            for load in self.loads()
-            for name in list_names(self.spark, f"{self.path}/{load}")
-            if name.startswith("part=")
-        ]
+        loads = self.loads()
+        current = set(self._current_folders().values())
+        written = [folder for load in loads for folder in self._folders_of(load).values()]
+        return [f"{self.path}/{folder}" for folder in written if folder not in current]
+
+    def _current_folders(self) -> dict[str, str]:
+        loads = self.loads()
+        return read_json(self.spark, f"{self._receipts}/{loads[-1]}")["parts"] if loads else {}
+
+    def _folders_of(self, load: str) -> dict[str, str]:
+        names = list_names(self.spark, f"{self.path}/{load}")
+        return {name.removeprefix(PART_PREFIX): f"{load}/{name}" for name in names if name.startswith(PART_PREFIX)}

@@ -1,22 +1,31 @@
-"""Parquet and CSV tables. A table is a folder of part files, and a write replaces what was there."""
+"""Parquet and CSV tables. A table is a folder of part files, and a write replaces an earlier table."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from quadra.schema import InputError
+from quadra.sources.filesystem import list_names
+
 # A quote inside a field is doubled, as other tools expect. Spark's default is a backslash.
 CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
+# How the names start that a finished or a stopped Spark write leaves in its folder.
+WRITTEN_BY_SPARK = re.compile(r"\.?part-|\.?_SUCCESS|_temporary|__magic|\.spark-staging-")
+
 
 def table_path(folder: str, name: str) -> str:
+    """Where the named table lies in a folder of tables."""
     return f"{folder}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The named table from a folder of tables."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -27,16 +36,34 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``. A mistyped path that holds anything else is refused."""
+    others = [name for name in list_names(df.sparkSession, path) if not WRITTEN_BY_SPARK.match(name)]
+    if others:
+        raise InputError(f"Refusing to replace {path}: {others[0]!r} is not part of a table written by Spark")
+    return df.write.mode("overwrite")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write Parquet and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def quarantine_path(output: str) -> str:
+    """Where a job that writes a single table sets aside what it cannot use."""
+    return f"{output.rstrip('/')}.quarantine"
+
+
+def write_quarantine(df: DataFrame, path: str) -> DataFrame:
+    """Write rows that were set aside. They tend to be few and scattered, so they are packed into few files."""
+    return write_table(df.hint("rebalance"), path)
+
+
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Write CSV and return the written table. The parts of a sorted table are in the order of their names."""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(**CSV_DIALECT, **untrimmed, lineSep="\n").csv(path)
+    replacing(df, path).options(**CSV_DIALECT, **untrimmed, lineSep="\n").csv(path)
     reader = df.sparkSession.read.schema(df.schema).options(**CSV_DIALECT)
     if any(isinstance(field.dataType, StringType) for field in df.schema):
         # Text may hold line breaks, and an empty text has to stay distinct from a null.
@@ -51,7 +78,6 @@ def write_by_label(df: DataFrame, path: str, label: str) -> DataFrame:
     """
     (
         df.withColumn("folder", folder_name(F.col(label)))
-        .hint("rebalance", "folder")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("folder")

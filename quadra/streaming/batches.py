@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quadra.sources.filesystem import is_complete
+from quadra.sources.filesystem import exists, write_text
+from quadra.sources.tables import replacing
 
 
 def start_batches(
@@ -34,13 +35,15 @@ def start_batches(
 def replay_table(spark: SparkSession, path: str, schema: str, landing: str, batches: int = 3) -> DataFrame:
     """A Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A batch is made of whole files. A table with too few is first copied to ``landing`` in smaller ones.
+    A batch is made of whole files. A table with too few is first copied to ``landing`` in smaller ones,
+    once, so that a restarted stream finds the same files.
     """
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < max(batches, 2):
-        if not is_complete(spark, landing):
+        if not exists(spark, f"{landing}/_copied"):
             rows_per_file = math.ceil(table.count() / batches)
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(landing)
+            replacing(table, landing).option("maxRecordsPerFile", rows_per_file).parquet(landing)
+            write_text(spark, f"{landing}/_copied", path)
         path, table = landing, spark.read.schema(schema).parquet(landing)
-    files_per_batch = max(len(table.inputFiles()) // batches, 1)
+    files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

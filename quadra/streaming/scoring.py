@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quadra.models.price_model import PriceModel
 from quadra.operators.features import STANDARD, LagSpec
 from quadra.operators.listings import coerce_numeric
-from quadra.operators.ordering import with_lookback
 from quadra.operators.skew import lookup
 from quadra.runtime import materialize
 from quadra.schema import MEASURES
 from quadra.sources.stored import AppendTable
 from quadra.streaming.batches import start_batches
 
-SCORE_SCHEMA = "update_no bigint, id bigint, date date, n_imputed int, y_pred double"
+SCORED_UPDATE_SCHEMA = "update_no bigint, id bigint, date date, n_imputed int, y_pred double"
 
 
 class UpdateScorer:
@@ -22,48 +21,41 @@ class UpdateScorer:
 
     def __init__(self, model: PriceModel, panel: DataFrame, output: str, lags: LagSpec = STANDARD):
         self.model, self.lags = model, lags
-        self.scores = AppendTable(panel.sparkSession, output, SCORE_SCHEMA)
-        self._history = materialize(self._recent_rows(panel))
+        self.scores = AppendTable(panel.sparkSession, output, SCORED_UPDATE_SCHEMA)
+        self._panel = coerce_numeric(panel, MEASURES).select("id", "date", F.struct(*MEASURES).alias("measures"))
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream of panel updates."""
         return start_batches(updates, self.apply, self.scores.path, interval)
 
     def apply(self, updates: DataFrame, label: str) -> None:
+        """Append the scores of those updates whose ``update_no`` has none yet."""
         updates = materialize(coerce_numeric(updates, MEASURES).distinct())
         # The bounds let Parquet skip nearly all earlier scores, as update numbers mostly rise.
-        lowest, highest = updates.agg(F.min("update_no"), F.max("update_no")).first()
+        lowest, highest = updates.agg(F.min("update_no"), F.max("update_no")).collect()[0]
         scored_before = self.scores.read().where(F.col("update_no").between(lowest, highest))
         fresh = updates.join(scored_before, "update_no", "left_anti")
 
         rows = lookup(fresh, materialize(self._rows_before(updates)), ["id", "date"])
         derived = {}
         for measure in MEASURES:
-            earlier = [F.col("recent")[back][measure] for back in range(self.lags.reach)]
+            earlier = [F.col(f"back_{back}.{measure}") for back in range(1, self.lags.reach + 1)]
             derived |= self.lags.from_history(measure, [F.col(measure), *earlier])
         self.scores.append(self.model.score(rows.withColumns(derived)), label)
 
-    def _recent_rows(self, panel: DataFrame) -> DataFrame:
-        """For each panel row, ``recent``: its measures and those of the rows before it, newest first."""
-        rows = coerce_numeric(panel, MEASURES).select("id", "date", F.struct(*MEASURES).alias("row"))
-        reach = self.lags.reach
-        recent = with_lookback(
-            rows,
-            ["id"],
-            ["date"],
-            reach,
-            lambda window: {"recent": F.array(*[F.lag("row", back).over(window) for back in range(reach)])},
-        )
-        return recent.drop("row")
-
     def _rows_before(self, updates: DataFrame) -> DataFrame:
-        """``recent`` of the last panel row before each updated series and date.
+        """For each updated series and date, ``back_1``, ``back_2`` and so on: the panel rows before it.
 
-        This as-of join forms no pairs. Distinct update dates are sorted in among the panel's dates, so
-        a series has at most two rows per calendar day, however many updates it gets.
+        This as-of join forms no pairs and shuffles only the updated series. Distinct update dates are
+        sorted in among the panel's dates, so a series has at most two rows per calendar day, however
+        many updates it gets.
         """
-        asked = updates.select("id", "date").distinct()
-        timeline = self._history.unionByName(asked, allowMissingColumns=True)
-        is_asked = F.col("recent").isNull()
-        in_order = Window.partitionBy("id").orderBy("date", is_asked.desc())
-        found = F.last("recent", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        return timeline.withColumn("found", found).where(is_asked).selectExpr("id", "date", "found AS recent")
+        history = lookup(self._panel, updates.select("id").distinct(), ["id"], "inner")
+        timeline = history.unionByName(updates.select("id", "date").distinct(), allowMissingColumns=True)
+        is_update = F.col("measures").isNull()
+        in_order = Window.partitionBy("id").orderBy("date", is_update.desc())
+        earlier = {
+            f"back_{back}": F.expr(f"lag(measures, {back}) IGNORE NULLS").over(in_order)
+            for back in range(1, self.lags.reach + 1)
+        }
+        return timeline.withColumns(earlier).where(is_update).drop("measures")

@@ -16,8 +16,10 @@ def spark():
         session_builder("quadra tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, on which the optimizing compiler costs more than it gains.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

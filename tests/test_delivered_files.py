@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 from statistics import fmean
 
-from quadra.functions.json_values import LEAF_KINDS
 from quadra.queries import files, panels, streams
 from quadra.schema import FILE_SCHEMA, ID_SOURCES, NUMERIC_FIELDS, ROOM_MEASURES
 from quadra.sources.csv_panels import NUMBER_COLUMNS, PanelScan
@@ -12,6 +11,8 @@ from quadra.sources.tables import load_table
 from tests import brute_force as plain
 from tests.support import assert_same_rows, plan_of
 
+LEAF_KINDS = ("null", "number", "string", "boolean", "array")
+
 
 def measures_of(record: dict) -> list[float | None]:
     price = plain.ratio(record.get("preco"), record.get("area_m2"))
@@ -182,6 +183,10 @@ def test_faulty_csv_files_and_records_are_reported(spark):
     assert_same_rows(scan.refused_files(), [(1, "empty"), (2, "no_date"), (3, "no_id"), (4, "no_target")])
 
 
-def test_each_body_is_parsed_once(spark, sample_dir):
-    assert plan_of(files.listing_file_checks(spark, sample_dir)).count("from_json(") == 1
+def test_each_json_body_is_validated_once_and_read_once(spark, sample_dir):
+    plan = plan_of(files.listing_file_checks(spark, sample_dir))
+    assert (plan.count("from_json(ArrayType(ArrayType("), plan.count("from_json(")) == (1, 2)
+
+
+def test_each_csv_body_is_split_once(spark, sample_dir):
     assert plan_of(files.panel_file_checks(spark, sample_dir)).count("regexp_extract_all(body") == 1

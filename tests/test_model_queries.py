@@ -165,19 +165,37 @@ def test_per_series_models(spark, tables):
     assert_same_rows(training.per_series_models(spark, tables), expected, CLOSE)
 
 
-def test_recursive_forecast(spark, tables):
-    rows = frame_of("FROM price_panel WHERE isfinite(preco_m2) AND preco_m2 > 0 ORDER BY id, date", tables)
-    rows["z"] = np.log1p(rows.preco_m2)
+PRICED_ROWS = "SELECT id, date, preco_m2 AS y FROM price_panel WHERE isfinite(preco_m2) AND preco_m2 > 0"
+
+
+def plain_forecasts(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(["id", "date"]).assign(z=np.log1p(rows.y))
     lagged = pd.concat([rows.groupby("id").z.shift(back) for back in (0, 1, 2)], axis=1).dropna().to_numpy()
     intercept, weights, _ = elastic_net(lagged[:, 1:], lagged[:, 0])
-    expected = []
+    forecasts = []
     for series, own in rows.groupby("id"):
         path = list(own.z)
         for horizon in range(1, 13) if len(path) > 1 else ():
             path.append(intercept + weights[0] * path[-1] + weights[1] * path[-2])
             month = (pd.Period(own.date.iloc[-1], "M") + horizon).start_time.date()
-            expected.append((int(series), horizon, month, np.expm1(path[-1])))
-    assert_same_rows(training.recursive_forecast(spark, tables), expected, CLOSE)
+            forecasts.append((int(series), horizon, month, np.expm1(path[-1]), own.y.iloc[-1]))
+    return pd.DataFrame(forecasts, columns=["id", "horizon", "month", "y_pred", "last_price"])
+
+
+def test_recursive_forecast(spark, tables):
+    expected = plain_forecasts(frame_of(PRICED_ROWS, tables)).drop(columns="last_price")
+    assert_same_rows(training.recursive_forecast(spark, tables), expected.itertuples(index=False), CLOSE)
+
+
+def test_forecast_backtest(spark, tables):
+    sides = Sides.of(tables, with_sides(PRICED_ROWS))
+    outcomes = sides.test.assign(month=[day.replace(day=1) for day in sides.test.date])
+    both = plain_forecasts(sides.train).merge(outcomes.drop_duplicates(["id", "month"], keep="last"))
+    expected = [
+        (horizon, len(rows), mape(rows.y, rows.y_pred), mae(rows.y, rows.y_pred), mape(rows.y, rows.last_price))
+        for horizon, rows in both.groupby("horizon")
+    ]
+    assert_same_rows(training.forecast_backtest(spark, tables), expected, CLOSE)
 
 
 def test_feature_importance(spark, plain_tables):

@@ -14,7 +14,7 @@ from quadra.models.price_model import fit_candidates
 from quadra.models.scaling import fit_scaler
 from quadra.models.tuning import tune_elastic_net
 from quadra.operators.split import temporal_split
-from quadra.queries.features import price_split
+from quadra.queries.inputs import price_split
 from quadra.schema import InputError
 from tests.support import assert_same_rows
 

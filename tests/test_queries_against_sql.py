@@ -9,6 +9,8 @@ from quadra.queries import (
     features_sql,
     listings,
     listings_sql,
+    market,
+    market_sql,
     panels,
     panels_sql,
     refresh,
@@ -33,6 +35,11 @@ STATEMENTS = {
     listings.listing_quarantine: listings_sql.LISTING_PROBLEMS,
     listings.listing_quality_report: listings_sql.FIELD_QUALITY,
     listings.sorted_category_ids: listings_sql.NEIGHBOURHOOD_IDS,
+    market.deduplicated_panel: market_sql.DEDUPLICATED_PANEL,
+    market.asking_price_changes: market_sql.ASKING_PRICE_CHANGES,
+    market.collection_delays: market_sql.COLLECTION_DELAYS,
+    market.market_price_index: market_sql.MARKET_PRICE_INDEX,
+    market.price_spikes: market_sql.PRICE_SPIKES,
     features.first_seen_ids: features_sql.FIRST_SEEN_IDS,
     features.normalize_panel: features_sql.NORMALIZED_PANEL,
     features.temporal_features: features_sql.TEMPORAL_FEATURES,
@@ -55,6 +62,8 @@ STATEMENTS = {
     evaluation.blend_weight_search: evaluation_sql.BLEND_WEIGHT_SEARCH,
     evaluation.blend_out_of_sample: evaluation_sql.BLEND_OUT_OF_SAMPLE,
     evaluation.worst_predictions: evaluation_sql.WORST_PREDICTIONS,
+    evaluation.champion_significance: evaluation_sql.CHAMPION_SIGNIFICANCE,
+    evaluation.errors_by_price_band: evaluation_sql.ERRORS_BY_PRICE_BAND,
     evaluation.run_comparison: evaluation_sql.RUN_COMPARISON,
     evaluation.prediction_intervals: evaluation_sql.PREDICTION_INTERVALS,
     training.naive_baselines: training_sql.NAIVE_BASELINES,
