@@ -14,3 +14,10 @@ WHITE_SPACE = (
 def normalize_label(label: Column) -> Column:
     """The label in lower case without surrounding white space. Accents are kept."""
     return F.lower(F.btrim(label.cast("string"), F.lit(WHITE_SPACE)))
+
+
+def has_label(label: Column, wanted: str) -> Column:
+    """Whether the two are equal once normalized. Null never matches."""
+    lowered, normalized = F.lower(label.cast("string")), normalize_label(F.lit(wanted))
+    # Trimming is slow, and the first two tests settle nearly every row without it.
+    return lowered.contains(normalized) & ((lowered == normalized) | (normalize_label(label) == normalized))

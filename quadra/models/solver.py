@@ -10,7 +10,7 @@ def solve(grams: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarr
     """Minimise ``mean((z - b - w.x)^2) / 2 + l1 * |w| + l2 * w.w / 2`` for a stack of problems.
 
     Each matrix holds the sums of products of ``(1, x..., z)``. Returns intercepts, weights and minima.
-    Coordinate descent finds the non-zero weights, and a Newton step on those settles them. Descent
+    Coordinate descent finds the non-zero weights, and Newton steps on those settle them. Descent
     alone would crawl, because lags and their averages are collinear.
     """
     moments = grams / grams[:, :1, :1]
@@ -19,18 +19,14 @@ def solve(grams: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarr
     size = mean.shape[1] - 1
     curvature = covariance[:, :size, :size] + l2 * np.eye(size)
     pull = covariance[:, :size, size]
-    diagonal = np.maximum(np.diagonal(curvature, axis1=1, axis2=2), TOLERANCE)
 
     weights = np.zeros_like(pull)
     unsolved = np.arange(len(grams))
     for _ in range(MAX_ITERATIONS):
-        a, c, d, w = curvature[unsolved], pull[unsolved], diagonal[unsolved], weights[unsolved]
-        for j in range(size):
-            free = c[:, j] - (a[:, j] * w).sum(axis=1) + d[:, j] * w[:, j]
-            w[:, j] = np.sign(free) * np.maximum(np.abs(free) - l1, 0) / d[:, j]
-        has_moved = np.abs(w - weights[unsolved]).max(axis=1) > TOLERANCE
-        weights[unsolved] = _newton_step(a, c, d, w, l1)
-        unsolved = unsolved[has_moved]
+        problems, before = (curvature[unsolved], pull[unsolved]), weights[unsolved]
+        swept = _coordinate_sweep(*problems, before, l1)
+        weights[unsolved] = _settled(*problems, swept, l1)
+        unsolved = unsolved[np.abs(swept - before).max(axis=1) > TOLERANCE]
         if not unsolved.size:
             break
 
@@ -39,16 +35,35 @@ def solve(grams: np.ndarray, l1: float, l2: float) -> tuple[np.ndarray, np.ndarr
     return intercepts, weights, smooth + l1 * np.abs(weights).sum(axis=1)
 
 
-def _newton_step(a: np.ndarray, c: np.ndarray, d: np.ndarray, w: np.ndarray, l1: float) -> np.ndarray:
-    """Move towards the optimum for the present signs, stopping where the first weight reaches zero."""
-    active = w != 0
-    damping = np.where(active, TOLERANCE * d, 1.0)
-    system = a * (active[:, :, None] & active[:, None, :]) + damping[:, :, None] * np.eye(w.shape[1])
-    descent = active * (c - _times(a, w) - l1 * np.sign(w))
-    step = np.linalg.solve(system, descent[:, :, None])[:, :, 0]
-    room = np.divide(-w, step, out=np.full_like(w, np.inf), where=w * step < 0)
-    length = np.minimum(room.min(axis=1, keepdims=True), 1.0)
-    return np.where(room <= length, 0.0, w + length * step)
+def _coordinate_sweep(curvature: np.ndarray, pull: np.ndarray, weights: np.ndarray, l1: float) -> np.ndarray:
+    """Give each weight in turn its best value while the others stay as they are."""
+    weights, diagonal = weights.copy(), _diagonal(curvature)
+    for j in range(weights.shape[1]):
+        free = pull[:, j] - (curvature[:, j] * weights).sum(axis=1) + diagonal[:, j] * weights[:, j]
+        weights[:, j] = np.sign(free) * np.maximum(np.abs(free) - l1, 0) / diagonal[:, j]
+    return weights
+
+
+def _settled(curvature: np.ndarray, pull: np.ndarray, weights: np.ndarray, l1: float) -> np.ndarray:
+    """The optimum for the weights' present signs. A weight that reaches zero on the way stays there."""
+    identity = np.eye(weights.shape[1])
+    weights, moving = weights.copy(), np.arange(len(weights))
+    while moving.size:
+        a, c, w = curvature[moving], pull[moving], weights[moving]
+        active = w != 0
+        damping = np.where(active, TOLERANCE * _diagonal(a), 1.0)
+        system = a * (active[:, :, None] & active[:, None, :]) + damping[:, :, None] * identity
+        descent = active * (c - _times(a, w) - l1 * np.sign(w))
+        step = np.linalg.solve(system, descent[:, :, None])[:, :, 0]
+        room = np.divide(-w, step, out=np.full_like(w, np.inf), where=w * step < 0)
+        length = np.minimum(room.min(axis=1, keepdims=True), 1.0)
+        weights[moving] = np.where(room <= length, 0.0, w + length * step)
+        moving = moving[length[:, 0] < 1]
+    return weights
+
+
+def _diagonal(matrices: np.ndarray) -> np.ndarray:
+    return np.maximum(np.diagonal(matrices, axis1=1, axis2=2), TOLERANCE)
 
 
 def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:

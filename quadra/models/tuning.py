@@ -35,7 +35,8 @@ def tune_elastic_net(
 
     predictions = F.posexplode(F.array(*[fit.price(scaler) for fit in fits])).alias("index", "y_pred")
     actual, predicted = F.col(TARGET), F.col("y_pred")
-    errors = inner.test.select(TARGET, predictions).groupBy("index").agg(mape(actual, predicted), mae(actual, predicted))
+    scored = inner.test.select(TARGET, predictions)
+    errors = scored.groupBy("index").agg(mape(actual, predicted), mae(actual, predicted))
     trials = [
         (penalty.alpha, penalty.l1_ratio, inner.n_train, inner.n_test, fit.objective, *row[1:])
         for penalty, fit, row in zip(penalties, fits, sorted(errors.collect()))

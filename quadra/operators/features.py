@@ -89,7 +89,7 @@ def with_temporal_features(
 
 def complete_rows(df: DataFrame) -> DataFrame:
     """The rows without a null in any column, whether it is a feature or not."""
-    return df.na.drop("any")
+    return df.dropna(subset=[quoted(name) for name in df.columns])
 
 
 def numeric_features(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:

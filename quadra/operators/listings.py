@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quadra.functions.dates import month_start
 from quadra.functions.names import column
 from quadra.functions.numbers import ratio, to_number
-from quadra.functions.text import normalize_label
+from quadra.functions.text import has_label
 from quadra.operators.categories import sorted_dictionary, with_ids
 from quadra.operators.filters import where_computed
 from quadra.schema import NUMERIC_FIELDS, SALE, TARGET, InputError, present, require_columns
@@ -48,7 +48,7 @@ def prepare_listings(listings: DataFrame, month_end: bool = False) -> DataFrame:
 
 def is_offer(offer: str, offer_col: str = "finalidade") -> Column:
     """Whether a listing has this offer type, whatever the case and padding. Null never matches."""
-    return normalize_label(column(offer_col)) == normalize_label(F.lit(offer))
+    return has_label(column(offer_col), offer)
 
 
 def filter_offer(listings: DataFrame, offer: str = SALE, offer_col: str = "finalidade") -> DataFrame:

@@ -135,7 +135,8 @@ def _by_narrowing(
         # Further rounds read only this small share of the values.
         inside = materialize(inside)
         values, is_member = inside.select(*keys, "_value"), "true"
-        subcell = F.expr(f"rint((_value - _low) / (_high - _low) * {SUBCELLS})")
+        # The lowest value gets a cell to itself, so every round divides, even where that value is infinite.
+        subcell = F.expr(f"if(_value = _low, -1, rint((_value - _low) / (_high - _low) * {SUBCELLS}))")
         cells = _count_cells(inside, [*keys, "_n", "_start"], subcell)
 
     found = _quantile_columns(positions, lambda rank: F.max(F.when(F.col("_start") <= rank, F.col("_low"))))

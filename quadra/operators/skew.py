@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from quadra.functions.names import column
+from quadra.functions.names import column, quoted
 from quadra.runtime import max_broadcast_bytes, max_group_rows
 
 # At most this many heavy groups are named in a query plan.
@@ -29,6 +29,11 @@ def split_by_group_size(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return df.where(~is_heavy), df.where(is_heavy)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """One side of a join without hot keys: marked for broadcast if it measures small, else for a shuffle."""
+    return F.broadcast(table) if _is_small(table) else table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` with one row per key. ``how`` is left or inner.
 
@@ -36,7 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Otherwise only its entries for the heaviest keys are, and the other rows are shuffled.
     """
     keys = list(keys)
-    if _size_in_bytes(table) <= max_broadcast_bytes(rows.sparkSession):
+    if _is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     heavy = _heaviest_groups(rows, keys)
     if not heavy:
@@ -48,24 +53,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return shuffled.unionByName(rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), keys, how))
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    """Never null. A collision only sends a light group along with a heavy one."""
-    return F.xxhash64(*map(column, keys))
+def _fingerprint(keys: Sequence[str]) -> str:
+    """SQL for a hash that is never null. A collision only sends a light group along with a heavy one."""
+    return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
 def _heaviest_groups(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    sizes = df.groupBy(_fingerprint(keys).alias("fingerprint")).count()
+    sizes = df.groupBy(F.expr(_fingerprint(keys)).alias("fingerprint")).count()
     heavy = sizes.where(F.col("count") > max_group_rows(df.sparkSession))
     return [row.fingerprint for row in heavy.orderBy(F.desc("count")).limit(MAX_NAMED_GROUPS).collect()]
 
 
 def _is_among(keys: Sequence[str], fingerprints: list[int]) -> Column:
-    return _fingerprint(keys).isin(fingerprints)
+    return F.expr(f"{_fingerprint(keys)} IN ({', '.join(f'{value}L' for value in fingerprints)})")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _is_small(table: DataFrame) -> bool:
     size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("bigint")
     for field in table.schema:
         if not isinstance(field.dataType, (NumericType, BooleanType, DateType)):
             size += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(size)).collect()[0][0] or 0
+    return (table.agg(F.sum(size)).collect()[0][0] or 0) <= max_broadcast_bytes(table.sparkSession)

@@ -12,7 +12,7 @@ from quadra.operators.ordering import with_lookback, with_position
 from quadra.operators.panel import added_totals, cell_totals, identified_cells, means
 from quadra.operators.skew import lookup
 from quadra.runtime import materialize
-from quadra.schema import MEASURES, NUMERIC_FIELDS, SALE, UPDATE_SCHEMA, require_columns
+from quadra.schema import MEASURES, ROOM_MEASURES, SALE, UPDATE_SCHEMA, InputError, require_columns
 from quadra.sources.stored import AppendTable, MergeTable
 
 KEYS = ["id", "date"]
@@ -20,6 +20,9 @@ DERIVED = STANDARD.names(MEASURES)
 FEATURE_SCHEMA = f"{UPDATE_SCHEMA}, " + ", ".join(f"{name} double" for name in DERIVED)
 INITIAL_LOAD = "initial"
 
+# Tables are stored by year. Dates outside this span share its first or last part, so they add no files.
+FIRST_PART, LAST_PART = 2000, 2049
+
 
 class StoredListingPanel:
     """One offer's panel, to which listings of any month can be added.
@@ -31,15 +34,17 @@ class StoredListingPanel:
     def __init__(self, spark: SparkSession, path: str, offer: str = SALE):
         totals = ", ".join(f"sum_{name} double, n_{name} bigint" for name in MEASURES)
         schema = f"date date, bairro string, n_listings bigint, {totals}, first_load int, last_load int"
-        self.table = MergeTable(spark, path, schema, F.coalesce(F.year("date"), F.lit(0)))
+        self.table = MergeTable(spark, path, schema, _year_part())
         self.offer = offer
 
     def add(self, listings: DataFrame, label: str) -> None:
+        """Add one load of raw listings. Room counts that the load lacks are taken as unknown."""
         if self.table.has_load(label):
             return
-        require_columns(listings.columns, NUMERIC_FIELDS, "the listings")
+        require_columns(listings.columns, ("ano", "mes"), "the listings")
+        absent = {name: F.lit(None).cast("double") for name in ROOM_MEASURES if name not in listings.columns}
         number = F.lit(len(self.table.loads()))
-        totals = cell_totals(listings, is_offer(self.offer))
+        totals = cell_totals(listings.withColumns(absent), is_offer(self.offer))
         new = materialize(totals.withColumns({"first_load": number, "last_load": number}))
         self.table.merge(new, label, self._added)
 
@@ -67,6 +72,7 @@ class StoredDictionary:
         self.table = AppendTable(spark, path, "bairro string, id bigint, first_load int")
 
     def add(self, listings: DataFrame, label: str) -> None:
+        """Append the names in one load of listings that have no id yet."""
         if self.table.has_load(label):
             return
         known = self.table.read()
@@ -87,12 +93,16 @@ class StoredPanel:
     """A panel whose rows are restated by numbered updates. The highest number wins, whenever it arrives."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, f"{UPDATE_SCHEMA}, is_initial boolean", F.year("date"))
+        self.table = MergeTable(spark, path, f"{UPDATE_SCHEMA}, is_initial boolean", _year_part())
 
     def initialize(self, panel: DataFrame) -> None:
+        """Store the panel to start from, which has one row per series and date, unless that was done before."""
+        _require_first_load(self.table)
         self.table.upsert(_as_updates(panel).withColumn("is_initial", F.lit(True)), INITIAL_LOAD, KEYS)
 
     def apply(self, updates: DataFrame, label: str) -> None:
+        """Merge one load of updates."""
+
         def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
             return newest_rows(stored.unionByName(new), F.max("is_initial").alias("is_initial"))
 
@@ -110,9 +120,11 @@ class StoredFeatures:
     """A panel with its lags and averages, in which updates rewrite only the rows that they affect."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, f"{FEATURE_SCHEMA}, refreshed boolean", F.year("date"))
+        self.table = MergeTable(spark, path, f"{FEATURE_SCHEMA}, refreshed boolean", _year_part())
 
     def initialize(self, panel: DataFrame) -> None:
+        """Store the features of the panel to start from, unless that was done before."""
+        _require_first_load(self.table)
         if not self.table.has_load(INITIAL_LOAD):
             featured = with_temporal_features(_as_updates(panel))
             self.table.upsert(featured.withColumn("refreshed", F.lit(False)), INITIAL_LOAD, KEYS)
@@ -173,6 +185,15 @@ def newest_rows(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.groupBy(KEYS).agg(*newest, F.max("update_no").alias("update_no"), *aggregates)
 
 
+def _require_first_load(table: MergeTable) -> None:
+    if table.loads() and not table.has_load(INITIAL_LOAD):
+        raise InputError(f"The table at {table.path} has taken updates, which an initial panel would overwrite")
+
+
+def _year_part() -> Column:
+    return F.least(F.greatest(F.year("date"), F.lit(FIRST_PART)), F.lit(LAST_PART))
+
+
 def _as_updates(rows: DataFrame) -> DataFrame:
     require_columns(rows.columns, [*KEYS, *MEASURES], "the panel")
     number = F.col("update_no") if "update_no" in rows.columns else F.lit(None)

@@ -8,10 +8,10 @@ from quadra.models import diagnostics
 from quadra.models.scaling import Scaler, approximate_quartiles, count_unknown, fit_scaler
 from quadra.operators import features, normalize, series
 from quadra.operators.categories import with_first_seen_ids
-from quadra.operators.features import PAST_ONLY, with_temporal_features
-from quadra.operators.split import DEFAULT_FRACTION
+from quadra.operators.features import PAST_ONLY, complete_rows, numeric_features, with_temporal_features
+from quadra.operators.split import DEFAULT_FRACTION, split_stored_rows
 from quadra.queries.inputs import price_panel, price_split
-from quadra.runtime import run_folder, run_together
+from quadra.runtime import materialize, run_folder, run_together
 from quadra.schema import TARGET
 from quadra.sources.tables import load_table, write_quarantine, write_table
 
@@ -58,15 +58,15 @@ def temporal_split(spark: SparkSession, sf_dir: str, frac_train: float = DEFAULT
 
 def median_impute(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's features, with saved training medians in place of missing values."""
-    scaler = _saved_scaler(spark, sf_dir)
-    rows = temporal_features(spark, sf_dir).withColumn("n_imputed", count_unknown(scaler.features))
-    return scaler.fill(rows).select("id", "date", "n_imputed", *scaler.features)
+    rows, scaler = _features_and_saved_scaler(spark, sf_dir)
+    counted = rows.withColumn("n_imputed", count_unknown(scaler.features))
+    return scaler.fill(counted).select("id", "date", "n_imputed", *scaler.features)
 
 
 def robust_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's features, filled, centred and scaled by saved training statistics."""
-    scaler = _saved_scaler(spark, sf_dir)
-    return scaler.scale(temporal_features(spark, sf_dir)).select("id", "date", *scaler.features)
+    rows, scaler = _features_and_saved_scaler(spark, sf_dir)
+    return scaler.scale(rows).select("id", "date", *scaler.features)
 
 
 def approx_scaler_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,7 +100,8 @@ def leakage_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return diagnostics.leakage_audit(price_split(spark, sf_dir))
 
 
-def _saved_scaler(spark: SparkSession, sf_dir: str) -> Scaler:
-    scaler = fit_scaler(price_split(spark, sf_dir))
+def _features_and_saved_scaler(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Scaler]:
+    rows = materialize(temporal_features(spark, sf_dir))
+    scaler = fit_scaler(split_stored_rows(complete_rows(rows), numeric_features(rows)))
     scaler.save(spark, run_folder(spark, "scaler"))
-    return scaler
+    return rows, scaler

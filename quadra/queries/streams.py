@@ -9,7 +9,7 @@ from quadra.models.scaling import fit_scaler
 from quadra.plans.refresh import StoredLatestFeatures, StoredListingPanel
 from quadra.queries.inputs import price_panel, price_split
 from quadra.runtime import run_folder
-from quadra.schema import FILE_SCHEMA, LISTING_SCHEMA, SCORE_SCHEMA, UPDATE_SCHEMA
+from quadra.schema import FILE_SCHEMA, LISTING_SCHEMA, PANEL_INPUTS, SCORE_SCHEMA, UPDATE_SCHEMA
 from quadra.sources.tables import table_path
 from quadra.streaming.batches import replay_table
 from quadra.streaming.features import start_feature_stream
@@ -22,7 +22,8 @@ from quadra.streaming.scoring import UpdateScorer
 def stream_monthly_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sale panel, kept up to date as listings arrive."""
     panel = StoredListingPanel(spark, run_folder(spark, "listing-panel"))
-    start_panel_stream(_replay(spark, sf_dir, "listings", LISTING_SCHEMA), panel).awaitTermination()
+    listings = _replay(spark, sf_dir, "listings", LISTING_SCHEMA, columns=PANEL_INPUTS)
+    start_panel_stream(listings, panel).awaitTermination()
     return panel.read().drop("change")
 
 
@@ -70,5 +71,5 @@ def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresher.decisions.read()
 
 
-def _replay(spark: SparkSession, sf_dir: str, table: str, schema: str, batches: int = 3) -> DataFrame:
-    return replay_table(spark, table_path(sf_dir, table), schema, run_folder(spark, "landing"), batches)
+def _replay(spark: SparkSession, sf_dir: str, table: str, schema: str, **options) -> DataFrame:
+    return replay_table(spark, table_path(sf_dir, table), schema, run_folder(spark, "landing"), **options)

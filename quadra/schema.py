@@ -15,6 +15,9 @@ ROOM_MEASURES = ("quartos", "suites", "banheiros", "vagas")
 MEASURES = (TARGET, *ROOM_MEASURES)
 NUMERIC_FIELDS = ("preco", "area_m2", *ROOM_MEASURES, "ano", "mes")
 
+# All that a panel needs of a listing.
+PANEL_INPUTS = ("finalidade", "bairro", *NUMERIC_FIELDS)
+
 # The columns that can identify a panel's series, most preferred first.
 ID_SOURCES = ("id", "bairro", "ID", "unidade")
 UNKNOWN_ID = -1

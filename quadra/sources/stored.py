@@ -11,6 +11,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quadra.operators.skew import broadcast_if_small
 from quadra.sources.filesystem import list_names, read_json, write_json
 from quadra.sources.tables import small_table
 
@@ -60,7 +61,7 @@ class AppendTable(_LoadedTable):
 class MergeTable(_LoadedTable):
     """A table in parts, of which each load rewrites only those that it touches. Rows are never deleted.
 
-    ``part`` is an integer expression of the key columns with a bounded range, such as the year. The
+    ``part`` is an integer expression of the key columns that is never null and has few values. The
     newest receipt names the folder that holds each part's current rows.
     """
 
@@ -85,7 +86,13 @@ class MergeTable(_LoadedTable):
 
     def upsert(self, rows: DataFrame, label: str, keys: list[str]) -> None:
         """Insert ``rows``, in place of any stored rows with the same ``keys``."""
-        self.merge(rows, label, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            if not stored.inputFiles():
+                return new
+            return stored.join(broadcast_if_small(new.select(keys)), keys, "left_anti").unionByName(new)
+
+        self.merge(rows, label, replaced)
 
     def superseded_folders(self) -> list[str]:
         """The part folders that later loads have replaced, for a retention job to remove."""

@@ -1,7 +1,7 @@
 """Starting a stream, and replaying a stored table as one."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,18 +32,24 @@ def start_batches(
     )
 
 
-def replay_table(spark: SparkSession, path: str, schema: str, landing: str, batches: int = 3) -> DataFrame:
-    """A Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
+def replay_table(
+    spark: SparkSession, path: str, schema: str, landing: str, batches: int = 3, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """A Parquet table's ``columns`` as a stream of about ``batches`` batches, to backfill a streaming job.
 
     A batch is made of whole files. A table with too few is first copied to ``landing`` in smaller ones,
     once, so that a restarted stream finds the same files.
     """
-    table = spark.read.schema(schema).parquet(path)
+    table = spark.read.schema(schema).parquet(path).select(*columns)
     if len(table.inputFiles()) < max(batches, 2):
         if not exists(spark, f"{landing}/_copied"):
-            rows_per_file = math.ceil(table.count() / batches)
-            replacing(table, landing).option("maxRecordsPerFile", rows_per_file).parquet(landing)
+            replacing(table, landing).option("maxRecordsPerFile", _rows_per_file(table, batches)).parquet(landing)
             write_text(spark, f"{landing}/_copied", path)
         path, table = landing, spark.read.schema(schema).parquet(landing)
-    files_per_batch = max(round(len(table.inputFiles()) / batches), 1)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path).select(*columns)
+
+
+def _rows_per_file(table: DataFrame, batches: int) -> int:
+    """Gives each batch as many files as the table has splits, so that it is read by as many tasks."""
+    return math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quadra.functions.text import normalize_label
 from quadra.operators.listings import prepare_listings
 from quadra.plans.refresh import StoredListingPanel
-from quadra.schema import MEASURES
+from quadra.schema import MEASURES, PANEL_INPUTS
 from quadra.sources.json_listings import ListingScan
 from quadra.sources.stored import AppendTable
 from quadra.streaming.batches import start_batches
@@ -17,7 +17,8 @@ def start_panel_stream(
     listings: DataFrame, panel: StoredListingPanel, interval: str | None = None
 ) -> StreamingQuery:
     """Add each batch of raw listings to the stored panel."""
-    return start_batches(listings, panel.add, panel.table.path, interval)
+    # Spark cannot see into the batch function, so the columns are pruned before it.
+    return start_batches(listings.select(*PANEL_INPUTS), panel.add, panel.table.path, interval)
 
 
 class FileIngest:
@@ -35,6 +36,7 @@ class FileIngest:
         return start_batches(files, self.apply, self.output, interval)
 
     def apply(self, files: DataFrame, label: str) -> None:
+        """Take in one batch of files. After a stop between the two tables, the repeat fills only the second."""
         scan = ListingScan(files)
         cleaned = prepare_listings(scan.listings()).withColumn("offer", normalize_label(F.col("finalidade")))
         self.quarantine.append(scan.malformed_files().hint("rebalance"), label)

@@ -56,6 +56,12 @@ BROKEN_JSON = [
     '{"preco": NaN}',
     '{"preco": 01}',
     '{"bairro": "a\tb"}',
+    '[{"tags": [1 2], "preco": 1}]',
+    '[{"tags": [NaN], "preco": 1}]',
+    '[{"unread": "a\\q", "preco": 1}]',
+    '[{"preco": 1}, ""]',
+    '[{"preco": 1}],[{"end of body": 1}]]',
+    '\N{ZERO WIDTH NO-BREAK SPACE}[{"preco": 1}]',
     "<html></html>",
 ]
 ODD_JSON = [
@@ -68,6 +74,9 @@ ODD_JSON = [
     '{"preco": null, "area_m2": null, "ano": 2021, "bairro": "\\u0041", "finalidade": "venda", "tags": "a"}',
     '{"preco": 1, "area_m2": 1, "date": null, "bairro": "", "endereco": "rua", "anuncio_id": "12"}',
     '{"a.b": 1, "a": {"b": "x", "": {"c": {"d": {"e": [{"f": 1}], "g": {}}}}}, "A": null}',
+    '[{"endereco": {"geo": [1, {"lat": 2}]}, "tags": {"a": [1]}, "preco": 3}, {"preco": 4, "preco": null}]',
+    '[{"bairro": "{}", "finalidade": "[Venda]"}, {"bairro": ["A"], "finalidade": {"a": 1, "a": 2}, "ano": 2020}]',
+    '{"endereco": {"geo": {"lat": 1.5, "lat": 2.5}}, "date": {"a": {"b": 1, "b": 2}, "c": 3}, "mes": 2}',
 ]
 ODD_CSV = [
     "",
@@ -175,7 +184,8 @@ class _Maker:
         keys += [(series, _month(n)) for series in range(20) for n in range(48) if self.random.random() < 0.9]
         keys += [(50, _month(47)), (51, _month(1)), (51, _month(40)), (2**62, date(1700, 1, 31)), (2**62, _month(2))]
         keys += [(52, _month(n)) for n in range(41, 48)] + [(53, _month(n)) for n in range(25, 48)]
-        return [self.panel_row(*key) for key in keys]
+        spikes = {(-1, _month(3) - timedelta(days=1)): 40_000.0, (53, _month(30)): 900.0}
+        return [self.panel_row(*key) | ({"preco_m2": spikes[key]} if key in spikes else {}) for key in keys]
 
     def update(self, number: int) -> dict:
         key = self.mostly((-1, _month(47)), [(s, _month(n)) for s in (-1, 0, 1, 51, 99) for n in range(-1, 51)], 0.7)
@@ -212,7 +222,8 @@ class _Maker:
         rows += run(3, 200, 0.3, 0.01, [0.0, -5.0, 1e-12])
         rows += [(4, series, _month(40), 5.0, 5.0, 5.0) for series in range(60)]
         rows += [(5, 7, _month(n) + timedelta(days=9), 0.1, 0.2, 0.4) for n in (1, 2, 2, 3)]
-        rows += [(6, 1, _month(1), 8.0, 7.0, 7.5), (7, 1, _month(1), math.nan, 1.0, 1.0), (99, 1, _month(1), 2.0, 1.0, 3.0)]
+        rows += [(6, 1, _month(1), 8.0, 7.0, 7.5), (7, 1, _month(1), math.nan, 1.0, 1.0)]
+        rows += [(99, 1, _month(1), 2.0, 1.0, 3.0)]
         names = ("run_id", "id", "date", "y_true", "y_pred_hgb", "y_pred_enet")
         return [dict(zip(names, row)) for row in rows + rows[:30]]
 

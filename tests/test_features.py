@@ -33,8 +33,8 @@ def test_sorted_and_first_seen_ids(spark):
 
 
 def test_flatten_takes_any_field_name(spark):
-    df = spark.createDataFrame([((1, (2,)), [(3,)])], "`a.b` struct<`c d`: int, e: struct<`f.g`: int>>, h array<struct<i: int>>")
-    flat = flatten_records(df)
+    schema = "`a.b` struct<`c d`: int, e: struct<`f.g`: int>>, h array<struct<i: int>>"
+    flat = flatten_records(spark.createDataFrame([((1, (2,)), [(3,)])], schema))
     assert flat.columns == ["a.b.c d", "a.b.e.f.g", "h"]
     assert flat.first() == (1, 2, [(3,)])
 
@@ -102,8 +102,9 @@ def test_scaler_learns_from_train_rows_only_and_can_be_saved(spark, tmp_path):
 
 def test_ids_come_from_upper_case_id_before_unit_and_a_given_target_stays(spark):
     columns = ["line", "date", "unidade", "ID", "preco_m2", "preco", "area_m2"]
-    panel = spark.createDataFrame([(2, "2024-01-01", "u", 7, 5.0, 8, 2), (1, "2024-01-01", "u", 9, None, 8, 2)], columns)
-    assert_same_rows(normalize_panel(panel, "line").rows.select("ID_source", "id", "preco_m2"), [(9, 0, None), (7, 1, 5.0)])
+    rows = [(2, "2024-01-01", "u", 7, 5.0, 8, 2), (1, "2024-01-01", "u", 9, None, 8, 2)]
+    normalized = normalize_panel(spark.createDataFrame(rows, columns), "line")
+    assert_same_rows(normalized.rows.select("ID_source", "id", "preco_m2"), [(9, 0, None), (7, 1, 5.0)])
 
 
 def test_dates_may_be_timestamps_or_follow_a_pattern(spark):

@@ -1,4 +1,4 @@
-"""The attribute regression against a plain one with dummies, and hand-worked cases for the market measures."""
+"""The attribute regression against a plain one on centred rows, and hand-worked cases for the market measures."""
 
 from datetime import date
 

@@ -10,12 +10,14 @@ from quadra.models import solver
 from quadra.models.backtest import rolling_origin_backtest
 from quadra.models.boosted_trees import Boosting, fit_boosted_trees
 from quadra.models.diagnostics import leakage_audit
+from quadra.models.per_series import fit_per_series
 from quadra.models.price_model import fit_candidates
 from quadra.models.scaling import fit_scaler
 from quadra.models.tuning import tune_elastic_net
 from quadra.operators.split import temporal_split
 from quadra.queries.inputs import price_split
 from quadra.schema import InputError
+from tests import support
 from tests.support import assert_same_rows
 
 
@@ -64,11 +66,22 @@ def test_trees_keep_to_their_settings(split):
 
 
 def test_a_handful_of_rows_still_gives_both_models(split):
-    few = temporal_split(split.rows.where("id = 52"), split.features)
+    few = temporal_split(split.rows.orderBy("id", "date").limit(8), split.features)
     predicted = fit_candidates(few).predict(few.rows).toPandas()
     assert 0 < few.n_train < 10 and np.isfinite(predicted[["y_pred_hgb", "y_pred_enet"]]).all(axis=None)
 
 
+def test_a_series_spread_over_many_tasks_and_batches_gets_the_same_model(spark, split):
+    def models(rows):
+        fits = fit_per_series(rows, split.features)
+        return fits.select("id", "n_train", F.posexplode_outer("coefficients")).collect()
+
+    scaled = fit_scaler(split).scale(split.train).withColumn("id", F.col("id").cast("string"))
+    expected = models(scaled)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert_same_rows(models(scaled.repartition(5)), expected, 1e-7)
+
+
 def test_a_sketched_scaler_is_close_to_the_exact_one(split):
     exact, sketched = fit_scaler(split), fit_scaler(split, exact=False)
     np.testing.assert_allclose([sketched.medians, sketched.ranges], [exact.medians, exact.ranges], rtol=0.05)

@@ -32,7 +32,7 @@ def test_a_failed_merge_leaves_the_earlier_state_and_can_be_repeated(spark, tmp_
 
 def test_files_of_an_unfinished_load_are_not_read(spark, tmp_path):
     unfinished = spark.createDataFrame([(0, "lost", 0)], f"{SCHEMA}, part int").write.partitionBy("part")
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/load-00000000-a")
+    unfinished.parquet(f"{tmp_path}/load-00000000-a")
     table = MergeTable(spark, str(tmp_path), SCHEMA, F.col("key") % 2)
     assert table.read().isEmpty() and not table.has_load("a")
 
@@ -58,7 +58,9 @@ def test_the_dictionary_only_ever_grows(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "kind, sql", [(StoredPanel, refresh_sql.UPSERTED_PANEL), (StoredFeatures, refresh_sql.REFRESHED_FEATURES)], ids=["panel", "features"]
+    "kind, sql",
+    [(StoredPanel, refresh_sql.UPSERTED_PANEL), (StoredFeatures, refresh_sql.REFRESHED_FEATURES)],
+    ids=["panel", "features"],
 )
 def test_older_and_repeated_updates_change_nothing(spark, awkward_dir, tmp_path, kind, sql):
     stored, updates = kind(spark, str(tmp_path)), load_table(spark, awkward_dir, "panel_updates")

@@ -61,7 +61,8 @@ def test_rejected_rows_are_reported(trained, sample_dir):
 
 def test_the_reloaded_model_reproduces_its_column(spark, trained, sample_dir, tmp_path):
     run, folder = trained
-    scores = run_scoring_job(spark, table_path(sample_dir, "price_panel"), f"{tmp_path}/s", f"{folder}/artefatos ação")
+    panel = table_path(sample_dir, "price_panel")
+    scores = run_scoring_job(spark, panel, f"{tmp_path}/scores", f"{folder}/artefatos ação")
     own = "y_pred_hgb" if run.spec["model_name"] == "HGB" else "y_pred_enet"
     both = run.report.predictions.join(scores.withColumn("date", F.col("date").cast("string")), ["id", "date"])
     assert both.where(F.col(own) == F.col("y_pred")).count() == run.split.n_test
