@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from quadra.models.boosted_trees import Boosting
@@ -38,6 +39,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.job(session_builder(f"quadra {args.command}").getOrCreate(), args)
     except InputError as error:
         parser.exit(1, f"quadra {args.command}: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"quadra {args.command}: Nothing found at {error.getMessageParameters()['path']}\n")
 
 
 def _panel(spark: SparkSession, args: argparse.Namespace) -> None:

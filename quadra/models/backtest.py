@@ -7,9 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadra.functions.errors import all_metrics, mae, mape
+from quadra.functions.errors import mae, mape
 from quadra.models.elastic_net import LinearFit, Penalty, gram_matrices
 from quadra.models.scaling import QUARTILES, Scaler
+from quadra.operators.evaluation import compare_predictions
 from quadra.operators.features import stack_features
 from quadra.operators.quantiles import cumulative_quantiles
 from quadra.operators.skew import lookup
@@ -22,21 +23,17 @@ from quadra.sources.tables import small_table
 def naive_baselines(split: TemporalSplit) -> DataFrame:
     """The test errors of four simple forecasts, which a trained model has to beat."""
     split.require_both_sides()
-    levels = materialize(split.train.groupBy("id").agg(F.avg(log_target()).alias("level"), F.count("*").alias("n")))
+    per_series = split.train.groupBy("id").agg(F.avg(log_target()).alias("level"), F.count("*").alias("n"))
+    levels = materialize(per_series)
     pooled_level = F.lit(levels.agg(F.sum(F.col("level") * F.col("n")) / F.sum("n")).first()[0])
     last, before_last = F.col(f"{TARGET}_L1"), F.col(f"{TARGET}_L2")
-    forecasts = [
-        last.alias("last_value"),
-        ((last + before_last) / 2).alias("two_lag_mean"),
-        F.expm1(pooled_level).alias("pooled_log_mean"),
-        F.expm1(F.coalesce("level", pooled_level)).alias("series_log_mean"),
-    ]
-    return (
-        lookup(split.test, levels.drop("n"), ["id"])
-        .unpivot(TARGET, forecasts, "modelo", "y_pred")
-        .groupBy("modelo")
-        .agg(*all_metrics(F.col(TARGET), F.col("y_pred")), F.count("*").alias("n_test"))
-    )
+    forecasts = {
+        "last_value": last,
+        "two_lag_mean": (last + before_last) / 2,
+        "pooled_log_mean": F.expm1(pooled_level),
+        "series_log_mean": F.expm1(F.coalesce("level", pooled_level)),
+    }
+    return compare_predictions(lookup(split.test, levels.drop("n"), ["id"]), TARGET, forecasts)
 
 
 def rolling_origin_backtest(

@@ -41,6 +41,7 @@ class Boosting:
     seed: int = 42
 
     def estimator(self) -> GBTRegressor:
+        """The MLlib regressor with these settings."""
         return GBTRegressor(
             featuresCol=FEATURE_VECTOR,
             predictionCol=LOG_PRICE,

@@ -12,18 +12,25 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadra.functions.names import column
+from quadra.functions.names import quoted
 from quadra.functions.numbers import sql_double
 from quadra.models import solver
-from quadra.models.scaling import Scaler, fit_scaler
+from quadra.models.scaling import Scaler
 from quadra.operators.split import TemporalSplit, log_target
+from quadra.schema import InputError
 
 
 @dataclass(frozen=True)
 class Penalty:
+    """The strength of the penalty on the weights, and the share of it that is L1."""
+
     alpha: float = 0.01
     l1_ratio: float = 0.2
 
+    def __post_init__(self):
+        if not (self.alpha >= 0 and 0 <= self.l1_ratio <= 1):
+            raise InputError("The penalty needs an alpha of 0 or more and an L1 ratio between 0 and 1")
+
     @property
     def l1(self) -> float:
         return self.alpha * self.l1_ratio
@@ -35,12 +42,15 @@ class Penalty:
 
 @dataclass(frozen=True)
 class LinearFit:
+    """An elastic net at its optimum, with the minimised value of its objective."""
+
     intercept: float
     weights: tuple[float, ...]
     objective: float
 
     @classmethod
     def from_gram(cls, gram: np.ndarray, penalty: Penalty = Penalty()) -> "LinearFit":
+        """The optimum for the rows that ``gram_matrix`` has summed up."""
         intercepts, weights, objectives = solver.solve(gram[None], penalty.l1, penalty.l2)
         return cls(intercepts.item(), tuple(weights[0].tolist()), objectives.item())
 
@@ -66,7 +76,7 @@ def gram_matrix(df: DataFrame, features: Sequence[str], label: Column) -> np.nda
 
 def gram_matrices(df: DataFrame, features: Sequence[str], label: Column, by: Column) -> dict[int, np.ndarray]:
     """``gram_matrix`` for each value of ``by``, which numbers a handful of periods."""
-    terms = {f"t{index}": term for index, term in enumerate([F.lit(1.0), *map(column, features), label])}
+    terms = {f"t{index}": term for index, term in enumerate([F.lit(1.0), *map(quoted, features), label])}
     # One group per matrix row keeps the aggregate narrow enough for generated code.
     matrix_rows = (
         df.select(by.alias("group"), *terms.values())

@@ -37,10 +37,12 @@ class Scaler:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
+        """The scaler that ``save`` wrote."""
         _, *columns = zip(*sorted(spark.read.schema(SCALER_SCHEMA).parquet(path).collect()))
         return cls(*columns)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the statistics as a table with one row per feature."""
         rows = zip(range(len(self.features)), self.features, self.medians, self.ranges)
         write_table(small_table(spark, rows, SCALER_SCHEMA).coalesce(1), path)
 
@@ -59,9 +61,11 @@ class Scaler:
         ]
 
     def fill(self, df: DataFrame) -> DataFrame:
+        """Put the training medians in place of missing feature values."""
         return df.withColumns(dict(zip(self.features, map(F.expr, self.filled_sql()))))
 
     def scale(self, df: DataFrame) -> DataFrame:
+        """Replace each feature by its filled, centred and scaled value."""
         return df.withColumns(dict(zip(self.features, map(F.expr, self.scaled_sql()))))
 
 

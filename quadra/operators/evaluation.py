@@ -6,7 +6,7 @@ mix of both. The mix is measured in the same pass as the two models and picked a
 metric table takes one scan and joins no score.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +62,15 @@ def prediction_table(blended: DataFrame) -> DataFrame:
     return blended.withColumns({"date": format_day("date"), **errors})
 
 
+def compare_predictions(df: DataFrame, actual: str, predictions: Mapping[str, Column]) -> DataFrame:
+    """MAPE, MAE, RMSE, R2 and ``n_test`` of any number of named predictions, one ``modelo`` each, in one scan."""
+    return (
+        df.unpivot(actual, [value.alias(name) for name, value in predictions.items()], "modelo", "y_pred")
+        .groupBy("modelo")
+        .agg(*all_metrics(F.col(actual), F.col("y_pred")), F.count("*").alias("n_test"))
+    )
+
+
 def summarize_runs(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFrame:
     """One row per run: the blend weights, the ``saved`` model and all three ``candidates``, best first.
 

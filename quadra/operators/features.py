@@ -1,15 +1,13 @@
 """Lags and moving averages along each series, and the choice of a model's features."""
 
-import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from quadra.functions.names import column, quoted
+from quadra.functions.names import quoted
 from quadra.operators.listings import coerce_numeric
 from quadra.operators.ordering import with_lookback
 from quadra.schema import MEASURES, ROOM_MEASURES, TARGET, present
@@ -38,28 +36,29 @@ class LagSpec:
 
     @property
     def reach(self) -> int:
+        """How many rows back the derived columns look."""
         return max(*self.lags, *self.averaged, 0)
 
     def names(self, measures: Iterable[str]) -> list[str]:
+        """The names of the derived columns, measure by measure."""
         suffixes = [f"L{lag}" for lag in self.lags] + ([f"MA{self.window}"] if self.window else [])
         return [f"{measure}_{suffix}" for measure in measures for suffix in suffixes]
 
-    def from_history(self, measure: str, history: Sequence[Column]) -> dict[str, Column]:
-        """The derived columns, where ``history[k]`` is the measure ``k`` rows back."""
-        derived = [history[lag] for lag in self.lags]
-        if self.window:
-            derived.append(_mean_of_known([history[back] for back in self.averaged]))
-        return dict(zip(self.names([measure]), derived))
+    def earlier_rows(self, window: WindowSpec, measures: Sequence[str]) -> dict[str, Column]:
+        """The scratch columns that ``derive`` needs. They share the window, and so one shuffle and one sort."""
+        row = F.struct(*map(quoted, measures))
+        return {earlier_row(back): F.lag(row, back).over(window) for back in range(1, self.reach + 1)}
 
-    def over(self, window: WindowSpec, measures: Iterable[str]) -> dict[str, Column]:
-        """The derived columns of all measures. They share the window, and so one shuffle and one sort."""
-        frame = window.rowsBetween(-max(self.averaged, default=0), -min(self.averaged, default=0))
-        derived = {}
-        for measure in measures:
-            value = column(measure)
-            columns = [*(F.lag(value, lag).over(window) for lag in self.lags), F.avg(value).over(frame)]
-            derived.update(zip(self.names([measure]), columns))
-        return derived
+    def derive(self, df: DataFrame, measures: Sequence[str]) -> DataFrame:
+        """Replace the ``earlier_rows`` by the lags and the moving average of each measure."""
+        derived = []
+        for name in map(quoted, measures):
+            history = [name, *[f"{earlier_row(back)}.{name}" for back in range(1, self.reach + 1)]]
+            derived += [history[lag] for lag in self.lags]
+            if self.window:
+                derived.append(_mean_of_known([history[back] for back in self.averaged]))
+        featured = df.withColumns(dict(zip(self.names(measures), map(F.expr, derived))))
+        return featured.drop(*map(earlier_row, range(1, self.reach + 1)))
 
 
 STANDARD = LagSpec()
@@ -84,7 +83,8 @@ def with_temporal_features(
     if measures is None:
         measures = present(LAGGED_MEASURES, panel.columns)
     typed = coerce_numeric(panel, measures)
-    return with_lookback(typed, series, order, spec.reach, lambda window: spec.over(window, measures))
+    rows = with_lookback(typed, series, order, spec.reach, lambda window: spec.earlier_rows(window, measures))
+    return spec.derive(rows, measures)
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
@@ -109,8 +109,8 @@ def training_matrix(
     lines = [line] if line else []
     featured = with_temporal_features(panel, PAST_ONLY if past_only else STANDARD, order=["date", *lines])
     features = numeric_features(featured, [*lines, *exclude, *(panel.columns if past_only else [])])
-    values = [column(name).cast("double").alias(name) for name in (TARGET, *features)]
-    return complete_rows(featured).select(*map(column, lines), "id", "date", *values), features
+    values = [f"double({name}) AS {name}" for name in map(quoted, [TARGET, *features])]
+    return complete_rows(featured).selectExpr(*map(quoted, lines), "id", "date", *values), features
 
 
 def stack_features(df: DataFrame, features: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -126,6 +126,12 @@ def feature_name(features: Sequence[str]) -> Column:
     return F.get(F.lit(list(features)), "position").alias("feature")
 
 
-def _mean_of_known(values: Sequence[Column]) -> Column:
-    total = reduce(operator.add, [F.coalesce(value, F.lit(0.0)) for value in values])
-    return F.try_divide(total, reduce(operator.add, [value.isNotNull().cast("int") for value in values]))
+def earlier_row(back: int) -> str:
+    """The name of the scratch column that holds, as a struct, the measures so many rows back."""
+    return f"_back_{back}"
+
+
+def _mean_of_known(values: Sequence[str]) -> str:
+    total = " + ".join(f"coalesce({value}, 0)" for value in values)
+    count = " + ".join(f"int({value} IS NOT NULL)" for value in values)
+    return f"try_divide({total}, {count})"

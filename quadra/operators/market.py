@@ -7,7 +7,7 @@ from quadra.operators.categories import sorted_dictionary, with_ids
 from quadra.operators.filters import where_computed
 from quadra.operators.listings import panel_listings
 from quadra.operators.quantiles import with_quantiles
-from quadra.runtime import materialize
+from quadra.runtime import materialize, run_together
 from quadra.schema import SALE, TARGET
 
 FENCE_WIDTH = 1.5
@@ -35,8 +35,7 @@ def price_quartiles(listings: DataFrame, offer: str = SALE) -> DataFrame:
             F.count_if((low - price > reach) | (price - high > reach)).alias("n_outliers"),
         )
     )
-    identified = with_ids(materialize(cells), sorted_dictionary(listings))
-    return identified.select("date", "id", "n_priced", "mean_m2", *quartiles, "n_outliers")
+    return _identified(cells, listings).select("date", "id", "n_priced", "mean_m2", *quartiles, "n_outliers")
 
 
 def yearly_price_spread(listings: DataFrame, offer: str = SALE, accuracy: int = 1000) -> DataFrame:
@@ -54,7 +53,7 @@ def yearly_price_spread(listings: DataFrame, offer: str = SALE, accuracy: int =
             F.percentile_approx(TARGET, [0.1, 0.5, 0.9], accuracy).alias("found"),
         )
     )
-    return with_ids(materialize(spread), sorted_dictionary(listings)).select(
+    return _identified(spread, listings).select(
         F.when(F.col("is_market"), "all").otherwise(F.col("id").cast("string")).alias("series"),
         "ano",
         "n_priced",
@@ -93,5 +92,11 @@ def market_coverage(listings: DataFrame, offer: str = SALE) -> DataFrame:
     )
 
 
+def _identified(groups: DataFrame, listings: DataFrame) -> DataFrame:
+    """Aggregated rows with their neighbourhood ids, which come from a scan of the names alone."""
+    steps = [lambda: materialize(groups), lambda: sorted_dictionary(listings)]
+    return with_ids(*run_together(listings.sparkSession, steps))
+
+
 def _prices(listings: DataFrame, offer: str) -> DataFrame:
     return where_computed(panel_listings(listings, offer).select("date", "bairro", TARGET), F.col(TARGET).isNotNull())

@@ -132,10 +132,10 @@ def _by_narrowing(
             single_values = _count_cells(inside, [*keys, "_n", "_start"], F.col("_value"))
             settled.append(_wanted_cells(single_values, keys, positions))
             break
-        # Further rounds read only this small share of the values.
+        # Further passes read only this small share of the values.
         inside = materialize(inside)
         values, is_member = inside.select(*keys, "_value"), "true"
-        # The lowest value gets a cell to itself, so every round divides, even where that value is infinite.
+        # The lowest value gets a cell to itself, so every pass divides, even where that value is infinite.
         subcell = F.expr(f"if(_value = _low, -1, rint((_value - _low) / (_high - _low) * {SUBCELLS}))")
         cells = _count_cells(inside, [*keys, "_n", "_start"], subcell)
 

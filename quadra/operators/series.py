@@ -101,7 +101,8 @@ def calendar_features(panel: DataFrame) -> DataFrame:
             F.when(observed, F.col(TARGET)).alias(TARGET),
         )
     )
-    return months.withColumns(STANDARD.over(Window.partitionBy("id").orderBy("date"), [TARGET]))
+    earlier = STANDARD.earlier_rows(Window.partitionBy("id").orderBy("date"), [TARGET])
+    return STANDARD.derive(months.withColumns(earlier), [TARGET])
 
 
 def series_coverage(panel: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:

@@ -32,8 +32,7 @@ class TemporalSplit:
     n_usable_per_day: np.ndarray
 
     def __post_init__(self):
-        if not 0 <= self.fraction <= 1:
-            raise InputError(f"The training fraction must lie between 0 and 1, not {self.fraction}")
+        check_fraction(self.fraction)
 
     @cached_property
     def cutoff_day(self) -> int | None:
@@ -94,6 +93,7 @@ class TemporalSplit:
         return TemporalSplit(self.train, self.features, fraction, self.days[kept], counts, counts)
 
     def require_train_rows(self) -> None:
+        """Raise ``InputError`` if there is nothing to train on."""
         if not self.n_train:
             raise InputError(
                 "No rows to train on: a row needs two earlier rows in its series, "
@@ -101,11 +101,18 @@ class TemporalSplit:
             )
 
     def require_both_sides(self) -> None:
+        """Raise ``InputError`` if there is nothing to train on or nothing to test on."""
         self.require_train_rows()
         if not self.n_test:
             raise InputError(f"No rows to test on: none is dated after the {self.fraction} quantile of dates")
 
 
+def check_fraction(fraction: float) -> None:
+    """Raise ``InputError`` unless the fraction names a quantile."""
+    if not 0 <= fraction <= 1:
+        raise InputError(f"The training fraction must lie between 0 and 1, not {fraction}")
+
+
 def is_usable() -> Column:
     """Whether a model can be trained on the row's price."""
     return F.col(TARGET) > -1

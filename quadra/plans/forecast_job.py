@@ -1,5 +1,7 @@
 """From a panel to prices for the months after it."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from quadra.operators.series import priced_rows
 from quadra.runtime import materialize
 from quadra.schema import TARGET
 from quadra.sources.inputs import read_normalized_panel
-from quadra.sources.tables import quarantine_path, write_table
+from quadra.sources.tables import quarantine_path, require_replaceable, write_table
+
+logger = logging.getLogger(__name__)
 
 
 def run_forecast_job(
@@ -26,6 +30,9 @@ def run_forecast_job(
     Where a series has several prices on one date, their mean is used. Rows with a malformed date go to a
     table named like the output with ``.quarantine`` added.
     """
+    require_replaceable(spark, output)
     rows, _ = read_normalized_panel(spark, input_path, quarantine_path(output), line, date_format, input_format)
     prices = priced_rows(rows).dropna().groupBy("id", "date").agg(F.avg(TARGET).alias(TARGET))
-    return write_table(recursive_forecast(materialize(prices), months), output)
+    written = write_table(recursive_forecast(materialize(prices), months), output)
+    logger.info("Forecasts for %d months written to %s", months, output)
+    return written

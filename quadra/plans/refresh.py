@@ -134,9 +134,9 @@ class StoredFeatures:
         if self.table.has_load(label):
             return
 
-        def derive(window: WindowSpec) -> dict[str, Column]:
+        def look_back(window: WindowSpec) -> dict[str, Column]:
             sees_update = F.max("is_updated").over(window.rowsBetween(-STANDARD.reach, 0))
-            return {**STANDARD.over(window, MEASURES), "refreshed": sees_update}
+            return {**STANDARD.earlier_rows(window, MEASURES), "refreshed": sees_update}
 
         new = _as_updates(updates)
         stored = lookup(self.table.read(), materialize(new.select("id").distinct()), ["id"], "inner")
@@ -144,8 +144,8 @@ class StoredFeatures:
             stored.select(*new.columns, F.lit(False).alias("is_updated"))
         )
         series = newest_rows(rows, F.max("is_updated").alias("is_updated"))
-        refreshed = with_lookback(series, ["id"], ["date"], STANDARD.reach, derive).where("refreshed")
-        self.table.upsert(materialize(refreshed.drop("is_updated")), label, KEYS)
+        refreshed = with_lookback(series, ["id"], ["date"], STANDARD.reach, look_back).where("refreshed")
+        self.table.upsert(materialize(STANDARD.derive(refreshed.drop("is_updated"), MEASURES)), label, KEYS)
 
     def read(self) -> DataFrame:
         """All feature rows. ``refreshed`` marks those that any update has caused to be recomputed."""
@@ -166,6 +166,7 @@ class StoredLatestFeatures:
         self.table.merge(_as_updates(updates), label, self._latest)
 
     def read(self) -> DataFrame:
+        """One row per series: its latest, with lags and averages."""
         return self.table.read().where("age = 1").select(*KEYS, *MEASURES, *DERIVED)
 
     @staticmethod
@@ -175,7 +176,7 @@ class StoredLatestFeatures:
         # Spark applies this limit in each task before the shuffle, so a long series is never gathered.
         aged = merged.withColumn("age", F.row_number().over(series.orderBy(F.desc("date"))))
         recent = aged.where(F.col("age") <= STANDARD.reach + 1)
-        return recent.withColumns(STANDARD.over(series.orderBy("date"), MEASURES))
+        return STANDARD.derive(recent.withColumns(STANDARD.earlier_rows(series.orderBy("date"), MEASURES)), MEASURES)
 
 
 def newest_rows(rows: DataFrame, *aggregates: Column) -> DataFrame:

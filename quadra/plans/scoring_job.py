@@ -1,5 +1,7 @@
 """Scoring a whole panel with a saved model."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from quadra.operators.features import PAST_ONLY, STANDARD, with_temporal_feature
 from quadra.schema import TARGET
 from quadra.sources.artifacts import DEFAULT_ARTIFACTS_DIR, load_model, read_spec
 from quadra.sources.inputs import read_normalized_panel
-from quadra.sources.tables import quarantine_path, write_table
+from quadra.sources.tables import quarantine_path, require_replaceable, write_table
+
+logger = logging.getLogger(__name__)
 
 
 def run_scoring_job(
@@ -26,6 +30,7 @@ def run_scoring_job(
     The features are rebuilt as the specification says, and nothing is refitted. Rows with a malformed
     date go to a table named like the output with ``.quarantine`` added.
     """
+    require_replaceable(spark, output)
     lags = PAST_ONLY if read_spec(spark, artifacts_dir).get("past_only") else STANDARD
     model = load_model(spark, artifacts_dir)
     panel, tie_break = read_normalized_panel(
@@ -34,4 +39,6 @@ def run_scoring_job(
     featured = with_temporal_features(panel, lags, order=["date", tie_break] if tie_break else ["date"])
     scored = model.score(featured.drop(TARGET)).withColumn("model_name", F.lit(model.name))
     keys = [column(line), "id", "date"] if line else ["id", "date"]
-    return write_table(scored.select(*keys, "model_name", "n_imputed", "y_pred"), output)
+    written = write_table(scored.select(*keys, "model_name", "n_imputed", "y_pred"), output)
+    logger.info("Scores of %s written to %s", model.name, output)
+    return written

@@ -13,9 +13,9 @@ from quadra.models.boosted_trees import Boosting
 from quadra.models.elastic_net import Penalty
 from quadra.models.price_model import Candidates, fit_candidates
 from quadra.operators.features import training_matrix
-from quadra.operators.split import DEFAULT_FRACTION, TemporalSplit, temporal_split
+from quadra.operators.split import DEFAULT_FRACTION, TemporalSplit, check_fraction, temporal_split
 from quadra.plans.panel_job import DEFAULT_PANEL
-from quadra.runtime import materialize, run_together
+from quadra.runtime import materialize
 from quadra.schema import TARGET
 from quadra.sources.artifacts import DEFAULT_ARTIFACTS_DIR, save_model
 from quadra.sources.inputs import read_normalized_panel
@@ -48,12 +48,17 @@ class TrainingOptions:
     report_format: str = "parquet"
     extra: Mapping[str, Any] = field(default_factory=dict)
 
+    def __post_init__(self):
+        check_fraction(self.frac_train)
+
     def spec_entries(self) -> dict[str, Any]:
         """What scoring needs to know to rebuild the features, and the caller's own entries."""
         return {"past_only": self.past_only, **self.extra}
 
 
 class TrainingRun(NamedTuple):
+    """What a finished training job used and made."""
+
     split: TemporalSplit
     models: Candidates
     report: Report

@@ -9,33 +9,40 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def finite(value: str) -> str:
+    """The value, or null if it is NaN or infinite."""
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
 def number(text: str) -> str:
+    """The finite decimal number in a text, or null."""
     decimal = r"^[ \t\n\v\f\r]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\v\f\r]*$"
     return finite(f"TRY_CAST(regexp_extract({text}, '{decimal}', 1) AS DOUBLE)")
 
 
 def label(text: str) -> str:
+    """The text in lower case without surrounding white space."""
     space = r"[\t-\r\x{85}\p{Z}]+"
     return f"lower(regexp_replace({text}, '^{space}|{space}$', '', 'g'))"
 
 
 def ape(predicted: str, actual: str = "y_true", floor: str = "1e-8") -> str:
+    """One row's absolute percentage error."""
     return f"100 * abs({actual} - {predicted}) / greatest(abs({actual}), {floor})"
 
 
 def mape(predicted: str, actual: str = "y_true") -> str:
+    """The mean absolute percentage error."""
     return f"avg({ape(predicted, actual, 'pow(2, -52)')})"
 
 
 def errors(predicted: str, actual: str = "y_true") -> str:
+    """The aggregates MAPE, MAE and RMSE."""
     error = f"({actual} - {predicted})"
     return f"{mape(predicted, actual)} AS MAPE_pct, avg(abs{error}) AS MAE, sqrt(avg({error} ** 2)) AS RMSE"
 
 
 def metrics(predicted: str, actual: str = "y_true") -> str:
+    """The aggregates of ``errors`` and R2."""
     return f"""{errors(predicted, actual)},
         CASE WHEN count(*) < 2 THEN NULL
              WHEN min({actual}) = max({actual}) THEN bool_and({actual} = {predicted})::DOUBLE

@@ -17,6 +17,7 @@ def lags(measures: Iterable[str], frame: str = "2 PRECEDING AND CURRENT ROW") ->
 
 
 def first_seen(key: str) -> str:
+    """The outside panel's values of ``key``, numbered by their first line."""
     return f"""
         SELECT {key}, row_number() OVER (ORDER BY min(linha)) - 1 AS id
         FROM unit_panel WHERE {key} IS NOT NULL GROUP BY {key}"""

@@ -5,8 +5,9 @@ task reduces a batch of files to one row of counts per field, and Spark adds tho
 """
 
 import json
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,14 +34,14 @@ def field_census(files: DataFrame) -> DataFrame:
 
 def _count_fields(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        totals = defaultdict(Counter)
+        leaves, files = Counter(), Counter()
         for body in batch.column("body"):
-            in_file = Counter(leaf for record in _records(body.as_py()) for leaf in _leaf_types(record).items())
-            for (field, kind), count in in_file.items():
-                totals[field]["n_records"] += count
-                totals[field][COUNT_OF_TYPE[kind]] += count
-            for field in {field for field, _ in in_file}:
-                totals[field]["n_files"] += 1
+            records = [_leaf_types(record) for record in _records(body.as_py())]
+            leaves.update(chain.from_iterable(record.items() for record in records))
+            files.update(set().union(*records))
+        totals = {field: Counter(n_files=count) for field, count in files.items()}
+        for (field, kind), count in leaves.items():
+            totals[field].update({"n_records": count, COUNT_OF_TYPE[kind]: count})
         # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
         fields = pa.array([field.encode(errors="replace") for field in totals], pa.string())
         counts = {name: pa.array([total[name] for total in totals.values()], pa.int64()) for name in COUNTS}

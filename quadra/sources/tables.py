@@ -36,11 +36,16 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the table at ``path``. A mistyped path that holds anything else is refused."""
-    others = [name for name in list_names(df.sparkSession, path) if not WRITTEN_BY_SPARK.match(name)]
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``InputError`` if ``path`` holds anything but a table, so that a mistyped path loses no files."""
+    others = [name for name in list_names(spark, path) if not WRITTEN_BY_SPARK.match(name)]
     if others:
         raise InputError(f"Refusing to replace {path}: {others[0]!r} is not part of a table written by Spark")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``, and nothing but a table."""
+    require_replaceable(df.sparkSession, path)
     return df.write.mode("overwrite")
 
 

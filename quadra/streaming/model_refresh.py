@@ -12,11 +12,12 @@ from quadra.plans.refresh import INITIAL_LOAD, StoredPanel
 from quadra.plans.training_job import TrainingOptions, score_test_rows, split_panel
 from quadra.runtime import materialize
 from quadra.schema import MEASURES, TARGET
-from quadra.sources.artifacts import load_model, read_spec, save_model, write_spec
+from quadra.sources.artifacts import MODEL_LOCATION, load_model, read_spec, save_model, write_spec
 from quadra.sources.stored import AppendTable
 from quadra.sources.tables import small_table
 from quadra.streaming.batches import start_batches
 
+VERSIONS = "versions"
 DECISION_SCHEMA = (
     "step int, load string, cutoff date, n_train bigint, n_test bigint, challenger string, n_compared bigint, "
     "MAPE_challenger_pct double, MAPE_served_pct double, promoted boolean"
@@ -43,13 +44,16 @@ class ModelRefresher:
         return start_batches(updates, self.apply, self.artifacts_dir, interval)
 
     def apply(self, updates: DataFrame, label: str) -> None:
+        """Merge one batch of updates into the stored panel, retrain, and serve the winner."""
         self.panel.apply(updates, label)
         self._refresh(label)
 
     def _refresh(self, label: str) -> None:
         if not self.decisions.has_load(label):
             self._challenge(label)
-        winner = read_spec(self.spark, self._version_folder(self._last_promotion().load))
+        version = self._last_promotion().load
+        winner = read_spec(self.spark, self._version_folder(version))
+        winner[MODEL_LOCATION] = f"{VERSIONS}/{version}/{winner[MODEL_LOCATION]}"
         write_spec(self.spark, self.artifacts_dir, winner)
 
     def _challenge(self, label: str) -> None:
@@ -85,4 +89,4 @@ class ModelRefresher:
         return self.decisions.read().where("promoted").orderBy(F.desc("step")).first()
 
     def _version_folder(self, label: str) -> str:
-        return f"{self.artifacts_dir}/versions/{label}"
+        return f"{self.artifacts_dir}/{VERSIONS}/{label}"

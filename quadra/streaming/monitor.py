@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quadra.functions.dates import month_key
 from quadra.functions.errors import mae, mape, rmse
 from quadra.operators.evaluation import is_counted
-from quadra.runtime import materialize
+from quadra.runtime import materialize, state_partitions
 from quadra.schema import LINEAR, TREES
 from quadra.sources.stored import MergeTable
 from quadra.streaming.batches import start_batches
@@ -15,6 +15,9 @@ from quadra.streaming.batches import start_batches
 ERRORS = {"MAPE_{}_pct": mape, "MAE_{}": mae, "RMSE_{}": rmse}
 MODELS = ("hgb", "enet")
 
+# Each state partition writes files in every batch, and the state is only a few sums per run and month.
+STATE_PARTITIONS = 4
+
 
 def monthly_model_errors(scores: DataFrame) -> DataFrame:
     """Each model's errors and the ``leader`` per run and month, for a table or a stream of scores."""
@@ -44,9 +47,12 @@ class ErrorMonitor:
         self.table = MergeTable(spark, output, schema, F.substring("mes", 1, 4).cast("int"))
 
     def start(self, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(monthly_model_errors(scores), self._store, self.table.path, interval, "update")
+        """Follow a stream of scores, and store the months that each batch changes."""
+        with state_partitions(scores.sparkSession, STATE_PARTITIONS):
+            return start_batches(monthly_model_errors(scores), self._store, self.table.path, interval, "update")
 
     def read(self) -> DataFrame:
+        """The errors as of the last complete batch."""
         return self.table.read()
 
     def _store(self, changed: DataFrame, label: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadra.models.price_model import PriceModel
-from quadra.operators.features import STANDARD, LagSpec
+from quadra.operators.features import STANDARD, LagSpec, earlier_row
 from quadra.operators.listings import coerce_numeric
 from quadra.operators.skew import lookup
 from quadra.runtime import materialize
@@ -37,14 +37,10 @@ class UpdateScorer:
         fresh = updates.join(scored_before, "update_no", "left_anti")
 
         rows = lookup(fresh, materialize(self._rows_before(updates)), ["id", "date"])
-        derived = {}
-        for measure in MEASURES:
-            earlier = [F.col(f"back_{back}.{measure}") for back in range(1, self.lags.reach + 1)]
-            derived |= self.lags.from_history(measure, [F.col(measure), *earlier])
-        self.scores.append(self.model.score(rows.withColumns(derived)), label)
+        self.scores.append(self.model.score(self.lags.derive(rows, MEASURES)), label)
 
     def _rows_before(self, updates: DataFrame) -> DataFrame:
-        """For each updated series and date, ``back_1``, ``back_2`` and so on: the panel rows before it.
+        """For each updated series and date, the panel rows before it, as ``LagSpec.derive`` takes them.
 
         This as-of join forms no pairs and shuffles only the updated series. Distinct update dates are
         sorted in among the panel's dates, so a series has at most two rows per calendar day, however
@@ -55,7 +51,7 @@ class UpdateScorer:
         is_update = F.col("measures").isNull()
         in_order = Window.partitionBy("id").orderBy("date", is_update.desc())
         earlier = {
-            f"back_{back}": F.expr(f"lag(measures, {back}) IGNORE NULLS").over(in_order)
+            earlier_row(back): F.expr(f"lag(measures, {back}) IGNORE NULLS").over(in_order)
             for back in range(1, self.lags.reach + 1)
         }
         return timeline.withColumns(earlier).where(is_update).drop("measures")

@@ -1,6 +1,7 @@
 """The training, scoring and reporting jobs, and what they leave on disk."""
 
 import json
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from quadra.plans.scoring_job import run_scoring_job
 from quadra.plans.training_job import TrainingOptions, run_training_job
 from quadra.queries import evaluation_sql, features_sql
 from quadra.schema import InputError
-from quadra.sources.artifacts import load_model, model_specs, write_specs
+from quadra.sources.artifacts import load_model, model_specs, write_spec, write_specs
 from quadra.sources.inputs import LINE, read_panel_csv
 from quadra.sources.reports import write_report
 from quadra.sources.tables import load_table, table_path
@@ -77,6 +78,13 @@ def test_plain_spark_loads_the_model_and_it_fills_missing_features(spark, traine
     assert len({row.y_pred for row in scored.collect()}) == 1
 
 
+def test_a_model_saved_under_a_relative_path_loads_from_anywhere(spark, trained, tmp_path):
+    run, folder = trained
+    shutil.copytree(folder / "artefatos ação", tmp_path / "copy")
+    write_spec(spark, f"{tmp_path}/copy", run.spec | {"model_file": f"artifacts/{run.spec['model_location']}"})
+    assert load_model(spark, f"{tmp_path}/copy").name == run.spec["model_name"]
+
+
 def test_scoring_names_what_is_missing(spark, trained, tmp_path):
     run, folder = trained
     with pytest.raises(InputError, match="'vagas_L2'"):
