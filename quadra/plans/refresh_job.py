@@ -4,7 +4,8 @@ from pyspark.sql import SparkSession
 
 from quadra.plans.panel_job import DEFAULT_PANEL, PublishedPanel, publish_panel
 from quadra.plans.refresh import StoredListingPanel, StoredPanel
-from quadra.schema import MEASURES, SALE, require_columns
+from quadra.schema import MEASURES, SALE, InputError, require_columns
+from quadra.sources.filesystem import exists, read_text, write_text
 from quadra.sources.inputs import read_listings
 from quadra.sources.tables import quarantine_path
 
@@ -21,8 +22,10 @@ def run_listing_load(
 ) -> PublishedPanel:
     """Add listings of any month to the totals stored at ``table``, and publish the panel of all loads so far.
 
-    A ``label`` that the table has seen adds nothing, so the job can be rerun after a stop.
+    A ``label`` that the table has seen adds nothing, so the job can be rerun after a stop. A table holds
+    one offer, which its first load decides.
     """
+    _claim_for_offer(spark, table, offer.strip().lower())
     panel = StoredListingPanel(spark, table, offer)
     if not panel.table.has_load(label):
         panel.add(read_listings(spark, input_path, quarantine_path(output), input_format), label)
@@ -50,3 +53,11 @@ def run_update_load(
         panel.initialize(spark.read.parquet(initial_panel))
     panel.apply(updates, label)
     return publish_panel(panel.read().select("date", "id", *MEASURES), output)
+
+
+def _claim_for_offer(spark: SparkSession, table: str, offer: str) -> None:
+    marker = f"{table}/_offer"
+    if not exists(spark, marker):
+        write_text(spark, marker, offer)
+    elif (stored := read_text(spark, marker)) != offer:
+        raise InputError(f"The table at {table} holds the offer {stored!r}, not {offer!r}")
