@@ -172,16 +172,18 @@ def prediction_intervals(scores: DataFrame, coverage: float = 0.9) -> DataFrame:
     The ``margin`` is a share of the prediction, sized by the relative errors up to the run's median date.
     """
     counted = scores.where(is_counted())
+    runs = materialize(_median_dates(counted))
     models = [F.col("y_pred_hgb").alias(TREES), F.col("y_pred_enet").alias(LINEAR)]
     size = F.greatest(F.abs("y_pred"), F.lit(ROW_FLOOR))
     rows = (
-        lookup(counted, materialize(_median_dates(counted)), ["run_id"])
+        lookup(counted, runs, ["run_id"])
         .withColumn("is_later", F.col("date") > F.col("median_date"))
         .unpivot(["run_id", "id", "date", "y_true", "is_later"], models, "modelo", "y_pred")
         .withColumn("miss", F.abs(F.col("y_true") - F.col("y_pred")) / size)
     )
     keys = ["run_id", "modelo"]
-    margins = exact_quantiles(rows.where(~F.col("is_later")), keys, "miss", {"margin": coverage}, conformal)
+    largest = runs.agg(F.max("n_through")).collect()[0][0]
+    margins = exact_quantiles(rows.where(~F.col("is_later")), keys, "miss", {"margin": coverage}, conformal, largest)
     return lookup(rows.where("is_later"), materialize(margins), keys).select(
         *keys,
         "id",
@@ -196,8 +198,11 @@ def prediction_intervals(scores: DataFrame, coverage: float = 0.9) -> DataFrame:
 
 
 def _median_dates(scores: DataFrame) -> DataFrame:
-    """Each run's middle date, or the earlier of the two. The window sees one row per calendar day."""
+    """Each run's middle date, or the earlier of the two, and ``n_through``, the number of its rows up to then.
+
+    The window sees one row per calendar day.
+    """
     run = Window.partitionBy("run_id")
-    reaches_half = 2 * F.sum("count").over(run.orderBy("date")) >= F.sum("count").over(run)
-    days = scores.groupBy("run_id", "date").count().withColumn("reaches_half", reaches_half)
-    return days.where("reaches_half").groupBy("run_id").agg(F.min("date").alias("median_date"))
+    totals = {"n_through": F.sum("count").over(run.orderBy("date")), "n_all": F.sum("count").over(run)}
+    later_days = scores.groupBy("run_id", "date").count().withColumns(totals).where("2 * n_through >= n_all")
+    return later_days.groupBy("run_id").agg(F.min("date").alias("median_date"), F.min("n_through").alias("n_through"))
