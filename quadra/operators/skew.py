@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from quadra.functions.names import column, quoted
-from quadra.runtime import max_broadcast_bytes, max_group_rows
+from quadra.runtime import materialize, max_broadcast_bytes, max_group_rows
 
 # At most this many heavy groups are named in a query plan.
 MAX_NAMED_GROUPS = 5000
+# At most this many hot keys are broadcast, at 12 bytes each.
+MAX_SALTED_KEYS = 500_000
+SALTS = 4096
 ROW_OVERHEAD_BYTES = 32
 
 
@@ -34,23 +37,56 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _is_small(table) else table.hint("merge")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sizes: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, however skewed, to a ``table`` with one row per key. ``how`` is left or inner.
 
-    The table is measured first, so it should be materialized. If it is small it is broadcast.
-    Otherwise only its entries for the heaviest keys are, and the other rows are shuffled.
+    The table is measured first, so it should be materialized. If it is small it is broadcast. Otherwise the
+    rows of each hot key are dealt over as many tasks as they need, and its entry is sent to all of these.
+    ``sizes`` has the keys and the ``count`` of their rows, if known, and saves a scan of ``rows``.
     """
     keys = list(keys)
     if _is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    heavy = _heaviest_groups(rows, keys)
-    if not heavy:
+    hot = _hot_keys(rows.groupBy(*map(column, keys)).count() if sizes is None else sizes, keys)
+    if hot is None:
         return rows.join(table.hint("merge"), keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_fingerprint", F.expr(_fingerprint(keys)))
+        return marked.join(F.broadcast(hot), "_fingerprint", "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    salts = F.coalesce("_salts", F.lit(1))
     # Equal keys have equal fingerprints only if their types agree.
     table = table.withColumns({key: column(key).try_cast(rows.schema[key].dataType) for key in keys})
-    is_heavy = _is_among(keys, heavy)
-    shuffled = rows.where(~is_heavy).join(table.hint("merge"), keys, how)
-    return shuffled.unionByName(rows.where(is_heavy).join(F.broadcast(table.where(is_heavy)), keys, how))
+    entries = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.spark_partition_id() % salts).join(entries.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` with one row per key that is about as large, without measuring either.
+
+    The rows of a key are dealt over up to ``SALTS`` tasks by ``spread_by``, and its entry goes only where
+    rows went. ``rows`` is read twice, so it should be materialized.
+    """
+    rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    entries = rows.select(key, "_salt").distinct().join(table, key)
+    return rows.join(entries, [key, "_salt"], "left").drop("_salt")
+
+
+def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The fingerprints of the keys that are too heavy for one task, with the number of tasks for each."""
+    limit = max_group_rows(sizes.sparkSession)
+    heavy = sizes.where(F.col("count") > limit).groupBy(F.expr(_fingerprint(keys)).alias("_fingerprint"))
+    heavy = materialize(heavy.agg(F.sum("count").alias("size")))
+    total = heavy.agg(F.sum("size")).collect()[0][0]
+    if total is None:
+        return None
+    # Raising a task's share in step with the table keeps the number of salted keys within its bound.
+    share = max(limit, total / MAX_SALTED_KEYS)
+    salts = F.ceil(F.col("size") / share).cast("int")
+    return heavy.where(salts > 1).select("_fingerprint", salts.alias("_salts"))
 
 
 def _fingerprint(keys: Sequence[str]) -> str:

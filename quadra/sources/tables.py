@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from quadra.runtime import run_folder
 from quadra.schema import InputError
 from quadra.sources.filesystem import list_names
 
@@ -55,6 +56,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pin_table(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into the shared folder as Parquet, which later reads can prune and filter."""
+    return write_table(df, run_folder(df.sparkSession, name))
+
+
 def quarantine_path(output: str) -> str:
     """Where a job that writes a single table sets aside what it cannot use."""
     return f"{output.rstrip('/')}.quarantine"
