@@ -1,16 +1,31 @@
 """The corpus operators with their usual settings, on a folder of tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadra.llm.embedding_dedup import CosineJoin, embedding_groups
+from quadra.llm.mixing import cyclic_weights, fit_mixture
 from quadra.llm.packing import pack_pieces, token_pieces
 from quadra.llm.perplexity_filter import classify_by_perplexity
+from quadra.llm.pseudonyms import pseudonymize
+from quadra.llm.quality_rules import apply_quality_rules
+from quadra.llm.sharding import assign_shards, write_shards
 from quadra.llm.simhash import simhash_groups
 from quadra.llm.tokenizer import tokenizer_file
+from quadra.runtime import run_folder
 from quadra.sources.tables import load_table
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 3
+SOURCE_WEIGHTS = (1, 2, 3)
+N_SHARDS = 64
+
+PSEUDONYM_SECRET = "spark.quadra.pseudonymSecret"
+PUBLIC_TRIAL_KEY = "quadra trial key"
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,18 +33,53 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_plan(load_table(spark, folder, "documents"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The placed pieces of ``docs``, with a checksum in place of their token ids."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links within its label, and its group of near copies."""
+    return embedding_groups(load_table(spark, folder, "embeddings"), CosineJoin(threshold=0.98))
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and its group of near copies."""
-    groups = simhash_groups(load_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
+    groups = simhash_groups(load_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of the trusted documents, and whether it passes."""
     return classify_by_perplexity(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document."""
+    return fit_mixture(load_table(spark, folder, "documents"), cyclic_weights(SOURCE_WEIGHTS)).decisions()
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it passes the rules certified for its language."""
+    return apply_quality_rules(load_table(spark, folder, "documents"), load_table(spark, folder, "labels"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents as written to their shards."""
+    placed = assign_shards(load_table(spark, folder, "documents"), range(N_SHARDS))
+    return write_shards(placed, run_folder(spark, "shards"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with pseudonyms in place of personal data."""
+    return with_pseudonyms(load_table(spark, folder, "documents"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The placed pieces of ``docs``, with a checksum in place of their token ids."""
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def with_pseudonyms(docs: DataFrame, report: str = "pseudonyms") -> DataFrame:
+    """``docs`` pseudonymized under the session's key, with ``n_chars`` following the texts that changed."""
+    key = docs.sparkSession.conf.get(PSEUDONYM_SECRET, None)
+    if not key:
+        logging.getLogger(__name__).warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_SECRET)
+    n_chars = F.when(F.size(report) > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return pseudonymize(docs, key or PUBLIC_TRIAL_KEY, report).withColumn("n_chars", n_chars)
