@@ -1,7 +1,7 @@
 """Exact tokenizing at the cost of a text's distinct words.
 
-A *chunk* is a run of whole pre-tokens. A new one starts at a space or line feed that is followed by something
-other than white space, and at a punctuation mark that follows an ASCII letter. Word-level and byte-level BPE
+A *chunk* is a run of whole pre-tokens. A new one starts at a space or line feed that is followed by neither white
+space nor a special token, and at a punctuation mark that follows an ASCII letter. Word-level and byte-level BPE
 never merge across such a place. A text's ids are therefore those of its chunks end to end, and a chunk that was
 seen before need not be encoded again.
 """
@@ -27,10 +27,10 @@ MEMO_ENTRY_BYTES = 160
 CHUNKS_PER_CALL = 512
 
 MARKS = ".,;:!?#$%&*"
-CHUNK_START = re.compile(rf"(?=[ \n][^\x00-\x20\x80-\xbfက-㿿])|(?<=[A-Za-z])(?=[{MARKS}])")
+CHUNK_START = re.compile(rf"(?=[ \n][^\x00-\x20\x80-\xbf\u1000-\u3fff<\[])|(?<=[A-Za-z])(?=[{MARKS}])")
 
-# The same rule as tables over UTF-8 bytes. Every white-space character begins with one of the first table's.
-MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The same rule as tables over UTF-8 bytes. The first has all that can begin white space or a special token.
+JOINS_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
 IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
 
@@ -60,7 +60,7 @@ def split_all_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = bytes_of(texts)
     starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    starts[spaces] = ~MAY_START_SPACE[data[spaces + 1]]
+    starts[spaces] = ~JOINS_SPACE[data[spaces + 1]]
     # The byte after a text's last one belongs to another text.
     starts[offsets[1:] - 1] = False
     marks = np.flatnonzero(IS_MARK[data])
