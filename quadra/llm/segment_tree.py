@@ -50,7 +50,7 @@ class SegmentTree:
                 share = slice(index * per_leaf, (index + 1) * per_leaf)
                 self._set_leaf(leaf, sum(chars[share]), sum(tokens[share]))
         else:
-            self.chars, self.tokens = _regrown(self.chars, leaves, chars), _regrown(self.tokens, leaves, tokens)
+            self._regrow(leaves, chars, tokens)
         return text[:start] + inserted + text[end:], len(region)
 
     def _set_leaf(self, node: int, chars: int, tokens: int) -> None:
@@ -60,6 +60,17 @@ class SegmentTree:
             self.tokens[node] += more_tokens
             node //= 2
 
+    def _regrow(self, replaced: range, chars: list[int], tokens: list[int]) -> None:
+        """Put leaves of the usual size, over chunks with these counts, in place of some. Empty leaves go."""
+        before = [leaf for leaf in range(len(self.chars) // 2, replaced.start) if self.chars[leaf]]
+        after = [leaf for leaf in range(replaced.stop, len(self.chars)) if self.chars[leaf]]
+
+        def regrown(heap: list[int], counts: list[int]) -> list[int]:
+            grown = [sum(counts[start : start + LEAF_CHUNKS]) for start in range(0, len(counts), LEAF_CHUNKS)]
+            return _heap_of([*[heap[leaf] for leaf in before], *grown, *[heap[leaf] for leaf in after]])
+
+        self.chars, self.tokens = regrown(self.chars, chars), regrown(self.tokens, tokens)
+
 
 def _heap_of(leaves: Sequence[int]) -> list[int]:
     width = 1 << max(len(leaves) - 1, 0).bit_length()
@@ -67,9 +78,3 @@ def _heap_of(leaves: Sequence[int]) -> list[int]:
     for node in range(width - 1, 0, -1):
         heap[node] = heap[2 * node] + heap[2 * node + 1]
     return heap
-
-
-def _regrown(heap: list[int], replaced: range, per_chunk: list[int]) -> list[int]:
-    """A heap in which new leaves of the usual size stand for the replaced ones. No other leaf is encoded again."""
-    grown = [sum(per_chunk[start : start + LEAF_CHUNKS]) for start in range(0, len(per_chunk), LEAF_CHUNKS)]
-    return _heap_of(heap[len(heap) // 2 : replaced.start] + grown + heap[replaced.stop :])
