@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -48,14 +48,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream that first starts in this block keeps its state in ``count`` partitions from then on."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, count)
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Give the session these settings within the block, and its own again afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

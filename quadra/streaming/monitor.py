@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quadra.functions.dates import month_key
 from quadra.functions.errors import mae, mape, rmse
 from quadra.operators.evaluation import is_counted
-from quadra.runtime import materialize, state_partitions
+from quadra.runtime import SHUFFLE_PARTITIONS, materialize, session_settings
 from quadra.schema import LINEAR, TREES
 from quadra.sources.stored import MergeTable
 from quadra.streaming.batches import start_batches
@@ -48,7 +48,8 @@ class ErrorMonitor:
 
     def start(self, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of scores, and store the months that each batch changes."""
-        with state_partitions(scores.sparkSession, STATE_PARTITIONS):
+        # A stream keeps the number of state partitions with which it first started.
+        with session_settings(scores.sparkSession, {SHUFFLE_PARTITIONS: STATE_PARTITIONS}):
             return start_batches(monthly_model_errors(scores), self._store, self.table.path, interval, "update")
 
     def read(self) -> DataFrame:
