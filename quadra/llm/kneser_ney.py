@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadra.llm.batches import text_slices, words_of
+from quadra.llm.batches import offsets_of, text_slices, words_of
 from quadra.llm.ngrams import FIRST_WORD, START, WORD_BITS, WORD_MASK, bigram_of, pack, shard_of, trigrams_of, unpack
 from quadra.runtime import shuffle_partitions
 from quadra.schema import InputError
@@ -68,6 +68,7 @@ class TrigramModel:
 
     vocabulary: Broadcast
     side: int
+    shard_words: np.ndarray
     unigram_probabilities: np.ndarray
     bigrams: DataFrame
     bigram_discounts: np.ndarray
@@ -79,22 +80,21 @@ class TrigramModel:
 
         The end of a text is predicted too, so null and empty texts have a score. Rows with one key share a mean.
         """
-        spark = texts.sparkSession
-        # Where there are more tasks than shards, several tasks serve the same shard.
-        replicas = max(shuffle_partitions(spark) // self.side**2, 1)
+        # A shard is served by as many tasks as its share of the words calls for. Each gets a copy of its counts.
+        shares = self.shard_words / max(self.shard_words.sum(), 1)
+        bounds = offsets_of(np.maximum(np.rint(shares * shuffle_partitions(texts.sparkSession)), 1)).tolist()
+        first, end = (F.expr(f"array({', '.join(map(str, bounds))})[shard + {step}]") for step in (0, 1))
+
         postings = texts.mapInArrow(partial(_postings, self.vocabulary, self.side), f"{COUNT_SCHEMA}, keys binary")
-        postings = postings.withColumns({"kind": F.lit(POSTINGS), "replica": F.spark_partition_id() % replicas})
+        postings = postings.withColumns({"kind": F.lit(POSTINGS), "task": first + F.spark_partition_id() % (end - first)})
         row = F.sequence(F.col("shard") * self.side, (F.col("shard") + 1) * self.side - 1)
         counts = (
             self.bigrams.select(F.explode(row).alias("shard"), "grams", F.lit(BIGRAM_COUNTS).alias("kind"))
             .unionByName(self.trigrams.select("shard", "grams", F.lit(TRIGRAM_COUNTS).alias("kind")))
-            .withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
-        )
-        joined = (
-            postings.unionByName(counts, allowMissingColumns=True)
-            .repartitionById(self.side**2 * replicas, F.col("shard") * replicas + F.col("replica"))
-            .sortWithinPartitions("kind")
+            .withColumn("task", F.explode(F.sequence(first, end - 1)))
         )
+        joined = postings.unionByName(counts, allowMissingColumns=True)
+        joined = joined.repartitionById(bounds[-1], "task").sortWithinPartitions("kind")
         score = partial(_score_shard, self.unigram_probabilities, self.bigram_discounts, self.trigram_discounts)
         sums = joined.mapInArrow(score, "key bigint, millinats bigint, n bigint")
         return sums.groupBy("key").agg((F.sum("millinats") / F.sum("n") / 1000).alias("log_perplexity"))
@@ -118,14 +118,27 @@ def fit_trigram_model(trusted: DataFrame, n_words: int = 8192, words_per_shard:
 
     trigrams = _sum_counts(texts.mapInArrow(partial(_trigram_counts, vocabulary, side), COUNT_SCHEMA), "trigrams")
     bigrams = _sum_counts(trigrams.mapInArrow(partial(_bigram_continuations, side), COUNT_SCHEMA), "bigrams")
-    unigrams = np.zeros(FIRST_WORD + len(commonest), np.int64)
-    for word, count in bigrams.mapInArrow(_word_continuations, "word bigint, n bigint").groupBy("word").sum("n").collect():
-        unigrams[word] = count
+    unigrams = bigrams.mapInArrow(_word_continuations, "word bigint, n bigint").groupBy("word").sum("n")
     return TrigramModel(
-        vocabulary, side, _unigram_probabilities(unigrams), bigrams, _discounts(bigrams), trigrams, _discounts(trigrams)
+        vocabulary=vocabulary,
+        side=side,
+        shard_words=_dense(trigrams.select("shard", "total"), side**2),
+        unigram_probabilities=_unigram_probabilities(_dense(unigrams, FIRST_WORD + len(commonest))),
+        bigrams=bigrams,
+        bigram_discounts=_discounts(bigrams),
+        trigrams=trigrams,
+        trigram_discounts=_discounts(trigrams),
     )
 
 
+def _dense(counts: DataFrame, size: int) -> np.ndarray:
+    """At most ``size`` rows of an index and a count, as an array."""
+    values = np.zeros(size, np.int64)
+    for index, count in counts.collect():
+        values[index] = count
+    return values
+
+
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], default)
@@ -150,7 +163,7 @@ def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
 
 def _sum_counts(counts: DataFrame, name: str) -> DataFrame:
     shards = counts.repartition(shuffle_partitions(counts.sparkSession), "shard").groupBy("shard")
-    return pin_table(shards.applyInArrow(_sum_shard, f"{COUNT_SCHEMA}, spectrum array<bigint>"), name)
+    return pin_table(shards.applyInArrow(_sum_shard, f"{COUNT_SCHEMA}, spectrum array<bigint>, total bigint"), name)
 
 
 def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +176,7 @@ def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
             if unmerged > UNMERGED_GRAMS:
                 parts, unmerged = [_merged(parts)], 0
     grams, counts = _merged(parts)
-    yield _shard_rows([key[0].as_py()], grams=[pack(grams, counts)], spectrum=[_spectrum(counts)])
+    yield _shard_rows([key[0].as_py()], grams=[pack(grams, counts)], spectrum=[_spectrum(counts)], total=[counts.sum()])
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
