@@ -1,14 +1,23 @@
 """Arrow batches inside a task: slices of bounded size, and texts seen as bytes or as words."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from quadra.runtime import session_settings
 
 # The working arrays of a task are a small multiple of the text that it takes on at a time.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Jobs that run in this block hand texts to Python a few slices at a time, which spares memory on both sides."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES})
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadra.llm.batches import bytes_of, offsets_of, ranges, strings_of, text_slices
+from quadra.llm.batches import bytes_of, offsets_of, ranges, small_batches, strings_of, text_slices
 from quadra.llm.documents import unused_name
 from quadra.llm.genetic_packing import BIN_TYPE, Island
 from quadra.llm.tokenizer import ID_TYPE, ChunkTokenizer, broadcast_tokenizer, split_all_chunks
@@ -64,7 +64,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Search
     the packing depends on the lengths alone. A full piece is a sequence to itself and gets a negative id.
     """
     row = unused_name(pieces, "_row")
-    pieces = pin_table(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "pieces")
+    pieces = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    with small_batches(pieces.sparkSession):
+        pieces = pin_table(pieces, "pieces")
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     n_short, n_unfit = pieces.agg(F.count_if(F.col("length") < capacity), F.count_if(~fits)).collect()[0]
     if n_unfit:

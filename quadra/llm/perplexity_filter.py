@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quadra.llm.batches import small_batches
 from quadra.llm.documents import text_fraction, unused_name, with_label
 from quadra.llm.kneser_ney import fit_trigram_model
 from quadra.operators.quantiles import exact_quantiles
@@ -61,11 +62,12 @@ def _verdicts(docs: DataFrame, labels: DataFrame, options: PerplexityOptions) ->
     is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     trusted = with_label(rows, labels, is_trusted).where("good")
     is_held_out = text_fraction(options.seed) < options.held_out_share
-    model = fit_trigram_model(trusted.where(~is_held_out), options.n_words)
+    with small_batches(docs.sparkSession):
+        model = fit_trigram_model(trusted.where(~is_held_out), options.n_words)
+        scores = pin_table(model.log_perplexities(rows.select("key", "text")), "perplexities")
 
     described = rows.select("doc_id", "key", F.struct("lang").alias("language"), is_held_out.alias("held_out"))
-    scores = model.log_perplexities(rows.select("key", "text"))
-    scored = pin_table(described.join(pin_table(scores, "perplexities"), "key"), "scored")
+    scored = pin_table(described.join(scores, "key"), "scored")
     held_out = with_label(scored.where("held_out"), labels, is_trusted).where("good").drop("good")
     return lookup(scored, materialize(_cutoffs(scored, held_out, options)), ["language"]).select(
         "doc_id",

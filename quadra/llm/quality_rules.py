@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadra.functions.names import column
+from quadra.llm.batches import small_batches
 from quadra.llm.binomial import upper_bound
 from quadra.llm.documents import text_fraction, with_label
 from quadra.llm.text_statistics import COUNTS, text_statistics
@@ -66,9 +67,9 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, limit: RiskLimit = R
         F.xxhash64("text").alias("text_hash"),
         (text_fraction(limit.seed) < limit.tuning_share).alias("tunes"),
     )
-    measured = pin_table(text_statistics(rows), "statistics").withColumns(
-        {"base_failed": F.expr(BASE_FAILED), "shares": F.array(*map(F.expr, RULES.values()))}
-    )
+    with small_batches(docs.sparkSession):
+        counts = pin_table(text_statistics(rows), "statistics")
+    measured = counts.withColumns({"base_failed": F.expr(BASE_FAILED), "shares": F.array(*map(F.expr, RULES.values()))})
     labelled = with_label(measured.where(~F.col("base_failed")), labels, F.col("quality") == 1)
     evidence = materialize(labelled.select("stratum", "text_hash", "tunes", "good", "shares").distinct())
     ladder = propose_ladder(evidence.where("tunes"))

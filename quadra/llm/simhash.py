@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from quadra.llm.batches import bounded_slices, ranges, text_slices
+from quadra.llm.batches import bounded_slices, ranges, small_batches, text_slices
 from quadra.llm.components import LINK_SCHEMA, contract_to_stars, with_component_minimum
 from quadra.llm.documents import document_key, select_documents
 from quadra.llm.tiles import TILE, tiled
@@ -41,7 +41,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     ``doc_id`` that links lead to, and that document is kept. Null, empty and blank texts have fingerprint zero
     and link like any other. A null id counts as the largest. Repeated rows each get a row, all alike.
     """
-    prints = materialize(fingerprints(docs, shingle_words).withColumn("row", F.monotonically_increasing_id()))
+    prints = fingerprints(docs, shingle_words)
     keepers = _keepers(prints, max_distance, block_rows)
     return salted_lookup(prints, keepers, "fingerprint", F.col("row")).select(
         "key.doc_id",
@@ -58,12 +58,14 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """Each row's ``document_key`` as ``key``, and the 64 bits of its SimHash as ``fingerprint``."""
+    """Each row's ``document_key`` as ``key``, the 64 bits of its SimHash as ``fingerprint``, and a ``row`` id."""
     if shingle_words < 1:
         raise InputError("A shingle needs at least one word")
     keyed = docs.select(document_key().alias("key"), "text")
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, fingerprint bigint"
-    return keyed.mapInArrow(partial(_fingerprint_batches, shingle_words), schema)
+    prints = keyed.mapInArrow(partial(_fingerprint_batches, shingle_words), schema)
+    with small_batches(docs.sparkSession):
+        return materialize(prints.withColumn("row", F.monotonically_increasing_id()))
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
