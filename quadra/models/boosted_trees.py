@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees on MLlib, with squared loss and early stopping."""
+"""Gradient-boosted regression trees on MLlib, with squared loss and patient early stopping."""
 
 import math
 from collections.abc import Sequence
@@ -6,29 +6,35 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadra.functions.names import column
 from quadra.models.scaling import Scaler
 from quadra.operators.split import TemporalSplit, log_target
 from quadra.runtime import materialize
+from quadra.schema import TARGET
 
 FEATURE_VECTOR = "_features"
 LOG_PRICE = "_log_price"
 
-# Every tree level is a Spark job in which each task ships a full histogram, so tasks should be few.
-MIN_ROWS_PER_TASK = 20_000
+# Every tree level is a Spark job in which each task ships a full histogram, so tasks should be few. They grow
+# with the root of the rows until they are full.
+MIN_ROWS_PER_TASK = 8000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_TASKS = 10_000
 
+# The trees of the first attempt, and how many times more each further one grows.
+FIRST_ATTEMPT = 45
+ATTEMPT_GROWTH = 3
+
 
 @dataclass(frozen=True)
 class Boosting:
     """The settings of the trees.
 
-    A depth of 5 allows up to 32 leaves. One train row in ``holdout_every`` is held out, and boosting
-    stops at the first tree that lowers their squared error by less than ``tolerance`` times that
-    error, which is taken to be at least 0.01.
+    A depth of 5 allows up to 32 leaves. One train row in ``holdout_every`` is held out. Boosting stops once
+    ``patience`` trees in a row fail to lower their mean squared error by ``tolerance``, and those trees are dropped.
     """
 
     max_trees: int = 400
@@ -37,52 +43,81 @@ class Boosting:
     min_leaf_rows: int = 20
     max_bins: int = 255
     holdout_every: int = 10
-    tolerance: float = 1e-3
+    tolerance: float = 1e-7
+    patience: int = 10
     seed: int = 42
 
-    def estimator(self) -> GBTRegressor:
-        """The MLlib regressor with these settings."""
+    def estimator(self, n_trees: int) -> GBTRegressor:
+        """The MLlib regressor that grows so many trees with these settings."""
         return GBTRegressor(
             featuresCol=FEATURE_VECTOR,
             predictionCol=LOG_PRICE,
             lossType="squared",
-            maxIter=self.max_trees,
+            maxIter=n_trees,
             # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
-            validationTol=self.tolerance,
             seed=self.seed,
         )
 
+    def best_round(self, losses: Sequence[float]) -> int:
+        """The number of trees with the lowest of the held-out ``losses`` before patience runs out."""
+        best = 0
+        for index, loss in enumerate(losses):
+            if index - best > self.patience:
+                break
+            if loss < losses[best] - self.tolerance:
+                best = index
+        return best + 1
+
 
 def fit_boosted_trees(split: TemporalSplit, scaler: Scaler, settings: Boosting = Boosting()) -> GBTRegressionModel:
     """Fit ln(1 + price) to the scaled features of the train rows, pooled over all series."""
-    rows = dealt_rows(split.train, split.n_train, scaler, settings.seed)
-    if split.n_train < max(2 * settings.min_leaf_rows, settings.holdout_every):
-        # Too few rows to hold any out or to fill two leaves, so one tree says all there is to say.
-        return settings.estimator().setMaxIter(1).fit(rows)
-    is_held_out = F.monotonically_increasing_id() % settings.holdout_every == 0
-    return fit_until_no_gain(materialize(rows.withColumn("is_held_out", is_held_out)), settings)
+    rows = materialize(dealt_rows(split.train, split.n_train, scaler, settings.seed))
+    # Counting from the lowest draw leaves at least that row to fit on.
+    lowest = rows.agg(F.min("draw")).collect()[0][0]
+    is_held_out = (F.col("draw") - lowest) % settings.holdout_every == 1
+    return fit_until_no_gain(rows.withColumn("is_held_out", is_held_out), settings)
 
 
 def fit_until_no_gain(rows: DataFrame, settings: Boosting) -> GBTRegressionModel:
-    """Fit on ``dealt_rows``, of which those marked ``is_held_out`` only decide when to stop."""
-    return settings.estimator().setValidationIndicatorCol("is_held_out").fit(rows)
+    """Fit on ``dealt_rows``, of which those marked ``is_held_out`` only decide how many trees to keep.
+
+    MLlib has no patience and cannot continue a fit. So while the held-out loss is still falling at the last tree,
+    the fit is repeated with more trees, of which the first come out as before.
+    """
+    fitted, held_out = rows.where("NOT is_held_out"), rows.where("is_held_out")
+    n_trees = min(FIRST_ATTEMPT, settings.max_trees)
+    while True:
+        model = settings.estimator(n_trees).fit(fitted)
+        best = settings.best_round([] if held_out.isEmpty() else model.evaluateEachIteration(held_out, "squared"))
+        if best + settings.patience <= n_trees or n_trees == settings.max_trees:
+            return _first_trees(rows.sparkSession, model, best)
+        n_trees = min(ATTEMPT_GROWTH * n_trees, settings.max_trees)
 
 
 def dealt_rows(rows: DataFrame, n_rows: int, scaler: Scaler, seed: int, keep: Sequence[str] = ()) -> DataFrame:
-    """Feature vectors and labels, spread evenly in an order that their content alone decides.
+    """Feature vectors and labels, spread and ordered by a ``draw`` that is a hash of their content.
 
-    The fit is therefore the same however the input was stored.
+    MLlib samples its bins per partition. This layout makes the fit the same on any storage and any cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    tasks = math.ceil(max(math.sqrt(n_rows / MIN_ROWS_PER_TASK), n_rows / MAX_ROWS_PER_TASK, 1))
     vector = array_to_vector(F.expr(f"array({', '.join(scaler.scaled_sql())})"))
+    content = F.xxhash64(F.lit(seed), "id", "date", TARGET, *map(column, scaler.features))
+    draw = F.shiftrightunsigned(content, 1).alias("draw")
     return (
-        rows.withColumn("_draw", F.xxhash64(F.lit(seed), F.struct("*")))
-        .repartition(min(tasks, MAX_TASKS), "_draw")
-        .sortWithinPartitions("_draw")
-        .select(vector.alias(FEATURE_VECTOR), log_target().alias("label"), *keep)
+        rows.select(vector.alias(FEATURE_VECTOR), log_target().alias("label"), draw, *keep)
+        .repartition(min(tasks, MAX_TASKS), "draw")
+        .sortWithinPartitions("draw")
+    )
+
+
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model of the first ``count`` trees. Only MLlib's JVM interface has a constructor for it."""
+    whole = model._java_obj
+    cut = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
     )
+    return GBTRegressionModel(cut).setFeaturesCol(FEATURE_VECTOR).setPredictionCol(LOG_PRICE)

@@ -52,13 +52,13 @@ def tune_boosted_trees(
     max_depths: Sequence[int] = (3, 5),
     settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """The validation errors of every learning rate and depth, with the ``n_trees`` at which it stopped.
+    """The validation errors of every learning rate and depth, each at its best ``n_trees``.
 
-    The validation period decides when to stop. ``is_best`` marks the lowest MAPE. Ties go to the
-    smaller depth, then to the smaller rate.
+    That is the low point of its validation loss, round by round. ``is_best`` marks the lowest MAPE. Ties go
+    to the smaller depth, then to the smaller rate.
     """
     inner = _validation_split(split)
-    marked = inner.rows.withColumn("is_held_out", F.col("date") > inner.cutoff)
+    marked = inner.rows.withColumn("is_held_out", inner.is_future)
     rows = materialize(dealt_rows(marked, split.n_train, fit_scaler(inner), settings.seed, ["is_held_out", TARGET]))
 
     def trial(depth: int, rate: float) -> tuple:

@@ -4,16 +4,17 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from quadra.models import solver
 from quadra.models.backtest import rolling_origin_backtest
-from quadra.models.boosted_trees import Boosting, fit_boosted_trees
+from quadra.models.boosted_trees import Boosting, dealt_rows, fit_boosted_trees
 from quadra.models.diagnostics import leakage_audit
 from quadra.models.per_series import fit_per_series
-from quadra.models.price_model import fit_candidates
+from quadra.models.price_model import PriceModel, fit_candidates
 from quadra.models.scaling import fit_scaler
-from quadra.models.tuning import tune_elastic_net
+from quadra.models.tuning import tune_boosted_trees, tune_elastic_net
 from quadra.operators.split import temporal_split
 from quadra.queries.inputs import price_split
 from quadra.schema import InputError
@@ -26,6 +27,14 @@ def split(spark, awkward_dir):
     return price_split(spark, awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def smooth(spark):
+    """Made-up prices that follow four features so gently that each further tree gains only a little."""
+    features = {name: F.rand(seed) for seed, name in enumerate("abcd")}
+    rows = spark.range(2000, numPartitions=1).withColumns({"date": F.expr("date'2020-01-01' + int(id)"), **features})
+    return temporal_split(rows.withColumn("preco_m2", F.expr("exp(8 + (a + b + c + d + rand(9)) / 40)")), list(features))
+
+
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)
 @given(
     seed=st.integers(0, 10**6),
@@ -51,12 +60,46 @@ def test_solver_meets_the_optimality_conditions(seed, n, alpha, l1_ratio):
     assert objective == pytest.approx(residuals @ residuals / n / 2 + penalty, abs=1e-8)
 
 
-def test_models_depend_on_neither_test_rows_nor_storage_order(split):
+def test_models_depend_on_neither_test_rows_nor_storage_order_nor_cores(split, monkeypatch):
+    monkeypatch.setattr("quadra.models.boosted_trees.MIN_ROWS_PER_TASK", 100)
     is_test = F.col("date") > split.cutoff
     spoiled = {name: F.when(is_test, 1e9).otherwise(F.col(name)) for name in ["preco_m2", *split.features]}
     other = temporal_split(split.rows.withColumns(spoiled).repartition(5), split.features)
     few_trees = Boosting(max_trees=4, tolerance=0.0)
-    assert_same_rows(*[fit_candidates(rows, few_trees).predict(split.test) for rows in (split, other)])
+    expected = fit_candidates(split, few_trees).predict(split.test).collect()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    assert_same_rows(fit_candidates(other, few_trees).predict(split.test), expected)
+
+
+@pytest.mark.parametrize(
+    "losses, best", [([], 1), ([5, 4, 3], 3), ([5, 6, 4], 3), ([5, 6, 7, 1], 1), ([5, 4, 4 - 1e-8, 4, 3], 2)]
+)
+def test_patience_outlasts_a_setback_but_not_a_plateau(losses, best):
+    assert Boosting(patience=2).best_round(losses) == best
+
+
+def test_boosting_goes_on_while_it_gains(smooth, monkeypatch):
+    monkeypatch.setattr("quadra.models.boosted_trees.FIRST_ATTEMPT", 12)
+    scaler = fit_scaler(smooth)
+
+    def loss_of(n_trees: int) -> float:
+        trees = fit_boosted_trees(smooth, scaler, Boosting(max_trees=n_trees, max_depth=2))
+        assert trees.getNumTrees == n_trees
+        scored = PriceModel.from_trees(scaler, trees).predict(smooth.test)
+        return scored.agg(F.avg((F.log1p("y_pred") - F.log1p("preco_m2")) ** 2)).first()[0]
+
+    noise = 1 / 12 / 40**2
+    assert loss_of(30) - noise < (loss_of(1) - noise) / 2
+
+
+def test_tuning_takes_its_round_from_the_validation_curve(smooth):
+    eager = Boosting(max_trees=25, learning_rate=1.5, max_depth=3, min_leaf_rows=2, patience=3)
+    trial = tune_boosted_trees(smooth, [eager.learning_rate], [eager.max_depth], eager).first()
+    inner = smooth.inner()
+    rows = dealt_rows(inner.rows, smooth.n_train, fit_scaler(inner), eager.seed, ["date"])
+    model = eager.estimator(trial.n_trees + eager.patience).fit(rows.where(~inner.is_future))
+    curve = model.evaluateEachIteration(rows.where(inner.is_future), "squared")
+    assert 1 < trial.n_trees == np.argmin(curve) + 1 < eager.max_trees
 
 
 def test_trees_keep_to_their_settings(split):
