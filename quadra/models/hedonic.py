@@ -11,48 +11,54 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadra.operators.filters import where_computed
-from quadra.operators.listings import panel_listings
+from quadra.operators.listings import filter_offer, prepare_listings
 from quadra.schema import ROOM_MEASURES, SALE, TARGET, present
 from quadra.sources.tables import small_table
 
-# A larger count of rooms or parking spaces is taken for a typing error.
-MAX_ROOMS = 20
-
 # Variation per listing below this is rounding noise.
 NO_VARIATION = 1e-9
 
-PREMIUM_SCHEMA = "attribute string, coefficient double, std_error double, n_listings bigint, n_cells bigint"
+PREMIUM_SCHEMA = (
+    "attribute string, coefficient double, std_error double, n_listings bigint, n_cells bigint, n_omitted bigint"
+)
 
 
 def attribute_premiums(listings: DataFrame, offer: str = SALE) -> DataFrame:
     """The effect on ln(price per square metre) of ``log_area`` and of one more of each kind of room.
 
-    Only listings with a neighbourhood, a positive price and area, and plausible room counts are used.
-    The estimates are null for an attribute that never varies within a month and neighbourhood.
+    A listing without some count takes part with zero and a flag, whose effect is that of ``<count>_unknown``.
+    Listings without a neighbourhood count as one. Only those without a month or without a positive price and area
+    cannot take part, and ``n_omitted`` counts them. The estimates are null for an attribute that never varies
+    within a month and neighbourhood.
     """
     rooms = present(ROOM_MEASURES, listings.columns)
-    attributes = ["log_area", *rooms]
-    rows = panel_listings(listings, offer).withColumns({"log_area": F.log("area_m2"), "log_price": F.log(TARGET)})
-    is_known = [F.col(name).isNotNull() for name in ("bairro", "log_area", "log_price")]
-    usable = where_computed(rows, F.least(*is_known, *[F.nvl(name, F.lit(-1)).between(0, MAX_ROOMS) for name in rooms]))
-
-    n_listings, n_cells, scatter = _scatter_within_cells(usable, [*attributes, "log_price"])
+    attributes = {
+        "log_area": F.log("area_m2"),
+        **{name: F.coalesce(name, F.lit(0.0)) for name in rooms},
+        **{f"{name}_unknown": F.col(name).isNull().cast("double") for name in rooms},
+    }
+    rows = prepare_listings(filter_offer(listings, offer)).withColumns({**attributes, "log_price": F.log(TARGET)})
+    n_listings, n_cells, n_omitted, scatter = _scatter_within_cells(rows, [*attributes, "log_price"])
     estimates = _least_squares(scatter, n_listings - n_cells)
-    table = [(name, *estimates.get(index, (None, None)), n_listings, n_cells) for index, name in enumerate(attributes)]
+    table = [
+        (name, *estimates.get(index, (None, None)), n_listings, n_cells, n_omitted)
+        for index, name in enumerate(attributes)
+    ]
     return small_table(listings.sparkSession, table, PREMIUM_SCHEMA)
 
 
-def _scatter_within_cells(rows: DataFrame, terms: list[str]) -> tuple[int, int, np.ndarray]:
-    """The numbers of rows and cells, and the sums of products of the terms' deviations from their cell's means."""
+def _scatter_within_cells(rows: DataFrame, terms: list[str]) -> tuple[int, int, int, np.ndarray]:
+    """The numbers of rows used, cells and rows omitted, and the sums of products of deviations from cell means."""
     pairs = list(combinations_with_replacement(terms, 2))
     centred = [F.expr(f"sum({a} * {b}) - sum({a}) * sum({b}) / count(*)").alias(f"{a}_{b}") for a, b in pairs]
-    cells = rows.groupBy("date", "bairro").agg(F.count("*").alias("n"), *centred)
-    totals = cells.agg(F.sum("n"), F.count("*"), *[F.sum(f"{a}_{b}") for a, b in pairs]).collect()[0]
-    n_rows, n_cells, *sums = [total or 0 for total in totals]
+    used = F.expr("date IS NOT NULL AND log_area IS NOT NULL AND log_price IS NOT NULL").alias("used")
+    cells = rows.groupBy("date", "bairro", used).agg(F.count("*").alias("n"), *centred)
+    counts = ["sum(n) FILTER (WHERE used)", "count_if(used)", "sum(n) FILTER (WHERE NOT used)"]
+    totals = cells.selectExpr(*counts, *[f"sum({a}_{b}) FILTER (WHERE used)" for a, b in pairs]).collect()[0]
+    n_rows, n_cells, n_omitted, *sums = [total or 0 for total in totals]
     upper = np.zeros((len(terms), len(terms)))
     upper[np.triu_indices(len(terms))] = sums
-    return n_rows, n_cells, upper + np.triu(upper, 1).T
+    return n_rows, n_cells, n_omitted, upper + np.triu(upper, 1).T
 
 
 def _least_squares(scatter: np.ndarray, n_free: int) -> dict[int, tuple[float, float]]:

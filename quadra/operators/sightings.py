@@ -66,12 +66,13 @@ def collection_delays(listings: DataFrame, offer: str = SALE) -> DataFrame:
     """How each month of the panel fills up as late listings are collected, to tell when it is fit to train on.
 
     One row per month and delay. ``known_pct`` of the month's listings had been collected by then, their
-    mean price was ``known_m2``, and the listings that came later moved it by ``revision_pct``.
+    mean price was ``known_m2``, and the listings that came later moved it by ``revision_pct``. A listing
+    without a time of collection counts as known from the start.
     """
     require_columns(listings.columns, ["ano", "mes", COLLECTED], "the listings")
     delay = F.greatest(month_number(COLLECTED) - month_number("date"), F.lit(0))
     arrivals = (
-        panel_listings(listings.dropna(subset=[COLLECTED]), offer)
+        panel_listings(listings, offer)
         .groupBy("date", delay.alias("delay_months"))
         .agg(F.count("*").alias("n_listings"), F.sum(TARGET).alias("total"), F.count(TARGET).alias("n_priced"))
     )

@@ -32,8 +32,8 @@ FROM ads GROUP BY 1
 
 COLLECTION_DELAYS = f"""
 WITH sales AS (
-    SELECT date, preco_m2, greatest(date_diff('month', date, coletado_em), 0)::INT AS delay
-    FROM ({SALE_LISTINGS}) WHERE coletado_em IS NOT NULL
+    SELECT date, preco_m2, greatest(coalesce(date_diff('month', date, coletado_em), 0), 0)::INT AS delay
+    FROM ({SALE_LISTINGS})
 )
 SELECT date, delay_months, count(*) FILTER (delay = delay_months) AS n_listings,
        100 * count(*) FILTER (delay <= delay_months) / count(*) AS known_pct,

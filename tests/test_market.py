@@ -1,6 +1,6 @@
 """The attribute regression against a plain one on centred rows, and hand-worked cases for the market measures."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -8,8 +8,8 @@ import pytest
 
 from quadra.models.hedonic import attribute_premiums
 from quadra.operators.series import market_price_index, price_spikes
-from quadra.operators.sightings import deduplicated_panel
-from quadra.queries import market, panels_sql
+from quadra.operators.sightings import asking_price_changes, collection_delays, deduplicated_panel
+from quadra.queries import listings_sql, market, panels_sql
 from quadra.schema import ROOM_MEASURES
 from tests.support import assert_same_rows, frame_of
 
@@ -23,33 +23,55 @@ def panel_of(spark, prices: dict[int, list]):
 
 def test_attribute_premiums(spark, tables):
     rows = frame_of(f"SELECT * EXCLUDE (raw, anuncio_id, coletado_em) FROM ({panels_sql.SALE_LISTINGS})", tables)
+    rows = rows[(rows.area_m2 > 0) & (rows.preco_m2 > 0)]
     rooms = rows[list(ROOM_MEASURES)]
-    is_plausible = ((rooms >= 0) & (rooms <= 20)).all(axis=1) & (rows.area_m2 > 0) & (rows.preco_m2 > 0)
-    rows = rows[is_plausible & rows.bairro.notna()]
-    terms = pd.concat([np.log(rows.area_m2), rows[list(ROOM_MEASURES)], np.log(rows.preco_m2)], axis=1)
+    unknown = rooms.isna().astype(float).add_suffix("_unknown")
+    terms = pd.concat([np.log(rows.area_m2).rename("log_area"), rooms.fillna(0), unknown, np.log(rows.preco_m2)], axis=1)
     cells = terms.groupby([rows.date, rows.id])
     centred = (terms - cells.transform("mean")).to_numpy()
     x, z = centred[:, :-1], centred[:, -1]
 
     coefficients, (residual,), *_ = np.linalg.lstsq(x, z)
-    errors = np.sqrt(residual / (len(z) - cells.ngroups - 5) * np.diag(np.linalg.inv(x.T @ x)))
-    expected = [(*row, len(z), cells.ngroups) for row in zip(["log_area", *ROOM_MEASURES], coefficients, errors)]
+    errors = np.sqrt(residual / (len(z) - cells.ngroups - 9) * np.diag(np.linalg.inv(x.T @ x)))
+    sizes = len(z), cells.ngroups, len(frame_of(listings_sql.CLEAN_LISTINGS, tables)) - len(z)
+    expected = [(*row, *sizes) for row in zip(terms.columns, coefficients, errors)]
     assert_same_rows(market.attribute_premiums(spark, tables), expected, 1e-7)
 
 
 def test_a_premium_is_not_confused_with_the_neighbourhood(spark):
     # A parking space adds a tenth everywhere, and the dear neighbourhood has more of them.
     rows = [(1, "Venda", "A", 2024, 1, 100 * 1.1**n, 50.0, n) for n in (0, 1, 1)]
-    rows += [(2, "Venda", "B", 2024, 1, 900 * 1.1**n, 80.0, n) for n in (3, 4, 5)]
-    found = attribute_premiums(spark.createDataFrame(rows, ADS)).select("attribute", "coefficient")
-    assert_same_rows(found, [("log_area", None), ("vagas", np.log(1.1))])
+    rows += [(2, "Venda", None, 2024, 1, 900 * 1.1**n, 80.0, n) for n in (3, 4, 21)]
+    rows += [(3, "Venda", "A", 2024, month, price, 50.0, None) for month, price in [(1, 200.0), (1, 0.0), (13, 9.0)]]
+    found = attribute_premiums(spark.createDataFrame(rows, ADS)).drop("std_error")
+    effects = [("log_area", None), ("vagas", np.log(1.1)), ("vagas_unknown", np.log(2))]
+    assert_same_rows(found, [(*effect, 7, 2, 2) for effect in effects])
 
 
 def test_no_listings_give_no_premiums(spark):
-    expected = [(name, None, None, 0, 0) for name in ("log_area", "vagas")]
+    expected = [(name, None, None, 0, 0, 0) for name in ("log_area", "vagas", "vagas_unknown")]
     assert_same_rows(attribute_premiums(spark.createDataFrame([], ADS)), expected)
 
 
+def sightings_of(spark, rows: list[tuple]):
+    """Sale listings of January 2024, from their ad numbers, prices and times of collection."""
+    listings = [(ad, "Venda", "A", 2024, 1, price, 1.0, None, time) for ad, price, time in rows]
+    return spark.createDataFrame(listings, f"{ADS}, coletado_em timestamp_ntz")
+
+
+def test_price_changes_compare_the_first_and_the_last_sighting(spark):
+    first, middle, last = (datetime(2024, 1, day) for day in (1, 11, 31))
+    rows = [(1, 100.0, first), (1, 999.0, middle), (1, 50.0, last), (2, 100.0, first), (2, 800.0, middle)]
+    rows += [(3, 70.0, first), (3, 70.0, first), (3, 0.0, last), (None, 5.0, first)]
+    assert_same_rows(asking_price_changes(sightings_of(spark, rows)), [(date(2024, 1, 1), 3, 2, 1, 1, 100.0, 20.0)])
+
+
+def test_a_month_ends_at_the_mean_of_all_its_listings(spark):
+    rows = [(1, 10.0, None), (2, 30.0, datetime(2023, 12, 5)), (3, None, datetime(2024, 1, 9))]
+    found = collection_delays(sightings_of(spark, [*rows, (4, 50.0, datetime(2024, 3, 1))]))
+    assert_same_rows(found.drop("date"), [(0, 3, 75.0, 20.0, 50.0), (2, 1, 100.0, 30.0, 0.0)])
+
+
 def test_an_ad_counts_once_and_unnumbered_listings_each(spark):
     sightings = [(7, 10.0), (7, 20.0), (7, None), (8, 30.0), (None, 60.0), (None, 75.0)]
     listings = spark.createDataFrame([(ad, "Venda", "A", 2024, 1, price, 1.0, None) for ad, price in sightings], ADS)
