@@ -12,6 +12,7 @@ FIRST_MONTH = 12 * 1677 + 10
 LAST_MONTH = 12 * 2262 + 4
 
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?\z"
 
 
 def month_start(year: Column, month: Column) -> Column:
@@ -29,6 +30,13 @@ def parse_day(text: Column, pattern: str | None = None) -> Column:
     return F.when(text.rlike(ISO_DAY), text).try_cast("date")
 
 
+def parse_time(text: Column, pattern: str | None = None) -> Column:
+    """Like ``parse_day``, but a time of day may follow after a space or a T, and is kept. There is no zone."""
+    if pattern:
+        return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+    return F.when(text.rlike(ISO_TIME), text).try_cast("timestamp_ntz")
+
+
 def format_day(day: Column | str) -> Column:
     """The day as YYYY-MM-DD."""
     return F.to_date(day).cast("string")

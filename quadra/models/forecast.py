@@ -8,7 +8,8 @@ from quadra.functions.errors import mae, mape
 from quadra.models.elastic_net import LinearFit, Penalty, gram_matrices
 from quadra.operators.features import LagSpec, with_temporal_features
 from quadra.operators.series import latest_per_month, priced_rows
-from quadra.operators.split import DEFAULT_FRACTION, log_target, split_stored_rows
+from quadra.operators.split import log_target, split_stored_rows
+from quadra.operators.timeline import DEFAULT_FRACTION
 from quadra.runtime import materialize
 from quadra.schema import TARGET, InputError
 

@@ -11,7 +11,8 @@ from quadra.functions.dates import month_number
 from quadra.functions.names import column
 from quadra.functions.numbers import finite, is_finite
 from quadra.operators.features import STANDARD, with_temporal_features
-from quadra.operators.split import DEFAULT_FRACTION, split_stored_rows
+from quadra.operators.split import split_stored_rows
+from quadra.operators.timeline import DEFAULT_FRACTION
 from quadra.runtime import materialize
 from quadra.schema import TARGET
 

@@ -1,86 +1,56 @@
 """The division of feature rows into a past to train on and a future to test on."""
 
-import math
 from dataclasses import dataclass, replace
-from fractions import Fraction
-from functools import cached_property
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadra.runtime import materialize
+from quadra.operators.timeline import DEFAULT_FRACTION, Timeline, TimeSplit
 from quadra.schema import TARGET, InputError
+from quadra.sources.tables import pin_table
 
-DEFAULT_FRACTION = 0.8
+# Whether a model can be trained on the row's price.
+IS_USABLE = f"{TARGET} > -1"
 
 
 @dataclass(frozen=True, eq=False)
-class TemporalSplit:
-    """Complete rows, cut for all series at one quantile of their dates.
+class TemporalSplit(TimeSplit):
+    """Complete rows, cut for all series at one quantile of their times.
 
     Rows after the cutoff are ``test`` rows. The others are ``train`` rows, or ``rejected`` if their
-    price is -1 or less, where ln(1 + price) does not exist. Cutoffs and sizes all follow from the row
-    counts per calendar day, so trying another fraction reads no data.
+    price is -1 or less, where ln(1 + price) does not exist. For whole days, cutoffs and sizes all follow
+    from one count of the rows, so trying another fraction reads no data.
     """
 
-    rows: DataFrame
     features: list[str]
-    fraction: float
-    days: np.ndarray
-    n_per_day: np.ndarray
-    n_usable_per_day: np.ndarray
-
-    def __post_init__(self):
-        check_fraction(self.fraction)
-
-    @cached_property
-    def cutoff_day(self) -> int | None:
-        """The interpolated date quantile, as whole days since 1970. None without rows."""
-        if not self.days.size:
-            return None
-        through = np.cumsum(self.n_per_day)
-        # Rational arithmetic, because in floating point 0.7 * 90 falls short of 63 and would lose a day.
-        position = Fraction(str(self.fraction)) * (int(through[-1]) - 1)
-        around = [math.floor(position), math.ceil(position)]
-        before, after = self.days[np.searchsorted(through, around, side="right")].tolist()
-        return before + math.floor((after - before) * (position % 1))
-
-    @property
-    def cutoff(self) -> Column:
-        return F.date_from_unix_date(F.lit(self.cutoff_day).cast("int"))
 
     @property
     def side(self) -> Column:
-        return F.when(F.col("date") > self.cutoff, "test").when(is_usable(), "train").otherwise("rejected")
+        return F.when(self.is_future, "test").when(F.expr(IS_USABLE), "train").otherwise("rejected")
 
     @property
     def train(self) -> DataFrame:
-        return self.rows.where((F.col("date") <= self.cutoff) & is_usable())
+        return self.past.where(IS_USABLE)
 
     @property
     def test(self) -> DataFrame:
-        return self.rows.where(F.col("date") > self.cutoff)
+        return self.future
 
     @property
     def rejected(self) -> DataFrame:
-        return self.rows.where((F.col("date") <= self.cutoff) & ~is_usable())
+        return self.past.where(~F.expr(IS_USABLE))
 
     @property
     def n_train(self) -> int:
-        return int(self.n_usable_per_day[self._is_past].sum())
+        return sum(cell.n_marked for cell in self.cells(future=False))
 
     @property
     def n_test(self) -> int:
-        return int(self.n_per_day[~self._is_past].sum())
+        return sum(cell.n_rows for cell in self.cells(future=True))
 
     @property
     def n_rejected(self) -> int:
-        return int(self.n_per_day.sum()) - self.n_train - self.n_test
-
-    @property
-    def _is_past(self) -> np.ndarray:
-        return self.days <= (self.cutoff_day or 0)
+        return sum(cell.n_rows - cell.n_marked for cell in self.cells(future=False))
 
     def at(self, fraction: float) -> "TemporalSplit":
         """The same rows, cut at another quantile."""
@@ -88,9 +58,7 @@ class TemporalSplit:
 
     def inner(self, fraction: float = DEFAULT_FRACTION) -> "TemporalSplit":
         """The train rows, split once more so that settings can be chosen without the test rows."""
-        kept = self._is_past & (self.n_usable_per_day > 0)
-        counts = self.n_usable_per_day[kept]
-        return TemporalSplit(self.train, self.features, fraction, self.days[kept], counts, counts)
+        return split_stored_rows(self.train, self.features, fraction, self.timeline.time)
 
     def require_train_rows(self) -> None:
         """Raise ``InputError`` if there is nothing to train on."""
@@ -107,29 +75,20 @@ class TemporalSplit:
             raise InputError(f"No rows to test on: none is dated after the {self.fraction} quantile of dates")
 
 
-def check_fraction(fraction: float) -> None:
-    """Raise ``InputError`` unless the fraction names a quantile."""
-    if not 0 <= fraction <= 1:
-        raise InputError(f"The training fraction must lie between 0 and 1, not {fraction}")
-
-
-def is_usable() -> Column:
-    """Whether a model can be trained on the row's price."""
-    return F.col(TARGET) > -1
-
-
 def log_target() -> Column:
     """What the models are fitted to."""
     return F.log1p(TARGET)
 
 
-def temporal_split(rows: DataFrame, features: list[str], fraction: float = DEFAULT_FRACTION) -> TemporalSplit:
-    """Materialize complete feature rows, which are about to be read many times, and split them."""
-    return split_stored_rows(materialize(rows), features, fraction)
+def temporal_split(
+    rows: DataFrame, features: list[str], fraction: float = DEFAULT_FRACTION, time: str = "date"
+) -> TemporalSplit:
+    """Store complete feature rows, which are about to be read many times, and split them by the ``time`` column."""
+    return split_stored_rows(pin_table(rows, "features"), features, fraction, time)
 
 
-def split_stored_rows(rows: DataFrame, features: list[str], fraction: float = DEFAULT_FRACTION) -> TemporalSplit:
+def split_stored_rows(
+    rows: DataFrame, features: list[str], fraction: float = DEFAULT_FRACTION, time: str = "date"
+) -> TemporalSplit:
     """Split complete feature rows that are already cheap to read again."""
-    per_day = rows.groupBy(F.unix_date("date").alias("day")).agg(F.count("*"), F.count_if(is_usable()))
-    counts = per_day.toArrow().sort_by("day")
-    return TemporalSplit(rows, features, fraction, *[values.to_numpy() for values in counts.columns])
+    return TemporalSplit(Timeline(rows, time, IS_USABLE), fraction, features)

@@ -3,17 +3,19 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadra.models import diagnostics
 from quadra.models.scaling import Scaler, approximate_quartiles, count_unknown, fit_scaler
 from quadra.operators import features, normalize, series
 from quadra.operators.categories import with_first_seen_ids
 from quadra.operators.features import PAST_ONLY, complete_rows, numeric_features, with_temporal_features
-from quadra.operators.split import DEFAULT_FRACTION, split_stored_rows
+from quadra.operators.split import split_stored_rows
+from quadra.operators.timeline import DEFAULT_FRACTION, split_by_time
 from quadra.queries.inputs import price_panel, price_split
 from quadra.runtime import materialize, run_folder, run_together
-from quadra.schema import TARGET
-from quadra.sources.tables import load_table, write_quarantine, write_table
+from quadra.schema import AD, COLLECTED, TARGET
+from quadra.sources.tables import load_table, pin_table, write_quarantine, write_table
 
 
 def first_seen_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def past_only_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outside panel's complete rows, as the target ``y`` and the numeric features."""
     panel = normalize.normalize_panel(load_table(spark, sf_dir, "unit_panel"), "linha").rows
-    rows, _ = features.training_matrix(panel, "linha")
+    rows, _ = features.training_matrix(pin_table(panel, "panel"), "linha")
     return rows.withColumnRenamed(TARGET, "y")
 
 
@@ -56,6 +58,15 @@ def temporal_split(spark: SparkSession, sf_dir: str, frac_train: float = DEFAULT
     return marked.select("id", "date", "side", "cutoff", "y", *split.features)
 
 
+def split_by_time_column(
+    spark: SparkSession, sf_dir: str, time: str = COLLECTED, frac_train: float = DEFAULT_FRACTION
+) -> DataFrame:
+    """Every listing's side of a quantile of the times of collection, with the time of day counting."""
+    split = split_by_time(load_table(spark, sf_dir, "listings"), time, frac_train)
+    side = F.when(split.is_future, "test").when(~split.is_future, "train")
+    return split.rows.select(AD, time, side.alias("side"), split.cutoff_second.alias("cutoff"))
+
+
 def median_impute(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's features, with saved training medians in place of missing values."""
     rows, scaler = _features_and_saved_scaler(spark, sf_dir)

@@ -162,3 +162,18 @@ FROM (
 ) UNPIVOT (x FOR feature IN ({each("#", PANEL_FEATURES)}, reconstruction))
 GROUP BY feature
 """
+
+SPLIT_BY_COLLECTION_TIME = """
+WITH times AS (
+    SELECT list(epoch_us(coletado_em) ORDER BY coletado_em) AS micros, 8 * (count(*) - 1) AS position
+    FROM listings WHERE coletado_em IS NOT NULL
+), cut AS (
+    SELECT micros[position // 10 + 1] AS low, micros[(position + 9) // 10 + 1] AS high,
+           low + (high - low) * (position % 10) // 10 AS boundary
+    FROM times
+)
+SELECT anuncio_id, coletado_em,
+       CASE epoch_us(coletado_em) > (SELECT boundary FROM cut) WHEN true THEN 'test' WHEN false THEN 'train' END AS side,
+       (SELECT make_timestamp((boundary + 500000) // 1000000 * 1000000) FROM cut) AS cutoff
+FROM listings
+"""

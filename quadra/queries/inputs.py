@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadra.operators.split import DEFAULT_FRACTION, TemporalSplit
+from quadra.operators.split import TemporalSplit
+from quadra.operators.timeline import DEFAULT_FRACTION
 from quadra.plans.training_job import TrainingOptions, split_panel
 from quadra.schema import MEASURES
 from quadra.sources.tables import load_table

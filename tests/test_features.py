@@ -5,13 +5,15 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from quadra.models.scaling import Scaler, approximate_quartiles, fit_scaler
+from quadra.operators.aliases import neighbourhood_aliases
 from quadra.operators.categories import sorted_dictionary, with_first_seen_ids, with_ids
 from quadra.operators.features import PANEL_FEATURES, LagSpec, training_matrix, with_temporal_features
 from quadra.operators.flatten import flatten_records
 from quadra.operators.normalize import normalize_panel
 from quadra.operators.split import temporal_split
+from quadra.operators.timeline import split_by_time
 from quadra.schema import PANEL_SCHEMA, InputError
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 PRICES = "id bigint, date date, preco_m2 double"
 
@@ -109,7 +111,7 @@ def test_ids_come_from_upper_case_id_before_unit_and_a_given_target_stays(spark)
 
 def test_dates_may_be_timestamps_or_follow_a_pattern(spark):
     stamped = spark.createDataFrame([(datetime(2024, 2, 1, 23), 1, 1.0)], "date timestamp_ntz, id int, preco_m2 double")
-    assert normalize_panel(stamped).rows.first().date == month(2)
+    assert normalize_panel(stamped).rows.first().date == datetime(2024, 2, 1, 23)
     written = spark.createDataFrame([("01/02/2024", 1, 1.0), ("2024-02-01", 2, 1.0)], ["date", "id", "preco_m2"])
     rows, misdated = normalize_panel(written, date_format="dd/MM/yyyy")
     assert (rows.collect(), misdated.collect()) == ([(month(2), 1, 1.0)], [("2024-02-01", 2, 1.0)])
@@ -127,3 +129,50 @@ def test_dates_may_be_timestamps_or_follow_a_pattern(spark):
 def test_a_panel_must_have_date_id_and_target(spark, columns, message):
     with pytest.raises(InputError, match=message):
         normalize_panel(spark.createDataFrame([], columns))
+
+
+def test_lags_follow_the_time_of_day_whatever_the_stored_order(spark):
+    rows = [(1, "2024-01-01 18:00:00", 18.0), (2, "2024-01-01T06:00:00", 6.0), (3, "2024-01-01 12:00", 12.0)]
+    panel = spark.createDataFrame([(*row, 1) for row in [*rows, (4, "2024-01-01 25:00", 1.0)]])
+    normalized = normalize_panel(panel.toDF("line", "date", "preco_m2", "id"), "line", whole_days=False)
+    lagged = with_temporal_features(normalized.rows, order=["date", "line"])
+    assert_same_rows(lagged.select("preco_m2", "preco_m2_L1"), [(6.0, None), (12.0, 6.0), (18.0, 12.0)])
+    assert_same_rows(normalized.misdated.select("line"), [(4,)])
+
+
+@pytest.mark.parametrize("kind, zone", [("timestamp_ntz", ""), ("timestamp", "Z")])
+def test_any_table_is_split_to_the_microsecond_in_any_time_zone(spark, kind, zone):
+    # New York has no 02:30 on this day.
+    times = ["1969-12-31 23:59:59.9", "2024-03-10 02:30:00", "2024-03-10 02:30:00.999999", "2024-03-10 02:30:01"]
+    rows = spark.createDataFrame([*[(n, time + zone) for n, time in enumerate(times)], (4, None)], ["n", "text"])
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        table = rows.select("n", rows.text.cast(kind).alias("seen.at"))
+        for fraction, n_past, second in [(0.5, 2, "02:30:00"), (0.51, 2, "02:30:01"), (0.9, 3, "02:30:01")]:
+            split = split_by_time(table, "seen.at", fraction)
+            assert [sorted(row.n for row in side.collect()) for side in (split.past, split.future)] == [
+                list(range(n_past)),
+                list(range(n_past, 4)),
+            ]
+            shown = table.select(split.cutoff_second.alias("shown"))
+            assert shown.where(f"shown = CAST('2024-03-10 {second}{zone}' AS {kind})").count() == 5
+
+
+def test_only_a_time_column_can_split_a_table(spark):
+    with pytest.raises(InputError, match="neither dates nor timestamps"):
+        split_by_time(spark.range(1), "id")
+
+
+def test_spellings_of_a_neighbourhood_map_to_the_commonest(spark):
+    decomposed = "A\N{COMBINING ACUTE ACCENT}gua\N{NO-BREAK SPACE}\t\N{FULLWIDTH LATIN CAPITAL LETTER N}ova "
+    names = ["Água Nova", "Água Nova", "AGUA NOVA", decomposed, "Sul", "SUL", "Sul 2", " ", None]
+    expected = [
+        (0, " ", 1, None, None, -1, 2, 2),
+        (-1, None, 1, None, None, -1, 2, 2),
+        (1, "AGUA NOVA", 1, "agua nova", "Água Nova", 6, 3, 4),
+        (2, decomposed, 1, "agua nova", "Água Nova", 6, 3, 4),
+        (3, "SUL", 1, "sul", "SUL", 3, 2, 2),
+        (4, "Sul", 1, "sul", "SUL", 3, 2, 2),
+        (5, "Sul 2", 1, "sul 2", "Sul 2", 5, 1, 1),
+        (6, "Água Nova", 2, "agua nova", "Água Nova", 6, 3, 4),
+    ]
+    assert_same_rows(neighbourhood_aliases(spark.createDataFrame(names, "string").toDF("bairro")), expected)

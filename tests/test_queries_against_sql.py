@@ -46,6 +46,7 @@ STATEMENTS = {
     features.past_only_features: features_sql.PAST_ONLY_FEATURES,
     features.training_matrix: features_sql.TRAINING_MATRIX,
     features.temporal_split: features_sql.TEMPORAL_SPLIT,
+    features.split_by_time_column: features_sql.SPLIT_BY_COLLECTION_TIME,
     features.median_impute: features_sql.FILLED_FEATURES,
     features.robust_scale: features_sql.SCALED_FEATURES,
     features.price_growth: features_sql.PRICE_GROWTH,
