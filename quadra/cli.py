@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from quadra.models.boosted_trees import Boosting
 from quadra.models.elastic_net import Penalty
 from quadra.models.forecast import DEFAULT_HORIZON
-from quadra.operators.split import DEFAULT_FRACTION
+from quadra.operators.timeline import DEFAULT_FRACTION
 from quadra.plans.end_to_end import run_end_to_end
 from quadra.plans.forecast_job import run_forecast_job
 from quadra.plans.panel_job import DEFAULT_PANEL, LISTINGS_IN_BASE_DIR, run_panel_job
@@ -22,7 +22,6 @@ from quadra.queries.catalog import all_queries
 from quadra.runtime import session_builder
 from quadra.schema import SALE, InputError
 from quadra.sources.artifacts import DEFAULT_ARTIFACTS_DIR
-from quadra.sources.deliveries import watch_files
 from quadra.sources.inputs import LISTING_FORMATS, PANEL_FORMATS
 from quadra.sources.reports import REPORT_FORMATS
 from quadra.sources.tables import write_table
@@ -86,8 +85,7 @@ def _apply_updates(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the listings of arriving JSON files to a table, each exactly once."""
-    files = watch_files(spark, args.input, args.files_per_batch)
-    FileIngest(spark, args.output).start(files, args.interval).awaitTermination()
+    FileIngest(spark, args.output).follow(args.input, args.interval, args.files_per_batch).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,7 +110,9 @@ def _training_options(args: argparse.Namespace, **layout) -> TrainingOptions:
         frac_train=args.frac_train,
         past_only=args.past_only,
         exclude=tuple(args.exclude),
-        boosting=Boosting(args.max_trees, args.learning_rate, args.max_depth, tolerance=args.tolerance),
+        boosting=Boosting(
+            args.max_trees, args.learning_rate, args.max_depth, tolerance=args.tolerance, patience=args.patience
+        ),
         penalty=Penalty(args.alpha, args.l1_ratio),
         report_format=args.report_format,
         **layout,
@@ -185,7 +185,7 @@ def _add_panel_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--input", default=DEFAULT_PANEL, help="the panel (default: %(default)s)")
     options.add_argument("--format", choices=PANEL_FORMATS, help="default: by extension, else csv")
     options.add_argument("--line-column", help="column that gives the row order")
-    options.add_argument("--date-format", help="Spark datetime pattern, for dates other than YYYY-MM-DD")
+    options.add_argument("--date-format", help="Spark datetime pattern, for dates that are not in ISO form")
 
 
 def _add_artifacts_dir(options: argparse.ArgumentParser) -> None:
@@ -206,7 +206,8 @@ def _add_fitting_options(options: argparse.ArgumentParser) -> None:
     setting("--max-trees", Boosting.max_trees, "most trees to grow")
     setting("--learning-rate", Boosting.learning_rate, "share of the residual that a tree corrects")
     setting("--max-depth", Boosting.max_depth, "levels per tree")
-    setting("--tolerance", Boosting.tolerance, "least gain per tree; lower grows more trees")
+    setting("--tolerance", Boosting.tolerance, "least fall in held-out error that counts as a gain")
+    setting("--patience", Boosting.patience, "trees in a row without a gain that end boosting")
     setting("--alpha", Penalty.alpha, "strength of the elastic net's penalty")
     setting("--l1-ratio", Penalty.l1_ratio, "share of that penalty that is L1")
     options.add_argument("--past-only", action="store_true", help="use nothing from the predicted month")

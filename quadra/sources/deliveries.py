@@ -4,31 +4,65 @@ The rows come from a folder of files, or from a table that packs them, which is
 millions of small files. The JSON and CSV readers work on either.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadra.sources.filesystem import count_files, walk_files
+from quadra.sources.json_framing import split_large_files
+from quadra.sources.tables import small_table
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row for the file at ``path``, or for each file below it. Spark skips files of zero length."""
-    return _as_deliveries(spark.read.text(path, wholetext=True, recursiveFileLookup=True))
+MAX_WHOLE_FILE_BYTES = "spark.quadra.maxWholeFileBytes"
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream of files that land below ``folder``."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_deliveries(reader.text(folder, wholetext=True, recursiveFileLookup=True))
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``path``, ``modificationTime`` and ``length`` of each file at or below ``path`` that Spark would read."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def read_json_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """A row for each JSON file at or below ``path``, but for the ``skipped_files``.
+
+    A file too large to hold as one value gives many rows. Each has some of its records, from ``first_pos`` on.
+    """
+    limit = int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(8 * 2**20)))
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    whole = texts.where(F.col("_metadata.file_size") <= limit).select(*_identity(), F.col("value").alias("body"))
+    if list_files(spark, path).where(F.col("length") > limit).isEmpty():
+        return whole
+    parts = split_large_files(spark, path, limit).withColumn("file_id", F.xxhash64("path"))
+    return whole.withColumn("first_pos", F.lit(0)).unionByName(parts)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each line that is not blank, as if it were a file of its own."""
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"\S"))
+    return lines.select(F.xxhash64("value").alias("file_id"), _identity()[1], F.col("value").alias("body"))
+
+
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_id`` and ``path`` of the files that Spark passes over: empty ones, and those named with ``_`` or ``.``."""
+    readable, present = list_files(spark, path).select(*_identity()), []
+    if readable.count() < count_files(spark, path):
+        present = [(name,) for name in walk_files(spark, path) if not name.endswith("/_SUCCESS")]
+    files = small_table(spark, present, "path string").select(F.xxhash64("path").alias("file_id"), "path")
+    return files.join(readable, "file_id", "left_anti")
+
+
+def watch_paths(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of the ``path`` of each file that lands below ``folder``."""
+    options = {"recursiveFileLookup": True, **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})}
+    return spark.readStream.load(folder, "binaryFile", LISTING_SCHEMA, **options).select("path")
 
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal the files out to all cores if the scan has too few splits. A large scan is not shuffled."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() > cores:
+    if "first_pos" in files.columns or files.rdd.getNumPartitions() > cores:
         return files
     return files.repartition(cores, "file_id")
 
 
-def _as_deliveries(texts: DataFrame) -> DataFrame:
+def _identity() -> list[Column]:
     path = F.col("_metadata.file_path")
-    return texts.select(F.xxhash64(path).alias("file_id"), path.alias("path"), F.col("value").alias("body"))
+    return [F.xxhash64(path).alias("file_id"), path.alias("path")]

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,48 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or below ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """How many files lie at or below the paths that match ``pattern``. Far quicker than ``walk_files``."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getFileCount() for match in matches)
+
+
+def walk_files(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The URL of each file at or below the paths that match ``pattern``, as Spark's scans spell it."""
+    file_system, location = _resolve(spark, pattern)
+    waiting = list(file_system.globStatus(location) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            waiting.extend(file_system.listStatus(status.getPath()))
+        else:
+            yield status.getPath().toUri().toString().replace(":///", ":/", 1)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder within one file system."""
+    file_system, location = _resolve(spark, source)
+    destination, remove_source = _resolve(spark, target)[1], False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        file_system, location, file_system, destination, remove_source, file_system.getConf()
+    )
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file, creating its folder. Readers find the earlier text or the new one, never a part."""
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -1,5 +1,7 @@
 """Streams of listings. There is no watermark, because a listing counts however late it comes."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quadra.functions.text import normalize_label
 from quadra.operators.listings import prepare_listings
 from quadra.plans.refresh import StoredListingPanel
+from quadra.runtime import materialize
 from quadra.schema import MEASURES, PANEL_INPUTS
+from quadra.sources.deliveries import read_json_files, skipped_files, watch_paths
 from quadra.sources.json_listings import ListingScan
 from quadra.sources.stored import AppendTable
 from quadra.streaming.batches import start_batches
@@ -32,12 +36,31 @@ class FileIngest:
         self.quarantine = AppendTable(spark, f"{output}/quarantine", "file_id bigint, path string")
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of delivered files, such as that of ``watch_files``."""
+        """Follow a stream of rows that each pack one delivered file."""
         return start_batches(files, self.apply, self.output, interval)
 
+    def follow(self, folder: str, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """Follow the files that land below ``folder``. Those that Spark passes over are quarantined too."""
+
+        def apply_paths(arrivals: DataFrame, label: str) -> None:
+            # Spark holds the list of a batch's files in memory anyway. Its readers take each path as a pattern.
+            if paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in arrivals.collect()]:
+                self.apply(read_json_files(arrivals.sparkSession, paths), label)
+            self._quarantine_skipped(folder)
+
+        self._quarantine_skipped(folder)
+        arrivals = watch_paths(self.listings.spark, folder, files_per_batch)
+        return start_batches(arrivals, apply_paths, self.output, interval)
+
     def apply(self, files: DataFrame, label: str) -> None:
         """Take in one batch of files. After a stop between the two tables, the repeat fills only the second."""
         scan = ListingScan(files)
         cleaned = prepare_listings(scan.listings()).withColumn("offer", normalize_label(F.col("finalidade")))
         self.quarantine.append(scan.malformed_files().hint("rebalance"), label)
         self.listings.append(cleaned, label)
+
+    def _quarantine_skipped(self, folder: str) -> None:
+        skipped = skipped_files(self.quarantine.spark, folder)
+        new = materialize(skipped.join(self.quarantine.read(), "file_id", "left_anti"))
+        if not new.isEmpty():
+            self.quarantine.append(new, f"skipped-{self.quarantine.n_loads()}")

@@ -77,6 +77,7 @@ ODD_JSON = [
     '[{"endereco": {"geo": [1, {"lat": 2}]}, "tags": {"a": [1]}, "preco": 3}, {"preco": 4, "preco": null}]',
     '[{"bairro": "{}", "finalidade": "[Venda]"}, {"bairro": ["A"], "finalidade": {"a": 1, "a": 2}, "ano": 2020}]',
     '{"endereco": {"geo": {"lat": 1.5, "lat": 2.5}}, "date": {"a": {"b": 1, "b": 2}, "c": 3}, "mes": 2}',
+    '{"tags": ["a"], "tags": 3, "endereco": {"geo": {"lat": 1.5}}, "endereco": 5}',
 ]
 ODD_CSV = [
     "",

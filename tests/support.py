@@ -1,14 +1,17 @@
 """Running DuckDB on the test tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from quadra.runtime import session_settings
+
+settings = session_settings
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -62,16 +65,16 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+def count_scans(df: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times they have been read since."""
+    total, seen = df.count(), df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), lambda: seen.value / total
 
 
 def _layout(field: pa.Field) -> tuple[str, str]:

@@ -3,12 +3,16 @@
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import pytest
+
 from quadra.queries import files, panels, streams
 from quadra.schema import FILE_SCHEMA, ID_SOURCES, NUMERIC_FIELDS, ROOM_MEASURES
 from quadra.sources.csv_panels import NUMBER_COLUMNS, PanelScan
+from quadra.sources.json_framing import record_arrays
 from quadra.sources.json_listings import ListingScan
 from quadra.sources.tables import load_table
 from tests import brute_force as plain
+from tests.awkward_tables import BROKEN_JSON, ODD_JSON
 from tests.support import assert_same_rows, plan_of
 
 LEAF_KINDS = ("null", "number", "string", "boolean", "array")
@@ -183,7 +187,26 @@ def test_faulty_csv_files_and_records_are_reported(spark):
     assert_same_rows(scan.refused_files(), [(1, "empty"), (2, "no_date"), (3, "no_id"), (4, "no_target")])
 
 
-def test_each_json_body_is_validated_once_and_read_once(spark, sample_dir):
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    body = '[{"bairro": 10.0, "finalidade" :1.50}, {"bairro": -1e3, "finalidade": "\\"bairro\\": 7"}]'
+    scan = ListingScan(spark.createDataFrame([(0, "", body)], FILE_SCHEMA))
+    assert_same_rows(scan.listings().select("bairro", "finalidade"), [("10.0", "1.50"), ("-1e3", '"bairro": 7')])
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+@pytest.mark.parametrize("block_size", [1, 7, 1000])
+def test_a_document_cut_into_arrays_keeps_its_records_and_its_faults(block_size):
+    for body in [*BROKEN_JSON, *ODD_JSON, '[{"a": "}, {"}, {"b": [{}, {}]}]']:
+        blocks = [body[start : start + block_size] for start in range(0, len(body), block_size)]
+        parts = [(first, plain.json_objects(text or "")) for first, text in record_arrays(blocks)]
+        if (expected := plain.json_objects(body)) is None:
+            assert any(records is None for _, records in parts), body
+        else:
+            assert [item for first, records in parts for item in enumerate(records, first)] == list(enumerate(expected))
+
+
+def test_each_json_body_is_validated_once_and_read_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("quadra.sources.json_listings.materialize", lambda df: df)
     plan = plan_of(files.listing_file_checks(spark, sample_dir))
     assert (plan.count("from_json(ArrayType(ArrayType("), plan.count("from_json(")) == (1, 2)
 
