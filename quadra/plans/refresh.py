@@ -13,16 +13,13 @@ from quadra.operators.panel import added_totals, cell_totals, identified_cells,
 from quadra.operators.skew import lookup
 from quadra.runtime import materialize
 from quadra.schema import MEASURES, ROOM_MEASURES, SALE, UPDATE_SCHEMA, InputError, require_columns
-from quadra.sources.stored import AppendTable, MergeTable
+from quadra.sources.stored import AppendTable, MergeTable, UpsertTable
 
 KEYS = ["id", "date"]
 DERIVED = STANDARD.names(MEASURES)
 FEATURE_SCHEMA = f"{UPDATE_SCHEMA}, " + ", ".join(f"{name} double" for name in DERIVED)
 INITIAL_LOAD = "initial"
 
-# Tables are stored by year. Dates outside this span share its first or last part, so they add no files.
-FIRST_PART, LAST_PART = 2000, 2049
-
 
 class StoredListingPanel:
     """One offer's panel, to which listings of any month can be added.
@@ -34,7 +31,7 @@ class StoredListingPanel:
     def __init__(self, spark: SparkSession, path: str, offer: str = SALE):
         totals = ", ".join(f"sum_{name} double, n_{name} bigint" for name in MEASURES)
         schema = f"date date, bairro string, n_listings bigint, {totals}, first_load int, last_load int"
-        self.table = MergeTable(spark, path, schema, _year_part())
+        self.table = MergeTable(spark, path, schema, ["date", "bairro"], self._added)
         self.offer = offer
 
     def add(self, listings: DataFrame, label: str) -> None:
@@ -43,14 +40,13 @@ class StoredListingPanel:
             return
         require_columns(listings.columns, ("ano", "mes"), "the listings")
         absent = {name: F.lit(None).cast("double") for name in ROOM_MEASURES if name not in listings.columns}
-        number = F.lit(len(self.table.loads()))
+        number = F.lit(self.table.n_loads())
         totals = cell_totals(listings.withColumns(absent), is_offer(self.offer))
-        new = materialize(totals.withColumns({"first_load": number, "last_load": number}))
-        self.table.merge(new, label, self._added)
+        self.table.merge(totals.withColumns({"first_load": number, "last_load": number}), label)
 
     def read(self) -> DataFrame:
         """The panel with names and counts, and the ``change`` that the latest load made to each row."""
-        latest = len(self.table.loads()) - 1
+        latest = self.table.n_loads() - 1
         change = (
             F.when(F.col("first_load") == latest, "inserted")
             .when(F.col("last_load") == latest, "updated")
@@ -60,9 +56,9 @@ class StoredListingPanel:
         return cells.select("date", "id", "bairro", "n_listings", *means(cells), change.alias("change"))
 
     @staticmethod
-    def _added(stored: DataFrame, new: DataFrame) -> DataFrame:
+    def _added(totals: DataFrame) -> DataFrame:
         loads = [F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")]
-        return stored.unionByName(new).groupBy("date", "bairro").agg(*added_totals(new), *loads)
+        return totals.groupBy("date", "bairro").agg(*added_totals(totals), *loads)
 
 
 class StoredDictionary:
@@ -79,12 +75,12 @@ class StoredDictionary:
         names = listings.select("bairro").dropna().distinct()
         # Materialized, or Spark would move the anti join down to the listings, where names are skewed.
         new = with_position(materialize(names).join(known, "bairro", "left_anti"), ["bairro"], "id")
-        numbers = {"id": F.col("id") + known.count(), "first_load": F.lit(len(self.table.loads()))}
+        numbers = {"id": F.col("id") + known.count(), "first_load": F.lit(self.table.n_loads())}
         self.table.append(new.withColumns(numbers), label)
 
     def read(self) -> DataFrame:
         """Each name with its id, whether the latest load brought it, and the id that a rebuild would give."""
-        is_new = F.col("first_load") == len(self.table.loads()) - 1
+        is_new = F.col("first_load") == self.table.n_loads() - 1
         names = self.table.read().select("bairro", "id", is_new.alias("is_new"))
         return with_position(names, ["bairro"], "rebuilt_id")
 
@@ -93,20 +89,16 @@ class StoredPanel:
     """A panel whose rows are restated by numbered updates. The highest number wins, whenever it arrives."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, f"{UPDATE_SCHEMA}, is_initial boolean", _year_part())
+        self.table = MergeTable(spark, path, f"{UPDATE_SCHEMA}, is_initial boolean", KEYS, self._newest)
 
     def initialize(self, panel: DataFrame) -> None:
         """Store the panel to start from, which has one row per series and date, unless that was done before."""
         _require_first_load(self.table)
-        self.table.upsert(_as_updates(panel).withColumn("is_initial", F.lit(True)), INITIAL_LOAD, KEYS)
+        self.table.merge(_as_updates(panel).withColumn("is_initial", F.lit(True)), INITIAL_LOAD)
 
     def apply(self, updates: DataFrame, label: str) -> None:
         """Merge one load of updates."""
-
-        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return newest_rows(stored.unionByName(new), F.max("is_initial").alias("is_initial"))
-
-        self.table.merge(_as_updates(updates).withColumn("is_initial", F.lit(False)), label, merged)
+        self.table.merge(_as_updates(updates).withColumn("is_initial", F.lit(False)), label)
 
     def read(self) -> DataFrame:
         """The panel, with each row's winning ``update_no`` and its ``change`` since the initial load."""
@@ -115,19 +107,23 @@ class StoredPanel:
         )
         return self.table.read().select("date", "id", *MEASURES, "update_no", change.alias("change"))
 
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return newest_rows(rows, F.max("is_initial").alias("is_initial"))
+
 
 class StoredFeatures:
     """A panel with its lags and averages, in which updates rewrite only the rows that they affect."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, f"{FEATURE_SCHEMA}, refreshed boolean", _year_part())
+        self.table = UpsertTable(spark, path, f"{FEATURE_SCHEMA}, refreshed boolean", KEYS)
 
     def initialize(self, panel: DataFrame) -> None:
         """Store the features of the panel to start from, unless that was done before."""
         _require_first_load(self.table)
         if not self.table.has_load(INITIAL_LOAD):
             featured = with_temporal_features(_as_updates(panel))
-            self.table.upsert(featured.withColumn("refreshed", F.lit(False)), INITIAL_LOAD, KEYS)
+            self.table.upsert(featured.withColumn("refreshed", F.lit(False)), INITIAL_LOAD)
 
     def apply(self, updates: DataFrame, label: str) -> None:
         """Recompute each updated row and the rows that look back at it. Other series are not shuffled."""
@@ -139,13 +135,14 @@ class StoredFeatures:
             return {**STANDARD.earlier_rows(window, MEASURES), "refreshed": sees_update}
 
         new = _as_updates(updates)
-        stored = lookup(self.table.read(), materialize(new.select("id").distinct()), ["id"], "inner")
+        updated_series = materialize(new.select("id").distinct())
+        stored = self.table.combine(lookup(self.table.read_uncombined(), updated_series, ["id"], "inner"))
         rows = new.withColumn("is_updated", F.lit(True)).unionByName(
             stored.select(*new.columns, F.lit(False).alias("is_updated"))
         )
         series = newest_rows(rows, F.max("is_updated").alias("is_updated"))
         refreshed = with_lookback(series, ["id"], ["date"], STANDARD.reach, look_back).where("refreshed")
-        self.table.upsert(materialize(STANDARD.derive(refreshed.drop("is_updated"), MEASURES)), label, KEYS)
+        self.table.upsert(STANDARD.derive(refreshed.drop("is_updated"), MEASURES), label)
 
     def read(self) -> DataFrame:
         """All feature rows. ``refreshed`` marks those that any update has caused to be recomputed."""
@@ -158,25 +155,25 @@ class StoredLatestFeatures:
     Only a series' last three rows are kept. Rows are never deleted, so an older one cannot matter again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 4):
-        self.table = MergeTable(spark, path, f"{FEATURE_SCHEMA}, age int", F.pmod(F.hash("id"), F.lit(buckets)))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = MergeTable(spark, path, UPDATE_SCHEMA, ["id"], self._recent)
 
     def apply(self, updates: DataFrame, label: str) -> None:
         """Take in updates, or rows without ``update_no``, which any update outranks."""
-        self.table.merge(_as_updates(updates), label, self._latest)
+        self.table.merge(_as_updates(updates), label)
 
     def read(self) -> DataFrame:
         """One row per series: its latest, with lags and averages."""
-        return self.table.read().where("age = 1").select(*KEYS, *MEASURES, *DERIVED)
+        series = Window.partitionBy("id").orderBy("date")
+        is_latest = F.lead("date").over(series).isNull()
+        rows = self.table.read().withColumns({**STANDARD.earlier_rows(series, MEASURES), "is_latest": is_latest})
+        return STANDARD.derive(rows.where("is_latest"), MEASURES).select(*KEYS, *MEASURES, *DERIVED)
 
     @staticmethod
-    def _latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        series = Window.partitionBy("id")
-        merged = newest_rows(stored.select(new.columns).unionByName(new))
+    def _recent(rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("date")))
         # Spark applies this limit in each task before the shuffle, so a long series is never gathered.
-        aged = merged.withColumn("age", F.row_number().over(series.orderBy(F.desc("date"))))
-        recent = aged.where(F.col("age") <= STANDARD.reach + 1)
-        return STANDARD.derive(recent.withColumns(STANDARD.earlier_rows(series.orderBy("date"), MEASURES)), MEASURES)
+        return newest_rows(rows).withColumn("age", age).where(F.col("age") <= STANDARD.reach + 1).drop("age")
 
 
 def newest_rows(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -187,14 +184,10 @@ def newest_rows(rows: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _require_first_load(table: MergeTable) -> None:
-    if table.loads() and not table.has_load(INITIAL_LOAD):
+    if table.n_loads() and not table.has_load(INITIAL_LOAD):
         raise InputError(f"The table at {table.path} has taken updates, which an initial panel would overwrite")
 
 
-def _year_part() -> Column:
-    return F.least(F.greatest(F.year("date"), F.lit(FIRST_PART)), F.lit(LAST_PART))
-
-
 def _as_updates(rows: DataFrame) -> DataFrame:
     require_columns(rows.columns, [*KEYS, *MEASURES], "the panel")
     number = F.col("update_no") if "update_no" in rows.columns else F.lit(None)

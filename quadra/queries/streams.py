@@ -3,10 +3,12 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from quadra.models.boosted_trees import Boosting
 from quadra.models.elastic_net import fit_elastic_net
 from quadra.models.price_model import PriceModel
 from quadra.models.scaling import fit_scaler
 from quadra.plans.refresh import StoredLatestFeatures, StoredListingPanel
+from quadra.plans.training_job import TrainingOptions
 from quadra.queries.inputs import price_panel, price_split
 from quadra.runtime import run_folder
 from quadra.schema import FILE_SCHEMA, LISTING_SCHEMA, PANEL_INPUTS, SCORE_SCHEMA, UPDATE_SCHEMA
@@ -63,9 +65,9 @@ def stream_error_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitor.read()
 
 
-def stream_model_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_model_refresh(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """One row per retraining: the challenger, how it compared with the served model, and the verdict."""
-    refresher = ModelRefresher(spark, run_folder(spark, "model-refresh"))
+    refresher = ModelRefresher(spark, run_folder(spark, "model-refresh"), TrainingOptions(boosting=boosting))
     updates = _replay(spark, sf_dir, "panel_updates", UPDATE_SCHEMA, batches=2)
     refresher.start(price_panel(spark, sf_dir), updates).awaitTermination()
     return refresher.decisions.read()

@@ -1,110 +1,159 @@
 """Parquet tables that take one load after another, with one writer at a time.
 
-Every load has a label and writes a folder of its own. The folder counts only once a receipt of the same
-name stands in ``_loads``. A stop therefore leaves the earlier state readable, and a label is never
-applied twice. Nothing that an earlier load wrote is changed or removed.
+Every load has a label and writes only its own rows, to a folder of its own. The folder counts once a numbered
+receipt in ``_loads`` names it. A stop therefore leaves the earlier state readable, and a label is never applied
+twice. Now and then a load also takes in the folders of about its own size, so that their number stays logarithmic.
+Nothing that an earlier load wrote is changed or removed.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadra.operators.skew import broadcast_if_small
-from quadra.sources.filesystem import list_names, read_json, write_json
+from quadra.runtime import max_broadcast_bytes
+from quadra.sources.filesystem import exists, read_json, size_of, write_json
 from quadra.sources.tables import small_table
 
-LOAD_PREFIX = "load-"
-PART_PREFIX = "part="
+Transform = Callable[[DataFrame], DataFrame]
+
+# So many of the newest folders are joined into one, if none is over twice the size of those after it.
+FOLDERS_PER_MERGE = 8
 
 
 class _LoadedTable:
+    # A folder of this many bytes is never rewritten.
+    final_bytes = float("inf")
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
-        self._receipts = f"{path}/_loads"
-
-    def loads(self) -> list[str]:
-        """The folder names of the complete loads, oldest first."""
-        return [name for name in list_names(self.spark, self._receipts) if name.startswith(LOAD_PREFIX)]
+        self._n_known = 0
+
+    def n_loads(self) -> int:
+        """How many loads are complete. Receipts are probed from the last known one on, and never listed."""
+        step = 1
+        while step:
+            if exists(self.spark, self._receipt(self._n_known + step - 1)):
+                self._n_known, step = self._n_known + step, 2 * step
+            else:
+                step //= 2
+        return self._n_known
 
     def has_load(self, label: str) -> bool:
         """Whether a load with this label is complete."""
-        return any(name.split("-", 2)[2] == quote(label, safe="") for name in self.loads())
+        if not exists(self.spark, self._claim(label)):
+            return False
+        receipt = self._receipt(read_json(self.spark, self._claim(label)))
+        return exists(self.spark, receipt) and read_json(self.spark, receipt)["label"] == label
 
-    def _next_load(self, label: str) -> str:
-        return f"{LOAD_PREFIX}{len(self.loads()):08d}-{quote(label, safe='')}"
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows later loads have taken in, for a retention job to remove."""
+        receipts = [read_json(self.spark, self._receipt(number)) for number in range(self.n_loads())]
+        written = {folder for receipt in receipts for folder in receipt["folders"]}
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._folders()))]
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _load(self, rows: DataFrame, label: str, combine: Transform) -> None:
+        if self.has_load(label):
+            return
+        number, folders = self.n_loads(), self._folders()
+        own, absorbed = f"load-{number:08d}", self._due_for_merge(folders)
+        rows = rows.select(self.columns)
+        rows = combine(self._read(absorbed).unionByName(rows) if absorbed else rows)
+        rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/{own}")
+
+        kept = {folder: size for folder, size in folders.items() if folder not in absorbed}
+        receipt = {"label": label, "folders": {**kept, own: size_of(self.spark, f"{self.path}/{own}")}}
+        write_json(self.spark, self._claim(label), number)
+        write_json(self.spark, self._receipt(number), receipt)
+
+    def _due_for_merge(self, folders: dict[str, int]) -> list[str]:
+        alike, total = [], 0
+        for folder, size in reversed(folders.items()):
+            if size >= self.final_bytes or (len(alike) >= FOLDERS_PER_MERGE - 1 and size > 2 * total):
+                break
+            alike, total = [folder, *alike], total + size
+        return alike if len(alike) >= FOLDERS_PER_MERGE else []
+
+    def _folders(self) -> dict[str, int]:
+        """The folders that hold the current rows, oldest first, with their sizes in bytes."""
+        count = self.n_loads()
+        return read_json(self.spark, self._receipt(count - 1))["folders"] if count else {}
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
 
+    def _receipt(self, number: int) -> str:
+        return f"{self.path}/_loads/{number:08d}.json"
+
+    def _claim(self, label: str) -> str:
+        """The file that says which number a label last tried to take."""
+        return f"{self.path}/_labels/{quote(label, safe='')}.json"
+
 
 class AppendTable(_LoadedTable):
     """A table to which each load adds rows."""
 
+    final_bytes = 2**30
+
     def read(self) -> DataFrame:
         """The rows of all complete loads."""
-        return self._read(self.loads())
+        return self._read(list(self._folders()))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a load with this label is complete already."""
-        if self.has_load(label):
-            return
-        load = self._next_load(label)
-        rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/{load}")
-        write_json(self.spark, f"{self._receipts}/{load}", {"label": label})
+        self._load(rows, label, lambda rows: rows)
 
 
 class MergeTable(_LoadedTable):
-    """A table in parts, of which each load rewrites only those that it touches. Rows are never deleted.
+    """A table whose current rows are ``combine`` of the rows of all loads.
 
-    ``part`` is an integer expression of the key columns that is never null and has few values. The
-    newest receipt names the folder that holds each part's current rows.
+    ``combine`` must treat each value of the ``keys`` alone, and give the same result if some of its rows have been
+    through it before, as sums and maxima do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], combine: Transform):
         super().__init__(spark, path, schema)
-        self.part = part
+        self.keys, self.combine = keys, combine
 
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given parts, or of all."""
-        current = self._current_folders()
-        return self._read([folder for part, folder in current.items() if parts is None or int(part) in parts])
+    def merge(self, changes: DataFrame, label: str) -> None:
+        """Take in ``changes``, unless a load with this label is complete already."""
+        self._load(changes, label, self.combine)
 
-    def merge(self, changes: DataFrame, label: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the parts that ``changes`` touches by ``combine(their stored rows, changes)``."""
-        if self.has_load(label):
-            return
-        load, current = self._next_load(label), self._current_folders()
-        touched = {part for (part,) in changes.select(self.part).distinct().collect()} if current else ()
-        rows = combine(self.read(touched), changes).select(*self.columns, self.part.alias("part"))
-        rows.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/{load}")
-        write_json(self.spark, f"{self._receipts}/{load}", {"label": label, "parts": current | self._folders_of(load)})
+    def read(self) -> DataFrame:
+        """The current rows. Where later loads are small beside the first, its untouched rows are not shuffled."""
+        folders = self._folders()
+        if len(folders) < 2:
+            return self._read(list(folders))
+        (oldest, *newer), (oldest_size, *sizes) = folders, folders.values()
+        if sum(sizes) > min(oldest_size / 4, max_broadcast_bytes(self.spark)):
+            return self.combine(self._read(list(folders))).select(self.columns)
 
-    def upsert(self, rows: DataFrame, label: str, keys: list[str]) -> None:
-        """Insert ``rows``, in place of any stored rows with the same ``keys``."""
+        base, changes, key = self._read([oldest]), self._read(newer), F.xxhash64(*self.keys)
+        touched = broadcast_if_small(changes.select(key.alias("_touched")))
+        affected, untouched = (base.join(touched, key == F.col("_touched"), how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self.combine(affected.unionByName(changes)))
 
-        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            if not stored.inputFiles():
-                return new
-            return stored.join(broadcast_if_small(new.select(keys)), keys, "left_anti").unionByName(new)
+    def read_uncombined(self) -> DataFrame:
+        """The stored rows as they are, for a reader that picks a few keys and combines only those."""
+        return self._read(list(self._folders()))
 
-        self.merge(rows, label, replaced)
 
-    def superseded_folders(self) -> list[str]:
-        """The part folders that later loads have replaced, for a retention job to remove."""
-        loads = self.loads()
-        current = set(self._current_folders().values())
-        written = [folder for load in loads for folder in self._folders_of(load).values()]
-        return [f"{self.path}/{folder}" for folder in written if folder not in current]
-
-    def _current_folders(self) -> dict[str, str]:
-        loads = self.loads()
-        return read_json(self.spark, f"{self._receipts}/{loads[-1]}")["parts"] if loads else {}
-
-    def _folders_of(self, load: str) -> dict[str, str]:
-        names = list_names(self.spark, f"{self.path}/{load}")
-        return {name.removeprefix(PART_PREFIX): f"{load}/{name}" for name in names if name.startswith(PART_PREFIX)}
+class UpsertTable(MergeTable):
+    """A table in which the row of the latest load replaces any with the same ``keys``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, load_no int", keys, self._latest)
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Insert or replace ``rows``, which have distinct keys."""
+        self.merge(rows.withColumn("load_no", F.lit(self.n_loads())), label)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = [F.max_by(name, "load_no").alias(name) for name in self.columns if name not in self.keys]
+        return rows.groupBy(*self.keys).agg(*latest).select(self.columns)

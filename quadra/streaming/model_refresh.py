@@ -74,7 +74,7 @@ class ModelRefresher:
         if promoted:
             save_model(challenger, run, self._version_folder(label), options.spec_entries())
 
-        step = len(self.decisions.loads())
+        step = self.decisions.n_loads()
         decision = (step, label, split.cutoff_day, split.n_train, split.n_test, best.modelo, *comparison, promoted)
         self.decisions.append(small_table(self.spark, [decision], DECISION_SCHEMA), label)
 

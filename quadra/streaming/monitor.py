@@ -9,7 +9,7 @@ from quadra.functions.errors import mae, mape, rmse
 from quadra.operators.evaluation import is_counted
 from quadra.runtime import SHUFFLE_PARTITIONS, materialize, session_settings
 from quadra.schema import LINEAR, TREES
-from quadra.sources.stored import MergeTable
+from quadra.sources.stored import UpsertTable
 from quadra.streaming.batches import start_batches
 
 ERRORS = {"MAPE_{}_pct": mape, "MAE_{}": mae, "RMSE_{}": rmse}
@@ -44,7 +44,7 @@ class ErrorMonitor:
     def __init__(self, spark: SparkSession, output: str):
         errors = ", ".join(f"{name.format(model)} double" for name in ERRORS for model in MODELS)
         schema = f"run_id bigint, mes string, n_test bigint, n_skipped bigint, {errors}, leader string"
-        self.table = MergeTable(spark, output, schema, F.substring("mes", 1, 4).cast("int"))
+        self.table = UpsertTable(spark, output, schema, ["run_id", "mes"])
 
     def start(self, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of scores, and store the months that each batch changes."""
@@ -54,8 +54,8 @@ class ErrorMonitor:
 
     def read(self) -> DataFrame:
         """The errors as of the last complete batch."""
-        return self.table.read()
+        return self.table.read().drop("load_no")
 
     def _store(self, changed: DataFrame, label: str) -> None:
         # Computed even for a label that is stored already, because computing it commits the state.
-        self.table.upsert(materialize(changed), label, ["run_id", "mes"])
+        self.table.upsert(materialize(changed), label)

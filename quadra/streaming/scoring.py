@@ -1,6 +1,8 @@
 """Scoring panel updates as they arrive, with their lags taken from the stored panel."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,12 +10,38 @@ from quadra.models.price_model import PriceModel
 from quadra.operators.features import STANDARD, LagSpec, earlier_row
 from quadra.operators.listings import coerce_numeric
 from quadra.operators.skew import lookup
-from quadra.runtime import materialize
+from quadra.runtime import materialize, max_group_rows
 from quadra.schema import MEASURES
+from quadra.sources.filesystem import exists, read_json, write_json
 from quadra.sources.stored import AppendTable
 from quadra.streaming.batches import start_batches
 
 SCORED_UPDATE_SCHEMA = "update_no bigint, id bigint, date date, n_imputed int, y_pred double"
+MAX_BUCKETS = 2**14
+
+
+class BucketedPanel:
+    """A copy of a panel, made once, in which a few series can be read without the others."""
+
+    def __init__(self, panel: DataFrame, path: str):
+        spark, marker = panel.sparkSession, f"{path}/_buckets"
+        if not exists(spark, marker):
+            count = min(max(math.ceil(panel.count() / max_group_rows(spark)), 1), MAX_BUCKETS)
+            rows = panel.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
+            rows.write.mode("overwrite").parquet(path, partitionBy="bucket")
+            write_json(spark, marker, count)
+        self._count = read_json(spark, marker)
+        self._rows = spark.read.schema(panel.withColumn("bucket", F.lit(0)).schema).parquet(path)
+
+    def series(self, ids: DataFrame) -> DataFrame:
+        """The rows of the series in ``ids``, which has each ``id`` once."""
+        buckets = [bucket for (bucket,) in ids.select(self._bucket(self._count)).distinct().collect()]
+        wanted = self._rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})").drop("bucket")
+        return lookup(wanted, ids, ["id"], "inner")
+
+    @staticmethod
+    def _bucket(count: int) -> Column:
+        return F.pmod(F.hash(F.col("id").cast("bigint")), F.lit(count))
 
 
 class UpdateScorer:
@@ -22,7 +50,8 @@ class UpdateScorer:
     def __init__(self, model: PriceModel, panel: DataFrame, output: str, lags: LagSpec = STANDARD):
         self.model, self.lags = model, lags
         self.scores = AppendTable(panel.sparkSession, output, SCORED_UPDATE_SCHEMA)
-        self._panel = coerce_numeric(panel, MEASURES).select("id", "date", F.struct(*MEASURES).alias("measures"))
+        rows = coerce_numeric(panel, MEASURES).select("id", "date", F.struct(*MEASURES).alias("measures"))
+        self.panel = BucketedPanel(rows, f"{output}/panel")
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of panel updates."""
@@ -46,7 +75,7 @@ class UpdateScorer:
         sorted in among the panel's dates, so a series has at most two rows per calendar day, however
         many updates it gets.
         """
-        history = lookup(self._panel, updates.select("id").distinct(), ["id"], "inner")
+        history = self.panel.series(updates.select("id").distinct())
         timeline = history.unionByName(updates.select("id", "date").distinct(), allowMissingColumns=True)
         is_update = F.col("measures").isNull()
         in_order = Window.partitionBy("id").orderBy("date", is_update.desc())

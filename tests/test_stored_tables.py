@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from quadra.plans.refresh import StoredDictionary, StoredFeatures, StoredListingPanel, StoredPanel
+from quadra.plans.refresh import StoredDictionary, StoredFeatures, StoredLatestFeatures, StoredListingPanel, StoredPanel
 from quadra.queries import refresh_sql, streams_sql
 from quadra.schema import UPDATE_SCHEMA
-from quadra.sources.stored import MergeTable
+from quadra.sources.filesystem import write_json
+from quadra.sources.stored import FOLDERS_PER_MERGE, AppendTable, UpsertTable
 from quadra.sources.tables import load_table
 from tests.support import assert_matches_sql, assert_same_rows, file_states
 
@@ -16,25 +17,37 @@ SCHEMA = "key int, value string"
 
 
 def test_a_failed_merge_leaves_the_earlier_state_and_can_be_repeated(spark, tmp_path):
-    def reopened() -> MergeTable:
-        return MergeTable(spark, str(tmp_path), SCHEMA, F.col("key") % 2)
+    def reopened() -> UpsertTable:
+        return UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
 
-    reopened().upsert(spark.createDataFrame([(0, "a"), (1, "b")], SCHEMA), "first", ["key"])
+    reopened().upsert(spark.createDataFrame([(0, "a"), (1, "b")], SCHEMA), "first")
     changes = spark.createDataFrame([(1, "c"), (3, "d")], SCHEMA)
     with pytest.raises(Exception, match="stopped"):
-        reopened().upsert(changes.withColumn("value", F.raise_error("stopped").cast("string")), "2/ª *", ["key"])
-    assert_same_rows(reopened().read(), [(0, "a"), (1, "b")])
+        reopened().upsert(changes.withColumn("value", F.raise_error("stopped").cast("string")), "2/ª *")
+    assert_same_rows(reopened().read().drop("load_no"), [(0, "a"), (1, "b")])
 
-    reopened().upsert(changes, "2/ª *", ["key"])
-    assert_same_rows(reopened().read(), [(0, "a"), (1, "c"), (3, "d")])
-    assert reopened().superseded_folders() == [f"{tmp_path}/load-00000000-first/part=1"]
+    reopened().upsert(changes, "2/ª *")
+    assert_same_rows(reopened().read().drop("load_no"), [(0, "a"), (1, "c"), (3, "d")])
+
+
+def test_small_loads_are_merged_now_and_then_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table.append(spark.range(100_000), "large")
+    for number in range(FOLDERS_PER_MERGE + 2):
+        table.append(spark.range(1, numPartitions=1), f"small {number}")
+    assert table.read().count() == 100_000 + FOLDERS_PER_MERGE + 2
+    assert table.superseded_folders() == [f"{tmp_path}/load-{n + 1:08d}" for n in range(FOLDERS_PER_MERGE)]
+    reopened = AppendTable(spark, str(tmp_path), "id bigint")
+    assert reopened.n_loads() == FOLDERS_PER_MERGE + 3 and reopened.has_load("small 0")
 
 
 def test_files_of_an_unfinished_load_are_not_read(spark, tmp_path):
-    unfinished = spark.createDataFrame([(0, "lost", 0)], f"{SCHEMA}, part int").write.partitionBy("part")
-    unfinished.parquet(f"{tmp_path}/load-00000000-a")
-    table = MergeTable(spark, str(tmp_path), SCHEMA, F.col("key") % 2)
+    spark.createDataFrame([(0, "lost")], SCHEMA).write.parquet(f"{tmp_path}/load-00000000")
+    write_json(spark, f"{tmp_path}/_labels/a.json", 0)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     assert table.read().isEmpty() and not table.has_load("a")
+    table.upsert(spark.createDataFrame([(1, "kept")], SCHEMA), "b")
+    assert table.read().count() == 1 and not table.has_load("a")
 
 
 def test_listing_loads_count_once_and_are_not_read_again(spark, awkward_dir, tmp_path):
@@ -70,9 +83,27 @@ def test_older_and_repeated_updates_change_nothing(spark, awkward_dir, tmp_path,
     assert_matches_sql(stored.read(), sql, awkward_dir)
 
 
-def test_one_update_rewrites_three_feature_rows_in_one_part(spark, awkward_dir, tmp_path):
+def test_one_update_rewrites_only_three_feature_rows(spark, awkward_dir, tmp_path):
     stored = StoredFeatures(spark, str(tmp_path))
     stored.initialize(load_table(spark, awkward_dir, "price_panel"))
     stored.apply(spark.createDataFrame([(1, date(2021, 3, 15), 1, *[1.0] * 5)], UPDATE_SCHEMA), "one")
     assert stored.read().where("refreshed").count() == 3
-    assert [path.name for path in tmp_path.glob("*-one/part=*")] == ["part=2021"]
+    assert spark.read.parquet(f"{tmp_path}/load-00000001").count() == 3
+
+
+@pytest.mark.parametrize("kind", [StoredPanel, StoredLatestFeatures, StoredListingPanel])
+def test_a_load_of_one_row_reads_nothing_stored_and_writes_one_row(spark, sample_dir, tmp_path, kind):
+    stored = kind(spark, str(tmp_path))
+    is_listings = kind is StoredListingPanel
+    load = stored.add if is_listings else stored.apply
+    load(load_table(spark, sample_dir, "listings" if is_listings else "price_panel"), "all")
+    contents = {path: path.read_bytes() for path in tmp_path.glob("load-*/part-*")}
+    for path in contents:
+        # Corrupted on purpose, so that any read would fail.
+        path.write_bytes(b"unreadable")
+    load(load_table(spark, sample_dir, "listings" if is_listings else "panel_updates").limit(1), "one")
+    assert spark.read.parquet(f"{tmp_path}/load-00000001").count() == 1
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_same_rows(stored.table.read(), stored.table.combine(stored.table.read_uncombined()).select(stored.table.columns))
