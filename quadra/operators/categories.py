@@ -22,22 +22,30 @@ def sorted_dictionary(df: DataFrame, key: str = "bairro") -> DataFrame:
 
 
 def first_seen_dictionary(df: DataFrame, key: str, line: str, within: Sequence[str] = ()) -> DataFrame:
-    """Name and ``id`` for each distinct name, numbered from 0 by the first ``line`` that has it.
+    """Name, ``id`` and ``n_rows`` for each distinct name, numbered from 0 by the first ``line`` that has it.
 
     With ``within``, each such group is numbered alone.
     """
-    named = df.where(column(key).isNotNull())
-    names = named.groupBy(*within, column(key)).agg(F.min(column(line)).alias("_first_line"))
+    is_named = column(key).isNotNull()
+    # The missing name sorts last, so it takes no number away from the others.
+    first_line = F.struct(~is_named, F.min(column(line)).isNull(), F.min(column(line))).alias("_first_line")
+    names = df.groupBy(*within, column(key)).agg(first_line, F.count("*").alias("n_rows"))
     if not within:
-        return with_position(names, ["_first_line"], "id").drop("_first_line")
-    ranked = with_rank(materialize(names), within, ["_first_line"], "_rank")
-    return materialize(ranked.select(*within, column(key), (F.col("_rank") - 1).alias("id")))
+        numbered = with_position(names, ["_first_line"], "id")
+    else:
+        ranked = with_rank(materialize(names), within, ["_first_line"], "id")
+        numbered = materialize(ranked.withColumn("id", F.col("id") - 1))
+    return numbered.select(*within, column(key), _or_unknown(F.when(is_named, F.col("id"))).alias("id"), "n_rows")
 
 
 def with_ids(df: DataFrame, dictionary: DataFrame, keys: Sequence[str] = ("bairro",)) -> DataFrame:
-    """Append the dictionary's ``id`` to every row, replacing any column of that name."""
-    rows = df.drop("id")
-    joined = lookup(rows, dictionary.select(*map(column, keys), "id"), keys)
+    """Append the dictionary's ``id`` to every row, replacing any column of that name.
+
+    The dictionary's ``n_rows`` tell which names are hot, so the rows are read only once.
+    """
+    rows, names = df.drop("id"), [column(key) for key in keys]
+    sizes = dictionary.select(*names, F.col("n_rows").alias("count")) if "n_rows" in dictionary.columns else None
+    joined = lookup(rows, dictionary.select(*names, "id"), keys, sizes=sizes)
     return joined.select(*map(column, rows.columns), _or_unknown(F.col("id")).alias("id"))
 
 

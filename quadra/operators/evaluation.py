@@ -76,14 +76,32 @@ def summarize_runs(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFra
 
     The saved model is the better single one. Ties go to the trees, then to the linear model.
     """
+    return _summaries(scores.where(is_counted()).groupBy("run_id").agg(*_metrics_per_model(mix_weight)), mix_weight)
+
+
+def report_statistics(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``summarize_runs``, ``metrics_by_id`` and ``metrics_by_month``, all from one scan of the scores."""
+    counted = scores.where(is_counted()).withColumn("mes", F.trunc("date", "month"))
+    levels = counted.groupingSets([["run_id"], ["run_id", "id"], ["run_id", "mes"]], "run_id", "id", "mes")
+    level = F.when(F.grouping("id") == 0, "id").when(F.grouping("mes") == 0, "mes").otherwise("run").alias("level")
+    totals = materialize(levels.agg(level, F.count("*").alias("n_test"), *_metrics_per_model(mix_weight)))
+    runs = materialize(_summaries(totals.where("level = 'run'"), mix_weight))
+
+    errors = {
+        model: F.expr(f"named_struct('mape', {model}.MAPE_pct, 'mae', {model}.MAE, 'rmse', {model}.RMSE)")
+        for model in ("trees", "linear", "mix")
+    }
+    groups = _with_weight(totals.withColumns({**errors, "mes": month_key("mes")}), runs)
+    return runs, _ranked_series(groups.where("level = 'id'")), _reported(groups.where("level = 'mes'"), "mes")
+
+
+def _metrics_per_model(mix_weight: float) -> list[Column]:
     actual, trees, linear = _values()
     predictions = {"trees": trees, "linear": linear, "mix": weighted(mix_weight)}
-    runs = (
-        scores.where(is_counted())
-        .groupBy("run_id")
-        .agg(*[F.struct(*all_metrics(actual, value)).alias(name) for name, value in predictions.items()])
-    )
+    return [F.struct(*all_metrics(actual, value)).alias(name) for name, value in predictions.items()]
 
+
+def _summaries(runs: DataFrame, mix_weight: float) -> DataFrame:
     def candidate(name: str, metrics: str) -> Column:
         return F.struct(F.lit(name).alias("modelo"), f"{metrics}.*")
 
@@ -117,23 +135,20 @@ def select_champion(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "w_hgb", "w_enet", winner, "saved.*").withColumnRenamed("modelo", "model_name")
 
 
-def metrics_by_id(scores: DataFrame, mix_weight: float = MIX_WEIGHT, runs: DataFrame | None = None) -> DataFrame:
+def metrics_by_id(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFrame:
     """Errors per run and series, with the series' ``rank`` in its run by the blend's MAPE.
 
-    The blend weights are those of the summarized ``runs``, or else are worked out from the same scan.
+    The blend weights are worked out from the same scan.
     """
     series = materialize(group_errors(scores, ["id"], mix_weight))
-    if runs is None:
-        weight = blend_weight(summed_error("trees"), summed_error("linear"), mix_weight)
-        runs = materialize(series.groupBy("run_id").agg(weight.alias("w_hgb")))
-    return with_rank(_reported(_with_weight(series, runs), "id"), ["run_id"], ["MAPE_ens_pct", "id"], "rank")
+    weight = blend_weight(summed_error("trees"), summed_error("linear"), mix_weight)
+    runs = materialize(series.groupBy("run_id").agg(weight.alias("w_hgb")))
+    return _ranked_series(_with_weight(series, runs))
 
 
-def metrics_by_month(scores: DataFrame, mix_weight: float = MIX_WEIGHT, runs: DataFrame | None = None) -> DataFrame:
+def metrics_by_month(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFrame:
     """Errors per run and month, with blend weights as in ``metrics_by_id``."""
     months = monthly_errors(scores, mix_weight)
-    if runs is not None:
-        return _reported(_with_weight(months, runs), "mes")
     # The window holds one row per calendar month.
     run = Window.partitionBy("run_id")
     weight = blend_weight(summed_error("trees").over(run), summed_error("linear").over(run), mix_weight)
@@ -179,6 +194,10 @@ def _with_weight(rows: DataFrame, weights: DataFrame) -> DataFrame:
     return lookup(rows, weights.select("run_id", "w_hgb"), ["run_id"])
 
 
+def _ranked_series(series: DataFrame) -> DataFrame:
+    return with_rank(_reported(series, "id"), ["run_id"], ["MAPE_ens_pct", "id"], "rank")
+
+
 def _reported(groups: DataFrame, key: str) -> DataFrame:
     return groups.select(
         "run_id",
