@@ -12,8 +12,10 @@ from quadra.functions.names import column
 from quadra.models.boosted_trees import Boosting
 from quadra.models.elastic_net import Penalty
 from quadra.models.price_model import Candidates, fit_candidates
+from quadra.operators.evaluation import with_blend
 from quadra.operators.features import training_matrix
-from quadra.operators.split import DEFAULT_FRACTION, TemporalSplit, check_fraction, temporal_split
+from quadra.operators.split import TemporalSplit, temporal_split
+from quadra.operators.timeline import DEFAULT_FRACTION, check_fraction
 from quadra.plans.panel_job import DEFAULT_PANEL
 from quadra.runtime import materialize
 from quadra.schema import TARGET
@@ -34,12 +36,13 @@ class TrainingOptions:
     ``line`` names a column that gives the row order. It breaks ties between equal dates and is kept in
     the predictions. A CSV panel needs none, as the order of its lines is known. ``past_only`` and
     ``exclude`` keep the target out of the features; see ``training_matrix``. ``extra`` is added to the
-    model's specification.
+    model's specification. With ``whole_days``, a date written with a time of day counts as malformed.
     """
 
     frac_train: float = DEFAULT_FRACTION
     line: str | None = None
     date_format: str | None = None
+    whole_days: bool = False
     past_only: bool = False
     exclude: tuple[str, ...] = ()
     boosting: Boosting = Boosting()
@@ -64,6 +67,11 @@ class TrainingRun(NamedTuple):
     report: Report
     spec: dict[str, Any]
 
+    def scored_test_rows(self) -> DataFrame:
+        """The test rows with their full times and features, and the predictions of both models and the blend."""
+        scored = self.models.predict(self.split.test).withColumn("run_id", F.lit(0))
+        return with_blend(scored, self.report.runs).drop("run_id").withColumnRenamed(TARGET, "y_true")
+
 
 def run_training_job(
     spark: SparkSession,
@@ -75,11 +83,12 @@ def run_training_job(
 ) -> TrainingRun:
     """Train both models on the past, report on the future, and save the better one.
 
-    Rows with a malformed date and train rows with an unusable price are set aside under
+    Malformed rows and train rows with an unusable price are set aside under
     ``output/quarantine``. Everything written replaces what an earlier run left there.
     """
+    quarantine = f"{output}/quarantine/dates"
     panel, line = read_normalized_panel(
-        spark, input_path, f"{output}/quarantine/dates", options.line, options.date_format, input_format
+        spark, input_path, quarantine, options.line, options.date_format, input_format, options.whole_days
     )
     split = split_panel(panel, options, line)
     split.require_both_sides()

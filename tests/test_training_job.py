@@ -17,13 +17,14 @@ from quadra.operators.features import PANEL_FEATURES
 from quadra.plans import end_to_end
 from quadra.plans.scoring_job import run_scoring_job
 from quadra.plans.training_job import TrainingOptions, run_training_job
-from quadra.queries import evaluation_sql, features_sql
+from quadra.queries import evaluation_sql, features, features_sql
 from quadra.schema import InputError
-from quadra.sources.artifacts import load_model, model_specs, write_spec, write_specs
-from quadra.sources.inputs import LINE, read_panel_csv
+from quadra.sources import artifacts, inputs
+from quadra.sources.artifacts import load_model, model_specs, save_model, write_spec, write_specs
+from quadra.sources.inputs import LINE, OVERLONG, read_normalized_panel, read_panel_csv
 from quadra.sources.reports import write_report
-from quadra.sources.tables import load_table, table_path
-from tests.support import assert_matches_sql, assert_same_rows, csv_lines, run_sql, settings
+from quadra.sources.tables import load_table, pin_table, table_path
+from tests.support import assert_matches_sql, assert_same_rows, count_scans, csv_lines, run_sql, settings
 
 QUICK = TrainingOptions(boosting=Boosting(max_trees=2))
 STUMP = TrainingOptions(boosting=Boosting(max_trees=1, max_depth=0))
@@ -125,17 +126,88 @@ def test_csv_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     for name, ids in {"a.csv": range(1, 50), "b.csv": range(50, 900)}.items():
         (tmp_path / name).write_text("date,id,preco_m2\n" + "".join(f"2024-01-01,{n},5\n" for n in ids))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        assert_same_rows(read_panel_csv(spark, str(tmp_path)).select("id", LINE), [(n, n) for n in range(1, 900)])
+        assert_same_rows(read_panel_csv(spark, str(tmp_path))[0].select("id", LINE), [(n, n) for n in range(1, 900)])
 
 
 def test_csv_column_types_follow_their_values(spark, tmp_path):
     text = '\N{ZERO WIDTH NO-BREAK SPACE}date,id,ID,preco_m2,a,b\r\nx,Sul,1,n/d,1.5,"2\r\n3"\r\n,Sul,,4,NA,4\r\n'
     (tmp_path / "panel.csv").write_text(text, encoding="utf-8", newline="")
-    panel = read_panel_csv(spark, f"{tmp_path}/panel.csv").drop(LINE)
+    panel = read_panel_csv(spark, f"{tmp_path}/panel.csv")[0].drop(LINE)
     assert [kind for _, kind in panel.dtypes] == ["string", "string", "bigint", "double", "double", "string"]
     assert_same_rows(panel.drop("b"), [("x", "Sul", 1, None, 1.5), (None, "Sul", None, 4.0, None)])
 
 
+@pytest.mark.parametrize("remark", ['"a,b"', '"a,\nb"'], ids=["one line", "two lines"])
+def test_overlong_records_are_quarantined_and_short_ones_kept(spark, tmp_path, remark):
+    records = [f"2024-01-01,1,5,{remark}", f"2024-02-01,1,5,100,{remark}", f"2024-03-01,1,{remark}"]
+    (tmp_path / "panel.csv").write_text("\n".join(["date,id,preco_m2,obs", *records]))
+    panel, _ = read_normalized_panel(spark, f"{tmp_path}/panel.csv", f"{tmp_path}/aside")
+    assert_same_rows(panel.select(LINE, "preco_m2", "obs"), [(1, 5.0, remark.strip('"')), (3, None, None)])
+    aside = spark.read.parquet(f"{tmp_path}/aside").select(LINE, F.btrim(OVERLONG, F.lit("\n")))
+    assert_same_rows(aside, [(2, records[1])])
+
+
+def test_a_part_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("date,ID,preco_m2,quartos\n2024-01-01,1,5100,2\n")
+    (tmp_path / "b.csv").write_text("date,ID,quartos,preco_m2\n2024-02-01,1,2,5200\n")
+    with pytest.raises(InputError, match="does not have the header"):
+        read_panel_csv(spark, str(tmp_path))
+
+
+def test_a_panel_with_quoted_names_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(inputs, "pin_table", lambda df, name: tasks.append(df.rdd.getNumPartitions()) or pin_table(df, name))
+    (tmp_path / "a.csv").write_text(",date,bairro,preco_m2\n" + '0,2024-01-01,"Vila ""A"", Sul",5\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        panel, _ = read_panel_csv(spark, str(tmp_path))
+    assert_same_rows(panel.select("unnamed_0", "bairro"), [(0, 'Vila "A", Sul')] * 500)
+    assert tasks[0] > 5
+
+
+def test_an_outside_panel_is_scanned_three_times_at_most(spark, as_if_large, awkward_dir, monkeypatch):
+    units, n_scans = count_scans(load_table(spark, awkward_dir, "unit_panel"))
+    monkeypatch.setattr(features, "load_table", lambda *_: units)
+    features.training_matrix(spark, awkward_dir).collect()
+    assert n_scans() <= 3
+
+
+@pytest.mark.parametrize("step", ["write_spec", "move"])
+def test_a_new_winner_is_the_only_model_and_a_stop_leaves_one_that_loads(spark, trained, tmp_path, monkeypatch, step):
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    def save(name: str) -> None:
+        summary = run.report.runs.withColumn("saved", F.col("saved").withField("modelo", F.lit(name)))
+        save_model(run.models.named(name), summary, f"{tmp_path}/copy")
+
+    run, folder = trained
+    shutil.copytree(folder / "artefatos ação", tmp_path / "copy")
+    earlier = run.spec["model_name"]
+    (later,) = {"HGB", "ElasticNet"} - {earlier}
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(artifacts, step, stop)
+        save(later)
+    assert load_model(spark, f"{tmp_path}/copy").name == (earlier if step == "write_spec" else later)
+    save(later)
+    assert [path.name for path in tmp_path.glob("copy/models/*")] == [f"panel_best_model_{later}"]
+
+
+@pytest.mark.parametrize("failure", [InputError, RuntimeError])
+def test_changed_listings_and_a_refused_panel_are_built_again(spark, tmp_path, monkeypatch, failure):
+    def fail(*args):
+        raise failure("no training")
+
+    monkeypatch.setattr(end_to_end, "run_training_job", fail)
+    for price in (10, 2000):
+        # A made-up ad.
+        ad = {"finalidade": "Venda", "bairro": "A", "preco": price, "area_m2": 1, "ano": 2024, "mes": 1}
+        (tmp_path / "ads.json").write_text(json.dumps(ad))
+        with pytest.raises(failure, match="no training"):
+            end_to_end.run_end_to_end(spark, f"{tmp_path}/ads.json", f"{tmp_path}/out")
+    assert csv_lines(tmp_path / "out/panel.csv")[1:] == ["2024-01-01,0,2000.0"]
+    assert ((tmp_path / "out/progress.txt").read_text() == "refused") == (failure is InputError)
+
+
 def test_a_run_that_stopped_between_the_jobs_resumes_from_the_panel(spark, tiny_dir, tmp_path, monkeypatch):
     def stop(*args):
         raise RuntimeError("stopped")
@@ -158,8 +230,9 @@ def test_a_run_that_stopped_between_the_jobs_resumes_from_the_panel(spark, tiny_
 
 
 def test_the_report_tables_are_right_and_in_order(spark, as_if_large, awkward_dir, tmp_path):
-    scores = load_table(spark, awkward_dir, "holdout_scores")
+    scores, n_scans = count_scans(load_table(spark, awkward_dir, "holdout_scores"))
     report = write_report(scores, str(tmp_path))
+    assert n_scans() == 3
     assert_matches_sql(report.by_model, evaluation_sql.MODEL_METRICS, awkward_dir)
     assert_matches_sql(report.by_id, evaluation_sql.METRICS_BY_ID, awkward_dir)
     assert_matches_sql(report.by_month, evaluation_sql.METRICS_BY_MONTH, awkward_dir)
