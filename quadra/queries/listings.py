@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadra.operators import flatten, listings
+from quadra.operators import aliases, flatten, listings
 from quadra.operators.categories import sorted_dictionary
 from quadra.operators.quality import field_quality, listing_problems
 from quadra.runtime import run_folder
@@ -39,3 +39,9 @@ def sorted_category_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dictionary from neighbourhood names to the panel's ids."""
     dictionary = sorted_dictionary(load_table(spark, sf_dir, "listings"))
     return write_table(dictionary.withColumnRenamed("n_rows", "n_listings"), run_folder(spark, "dictionary"))
+
+
+def neighbourhood_aliases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spellings that split one neighbourhood into several series, each mapped to one name and id."""
+    mapping = aliases.neighbourhood_aliases(load_table(spark, sf_dir, "listings"))
+    return write_table(mapping, run_folder(spark, "aliases"))

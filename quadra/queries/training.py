@@ -4,49 +4,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadra.models import backtest, diagnostics, forecast
-from quadra.models.boosted_trees import fit_boosted_trees
+from quadra.models.appraisal import appraise_listings
+from quadra.models.boosted_trees import Boosting, fit_boosted_trees
 from quadra.models.elastic_net import fit_elastic_net
 from quadra.models.per_series import own_and_pooled_predictions
 from quadra.models.price_model import PriceModel, fit_candidates
 from quadra.models.scaling import fit_scaler
 from quadra.models.tuning import tune_boosted_trees, tune_elastic_net
+from quadra.operators.filters import where_computed
+from quadra.operators.listings import clean_listings
+from quadra.operators.panel import monthly_panel
 from quadra.plans.end_to_end import run_end_to_end, run_overview
 from quadra.plans.panel_job import DEFAULT_PANEL
 from quadra.plans.scoring_job import run_scoring_job
-from quadra.plans.training_job import TrainingOptions, report_rejected, run_training_job
+from quadra.plans.training_job import TrainingOptions, TrainingRun, report_rejected, run_training_job
 from quadra.queries.inputs import price_panel, price_split
 from quadra.runtime import run_folder
-from quadra.schema import TARGET
-from quadra.sources.tables import small_table, table_path, write_csv, write_table
+from quadra.schema import AD, TARGET
+from quadra.sources.artifacts import load_model
+from quadra.sources.tables import load_table, small_table, table_path, write_csv, write_table
 
 
-def train_and_evaluate(spark: SparkSession, sf_dir: str) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The whole training job, on the panel published as CSV. Returns the written test predictions."""
     folder = run_folder(spark, "training")
     write_csv(price_panel(spark, sf_dir), f"{folder}/{DEFAULT_PANEL}")
-    return _train(spark, f"{folder}/{DEFAULT_PANEL}", folder)
+    return _train(spark, f"{folder}/{DEFAULT_PANEL}", folder, boosting).report.predictions
 
 
-def train_on_external_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
+def train_on_external_panel(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The training job on an outside panel that has no id or target and repeats its keys."""
-    return _train(spark, table_path(sf_dir, "unit_panel"), run_folder(spark, "training"), line="linha")
+    folder, panel = run_folder(spark, "training"), table_path(sf_dir, "unit_panel")
+    return _train(spark, panel, folder, boosting, line="linha", whole_days=True).report.predictions
 
 
-def past_only_training(spark: SparkSession, sf_dir: str) -> DataFrame:
+def past_only_training(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The training job on features from earlier months alone, which gives true one-step forecasts."""
-    predictions = _train(spark, table_path(sf_dir, "price_panel"), run_folder(spark, "training"), past_only=True)
+    folder, panel = run_folder(spark, "training"), table_path(sf_dir, "price_panel")
+    predictions = _train(spark, panel, folder, boosting, past_only=True).report.predictions
     return predictions.select("id", F.col("date").cast("date"), "y_true", "y_pred_hgb", "y_pred_enet", "y_pred_ens")
 
 
-def listings_to_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def listings_to_saved_model(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Both jobs, from raw listings to a saved model. Returns each candidate's errors."""
-    return run_overview(run_end_to_end(spark, table_path(sf_dir, "listings"), run_folder(spark, "end-to-end")))
+    folder, listings = run_folder(spark, "end-to-end"), table_path(sf_dir, "listings")
+    return run_overview(run_end_to_end(spark, listings, folder, options=TrainingOptions(boosting=boosting)))
 
 
-def score_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def listing_appraisal(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
+    """Every sale listing's value at the saved model's forecast, and its asking price against that value."""
+    folder, listings = run_folder(spark, "appraisal"), load_table(spark, sf_dir, "listings")
+    panel = write_table(monthly_panel(listings), table_path(folder, "panel"))
+    run = _train(spark, table_path(folder, "panel"), folder, boosting, past_only=True)
+    model = load_model(spark, f"{folder}/artifacts")
+
+    given = [AD, "bairro", "date", "id", "preco", "area_m2"]
+    dated = where_computed(clean_listings(listings).select(given), F.col("date").isNotNull())
+    context = [run.split.is_future.alias("held_out"), F.lit(model.name).alias("model_name")]
+    valued = appraise_listings(dated, panel, model).select(*given, *context, "est_m2", "est_price", "price_ratio")
+    return write_table(valued, f"{folder}/valued")
+
+
+def score_with_saved_model(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Train and save a model, load it afresh, and score every panel row, complete or not."""
     folder, panel = run_folder(spark, "scoring"), table_path(sf_dir, "price_panel")
-    _train(spark, panel, folder)
+    _train(spark, panel, folder, boosting)
     return run_scoring_job(spark, panel, f"{folder}/scores", f"{folder}/artifacts")
 
 
@@ -60,12 +82,12 @@ def elastic_net_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return small_table(spark, rows, "term string, coefficient double, objective double, n_train bigint")
 
 
-def boosted_trees_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def boosted_trees_fit(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """The pooled boosted trees' predictions for the train and test rows."""
     split = price_split(spark, sf_dir)
     report_rejected(split, run_folder(spark, "boosted-trees"))
     scaler = fit_scaler(split)
-    model = PriceModel.from_trees(scaler, fit_boosted_trees(split, scaler))
+    model = PriceModel.from_trees(scaler, fit_boosted_trees(split, scaler, boosting))
     rows = split.rows.withColumn("side", split.side).where(F.col("side") != "rejected")
     return model.predict(rows).select("id", "date", "side", F.col(TARGET).alias("y_true"), "y_pred")
 
@@ -85,9 +107,9 @@ def elastic_net_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tune_elastic_net(price_split(spark, sf_dir))
 
 
-def boosted_trees_tuning(spark: SparkSession, sf_dir: str) -> DataFrame:
+def boosted_trees_tuning(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """Learning rates, tree sizes and tree counts, compared on a validation period inside the train rows."""
-    return tune_boosted_trees(price_split(spark, sf_dir))
+    return tune_boosted_trees(price_split(spark, sf_dir), settings=boosting)
 
 
 def per_series_models(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -105,12 +127,12 @@ def forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return forecast.forecast_backtest(price_panel(spark, sf_dir))
 
 
-def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, sf_dir: str, boosting: Boosting = Boosting()) -> DataFrame:
     """How much each model's test error rises when a feature is unknown."""
     split = price_split(spark, sf_dir)
-    return diagnostics.feature_importance(split, fit_candidates(split))
+    return diagnostics.feature_importance(split, fit_candidates(split, boosting))
 
 
-def _train(spark: SparkSession, panel: str, folder: str, **options) -> DataFrame:
-    run = run_training_job(spark, panel, f"{folder}/report", f"{folder}/artifacts", TrainingOptions(**options))
-    return run.report.predictions
+def _train(spark: SparkSession, panel: str, folder: str, boosting: Boosting, **options) -> TrainingRun:
+    settings = TrainingOptions(boosting=boosting, **options)
+    return run_training_job(spark, panel, f"{folder}/report", f"{folder}/artifacts", settings)

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quadra.models.boosted_trees import Boosting
 from quadra.operators.features import PANEL_FEATURES, STANDARD
 from quadra.queries import features_sql, panels_sql, streams, training
 from quadra.queries.features_sql import FINITE_MEASURES, with_sides
@@ -15,6 +16,9 @@ from tests.support import assert_same_rows, frame_of
 
 CLOSE = 1e-7
 
+# Enough for the accuracy bar. How far boosting goes on from here is tested with the models.
+FEW_TREES = Boosting(max_trees=3)
+
 
 @dataclass
 class Sides:
@@ -57,23 +61,24 @@ def check_predictions(result: pd.DataFrame, sides: Sides, features, keys=("id",
 
 
 def test_train_and_evaluate(spark, tables):
-    check_predictions(training.train_and_evaluate(spark, tables).toPandas(), Sides.of(tables), PANEL_FEATURES)
+    result = training.train_and_evaluate(spark, tables, FEW_TREES).toPandas()
+    check_predictions(result, Sides.of(tables), PANEL_FEATURES)
 
 
 def test_train_on_external_panel(spark, plain_tables):
-    result = training.train_on_external_panel(spark, plain_tables).toPandas()
+    result = training.train_on_external_panel(spark, plain_tables, FEW_TREES).toPandas()
     features = ["preco", "area_m2", "quartos", "vagas", "andar", *STANDARD.names(features_sql.UNIT_MEASURES)]
     check_predictions(result, Sides.of(plain_tables, with_sides(features_sql.TRAINING_MATRIX)), features, ["linha"])
 
 
 def test_past_only_training(spark, plain_tables):
-    result = training.past_only_training(spark, plain_tables).toPandas()
+    result = training.past_only_training(spark, plain_tables, FEW_TREES).toPandas()
     sides = Sides.of(plain_tables, complete(features_sql.PAST_ONLY_FEATURES))
     check_predictions(result, sides, STANDARD.names(MEASURES))
 
 
 def test_listings_to_saved_model(spark, sample_dir):
-    result = training.listings_to_saved_model(spark, sample_dir).toPandas().set_index("modelo")
+    result = training.listings_to_saved_model(spark, sample_dir, FEW_TREES).toPandas().set_index("modelo")
     featured = f"SELECT *, {features_sql.lags(MEASURES)} FROM ({panels_sql.SALE_PANEL}) {features_sql.SERIES}"
     sides = Sides.of(sample_dir, complete(featured))
     sizes = (sides.test.cutoff.iloc[0], len(sides.train), len(sides.test))
@@ -87,8 +92,25 @@ def test_listings_to_saved_model(spark, sample_dir):
     assert list(result.index[result.saved]) == [result.MAPE_pct[["HGB", "ElasticNet"]].idxmin()]
 
 
+def test_listing_appraisal(spark, sample_dir):
+    # A single leaf loses to the elastic net, whose values can be worked out.
+    result = training.listing_appraisal(spark, sample_dir, Boosting(max_trees=1, max_depth=0))
+    featured = f"WITH price_panel AS ({panels_sql.SALE_PANEL}) FROM ({features_sql.PAST_ONLY_FEATURES})"
+    sides, panel = Sides.of(sample_dir, complete(featured)), frame_of(featured, sample_dir)
+    forecasts = LinearModel(sides.train, STANDARD.names(MEASURES)).predict(panel)
+    panel = panel[["date", "id"]].assign(est_m2=np.where(panel.preco_m2_MA3.isna(), np.nan, forecasts))
+
+    given = f"SELECT anuncio_id, bairro, date, id, preco, area_m2 FROM ({panels_sql.SALE_LISTINGS})"
+    rows = frame_of(given, sample_dir)
+    rows = rows.assign(held_out=rows.date > sides.test.cutoff.iloc[0], model_name="ElasticNet").merge(panel)
+    rows["est_price"] = rows.est_m2.where(rows.est_m2 > 0) * rows.area_m2.where(rows.area_m2 > 0)
+    rows["price_ratio"] = rows.preco.where(rows.preco > 0) / rows.est_price
+    found, expected = (table.sort_values(list(rows)[:6], ignore_index=True) for table in (result.toPandas(), rows))
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-6)
+
+
 def test_score_with_saved_model(spark, plain_tables):
-    scores = training.score_with_saved_model(spark, plain_tables).toPandas()
+    scores = training.score_with_saved_model(spark, plain_tables, FEW_TREES).toPandas()
     rows = frame_of(features_sql.TEMPORAL_FEATURES, plain_tables).merge(scores, how="outer", validate="1:1")
     assert len(rows) == len(scores) and np.isfinite(rows.y_pred).all()
     assert (rows.n_imputed == rows[list(PANEL_FEATURES)].isna().sum(axis=1)).all()
@@ -107,7 +129,7 @@ def test_elastic_net_fit(spark, tables):
 
 
 def test_boosted_trees_fit(spark, plain_tables):
-    result, sides = training.boosted_trees_fit(spark, plain_tables).toPandas(), Sides.of(plain_tables)
+    result, sides = training.boosted_trees_fit(spark, plain_tables, FEW_TREES).toPandas(), Sides.of(plain_tables)
     expected = pd.concat([sides.train, sides.test])[["id", "date", "side", "y"]]
     assert_same_rows(result.drop(columns="y_pred").itertuples(index=False), expected.itertuples(index=False))
     for _, side in result.groupby("side"):
@@ -145,10 +167,11 @@ def test_elastic_net_tuning(spark, tables):
 
 
 def test_boosted_trees_tuning(spark, plain_tables):
-    trials, inner = training.boosted_trees_tuning(spark, plain_tables).toPandas(), validation_sides(plain_tables)
+    trials = training.boosted_trees_tuning(spark, plain_tables, FEW_TREES).toPandas()
+    inner = validation_sides(plain_tables)
     assert trials.learning_rate.nunique() > 1 and trials.max_depth.nunique() > 1
     assert set(zip(trials.n_fit, trials.n_valid)) == {(len(inner.train), len(inner.test))}
-    assert trials.n_trees.between(1, 400).all()
+    assert trials.n_trees.max() == FEW_TREES.max_trees
     assert list(trials.MAPE_pct[trials.is_best]) == [trials.MAPE_pct.min()]
     assert trials.MAPE_pct.min() < mape(inner.test.y, inner.train.y.median()) / 2
 
@@ -199,7 +222,7 @@ def test_forecast_backtest(spark, tables):
 
 
 def test_feature_importance(spark, plain_tables):
-    result = training.feature_importance(spark, plain_tables).toPandas().set_index("feature")
+    result = training.feature_importance(spark, plain_tables, FEW_TREES).toPandas().set_index("feature")
     sides = Sides.of(plain_tables)
     model = LinearModel(sides.train, PANEL_FEATURES)
     assert set(result.index) == {*PANEL_FEATURES, "none"} and set(result.n_test) == {len(sides.test)}
