@@ -53,10 +53,10 @@ def unescape(text: str) -> str:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = 8 * 2**20
 ) -> DataFrame:
-    """Turn rows ``(conv_id, turn, role, text)`` into rows ``(conv_id, part, text, loss_spans)``.
+    """Turn rows ``(conv_id, turn, role, text)`` into rows ``(conv_id, part, is_whole, text, loss_spans)``.
 
-    ``loss_spans`` are the half-open ranges of code points that the loss covers. A conversation is one row, unless
-    it is over ``part_bytes``; then it is cut between turns into rows with rising ``part``. Turns are ordered by
+    ``loss_spans`` are the half-open ranges of code points that the loss covers. A conversation of less than
+    ``part_bytes`` is one whole row. Others are cut between turns into rows with rising ``part``. Turns are ordered by
     ``turn``, nulls last, and ties by role and text. A null role or text is empty, repeated rows are repeated
     turns, and the rows with a null ``conv_id`` are one conversation.
     """
@@ -69,8 +69,9 @@ def format_conversations(
     size = F.octet_length("role") + F.octet_length("text") + len(template.start + template.end)
     placed = with_running_total(filled, ["conv_id"], ["turn", "role", "text"], size, "end")
     parts = placed.groupBy("conv_id", F.floor((F.col("end") - size) / part_bytes).alias("part"))
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct("end", "role", "text"))).alias("turns"))
-    return parts.withColumn("formatted", formatted("turns")).select("conv_id", "part", "formatted.*")
+    in_order = F.sort_array(F.collect_list(F.struct("end", "role", "text")))
+    parts = parts.agg(in_order.alias("turns"), (F.max("end") < part_bytes).alias("is_whole"))
+    return parts.withColumn("formatted", formatted("turns")).select("conv_id", "part", "is_whole", "formatted.*")
 
 
 def assemble(conversations: pa.ListArray, template: ChatTemplate) -> pa.StructArray:

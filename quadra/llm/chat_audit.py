@@ -21,11 +21,13 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemp
     """One row per conversation, computed from the output of ``format_conversations`` alone.
 
     ``turns_sha256`` digests role, line feed, text and line feed of each parsed turn. ``loss_chars`` and
-    ``loss_sha256`` describe the unescaped text under the loss mask. The parts of a long conversation are streamed.
+    ``loss_sha256`` describe the unescaped text under the loss mask. Only the parts of long conversations are
+    shuffled, and they are streamed.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(DIGEST_SCHEMA)])
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(partial(_digest_batches, template, to_arrow_schema(schema)), schema)
+    cut = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digest = partial(_digest_batches, template, to_arrow_schema(schema))
+    return formatted.where("is_whole").mapInArrow(digest, schema).unionByName(cut.mapInArrow(digest, schema))
 
 
 def _digest_batches(

@@ -25,6 +25,11 @@ def text_fraction(seed: int) -> Column:
     return F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**32)) / 2**32
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as one struct ``row``, where no working column can clash with them."""
+    return F.struct(*map(column, df.columns)).alias("row")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that ``df`` does not have, in any case."""
     taken = {existing.lower() for existing in df.columns}

@@ -73,6 +73,6 @@ class Feistel:
 
         def rewritten(entries: Column) -> Column:
             digits = let(F.filter(entries, lambda entry: entry["alphabet"].isNotNull()), replacements)
-            return let(digits, lambda bound: F.array_join(F.transform(entries, lambda entry: written(entry, bound)), ""))
+            return let(digits, lambda bound: F.transform(entries, lambda entry: written(entry, bound)))
 
-        return let(F.transform(F.regexp_extract_all(text, F.lit("."), 0), described), rewritten)
+        return F.array_join(let(F.transform(F.regexp_extract_all(text, F.lit("."), 0), described), rewritten), "")

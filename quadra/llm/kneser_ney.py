@@ -86,7 +86,8 @@ class TrigramModel:
         first, end = (F.expr(f"array({', '.join(map(str, bounds))})[shard + {step}]") for step in (0, 1))
 
         postings = texts.mapInArrow(partial(_postings, self.vocabulary, self.side), f"{COUNT_SCHEMA}, keys binary")
-        postings = postings.withColumns({"kind": F.lit(POSTINGS), "task": first + F.spark_partition_id() % (end - first)})
+        task = first + F.spark_partition_id() % (end - first)
+        postings = postings.withColumns({"kind": F.lit(POSTINGS), "task": task})
         row = F.sequence(F.col("shard") * self.side, (F.col("shard") + 1) * self.side - 1)
         counts = (
             self.bigrams.select(F.explode(row).alias("shard"), "grams", F.lit(BIGRAM_COUNTS).alias("kind"))

@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadra.functions.names import column
-from quadra.llm.documents import word_count
+from quadra.llm.documents import whole_row, word_count
 from quadra.llm.entropy_balancing import Tilting, compact, solve_tilts
 from quadra.operators.ordering import with_position
 from quadra.operators.skew import lookup
@@ -56,8 +55,8 @@ class Mixture:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The whole rows of the documents that the mix was fitted to, each as often as it is taken."""
-        decided = self._with_copies(docs.select(F.struct(*map(column, docs.columns)).alias("row"), *_measures(self.seed)))
-        return decided.select(F.inline(F.array_repeat("row", F.col("copies"))))
+        measured = docs.select(whole_row(docs), *_measures(self.seed))
+        return self._with_copies(measured).select(F.inline(F.array_repeat("row", F.col("copies"))))
 
     def _with_copies(self, measured: DataFrame) -> DataFrame:
         queued = _queued(measured, self.plan, self.tilting)

@@ -79,7 +79,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, search: Search = Search
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, its ``length``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids`` end to end, its ``length``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("length"))
     return sequences.select(

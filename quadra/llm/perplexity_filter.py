@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadra.llm.batches import small_batches
-from quadra.llm.documents import text_fraction, unused_name, with_label
+from quadra.llm.documents import text_fraction, whole_row, with_label
 from quadra.llm.kneser_ney import fit_trigram_model
 from quadra.operators.quantiles import exact_quantiles
 from quadra.operators.skew import lookup
@@ -46,11 +46,9 @@ def drop_strange_documents(
     docs: DataFrame, labels: DataFrame, options: PerplexityOptions = PerplexityOptions()
 ) -> DataFrame:
     """The whole rows of ``docs`` that ``classify_by_perplexity`` keeps."""
-    key, rejected = unused_name(docs, "_key"), unused_name(docs, "_rejected")
-    strange = _verdicts(docs, labels, options).where(~F.col("kept"))
-    strange = materialize(strange.select(F.col("key").alias(key), F.lit(True).alias(rejected)).distinct())
-    marked = lookup(docs.withColumn(key, _row_key()), strange, [key])
-    return marked.where(F.col(rejected).isNull()).drop(key, rejected)
+    strange = _verdicts(docs, labels, options).where(~F.col("kept")).select("key", "kept").distinct()
+    marked = lookup(docs.select(whole_row(docs), _row_key().alias("key")), materialize(strange), ["key"])
+    return marked.where(F.col("kept").isNull()).select("row.*")
 
 
 def _row_key() -> Column:

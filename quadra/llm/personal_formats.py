@@ -24,6 +24,8 @@ OCTET_RADICES = (10, 90, 156)
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 LETTER_OR_DIGIT = "".join(ALPHABETS) + "".join(ALPHABETS[1:]).upper()
+MAILBOX_CHARACTER = f"[{LETTER_OR_DIGIT}._%+-]"
+DOMAIN = rf"(?:[{LETTER_OR_DIGIT}-]{{1,63}}\.){{1,16}}[A-Za-z]{{2,24}}"
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ def _card(value: Column, cipher: Feistel) -> Column:
         return F.call_function("luhn_check", F.translate(number, " -", ""))
 
     def completed(body: Column) -> Column:
-        return F.get(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda last: F.concat(body, last)), passes), 0)
+        candidates = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda last: F.concat(body, last))
+        return F.get(F.filter(candidates, passes), 0)
 
     middle = cipher.scramble(F.substr(value, F.lit(2), F.length(value) - 2), F.lit("card"))
     return F.when(passes(value), let(F.concat(F.substring(value, 1, 1), middle), completed))
@@ -114,11 +117,7 @@ def _date(layout: str) -> Callable[[Column, Feistel], Column]:
     return rewrite
 
 
-EMAIL = Format(
-    "email",
-    rf"(?<![{LETTER_OR_DIGIT}._%+-])[{LETTER_OR_DIGIT}._%+-]++@(?:[{LETTER_OR_DIGIT}-]{{1,63}}\.){{1,16}}[A-Za-z]{{2,24}}",
-    _email,
-)
+EMAIL = Format("email", f"(?<!{MAILBOX_CHARACTER}){MAILBOX_CHARACTER}++@{DOMAIN}", _email)
 
 
 def number_formats(day_first: bool) -> list[Format]:

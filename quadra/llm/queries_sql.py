@@ -9,7 +9,8 @@ SOURCE_TARGETS = f"""
 WITH sized AS (
     SELECT doc_id, source, len({WORDS}) AS size FROM documents
 ), weighted AS (
-    SELECT source, sum(size)::BIGINT AS source_size, (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
+    SELECT source, sum(size)::BIGINT AS source_size,
+           (row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1 AS weight
     FROM sized GROUP BY source
 ), levels AS (
     SELECT (sum(source_size) OVER () - 3 * coalesce(sum(source_size) OVER capped, 0))

@@ -51,7 +51,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     )
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, block_rows: int = 1024) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, block_rows: int = 1024
+) -> DataFrame:
     """Exactly one whole row of each of the ``simhash_groups``, even where that row is repeated."""
     keepers = _keepers(fingerprints(docs, shingle_words), max_distance, block_rows)
     return select_documents(docs, keepers.select("keeper").distinct())

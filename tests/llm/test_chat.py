@@ -61,7 +61,8 @@ def test_a_huge_conversation_is_cut_into_bounded_parts(spark, as_if_large):
     rows = [(7, number, *turn) for number, turn in enumerate(said)] + [(8, 0, "user", "hi")]
     formatted = format_conversations(table(spark, rows), part_bytes=1000)
     assert max(len(part.text) for part in formatted.collect()) < 1200
-    assert_same_rows(digest_conversations(formatted).drop("formatted_chars"), [digest(7, said), digest(8, [("user", "hi")])])
+    found = digest_conversations(formatted).drop("formatted_chars")
+    assert_same_rows(found, [digest(7, said), digest(8, [("user", "hi")])])
 
 
 def test_no_turns(spark):

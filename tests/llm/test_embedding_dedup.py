@@ -42,8 +42,8 @@ def expected_groups(rows) -> list[tuple]:
         vector = np.array(values or [], float)
         if label is not None and np.isfinite(vector).all() and vector.any():
             units[number] = vector / math.hypot(*vector)
-    comparable = [(a, b) for a, b in combinations(units, 2) if (rows[a][2], len(units[a])) == (rows[b][2], len(units[b]))]
-    links = [(a, b) for a, b in comparable if units[a] @ units[b] >= 0.98]
+    cohorts = {number: (rows[number][2], len(unit)) for number, unit in units.items()}
+    links = [(a, b) for a, b in combinations(units, 2) if cohorts[a] == cohorts[b] and units[a] @ units[b] >= 0.98]
     ids, degrees = [row[0] for row in rows], np.bincount(np.array(links, int).ravel(), minlength=len(rows)).tolist()
     groups = zip(ids, degrees, smallest_ids(ids, links))
     return [(own, degree, first, own is not None and own == first) for own, degree, first in groups]
@@ -88,4 +88,4 @@ def test_the_bounds_spare_unrelated_pairs_the_exact_cosine():
     vectors = np.random.default_rng(0).normal(size=(600, 64))
     rotated = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ random_rotation(64, 1)
     codes, factors = encode(rotated[:300])
-    assert not (estimate_cosines(codes, factors, rotated[300:]) >= lowest_estimates(factors, 64, 0.98, 8)[:, None]).any()
+    assert (estimate_cosines(codes, factors, rotated[300:]).T < lowest_estimates(factors, 64, 0.98, 8)).all()

@@ -60,7 +60,8 @@ def test_odd_rows_and_odd_labels(spark):
     # The last two texts are corrupted on purpose.
     junk = [row(201, prose(1, 90).replace(" ", "### ")), row(202, "ba " * 90)]
     rows = [*ODD_ROWS, *[row(n, prose(1000 + n, 120)) for n in range(80)], *junk]
-    known = [(n, 1, None) for n in range(80)] * 2 + [(201, 1, 0), (201, 0, 0), (202, None, 0), (None, 1, 0), (777, 1, 0)]
+    known = [(n, 1, None) for n in range(80)] * 2
+    known += [(201, 1, 0), (201, 0, 0), (202, None, 0), (None, 1, 0), (777, 1, 0)]
     docs, known = documents(spark, rows), labels(spark, known)
     verdicts = classify_by_perplexity(docs, known).collect()
     assert_same_rows([verdict[:2] for verdict in verdicts], [(row[0], row[2]) for row in rows])

@@ -24,7 +24,8 @@ def test_the_sample_documents(spark, tiny_dir):
 def test_counts_of_odd_and_repetitive_texts_without_labels(spark):
     draw = random.Random(0)
     repetitive = ["".join(draw.choices(["a ", "b ", "a\n", "\r\n", "| "], [9, 9, 2, 1, 1], k=n)) for n in range(150)]
-    rows = ODD_ROWS + [row(n, text) for n, text in enumerate([*repetitive, "a " * 8, "a " * 8, "a " * 9, "x\n \nx\n \nx "])]
+    repetitive += ["a " * 8, "a " * 8, "a " * 9, "x\n \nx\n \nx "]
+    rows = ODD_ROWS + [row(n, text) for n, text in enumerate(repetitive)]
     expected = []
     for doc_id, text, *_ in rows:
         counts = text_counts(text)
