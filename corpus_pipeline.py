@@ -4,6 +4,8 @@ A stage takes ``(spark, docs, folder)``. All but the last return the columns of
 empty texts and repeated rows are treated as each operator describes, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quadra.functions.names import column
@@ -12,7 +14,8 @@ from quadra.llm.mixing import cyclic_weights, fit_mixture
 from quadra.llm.perplexity_filter import drop_strange_documents
 from quadra.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, SOURCE_WEIGHTS, packing_plan, with_pseudonyms
 from quadra.llm.simhash import drop_near_copies
-from quadra.sources.tables import load_table, pin_table
+from quadra.runtime import session_builder
+from quadra.sources.tables import load_table, pin_table, require_replaceable, write_table
 
 
 def filter_by_perplexity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,3 +58,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = pin_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="table of the placed pieces")
+    args = parser.parse_args()
+    spark = session_builder("quadra corpus pipeline").getOrCreate()
+    require_replaceable(spark, args.output)
+    write_table(run(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
