@@ -24,9 +24,8 @@ MIN_ROWS_PER_TASK = 8000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_TASKS = 10_000
 
-# The trees of the first attempt, and how many times more each further one grows.
-FIRST_ATTEMPT = 45
-ATTEMPT_GROWTH = 3
+# The trees of the short fit that shows whether a full one is needed.
+FIRST_ATTEMPT = 25
 
 
 @dataclass(frozen=True)
@@ -85,8 +84,8 @@ def fit_boosted_trees(split: TemporalSplit, scaler: Scaler, settings: Boosting =
 def fit_until_no_gain(rows: DataFrame, settings: Boosting) -> GBTRegressionModel:
     """Fit on ``dealt_rows``, of which those marked ``is_held_out`` only decide how many trees to keep.
 
-    MLlib has no patience and cannot continue a fit. So while the held-out loss is still falling at the last tree,
-    the fit is repeated with more trees, of which the first come out as before.
+    MLlib has no patience and cannot continue a fit. So if the held-out loss is still falling after a short fit,
+    all trees are grown, and the best round is read from their curve.
     """
     fitted, held_out = rows.where("NOT is_held_out"), rows.where("is_held_out")
     n_trees = min(FIRST_ATTEMPT, settings.max_trees)
@@ -95,7 +94,7 @@ def fit_until_no_gain(rows: DataFrame, settings: Boosting) -> GBTRegressionModel
         best = settings.best_round([] if held_out.isEmpty() else model.evaluateEachIteration(held_out, "squared"))
         if best + settings.patience <= n_trees or n_trees == settings.max_trees:
             return _first_trees(rows.sparkSession, model, best)
-        n_trees = min(ATTEMPT_GROWTH * n_trees, settings.max_trees)
+        n_trees = settings.max_trees
 
 
 def dealt_rows(rows: DataFrame, n_rows: int, scaler: Scaler, seed: int, keep: Sequence[str] = ()) -> DataFrame:

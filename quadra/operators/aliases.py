@@ -29,7 +29,8 @@ def neighbourhood_aliases(listings: DataFrame) -> DataFrame:
         F.count("*").alias("n_spellings"),
         F.sum("n_listings").alias("n_group_listings"),
     )
-    mapped = lookup(names, materialize(groups), ["name_key"]).withColumn("name_key", F.when(is_named, F.col("name_key")))
+    mapped = lookup(names, materialize(groups), ["name_key"])
+    mapped = mapped.withColumn("name_key", F.when(is_named, F.col("name_key")))
     return mapped.select("id", "bairro", "n_listings", *groups.columns)
 
 
@@ -39,6 +40,7 @@ def name_key(name: Column) -> Column:
     @F.arrow_udf("string")
     def unaccented(names: pa.Array) -> pa.Array:
         decomposed = (unicodedata.normalize("NFKD", text or "") for text in names.to_pylist())
-        return pa.array(["".join(c for c in text if unicodedata.category(c) != "Mn") for text in decomposed], pa.string())
+        bare = ["".join(char for char in text if unicodedata.category(char) != "Mn") for text in decomposed]
+        return pa.array(bare, pa.string())
 
     return F.trim(F.regexp_replace(F.lower(unaccented(name)), f"[{WHITE_SPACE}]+", " "))

@@ -173,7 +173,8 @@ WITH times AS (
     FROM times
 )
 SELECT anuncio_id, coletado_em,
-       CASE epoch_us(coletado_em) > (SELECT boundary FROM cut) WHEN true THEN 'test' WHEN false THEN 'train' END AS side,
+       CASE epoch_us(coletado_em) > (SELECT boundary FROM cut)
+           WHEN true THEN 'test' WHEN false THEN 'train' END AS side,
        (SELECT make_timestamp((boundary + 500000) // 1000000 * 1000000) FROM cut) AS cutoff
 FROM listings
 """

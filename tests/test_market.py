@@ -26,7 +26,8 @@ def test_attribute_premiums(spark, tables):
     rows = rows[(rows.area_m2 > 0) & (rows.preco_m2 > 0)]
     rooms = rows[list(ROOM_MEASURES)]
     unknown = rooms.isna().astype(float).add_suffix("_unknown")
-    terms = pd.concat([np.log(rows.area_m2).rename("log_area"), rooms.fillna(0), unknown, np.log(rows.preco_m2)], axis=1)
+    log_area = np.log(rows.area_m2).rename("log_area")
+    terms = pd.concat([log_area, rooms.fillna(0), unknown, np.log(rows.preco_m2)], axis=1)
     cells = terms.groupby([rows.date, rows.id])
     centred = (terms - cells.transform("mean")).to_numpy()
     x, z = centred[:, :-1], centred[:, -1]

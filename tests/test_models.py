@@ -32,7 +32,8 @@ def smooth(spark):
     """Made-up prices that follow four features so gently that each further tree gains only a little."""
     features = {name: F.rand(seed) for seed, name in enumerate("abcd")}
     rows = spark.range(2000, numPartitions=1).withColumns({"date": F.expr("date'2020-01-01' + int(id)"), **features})
-    return temporal_split(rows.withColumn("preco_m2", F.expr("exp(8 + (a + b + c + d + rand(9)) / 40)")), list(features))
+    price = F.expr("exp(8 + (a + b + c + d + rand(9)) / 40)")
+    return temporal_split(rows.withColumn("preco_m2", price), list(features))
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=200)

@@ -106,4 +106,5 @@ def test_a_load_of_one_row_reads_nothing_stored_and_writes_one_row(spark, sample
 
     for path, content in contents.items():
         path.write_bytes(content)
-    assert_same_rows(stored.table.read(), stored.table.combine(stored.table.read_uncombined()).select(stored.table.columns))
+    table = stored.table
+    assert_same_rows(table.read(), table.combine(table.read_uncombined()).select(table.columns))

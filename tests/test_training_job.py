@@ -155,8 +155,12 @@ def test_a_part_with_another_header_is_refused(spark, tmp_path):
 
 
 def test_a_panel_with_quoted_names_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    def counting_tasks(df, name):
+        tasks.append(df.rdd.getNumPartitions())
+        return pin_table(df, name)
+
     tasks = []
-    monkeypatch.setattr(inputs, "pin_table", lambda df, name: tasks.append(df.rdd.getNumPartitions()) or pin_table(df, name))
+    monkeypatch.setattr(inputs, "pin_table", counting_tasks)
     (tmp_path / "a.csv").write_text(",date,bairro,preco_m2\n" + '0,2024-01-01,"Vila ""A"", Sul",5\n' * 500)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         panel, _ = read_panel_csv(spark, str(tmp_path))
