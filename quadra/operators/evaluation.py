@@ -45,12 +45,14 @@ def blend(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFrame:
     actual, trees, linear = _values()
     counted = scores.where(is_counted())
     weight = blend_weight(mape(actual, trees), mape(actual, linear), mix_weight)
-    return with_blend(counted, materialize(counted.groupBy("run_id").agg(weight.alias("w_hgb"))))
+    runs = counted.groupBy("run_id").agg(weight.alias("w_hgb"), F.count("*").alias("n_test"))
+    return with_blend(counted, materialize(runs))
 
 
 def with_blend(scores: DataFrame, weights: DataFrame) -> DataFrame:
-    """Append ``y_pred_ens``, by the ``w_hgb`` that ``weights`` gives each run."""
-    return _with_weight(scores, weights).withColumn("y_pred_ens", weighted(F.col("w_hgb"))).drop("w_hgb")
+    """Append ``y_pred_ens``, by the ``w_hgb`` that ``weights`` gives each run of ``n_test`` scores."""
+    sizes = weights.select("run_id", F.col("n_test").alias("count"))
+    return _with_weight(scores, weights, sizes).withColumn("y_pred_ens", weighted(F.col("w_hgb"))).drop("w_hgb")
 
 
 def prediction_table(blended: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def compare_predictions(df: DataFrame, actual: str, predictions: Mapping[str, Co
 
 
 def summarize_runs(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> DataFrame:
-    """One row per run: the blend weights, the ``saved`` model and all three ``candidates``, best first.
+    """One row per run: its size, the blend weights, the ``saved`` model and all three ``candidates``, best first.
 
     The saved model is the better single one. Ties go to the trees, then to the linear model.
     """
@@ -84,7 +86,7 @@ def report_statistics(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> tupl
     counted = scores.where(is_counted()).withColumn("mes", F.trunc("date", "month"))
     levels = counted.groupingSets([["run_id"], ["run_id", "id"], ["run_id", "mes"]], "run_id", "id", "mes")
     level = F.when(F.grouping("id") == 0, "id").when(F.grouping("mes") == 0, "mes").otherwise("run").alias("level")
-    totals = materialize(levels.agg(level, F.count("*").alias("n_test"), *_metrics_per_model(mix_weight)))
+    totals = materialize(levels.agg(level, *_metrics_per_model(mix_weight)))
     runs = materialize(_summaries(totals.where("level = 'run'"), mix_weight))
 
     errors = {
@@ -98,7 +100,8 @@ def report_statistics(scores: DataFrame, mix_weight: float = MIX_WEIGHT) -> tupl
 def _metrics_per_model(mix_weight: float) -> list[Column]:
     actual, trees, linear = _values()
     predictions = {"trees": trees, "linear": linear, "mix": weighted(mix_weight)}
-    return [F.struct(*all_metrics(actual, value)).alias(name) for name, value in predictions.items()]
+    metrics = [F.struct(*all_metrics(actual, value)).alias(name) for name, value in predictions.items()]
+    return [F.count("*").alias("n_test"), *metrics]
 
 
 def _summaries(runs: DataFrame, mix_weight: float) -> DataFrame:
@@ -116,6 +119,7 @@ def _summaries(runs: DataFrame, mix_weight: float) -> DataFrame:
     weight = blend_weight(trees_error, linear_error, mix_weight)
     return runs.select(
         "run_id",
+        "n_test",
         weight.alias("w_hgb"),
         (1 - weight).alias("w_enet"),
         F.when(linear_wins, singles[1]).otherwise(singles[0]).alias("saved"),
@@ -190,8 +194,8 @@ def blend_errors() -> Column:
     return F.when(F.col("w_hgb") == 1, F.col("trees")).otherwise(F.col("mix"))
 
 
-def _with_weight(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    return lookup(rows, weights.select("run_id", "w_hgb"), ["run_id"])
+def _with_weight(rows: DataFrame, weights: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    return lookup(rows, weights.select("run_id", "w_hgb"), ["run_id"], sizes=sizes)
 
 
 def _ranked_series(series: DataFrame) -> DataFrame:
