@@ -3,6 +3,9 @@
 The rest of Quadra does not depend on this package.
 """
 
+from quadra import schema
 from quadra.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
+# The settings that tasks receive refer to this module's error class.
+ship_with_tasks(schema.__name__)
