@@ -1,5 +1,6 @@
 """The formats of personal data: how each looks, when a value is valid, and how it becomes another valid value."""
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -7,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadra.llm.feistel import ALPHABETS, Feistel, let
+from quadra.llm.feistel import Feistel, let
 
 # Dates are permuted within the years 1900 to 2099, whose number of days is the product of these radices.
 FIRST_DAY = date(1900, 1, 1)
@@ -23,7 +24,8 @@ OCTET_FLOORS = (0, 10, 100)
 OCTET_RADICES = (10, 90, 156)
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
-LETTER_OR_DIGIT = "".join(ALPHABETS) + "".join(ALPHABETS[1:]).upper()
+# Beyond ASCII, Java tests the members of a class one by one, so accented Latin, Greek and Cyrillic are one range.
+LETTER_OR_DIGIT = f"{string.ascii_letters}{string.digits}À-џ"
 MAILBOX_CHARACTER = f"[{LETTER_OR_DIGIT}._%+-]"
 DOMAIN = rf"(?:[{LETTER_OR_DIGIT}-]{{1,63}}\.){{1,16}}[A-Za-z]{{2,24}}"
 
@@ -43,14 +45,11 @@ def _email(value: Column, cipher: Feistel) -> Column:
     return F.concat(name, F.substring_index(value, ".", -1))
 
 
-def _phone(prefix: str) -> Callable[[Column, Feistel], Column]:
-    """What matches ``prefix`` stays, so a number keeps its part of the world."""
-
-    def rewrite(value: Column, cipher: Feistel) -> Column:
-        number = cipher.scramble(F.regexp_replace(value, prefix, ""), F.lit("phone"))
-        return F.concat(F.regexp_extract(value, prefix, 0), number)
-
-    return rewrite
+def _phone(value: Column, cipher: Feistel) -> Column:
+    """The start of the country code stays, so a number keeps its part of the world."""
+    region = r"^\+(?:1|\d\d?)"
+    number = cipher.scramble(F.regexp_replace(value, region, ""), F.lit("phone"))
+    return F.concat(F.regexp_extract(value, region, 0), number)
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
@@ -104,17 +103,18 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.array_join(F.zip_with(permuted, floors, lambda digit, floor: (digit + floor).cast("string")), ".")
 
 
-def _date(layout: str) -> Callable[[Column, Feistel], Column]:
-    """The same day gets the same pseudonym in every layout."""
+def _dates(layouts: dict[str, str]) -> Format:
+    """Dates in the Spark layouts that the patterns stand for. A day gets the same pseudonym in each."""
     high, low = DAY_RADICES
 
     def rewrite(value: Column, cipher: Feistel) -> Column:
-        day = F.datediff(F.try_to_date(value, layout), F.lit(FIRST_DAY))
+        layout = F.coalesce(*[F.when(value.rlike(pattern), layout) for pattern, layout in layouts.items()])
+        day = F.datediff(F.call_function("try_to_date", value, layout), F.lit(FIRST_DAY))
         permuted = cipher.permute(F.array(F.floor(day / low), day % low), F.lit([high, low]), F.lit("date"))
-        new_day = let(permuted, lambda digits: (digits[0] * low + digits[1]).cast("int"))
-        return F.when(day.between(0, high * low - 1), F.date_format(F.date_add(F.lit(FIRST_DAY), new_day), layout))
+        new_day = F.date_add(F.lit(FIRST_DAY), let(permuted, lambda digits: (digits[0] * low + digits[1]).cast("int")))
+        return F.when(day.between(0, high * low - 1), F.call_function("date_format", new_day, layout))
 
-    return rewrite
+    return Format("date", "|".join(layouts), rewrite)
 
 
 EMAIL = Format("email", f"(?<!{MAILBOX_CHARACTER}){MAILBOX_CHARACTER}++@{DOMAIN}", _email)
@@ -122,16 +122,20 @@ EMAIL = Format("email", f"(?<!{MAILBOX_CHARACTER}){MAILBOX_CHARACTER}++@{DOMAIN}
 
 def number_formats(day_first: bool) -> list[Format]:
     """The formats of numbers and dates, in the order in which they are tried. ``day_first`` concerns ``01/02/2020``."""
+    north_american = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+    international = r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"
+    layouts = {
+        r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+        r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+        r"\d\d/\d\d/\d{4}": "dd/MM/yyyy" if day_first else "MM/dd/yyyy",
+        rf"[1-9]\d? {MONTH} \d{{4}}": "d MMMM yyyy",
+        rf"{MONTH} [1-9]\d?, \d{{4}}": "MMMM d, yyyy",
+    }
     return [
         Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-        Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _phone(r"^\+1")),
-        Format("phone", r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone(r"^\+\d\d?")),
+        Format("phone", f"{north_american}|{international}", _phone),
         Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
         Format("ip_address", rf"{OCTET}(?:\.{OCTET}){{3}}", _ip_address),
         Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d[A-Z\d]{3}){1,6}(?: \d{1,3})?)", _iban),
-        Format("date", r"\d{4}-\d\d-\d\d", _date("yyyy-MM-dd")),
-        Format("date", r"\d\d\.\d\d\.\d{4}", _date("dd.MM.yyyy")),
-        Format("date", r"\d\d/\d\d/\d{4}", _date("dd/MM/yyyy" if day_first else "MM/dd/yyyy")),
-        Format("date", rf"[1-9]\d? {MONTH} \d{{4}}", _date("d MMMM yyyy")),
-        Format("date", rf"{MONTH} [1-9]\d?, \d{{4}}", _date("MMMM d, yyyy")),
+        _dates(layouts),
     ]
