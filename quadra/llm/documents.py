@@ -45,10 +45,12 @@ def select_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """
     key, number = unused_name(docs, "_key"), unused_name(docs, "_number")
     content = F.xxhash64(*[column(name).cast("string") for name in docs.columns if name != "text"])
-    numbered = docs.withColumn(key, document_key()).withColumn(
+    # As text, both keys have the very same type, so the join reuses the window's shuffle.
+    wanted = keys.select(keys[0].cast("string").alias(key))
+    numbered = docs.withColumn(key, document_key().cast("string")).withColumn(
         number, F.row_number().over(Window.partitionBy(key).orderBy(content))
     )
-    return numbered.where(F.col(number) == 1).join(keys.toDF(key), key, "left_semi").drop(key, number)
+    return numbered.where(F.col(number) == 1).join(wanted, key, "left_semi").drop(key, number)
 
 
 def with_label(rows: DataFrame, labels: DataFrame, is_good: Column) -> DataFrame:
