@@ -6,6 +6,7 @@ twice. Now and then a load also takes in the folders of about its own size, so t
 Nothing that an earlier load wrote is changed or removed.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
@@ -60,10 +61,10 @@ class _LoadedTable:
         if self.has_load(label):
             return
         number, folders = self.n_loads(), self._folders()
-        own, absorbed = f"load-{number:08d}", self._due_for_merge(folders)
+        own, absorbed = f"load-{number:08d}-{uuid.uuid4().hex[:8]}", self._due_for_merge(folders)
         rows = rows.select(self.columns)
         rows = combine(self._read(absorbed).unionByName(rows) if absorbed else rows)
-        rows.select(self.columns).write.mode("overwrite").parquet(f"{self.path}/{own}")
+        rows.select(self.columns).write.parquet(f"{self.path}/{own}")
 
         kept = {folder: size for folder, size in folders.items() if folder not in absorbed}
         receipt = {"label": label, "folders": {**kept, own: size_of(self.spark, f"{self.path}/{own}")}}

@@ -1,6 +1,7 @@
 """Scoring panel updates as they arrive, with their lags taken from the stored panel."""
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,10 +29,11 @@ class BucketedPanel:
         if not exists(spark, marker):
             count = min(max(math.ceil(panel.count() / max_group_rows(spark)), 1), MAX_BUCKETS)
             rows = panel.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
-            rows.write.mode("overwrite").parquet(path, partitionBy="bucket")
-            write_json(spark, marker, count)
-        self._count = read_json(spark, marker)
-        self._rows = spark.read.schema(panel.withColumn("bucket", F.lit(0)).schema).parquet(path)
+            folder = f"copy-{uuid.uuid4().hex[:8]}"
+            rows.write.parquet(f"{path}/{folder}", partitionBy="bucket")
+            write_json(spark, marker, [folder, count])
+        folder, self._count = read_json(spark, marker)
+        self._rows = spark.read.schema(panel.withColumn("bucket", F.lit(0)).schema).parquet(f"{path}/{folder}")
 
     def series(self, ids: DataFrame) -> DataFrame:
         """The rows of the series in ``ids``, which has each ``id`` once."""

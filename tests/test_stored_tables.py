@@ -36,13 +36,14 @@ def test_small_loads_are_merged_now_and_then_and_a_large_one_is_left_alone(spark
     for number in range(FOLDERS_PER_MERGE + 2):
         table.append(spark.range(1, numPartitions=1), f"small {number}")
     assert table.read().count() == 100_000 + FOLDERS_PER_MERGE + 2
-    assert table.superseded_folders() == [f"{tmp_path}/load-{n + 1:08d}" for n in range(FOLDERS_PER_MERGE)]
+    superseded = [folder.rpartition("-")[0] for folder in table.superseded_folders()]
+    assert superseded == [f"{tmp_path}/load-{n + 1:08d}" for n in range(FOLDERS_PER_MERGE)]
     reopened = AppendTable(spark, str(tmp_path), "id bigint")
     assert reopened.n_loads() == FOLDERS_PER_MERGE + 3 and reopened.has_load("small 0")
 
 
 def test_files_of_an_unfinished_load_are_not_read(spark, tmp_path):
-    spark.createDataFrame([(0, "lost")], SCHEMA).write.parquet(f"{tmp_path}/load-00000000")
+    spark.createDataFrame([(0, "lost")], SCHEMA).write.parquet(f"{tmp_path}/load-00000000-stopped")
     write_json(spark, f"{tmp_path}/_labels/a.json", 0)
     table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
     assert table.read().isEmpty() and not table.has_load("a")
@@ -88,7 +89,7 @@ def test_one_update_rewrites_only_three_feature_rows(spark, awkward_dir, tmp_pat
     stored.initialize(load_table(spark, awkward_dir, "price_panel"))
     stored.apply(spark.createDataFrame([(1, date(2021, 3, 15), 1, *[1.0] * 5)], UPDATE_SCHEMA), "one")
     assert stored.read().where("refreshed").count() == 3
-    assert spark.read.parquet(f"{tmp_path}/load-00000001").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/load-00000001-*").count() == 3
 
 
 @pytest.mark.parametrize("kind", [StoredPanel, StoredLatestFeatures, StoredListingPanel])
@@ -102,7 +103,7 @@ def test_a_load_of_one_row_reads_nothing_stored_and_writes_one_row(spark, sample
         # Corrupted on purpose, so that any read would fail.
         path.write_bytes(b"unreadable")
     load(load_table(spark, sample_dir, "listings" if is_listings else "panel_updates").limit(1), "one")
-    assert spark.read.parquet(f"{tmp_path}/load-00000001").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/load-00000001-*").count() == 1
 
     for path, content in contents.items():
         path.write_bytes(content)
