@@ -1,9 +1,13 @@
-"""A sharded trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""A sharded trigram model with interpolated modified Kneser-Ney smoothing, over all words of the trusted text.
+
+Common words are predicted from the two words before. A rare word is predicted in two steps, as in a class-based
+model (Brown et al., 1992): its shape from the context, and then the word itself from its own count.
 
 Trigram counts lie in a square grid of shards, by middle word and by first word, so a context is never divided and
-even the commonest word spreads over a whole row. The bigram counts of a row serve all its shards. Only what the
-vocabulary bounds is broadcast. To score, each task sends its documents' trigrams to their shards, where they are
-joined to the counts, and the sums come back by document. No text is shuffled.
+even the commonest word spreads over a whole row. The bigram counts of a row serve all its shards, and the rare words
+are dealt over the grid by hash. Only the common words are broadcast. To score, each task sends its documents'
+trigrams and rare words to their shards, where they are joined to the counts, and the sums come back by document.
+No text is shuffled.
 """
 
 import math
@@ -19,7 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadra.llm.batches import offsets_of, text_slices, words_of
-from quadra.llm.ngrams import FIRST_WORD, START, WORD_BITS, WORD_MASK, bigram_of, pack, shard_of, trigrams_of, unpack
+from quadra.llm.ngrams import (
+    FIRST_SPELLING,
+    FIRST_WORD,
+    N_SHAPES,
+    START,
+    WORD_MASK,
+    bigram_of,
+    pack,
+    shard_of,
+    spellings_of,
+    trigrams_of,
+    unpack,
+    word_ids,
+)
+from quadra.llm.smoothing import Order, RareWords, estimate_discounts, shape_tallies, spectrum_of
 from quadra.runtime import shuffle_partitions
 from quadra.schema import InputError
 from quadra.sources.tables import pin_table
@@ -29,51 +47,31 @@ SMALLEST_SIDE = 4
 UNMERGED_GRAMS = 2_000_000
 
 # The order in which a shard's rows reach the task that scores them.
-BIGRAM_COUNTS, TRIGRAM_COUNTS, POSTINGS = range(3)
-
-# The usual discounts for counts of 1, 2 and 3 or more where too little text is known to estimate them.
-DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-
-
-def estimate_discounts(spectrum: Sequence[int]) -> np.ndarray:
-    """The discounts for counts of 0, 1, 2 and 3 or more, from the numbers of n-grams seen 1, 2, 3 and 4 times."""
-    if min(spectrum) > 0:
-        ratio = spectrum[0] / (spectrum[0] + 2 * spectrum[1])
-        found = [count - (count + 1) * ratio * spectrum[count] / spectrum[count - 1] for count in (1, 2, 3)]
-        if min(found) > 0:
-            return np.array([0.0, *found])
-    return np.array([0.0, *DEFAULT_DISCOUNTS])
+BIGRAM_COUNTS, TRIGRAM_COUNTS, SPELLING_COUNTS, POSTINGS = range(4)
 
 
-class Order:
-    """The sorted n-grams of one length with their counts. It holds all n-grams of the contexts it knows."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        self.grams = grams
-        self.contexts, context_of = np.unique(grams >> WORD_BITS, return_inverse=True)
-        taken = discounts[np.minimum(counts, 3)]
-        totals = np.bincount(context_of, counts)
-        self.shares = (counts - taken) / totals[context_of]
-        self.leftovers = np.bincount(context_of, taken) / totals
+@dataclass(frozen=True)
+class SharedEstimates:
+    """What every shard needs to know of the whole text. Its size does not depend on that of the text."""
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of each last word in its context, given its probability in the shorter context."""
-        leftovers = _find(self.contexts, self.leftovers, grams >> WORD_BITS, 1.0)
-        return _find(self.grams, self.shares, grams, 0.0) + leftovers * lower
+    unigram_probabilities: np.ndarray
+    bigram_discounts: np.ndarray
+    trigram_discounts: np.ndarray
+    spelling_discounts: np.ndarray
+    shape_tallies: np.ndarray
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``trigrams`` has a row of packed counts per shard, and ``bigrams`` one per row of the grid."""
+    """``trigrams`` and ``spellings`` have a row of packed counts per shard, and ``bigrams`` one per row of the grid."""
 
     vocabulary: Broadcast
     side: int
     shard_words: np.ndarray
-    unigram_probabilities: np.ndarray
     bigrams: DataFrame
-    bigram_discounts: np.ndarray
     trigrams: DataFrame
-    trigram_discounts: np.ndarray
+    spellings: DataFrame
+    shared: SharedEstimates
 
     def log_perplexities(self, texts: DataFrame) -> DataFrame:
         """For each ``key`` of ``texts`` (key bigint, text), the mean surprisal in nats as ``log_perplexity``.
@@ -92,17 +90,17 @@ class TrigramModel:
         counts = (
             self.bigrams.select(F.explode(row).alias("shard"), "grams", F.lit(BIGRAM_COUNTS).alias("kind"))
             .unionByName(self.trigrams.select("shard", "grams", F.lit(TRIGRAM_COUNTS).alias("kind")))
+            .unionByName(self.spellings.select("shard", "grams", F.lit(SPELLING_COUNTS).alias("kind")))
             .withColumn("task", F.explode(F.sequence(first, end - 1)))
         )
         joined = postings.unionByName(counts, allowMissingColumns=True)
         joined = joined.repartitionById(bounds[-1], "task").sortWithinPartitions("kind")
-        score = partial(_score_shard, self.unigram_probabilities, self.bigram_discounts, self.trigram_discounts)
-        sums = joined.mapInArrow(score, "key bigint, millinats bigint, n bigint")
+        sums = joined.mapInArrow(partial(_score_shard, self.shared), "key bigint, millinats bigint, n bigint")
         return sums.groupBy("key").agg((F.sum("millinats") / F.sum("n") / 1000).alias("log_perplexity"))
 
 
 def fit_trigram_model(trusted: DataFrame, n_words: int = 8192, words_per_shard: int = 4_000_000) -> TrigramModel:
-    """Count all of ``trusted.text``, with its ``n_words`` commonest words as the vocabulary.
+    """Count all of ``trusted.text``. Its ``n_words`` commonest words are the vocabulary, and all others are rare.
 
     The grid grows with the text, so that a shard counts about ``words_per_shard`` words. Ties for a place in the
     vocabulary go to the word that sorts first. Without any text the model is uniform.
@@ -120,16 +118,17 @@ def fit_trigram_model(trusted: DataFrame, n_words: int = 8192, words_per_shard:
     trigrams = _sum_counts(texts.mapInArrow(partial(_trigram_counts, vocabulary, side), COUNT_SCHEMA), "trigrams")
     bigrams = _sum_counts(trigrams.mapInArrow(partial(_bigram_continuations, side), COUNT_SCHEMA), "bigrams")
     unigrams = bigrams.mapInArrow(_word_continuations, "word bigint, n bigint").groupBy("word").sum("n")
-    return TrigramModel(
-        vocabulary=vocabulary,
-        side=side,
-        shard_words=_dense(trigrams.select("shard", "total"), side**2),
+    spellings = _sum_counts(words.mapInArrow(partial(_spelling_counts, vocabulary, side), COUNT_SCHEMA), "spellings")
+    tallies = spellings.mapInArrow(_tally_cells, "cell bigint, n bigint").groupBy("cell").sum("n")
+    shared = SharedEstimates(
         unigram_probabilities=_unigram_probabilities(_dense(unigrams, FIRST_WORD + len(commonest))),
-        bigrams=bigrams,
         bigram_discounts=_discounts(bigrams),
-        trigrams=trigrams,
         trigram_discounts=_discounts(trigrams),
+        spelling_discounts=_discounts(spellings),
+        shape_tallies=_dense(tallies, 4 * N_SHAPES).reshape(N_SHAPES, 4),
     )
+    shard_words = _dense(trigrams.select("shard", "total"), side**2)
+    return TrigramModel(vocabulary, side, shard_words, bigrams, trigrams, spellings, shared)
 
 
 def _dense(counts: DataFrame, size: int) -> np.ndarray:
@@ -140,15 +139,6 @@ def _dense(counts: DataFrame, size: int) -> np.ndarray:
     return values
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
-
-
-def _spectrum(counts: np.ndarray) -> list[int]:
-    return np.bincount(np.minimum(counts, 5), minlength=5)[1:5].tolist()
-
-
 def _discounts(shards: DataFrame) -> np.ndarray:
     totals = shards.agg(*[F.sum(F.col("spectrum")[index]) for index in range(4)]).collect()[0]
     return estimate_discounts([total or 0 for total in totals])
@@ -159,7 +149,7 @@ def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
     uniform = (ids != START) / (len(ids) - 1)
     if not counts.any():
         return uniform
-    return Order(ids, counts, estimate_discounts(_spectrum(counts))).interpolate(ids, uniform)
+    return Order(ids, counts, estimate_discounts(spectrum_of(counts))).interpolate(ids, uniform)
 
 
 def _sum_counts(counts: DataFrame, name: str) -> DataFrame:
@@ -177,7 +167,8 @@ def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
             if unmerged > UNMERGED_GRAMS:
                 parts, unmerged = [_merged(parts)], 0
     grams, counts = _merged(parts)
-    yield _shard_rows([key[0].as_py()], grams=[pack(grams, counts)], spectrum=[_spectrum(counts)], total=[counts.sum()])
+    shard = key[0].as_py()
+    yield _shard_rows([shard], grams=[pack(grams, counts)], spectrum=[spectrum_of(counts)], total=[counts.sum()])
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +182,7 @@ def _shard_rows(shards: Sequence[int], **columns: list) -> pa.RecordBatch:
 
 
 def _by_shard(grams: np.ndarray, side: int) -> dict[int, np.ndarray]:
-    """The places of each shard's trigrams, in their given order."""
+    """The places of each shard's trigrams or spellings, in their given order."""
     shards = shard_of(grams, side).astype(np.min_scalar_type(side**2))
     order = np.argsort(shards, kind="stable")
     present, starts = np.unique(shards[order], return_index=True)
@@ -204,11 +195,31 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": counted.field("values").cast(pa.string()), "n": counted.field("counts")})
 
 
+def _count_rows(grams: np.ndarray, counts: np.ndarray, side: int) -> pa.RecordBatch:
+    shards = _by_shard(grams, side)
+    return _shard_rows(list(shards), grams=[pack(grams[places], counts[places]) for places in shards.values()])
+
+
 def _trigram_counts(vocabulary: Broadcast, side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_slices(batches):
-        grams, counts = np.unique(trigrams_of(texts, vocabulary.value)[0], return_counts=True)
-        shards = _by_shard(grams, side)
-        yield _shard_rows(list(shards), grams=[pack(grams[places], counts[places]) for places in shards.values()])
+        words, owners = words_of(texts)
+        grams, _ = trigrams_of(word_ids(words, owners, vocabulary.value), owners, len(texts))
+        yield _count_rows(*np.unique(grams, return_counts=True), side)
+
+
+def _spelling_counts(vocabulary: Broadcast, side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch["word"].cast(pa.large_string())
+        spellings, places = spellings_of(words, word_ids(words, np.arange(len(words)), vocabulary.value))
+        if len(places):
+            yield _count_rows(*_merged([(spellings, batch["n"].to_numpy()[places])]), side)
+
+
+def _tally_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["grams"]:
+            tallies = shape_tallies(*unpack(packed.as_py())).ravel()
+            yield pa.record_batch({"cell": np.arange(len(tallies)), "n": tallies})
 
 
 def _bigram_continuations(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,38 +239,44 @@ def _word_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _postings(vocabulary: Broadcast, side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts and shard: the keys of the texts, and their trigrams, each with its place among the keys."""
+    """Per slice and shard: the texts' keys, and their trigrams and spellings, each with its place among the keys."""
     for batch, texts in text_slices(batches):
-        grams, owners = trigrams_of(texts, vocabulary.value)
+        words, word_owners = words_of(texts)
+        ids = word_ids(words, word_owners, vocabulary.value)
+        trigrams, trigram_owners = trigrams_of(ids, word_owners, len(texts))
+        spellings, rare = spellings_of(words, ids)
+        grams, owners = np.append(trigrams, spellings), np.append(trigram_owners, word_owners[rare])
         keys = batch["key"].to_numpy()
         shards, packed, shard_keys = _by_shard(grams, side), [], []
         for places in shards.values():
-            is_new = np.diff(owners[places], prepend=-1) > 0
-            order = np.argsort(grams[places], kind="stable")
-            packed.append(pack(grams[places][order], (np.cumsum(is_new) - 1)[order]))
-            shard_keys.append(keys[owners[places][is_new]].astype("<i8").tobytes())
+            places = places[np.argsort(grams[places], kind="stable")]
+            is_present = np.bincount(owners[places], minlength=len(keys)) > 0
+            packed.append(pack(grams[places], (np.cumsum(is_present) - 1)[owners[places]]))
+            shard_keys.append(keys[is_present].astype("<i8").tobytes())
         yield _shard_rows(list(shards), grams=packed, keys=shard_keys)
 
 
-def _score_shard(
-    unigrams: np.ndarray, bigram_discounts: np.ndarray, trigram_discounts: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _score_shard(shared: SharedEstimates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard's counts, which come first, and stream its postings past them."""
-    bigrams = trigrams = None
+    readers = {
+        BIGRAM_COUNTS: partial(Order, discounts=shared.bigram_discounts),
+        TRIGRAM_COUNTS: partial(Order, discounts=shared.trigram_discounts),
+        SPELLING_COUNTS: partial(RareWords, discounts=shared.spelling_discounts, tallies=shared.shape_tallies),
+    }
+    known = {kind: read(*np.empty((2, 0), np.int64)) for kind, read in readers.items()}
     for batch in batches:
         for kind, packed, keys in zip(batch["kind"].to_pylist(), batch["grams"], batch["keys"]):
             grams, values = unpack(packed.as_py())
-            if kind == BIGRAM_COUNTS:
-                bigrams = Order(grams, values, bigram_discounts)
-            elif kind == TRIGRAM_COUNTS:
-                trigrams = Order(grams, values, trigram_discounts)
-            else:
-                probabilities = unigrams[grams & WORD_MASK]
-                if bigrams:
-                    probabilities = bigrams.interpolate(bigram_of(grams), probabilities)
-                if trigrams:
-                    probabilities = trigrams.interpolate(grams, probabilities)
-                # Whole numbers add up to the same total in any order.
-                millinats = np.rint(np.bincount(values, -1000 * np.log(probabilities))).astype(np.int64)
-                owners = np.frombuffer(keys.as_py(), "<i8")
-                yield pa.record_batch({"key": owners, "millinats": millinats, "n": np.bincount(values)})
+            if kind != POSTINGS:
+                known[kind] = readers[kind](grams, values)
+                continue
+            trigrams, spellings = np.split(grams, [np.searchsorted(grams, FIRST_SPELLING)])
+            in_context = shared.unigram_probabilities[trigrams & WORD_MASK]
+            in_context = known[BIGRAM_COUNTS].interpolate(bigram_of(trigrams), in_context)
+            in_context = known[TRIGRAM_COUNTS].interpolate(trigrams, in_context)
+            probabilities = np.append(in_context, known[SPELLING_COUNTS].given_shape(spellings))
+            # Whole numbers add up to the same total in any order.
+            millinats = np.rint(np.bincount(values, -1000 * np.log(probabilities))).astype(np.int64)
+            owners = np.frombuffer(keys.as_py(), "<i8")
+            n_predicted = np.bincount(values[: len(trigrams)], minlength=len(owners))
+            yield pa.record_batch({"key": owners, "millinats": millinats, "n": n_predicted})

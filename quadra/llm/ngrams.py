@@ -1,8 +1,8 @@
-"""Texts as word trigrams, and the compact form in which trigrams and their counts are shuffled.
+"""Texts as word trigrams and spellings, and the compact form in which these and their counts are shuffled.
 
-A word outside the vocabulary stands for its *shape*, the kinds of its first and its last two bytes, so that
-``PRICE!!`` and ``cheap###`` are stranger than an unknown word of ordinary looks. An n-gram is one integer with 16
-bits per word, in which the context sorts first.
+In an n-gram, a word outside the vocabulary of common words stands for its *shape*, the kinds of its first and its
+last two bytes. Its *spelling* tells it from the other rare words. An n-gram is one integer with 16 bits per word,
+in which the context sorts first.
 """
 
 import string
@@ -11,12 +11,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from xxhash import xxh32_intdigest
 
-from quadra.llm.batches import bytes_of, offsets_of, words_of
+from quadra.llm.batches import bytes_of, offsets_of
 
 WORD_BITS = 16
 WORD_MASK = 2**WORD_BITS - 1
 
+# Spellings sort after all trigrams.
+FIRST_SPELLING = 2 ** (3 * WORD_BITS)
+
 # Letters in lower case or beyond ASCII, capitals, digits, full stops and commas. Any other byte is a sixth kind.
 BYTE_KINDS = (
     string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -29,7 +33,8 @@ N_KINDS = len(BYTE_KINDS) + 1
 KIND_OF_BYTE = np.select([np.isin(np.arange(256), list(kind)) for kind in BYTE_KINDS], range(N_KINDS - 1), N_KINDS - 1)
 
 # Ids begin with the shapes and these three marks, and go on with the vocabulary.
-START, END, STUTTER, FIRST_WORD = range(N_KINDS**3, N_KINDS**3 + 4)
+N_SHAPES = N_KINDS**3
+START, END, STUTTER, FIRST_WORD = range(N_SHAPES, N_SHAPES + 4)
 
 # Trigrams cannot see that a word is said over and over, so from this many in a row it is read as STUTTER.
 STUTTER_RUN = 8
@@ -50,16 +55,27 @@ def word_ids(words: pa.Array, owners: np.ndarray, vocabulary: pa.Array) -> np.nd
     return np.where(places - run_starts + 1 >= STUTTER_RUN, STUTTER, ids)
 
 
-def trigrams_of(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def spellings_of(words: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each rare word packed as (length, hash, shape), and its place among the words.
+
+    The hash lies where a trigram has its context, so it picks the shard.
+    """
+    places = np.flatnonzero(ids < N_SHAPES)
+    rare = words.take(places).cast(pa.large_binary()).dictionary_encode()
+    lengths = np.minimum(pc.binary_length(rare.dictionary).to_numpy(), WORD_MASK // 2)
+    hashes = np.fromiter(map(xxh32_intdigest, rare.dictionary.to_pylist()), np.int64)
+    return (lengths * FIRST_SPELLING | hashes << WORD_BITS)[rare.indices.to_numpy()] | ids[places], places
+
+
+def trigrams_of(ids: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """A trigram for each word and for each text's end, packed as (middle, first, last), and the index of its text."""
-    words, owners = words_of(texts)
-    sizes = np.bincount(owners, minlength=len(texts)) + 1
+    sizes = np.bincount(owners, minlength=n_texts) + 1
     # Each text is laid out as START START word ... word END.
-    padded = np.full(len(words) + 3 * len(texts), START)
-    padded[np.arange(len(words)) + 3 * owners + 2] = word_ids(words, owners, vocabulary)
+    padded = np.full(len(ids) + 3 * n_texts, START)
+    padded[np.arange(len(ids)) + 3 * owners + 2] = ids
     padded[offsets_of(sizes + 2)[1:] - 1] = END
     grams = (padded[1:-1] << WORD_BITS | padded[:-2]) << WORD_BITS | padded[2:]
-    return grams[padded[2:] != START], np.repeat(np.arange(len(texts)), sizes)
+    return grams[padded[2:] != START], np.repeat(np.arange(n_texts), sizes)
 
 
 def bigram_of(trigrams: np.ndarray) -> np.ndarray:

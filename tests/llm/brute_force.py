@@ -59,13 +59,13 @@ class KneserNey:
         trigrams = Counter(gram for ids in sequences for gram in zip(ids, ids[1:], ids[2:]))
         bigrams = Counter(gram[1:] for gram in trigrams)
         unigrams = Counter(gram[1:] for gram in bigrams)
-        self.discounts = [self._discounts(counts) for counts in (unigrams, bigrams, trigrams)]
+        self.discounts = [self.discounts_of(counts) for counts in (unigrams, bigrams, trigrams)]
         self.followers = defaultdict(dict)
         for gram, count in (unigrams + bigrams + trigrams).items():
             self.followers[gram[:-1]][gram[-1]] = count
 
     @staticmethod
-    def _discounts(counts: Counter) -> list[float]:
+    def discounts_of(counts: Counter) -> list[float]:
         n = Counter(counts.values())
         if all(n[count] for count in (1, 2, 3, 4)):
             y = n[1] / (n[1] + 2 * n[2])
@@ -85,3 +85,13 @@ class KneserNey:
     def log_perplexity(self, ids: list[int]) -> float:
         grams = list(zip(ids, ids[1:], ids[2:]))
         return -sum(math.log(self.probability(gram[:2], gram[2])) for gram in grams) / len(grams)
+
+
+def probability_within_shape(rare: Counter, shape: int, word: str) -> float:
+    """``rare`` counts the pairs of shape and word in the trusted text."""
+    discounts, uniform = KneserNey.discounts_of(rare), 1 / (len(rare) + 1)
+    alike = [count for (other, _), count in rare.items() if other == shape]
+    if not alike:
+        return uniform
+    count, freed = rare[shape, word], sum(discounts[min(count, 3)] for count in alike)
+    return (count - discounts[min(count, 3)] + freed * uniform) / sum(alike)

@@ -1,5 +1,10 @@
 """The sharded model against a textbook one, and the classifier on documents that it was not told about."""
 
+import math
+import string
+from collections import Counter
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,11 +12,11 @@ from pyspark.sql import functions as F
 
 from quadra.llm.batches import words_of
 from quadra.llm.kneser_ney import fit_trigram_model
-from quadra.llm.ngrams import END, FIRST_WORD, START, STUTTER, pack, unpack, word_ids
-from quadra.llm.perplexity_filter import classify_by_perplexity, drop_strange_documents
+from quadra.llm.ngrams import END, FIRST_WORD, N_SHAPES, START, STUTTER, pack, unpack, word_ids
+from quadra.llm.perplexity_filter import PerplexityOptions, classify_by_perplexity, drop_strange_documents
 from quadra.sources.tables import load_table, small_table
-from tests.llm.brute_force import KneserNey
-from tests.llm.corpus import ODD_ROWS, documents, labels, prose, row
+from tests.llm.brute_force import KneserNey, probability_within_shape
+from tests.llm.corpus import ODD_ROWS, documents, labels, prose, row, words_in
 from tests.support import assert_same_rows, rows_of, settings
 
 
@@ -25,13 +30,23 @@ def test_perplexities_are_those_of_the_textbook_model(spark):
     def padded(text: str | None) -> list[int]:
         return [START, START, *word_ids(*words_of(pa.array([text or ""], pa.large_string())), vocabulary).tolist(), END]
 
+    def rare_words(text: str | None) -> list[tuple[int, str]]:
+        return [(shape, word) for shape, word in zip(padded(text)[2:], words_in(text)) if shape < N_SHAPES]
+
+    def log_perplexity(text: str | None) -> float:
+        spelled = sum(math.log(probability_within_shape(rare, *word)) for word in rare_words(text))
+        return plain.log_perplexity(padded(text)) - spelled / (len(words_in(text)) + 1)
+
+    rare = Counter(word for text in trusted for word in rare_words(text))
+    assert model.spellings.agg(F.sum("total")).first()[0] == rare.total() > 0
     symbols = set(range(FIRST_WORD + len(vocabulary))) - {START}
     plain = KneserNey([padded(text) for text in trusted], len(symbols))
     assert sum(plain.probability((FIRST_WORD, FIRST_WORD + 1), word) for word in symbols) == pytest.approx(1)
-    assert model.trigram_discounts.tolist() == pytest.approx(plain.discounts[2]) and plain.discounts[2][1] != 0.5
+    assert model.shared.trigram_discounts.tolist() == pytest.approx(plain.discounts[2])
+    assert plain.discounts[2][1] != 0.5
     with settings(spark, {"spark.sql.shuffle.partitions": 50}):
         found = rows_of(model.log_perplexities(small_table(spark, enumerate(texts), "key bigint, text string")))
-    assert_same_rows(found, [(key, plain.log_perplexity(padded(text))) for key, text in enumerate(texts)], 5e-4)
+    assert_same_rows(found, [(key, log_perplexity(text)) for key, text in enumerate(texts)], 5e-4)
 
 
 def test_unknown_words_keep_their_shape_and_long_runs_stutter():
@@ -56,6 +71,16 @@ def test_accuracy_on_withheld_labels(spark, sample_dir):
     assert verdicts.groupby("lang").cutoff.nunique().eq(1).all() and verdicts.cutoff.nunique() == 4
 
 
+def test_gibberish_is_strange_even_where_rare_words_are_usual(spark):
+    draw = Random(0)
+    # Random letters, made up for the test.
+    gibberish = " ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(120))
+    docs = documents(spark, [*[row(n, prose(1000 + n, 120)) for n in range(80)], row(200, gibberish)])
+    trusted = labels(spark, [(n, 1, 0) for n in range(80)])
+    verdicts = classify_by_perplexity(docs, trusted, PerplexityOptions(n_words=40))
+    assert [verdict.doc_id for verdict in verdicts.where("NOT kept").collect()] == [200]
+
+
 def test_odd_rows_and_odd_labels(spark):
     # The last two texts are corrupted on purpose.
     junk = [row(201, prose(1, 90).replace(" ", "### ")), row(202, "ba " * 90)]
