@@ -89,10 +89,17 @@ def shard_of(trigrams: np.ndarray, side: int) -> np.ndarray:
 
 
 def pack(grams: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted n-grams with an integer each, in about three bytes apiece: differences, byte by byte, compressed."""
-    steps = np.diff(grams.astype("<i8").view("<u2").reshape(-1, 4), axis=0, prepend=np.uint16(0))
-    planes = np.hstack([steps.view(np.uint8), values.astype("<i8").view(np.uint8).reshape(-1, 8)]).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    """Sorted n-grams with an integer each, in under three bytes apiece.
+
+    The words and the value are fields. Where an entry agrees with the last in all earlier fields, the next is stored
+    as a difference. Each byte of a field is compressed on its own.
+    """
+    restarts, planes = np.zeros(len(grams), bool), []
+    for field in [*grams.astype("<i8").view("<u2").reshape(-1, 4).T[::-1], values.astype("<i8")]:
+        steps = np.diff(field, prepend=field.dtype.type(0))
+        planes.extend(np.where(restarts, field, steps).view(np.uint8).reshape(-1, field.itemsize).T)
+        restarts |= steps != 0
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=len(planes) * len(grams))
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join(blocks) + stream.flush()
 
@@ -100,5 +107,12 @@ def pack(grams: np.ndarray, values: np.ndarray) -> bytes:
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``pack``."""
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1)
-    steps, values = np.ascontiguousarray(planes[:8].T), np.ascontiguousarray(planes[8:].T)
-    return np.cumsum(steps.view("<u2"), axis=0, dtype="<u2").view("<i8").ravel(), values.view("<i8").ravel()
+    places = np.arange(planes.shape[1])
+    restarts, fields = np.zeros(len(places), bool), []
+    for own in np.split(planes, [2, 4, 6, 8]):
+        stored = np.ascontiguousarray(own.T).view(f"<u{len(own)}").ravel()
+        totals = np.cumsum(stored, dtype=stored.dtype)
+        fields.append(totals - (totals - stored)[np.maximum.accumulate(places * restarts)])
+        restarts |= stored != 0
+    *words, values = fields
+    return np.column_stack(words[::-1]).view("<i8").ravel(), values.view("<i8")

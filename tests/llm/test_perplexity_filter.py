@@ -56,9 +56,11 @@ def test_unknown_words_keep_their_shape_and_long_runs_stutter():
     assert ids[4:] == [*[FIRST_WORD] * 7, STUTTER, STUTTER, FIRST_WORD]
 
 
-def test_packed_counts_come_back():
+@pytest.mark.parametrize("size", [1, 1000])
+@pytest.mark.parametrize("bits", [2**48 - 1, 2**63 - 1, 0x4001_8001_8001_8001], ids=["trigrams", "spellings", "runs"])
+def test_packed_counts_come_back(bits, size):
     random = np.random.default_rng(0)
-    grams, counts = np.sort(random.integers(2**48, size=1000)), random.integers(2**40, size=1000)
+    grams, counts = np.sort(random.integers(2**63, size=size) & bits), random.integers(2**40, size=size)
     np.testing.assert_array_equal(unpack(pack(grams, counts)), [grams, counts])
 
 
