@@ -11,9 +11,12 @@ from quadra.llm.documents import text_fraction, whole_row, with_label
 from quadra.llm.kneser_ney import fit_trigram_model
 from quadra.operators.quantiles import exact_quantiles
 from quadra.operators.skew import lookup
-from quadra.runtime import materialize
+from quadra.runtime import materialize, session_settings
 from quadra.sources.tables import pin_table
 
+# Each table of counts is written to the shared folder, so the shuffle that made it is never needed again.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
 
 @dataclass(frozen=True)
 class PerplexityOptions:
@@ -60,7 +63,7 @@ def _verdicts(docs: DataFrame, labels: DataFrame, options: PerplexityOptions) ->
     is_trusted = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     trusted = with_label(rows, labels, is_trusted).where("good")
     is_held_out = text_fraction(options.seed) < options.held_out_share
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession), session_settings(docs.sparkSession, RELEASE_SHUFFLES):
         model = fit_trigram_model(trusted.where(~is_held_out), options.n_words)
         scores = pin_table(model.log_perplexities(rows.select("key", "text")), "perplexities")
 
