@@ -238,14 +238,19 @@ def _word_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             yield pa.record_batch({"word": words, "n": counts})
 
 
+def _trigrams_and_spellings(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All that the model has to predict of the texts, and for each the index of its text."""
+    words, word_owners = words_of(texts)
+    ids = word_ids(words, word_owners, vocabulary)
+    trigrams, trigram_owners = trigrams_of(ids, word_owners, len(texts))
+    spellings, rare = spellings_of(words, ids)
+    return np.append(trigrams, spellings), np.append(trigram_owners, word_owners[rare])
+
+
 def _postings(vocabulary: Broadcast, side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice and shard: the texts' keys, and their trigrams and spellings, each with its place among the keys."""
     for batch, texts in text_slices(batches):
-        words, word_owners = words_of(texts)
-        ids = word_ids(words, word_owners, vocabulary.value)
-        trigrams, trigram_owners = trigrams_of(ids, word_owners, len(texts))
-        spellings, rare = spellings_of(words, ids)
-        grams, owners = np.append(trigrams, spellings), np.append(trigram_owners, word_owners[rare])
+        grams, owners = _trigrams_and_spellings(texts, vocabulary.value)
         keys = batch["key"].to_numpy()
         shards, packed, shard_keys = _by_shard(grams, side), [], []
         for places in shards.values():
