@@ -1,19 +1,18 @@
 """A sharded trigram model with interpolated modified Kneser-Ney smoothing, over all words of the trusted text.
 
-Common words are predicted from the two words before. A rare word is predicted in two steps, as in a class-based
-model (Brown et al., 1992): its shape from the context, and then the word itself from its own count.
-
-Trigram counts lie in a square grid of shards, by middle word and by first word, so a context is never divided and
-even the commonest word spreads over a whole row. The bigram counts of a row serve all its shards, and the rare words
-are dealt over the grid by hash. Only the common words are broadcast. To score, each task sends its documents'
-trigrams and rare words to their shards, where they are joined to the counts, and the sums come back by document.
-No text is shuffled.
+Every word is predicted from the two words before, and enters the n-grams as itself however rare it is. Only a word
+that the trusted text does not have is judged by its shape.
+
+The counts lie in a square grid of shards by middle word. The most frequent words spread over a whole row by first
+word, and each shard of the row has their bigrams, so a context is never divided. Only the common words are broadcast,
+to give them short keys. To score, each task sends its documents' trigrams and rare words to their shards, where they
+are joined to the counts, and the sums come back by document. No text is shuffled.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +23,18 @@ from pyspark.sql import functions as F
 
 from quadra.llm.batches import offsets_of, text_slices, words_of
 from quadra.llm.ngrams import (
-    FIRST_SPELLING,
     FIRST_WORD,
     N_SHAPES,
-    START,
-    WORD_MASK,
+    Grid,
     bigram_of,
-    pack,
-    shard_of,
-    spellings_of,
+    hash_of,
+    pack_grams,
     trigrams_of,
-    unpack,
+    unpack_grams,
     word_ids,
+    word_keys,
 )
-from quadra.llm.smoothing import Order, RareWords, estimate_discounts, shape_tallies, spectrum_of
+from quadra.llm.smoothing import GramTable, Order, Unigrams, estimate_discounts, spectrum_of
 from quadra.runtime import shuffle_partitions
 from quadra.schema import InputError
 from quadra.sources.tables import pin_table
@@ -46,31 +43,39 @@ COUNT_SCHEMA = "shard int, grams binary"
 SMALLEST_SIDE = 4
 UNMERGED_GRAMS = 2_000_000
 
+# A word that would fill more than this share of an average shard is spread over a row of the grid.
+SPREAD_SHARE = 0.25
+
+# The columns of the grid are scored in so many passes, so that the shuffle of one can be released before the next.
+N_PASSES = 4
+
 # The order in which a shard's rows reach the task that scores them.
-BIGRAM_COUNTS, TRIGRAM_COUNTS, SPELLING_COUNTS, POSTINGS = range(4)
+BIGRAM_COUNTS, TRIGRAM_COUNTS, UNIGRAM_COUNTS, POSTINGS = range(4)
 
 
 @dataclass(frozen=True)
 class SharedEstimates:
     """What every shard needs to know of the whole text. Its size does not depend on that of the text."""
 
-    unigram_probabilities: np.ndarray
+    unigrams: Unigrams
+    common_counts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
-    spelling_discounts: np.ndarray
-    shape_tallies: np.ndarray
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``trigrams`` and ``spellings`` have a row of packed counts per shard, and ``bigrams`` one per row of the grid."""
+    """``unigrams``, ``bigrams`` and ``trigrams`` have a row of packed counts per shard.
+
+    Each bigram carries the unigram count of its last word as a third key.
+    """
 
     vocabulary: Broadcast
-    side: int
+    grid: Grid
     shard_words: np.ndarray
+    unigrams: DataFrame
     bigrams: DataFrame
     trigrams: DataFrame
-    spellings: DataFrame
     shared: SharedEstimates
 
     def log_perplexities(self, texts: DataFrame) -> DataFrame:
@@ -78,57 +83,66 @@ class TrigramModel:
 
         The end of a text is predicted too, so null and empty texts have a score. Rows with one key share a mean.
         """
+        passes = [pin_table(self._surprisals(texts, number), "surprisals") for number in range(N_PASSES)]
+        sums = reduce(DataFrame.unionByName, passes)
+        return sums.groupBy("key").agg((F.sum("millinats") / F.sum("n") / 1000).alias("log_perplexity"))
+
+    def _surprisals(self, texts: DataFrame, number: int) -> DataFrame:
+        """Per ``key``, what the shards of one pass add to its ``millinats`` and to its ``n`` predictions."""
+        is_due = np.arange(self.grid.side**2) // self.grid.side % N_PASSES == number
         # A shard is served by as many tasks as its share of the words calls for. Each gets a copy of its counts.
         shares = self.shard_words / max(self.shard_words.sum(), 1)
-        bounds = offsets_of(np.maximum(np.rint(shares * shuffle_partitions(texts.sparkSession)), 1)).tolist()
+        bounds = offsets_of(np.maximum(np.rint(shares * shuffle_partitions(texts.sparkSession)), 1) * is_due).tolist()
         first, end = (F.expr(f"array({', '.join(map(str, bounds))})[shard + {step}]") for step in (0, 1))
 
-        postings = texts.mapInArrow(partial(_postings, self.vocabulary, self.side), f"{COUNT_SCHEMA}, keys binary")
+        post = partial(_postings, self.vocabulary, self.grid, is_due)
+        postings = texts.mapInArrow(post, f"{COUNT_SCHEMA}, keys binary")
         task = first + F.spark_partition_id() % (end - first)
         postings = postings.withColumns({"kind": F.lit(POSTINGS), "task": task})
-        row = F.sequence(F.col("shard") * self.side, (F.col("shard") + 1) * self.side - 1)
         counts = (
-            self.bigrams.select(F.explode(row).alias("shard"), "grams", F.lit(BIGRAM_COUNTS).alias("kind"))
+            self.bigrams.select("shard", "grams", F.lit(BIGRAM_COUNTS).alias("kind"))
             .unionByName(self.trigrams.select("shard", "grams", F.lit(TRIGRAM_COUNTS).alias("kind")))
-            .unionByName(self.spellings.select("shard", "grams", F.lit(SPELLING_COUNTS).alias("kind")))
+            .unionByName(self.unigrams.select("shard", "grams", F.lit(UNIGRAM_COUNTS).alias("kind")))
+            .where(F.col("shard").isin(np.flatnonzero(is_due).tolist()))
             .withColumn("task", F.explode(F.sequence(first, end - 1)))
         )
         joined = postings.unionByName(counts, allowMissingColumns=True)
         joined = joined.repartitionById(bounds[-1], "task").sortWithinPartitions("kind")
         sums = joined.mapInArrow(partial(_score_shard, self.shared), "key bigint, millinats bigint, n bigint")
-        return sums.groupBy("key").agg((F.sum("millinats") / F.sum("n") / 1000).alias("log_perplexity"))
+        return sums.groupBy("key").agg(F.sum("millinats").alias("millinats"), F.sum("n").alias("n"))
 
 
 def fit_trigram_model(trusted: DataFrame, n_words: int = 8192, words_per_shard: int = 4_000_000) -> TrigramModel:
-    """Count all of ``trusted.text``. Its ``n_words`` commonest words are the vocabulary, and all others are rare.
+    """Count all of ``trusted.text``. Its ``n_words`` commonest words get short keys, which only saves space.
 
-    The grid grows with the text, so that a shard counts about ``words_per_shard`` words. Ties for a place in the
-    vocabulary go to the word that sorts first. Without any text the model is uniform.
+    The grid grows with the text, so that a shard counts about ``words_per_shard`` words. Without any text, all
+    words are equally likely.
     """
-    if not 0 <= n_words <= WORD_MASK - FIRST_WORD:
-        raise InputError(f"The vocabulary can have at most {WORD_MASK - FIRST_WORD} words")
+    if n_words < 0:
+        raise InputError("The number of common words cannot be negative")
     texts = trusted.select("text")
     words = texts.mapInArrow(_word_counts, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     words = pin_table(words, "words")
-    commonest = [row.word for row in words.orderBy(F.desc("n"), "word").limit(n_words).collect()]
-    vocabulary = trusted.sparkSession.sparkContext.broadcast(pa.array(commonest, pa.large_string()))
+    commonest = dict(words.orderBy(F.desc("n"), "word").limit(n_words).collect())
+    vocabulary = trusted.sparkSession.sparkContext.broadcast(pa.array(list(commonest), pa.large_string()))
     total = words.agg(F.sum("n")).collect()[0][0] or 0
     side = max(math.ceil(math.sqrt(total / words_per_shard)), SMALLEST_SIDE)
-
-    trigrams = _sum_counts(texts.mapInArrow(partial(_trigram_counts, vocabulary, side), COUNT_SCHEMA), "trigrams")
-    bigrams = _sum_counts(trigrams.mapInArrow(partial(_bigram_continuations, side), COUNT_SCHEMA), "bigrams")
-    unigrams = bigrams.mapInArrow(_word_continuations, "word bigint, n bigint").groupBy("word").sum("n")
-    spellings = _sum_counts(words.mapInArrow(partial(_spelling_counts, vocabulary, side), COUNT_SCHEMA), "spellings")
-    tallies = spellings.mapInArrow(_tally_cells, "cell bigint, n bigint").groupBy("cell").sum("n")
+    grid = Grid(side, FIRST_WORD + sum(n > SPREAD_SHARE * total / side**2 for n in commonest.values()))
+
+    trigrams = _sum_counts(texts.mapInArrow(partial(_trigram_counts, vocabulary, grid), COUNT_SCHEMA), "trigrams")
+    endings = _sum_counts(trigrams.mapInArrow(partial(_bigram_continuations, grid), COUNT_SCHEMA), "endings")
+    bigrams = _sum_counts(endings.mapInArrow(partial(_bigrams_by_context, grid), COUNT_SCHEMA), "bigrams")
+    unigrams = _sum_counts(endings.mapInArrow(_word_continuations, COUNT_SCHEMA), "unigrams")
+    shapes = words.mapInArrow(_shape_counts, "shape bigint, n bigint").groupBy("shape").sum("n")
+    n_ids = FIRST_WORD + len(commonest)
     shared = SharedEstimates(
-        unigram_probabilities=_unigram_probabilities(_dense(unigrams, FIRST_WORD + len(commonest))),
-        bigram_discounts=_discounts(bigrams),
+        unigrams=_unigram_estimates(unigrams, _dense(shapes, N_SHAPES)),
+        common_counts=_dense(unigrams.mapInArrow(partial(_common_counts, n_ids), "word bigint, n bigint"), n_ids),
+        bigram_discounts=_discounts(endings),
         trigram_discounts=_discounts(trigrams),
-        spelling_discounts=_discounts(spellings),
-        shape_tallies=_dense(tallies, 4 * N_SHAPES).reshape(N_SHAPES, 4),
     )
     shard_words = _dense(trigrams.select("shard", "total"), side**2)
-    return TrigramModel(vocabulary, side, shard_words, bigrams, trigrams, spellings, shared)
+    return TrigramModel(vocabulary, grid, shard_words, unigrams, bigrams, trigrams, shared)
 
 
 def _dense(counts: DataFrame, size: int) -> np.ndarray:
@@ -144,49 +158,65 @@ def _discounts(shards: DataFrame) -> np.ndarray:
     return estimate_discounts([total or 0 for total in totals])
 
 
-def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
-    ids = np.arange(len(counts))
-    uniform = (ids != START) / (len(ids) - 1)
-    if not counts.any():
-        return uniform
-    return Order(ids, counts, estimate_discounts(spectrum_of(counts))).interpolate(ids, uniform)
+def _unigram_estimates(unigrams: DataFrame, shape_counts: np.ndarray) -> Unigrams:
+    sums = unigrams.agg(*map(F.sum, ["total", "size", F.col("spectrum")[0], F.col("spectrum")[1]])).collect()[0]
+    total, size, once, twice = (value or 0 for value in sums)
+    discounts = _discounts(unigrams)
+    leftover = discounts @ [0, once, twice, size - once - twice] / total if total else 1.0
+    # Beside the words there are END, STUTTER and the unseen word.
+    n_symbols = shape_counts.sum() + 3
+    return Unigrams(discounts, total, leftover / n_symbols, (shape_counts + 1) / (shape_counts + 1).sum())
 
 
 def _sum_counts(counts: DataFrame, name: str) -> DataFrame:
     shards = counts.repartition(shuffle_partitions(counts.sparkSession), "shard").groupBy("shard")
-    return pin_table(shards.applyInArrow(_sum_shard, f"{COUNT_SCHEMA}, spectrum array<bigint>, total bigint"), name)
+    schema = f"{COUNT_SCHEMA}, spectrum array<bigint>, total bigint, size bigint"
+    return pin_table(shards.applyInArrow(_sum_shard, schema), name)
 
 
 def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the partial counts of one shard, merging as they arrive so that memory follows the result."""
     parts, unmerged = [], 0
-    for batch in batches:
-        for packed in batch["grams"]:
-            parts.append(unpack(packed.as_py()))
-            unmerged += len(parts[-1][0])
-            if unmerged > UNMERGED_GRAMS:
-                parts, unmerged = [_merged(parts)], 0
+    for part in _unpacked(batches):
+        parts.append(part)
+        unmerged += len(part[1])
+        if unmerged > UNMERGED_GRAMS:
+            parts, unmerged = [_merged(parts)], 0
     grams, counts = _merged(parts)
-    shard = key[0].as_py()
-    yield _shard_rows([shard], grams=[pack(grams, counts)], spectrum=[spectrum_of(counts)], total=[counts.sum()])
+    summary = {"spectrum": [spectrum_of(counts)], "total": [counts.sum()], "size": [len(counts)]}
+    yield _shard_rows([key[0].as_py()], grams=[pack_grams(grams, counts)], **summary)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (unpack_grams(packed.as_py()) for batch in batches for packed in batch["grams"])
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    grams, counts = map(np.concatenate, zip(*parts))
-    distinct, places = np.unique(grams, return_inverse=True)
-    return distinct, np.bincount(places, counts).astype(np.int64)
+    """The sum of the partial counts. The list is emptied, to free their memory before the sort."""
+    grams, counts = map(np.hstack, zip(*parts))
+    parts.clear()
+    return _counted(grams, counts)
+
+
+def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, each with the sum of its ``counts``, which are 1 unless given."""
+    hashes = hash_of(grams)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    sums = np.diff(starts, append=len(order)) if counts is None else np.add.reduceat(counts[order], starts)
+    return grams.take(order[starts], axis=1), sums
 
 
 def _shard_rows(shards: Sequence[int], **columns: list) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array(shards, pa.int32()), **columns})
 
 
-def _by_shard(grams: np.ndarray, side: int) -> dict[int, np.ndarray]:
-    """The places of each shard's trigrams or spellings, in their given order."""
-    shards = shard_of(grams, side).astype(np.min_scalar_type(side**2))
-    order = np.argsort(shards, kind="stable")
-    present, starts = np.unique(shards[order], return_index=True)
-    return dict(zip(present.tolist(), np.split(order, starts[1:])))
+def _by_shard(shards: np.ndarray) -> dict[int, np.ndarray]:
+    """The places at which each shard is named."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+    groups = np.split(order, np.cumsum(np.bincount(shards))[:-1])
+    return {shard: places for shard, places in enumerate(groups) if len(places)}
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,93 +225,131 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": counted.field("values").cast(pa.string()), "n": counted.field("counts")})
 
 
-def _count_rows(grams: np.ndarray, counts: np.ndarray, side: int) -> pa.RecordBatch:
-    shards = _by_shard(grams, side)
-    return _shard_rows(list(shards), grams=[pack(grams[places], counts[places]) for places in shards.values()])
+def _shape_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = batch["word"].cast(pa.large_string())
+        shapes, counts = np.unique(word_ids(words, np.arange(len(words)), words[:0]), return_counts=True)
+        yield pa.record_batch({"shape": shapes, "n": counts})
+
+
+def _count_rows(grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    groups = _by_shard(shards)
+    packed = [pack_grams(grams.take(places, axis=1), counts[places]) for places in groups.values()]
+    return _shard_rows(list(groups), grams=packed)
 
 
-def _trigram_counts(vocabulary: Broadcast, side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trigram_counts(vocabulary: Broadcast, grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_slices(batches):
         words, owners = words_of(texts)
-        grams, _ = trigrams_of(word_ids(words, owners, vocabulary.value), owners, len(texts))
-        yield _count_rows(*np.unique(grams, return_counts=True), side)
+        keys = word_keys(words, word_ids(words, owners, vocabulary.value))
+        grams, counts = _counted(trigrams_of(keys, owners, len(texts))[0])
+        yield _count_rows(grams, counts, grid.of_trigrams(grams))
 
 
-def _spelling_counts(vocabulary: Broadcast, side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = batch["word"].cast(pa.large_string())
-        spellings, places = spellings_of(words, word_ids(words, np.arange(len(words)), vocabulary.value))
-        if len(places):
-            yield _count_rows(*_merged([(spellings, batch["n"].to_numpy()[places])]), side)
+def _bigram_continuations(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard of trigrams, how many different words come before each bigram, sent to the shard of its last word."""
+    for trigrams, _ in _unpacked(batches):
+        grams, counts = _counted(bigram_of(trigrams))
+        yield _count_rows(grams, counts, grid.of_words(grams[-1]))
 
 
-def _tally_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for packed in batch["grams"]:
-            tallies = shape_tallies(*unpack(packed.as_py())).ravel()
-            yield pa.record_batch({"cell": np.arange(len(tallies)), "n": tallies})
+def _bigrams_by_context(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each bigram from the shard of its last word to those of its context, with the word's unigram count."""
+    for grams, counts in _unpacked(batches):
+        _, word_of, n_before = np.unique(grams[-1], return_inverse=True, return_counts=True)
+        places, shards = grid.of_bigrams(grams)
+        yield _count_rows(np.vstack([grams, n_before[word_of]]).take(places, axis=1), counts[places], shards)
 
 
-def _bigram_continuations(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard of trigrams, how many different words come before each bigram."""
+def _word_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard of last words, how many different words come before each."""
     for batch in batches:
-        for shard, packed in zip(batch["shard"].to_pylist(), batch["grams"]):
-            grams, counts = np.unique(bigram_of(unpack(packed.as_py())[0]), return_counts=True)
-            yield _shard_rows([shard // side], grams=[pack(grams, counts)])
+        for shard, (grams, _) in zip(batch["shard"].to_pylist(), _unpacked([batch])):
+            yield _shard_rows([shard], grams=[pack_grams(*_counted(grams[-1:]))])
 
 
-def _word_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per row of bigrams, how many different words come before each word."""
-    for batch in batches:
-        for packed in batch["grams"]:
-            words, counts = np.unique(unpack(packed.as_py())[0] & WORD_MASK, return_counts=True)
-            yield pa.record_batch({"word": words, "n": counts})
+def _common_counts(n_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (words,), counts in _unpacked(batches):
+        is_common = words.view(np.uint64) < n_ids
+        yield pa.record_batch({"word": words[is_common], "n": counts[is_common]})
 
 
-def _trigrams_and_spellings(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All that the model has to predict of the texts, and for each the index of its text."""
+def _trigrams_and_rare_words(texts: pa.Array, vocabulary: pa.Array, grid: Grid) -> tuple[np.ndarray, ...]:
+    """All that the model has to look up, and for each its text and its shard. A rare word is (shape, shape, key)."""
     words, word_owners = words_of(texts)
     ids = word_ids(words, word_owners, vocabulary)
-    trigrams, trigram_owners = trigrams_of(ids, word_owners, len(texts))
-    spellings, rare = spellings_of(words, ids)
-    return np.append(trigrams, spellings), np.append(trigram_owners, word_owners[rare])
+    keys, rare = word_keys(words, ids), np.flatnonzero(ids < N_SHAPES)
+    trigrams, owners = trigrams_of(keys, word_owners, len(texts))
+    shards = np.append(grid.of_trigrams(trigrams), grid.of_words(keys[rare]))
+    return np.hstack([trigrams, [ids[rare], ids[rare], keys[rare]]]), np.append(owners, word_owners[rare]), shards
 
 
-def _postings(vocabulary: Broadcast, side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and shard: the texts' keys, and their trigrams and spellings, each with its place among the keys."""
+def _postings(
+    vocabulary: Broadcast, grid: Grid, is_due: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per slice and due shard: the texts' keys, and their trigrams and rare words, each with its text's place."""
     for batch, texts in text_slices(batches):
-        grams, owners = _trigrams_and_spellings(texts, vocabulary.value)
-        keys = batch["key"].to_numpy()
-        shards, packed, shard_keys = _by_shard(grams, side), [], []
-        for places in shards.values():
-            places = places[np.argsort(grams[places], kind="stable")]
+        grams, owners, shards = _trigrams_and_rare_words(texts, vocabulary.value, grid)
+        keys, packed, shard_keys = batch["key"].to_numpy(), [], []
+        due = {shard: places for shard, places in _by_shard(shards).items() if is_due[shard]}
+        for places in due.values():
             is_present = np.bincount(owners[places], minlength=len(keys)) > 0
-            packed.append(pack(grams[places], (np.cumsum(is_present) - 1)[owners[places]]))
+            packed.append(pack_grams(grams.take(places, axis=1), (np.cumsum(is_present) - 1)[owners[places]]))
             shard_keys.append(keys[is_present].astype("<i8").tobytes())
-        yield _shard_rows(list(shards), grams=packed, keys=shard_keys)
+        if due:
+            yield _shard_rows(list(due), grams=packed, keys=shard_keys)
+
+
+class _Shard:
+    """The counts of one shard. Those that it has not read are empty."""
+
+    def __init__(self, shared: SharedEstimates):
+        self.shared = shared
+        for kind in (BIGRAM_COUNTS, TRIGRAM_COUNTS, UNIGRAM_COUNTS):
+            self.read(kind, np.empty((3, 0), np.int64), np.empty(0, np.int64))
+
+    def read(self, kind: int, grams: np.ndarray, counts: np.ndarray) -> None:
+        """Take in the counts of one kind."""
+        if kind == BIGRAM_COUNTS:
+            self.bigrams = Order(grams[:2], counts, self.shared.bigram_discounts)
+            self.last_word_counts = GramTable(hash_of(grams[:2]), grams[2])
+        elif kind == TRIGRAM_COUNTS:
+            self.trigrams = Order(grams, counts, self.shared.trigram_discounts)
+        else:
+            self.word_counts = GramTable(hash_of(grams), counts)
+
+    def in_context(self, trigrams: np.ndarray) -> np.ndarray:
+        """The probability of each last word, which for a rare word is divided by its probability ``alone``.
+
+        The word's own shard supplies that factor. After an unseen bigram it cancels, so the count is not needed here.
+        """
+        bigrams, common_counts = bigram_of(trigrams), self.shared.common_counts
+        is_rare = trigrams[-1].view(np.uint64) >= len(common_counts)
+        counts = common_counts[np.where(is_rare, 0, trigrams[-1])]
+        counts[is_rare] = self.last_word_counts.find(bigrams.compress(is_rare, axis=1), 0)
+        alone = self.shared.unigrams.of_counts(counts)
+        probabilities = self.trigrams.interpolate(trigrams, self.bigrams.interpolate(bigrams, alone))
+        return probabilities / np.where(is_rare, alone, 1.0)
+
+    def alone(self, rare_words: np.ndarray) -> np.ndarray:
+        """The probability of each rare word without context."""
+        return self.shared.unigrams.of_words(self.word_counts.find(rare_words[-1:], 0), rare_words[0])
 
 
 def _score_shard(shared: SharedEstimates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard's counts, which come first, and stream its postings past them."""
-    readers = {
-        BIGRAM_COUNTS: partial(Order, discounts=shared.bigram_discounts),
-        TRIGRAM_COUNTS: partial(Order, discounts=shared.trigram_discounts),
-        SPELLING_COUNTS: partial(RareWords, discounts=shared.spelling_discounts, tallies=shared.shape_tallies),
-    }
-    known = {kind: read(*np.empty((2, 0), np.int64)) for kind, read in readers.items()}
+    shard = _Shard(shared)
     for batch in batches:
         for kind, packed, keys in zip(batch["kind"].to_pylist(), batch["grams"], batch["keys"]):
-            grams, values = unpack(packed.as_py())
             if kind != POSTINGS:
-                known[kind] = readers[kind](grams, values)
+                shard.read(kind, *unpack_grams(packed.as_py()))
                 continue
-            trigrams, spellings = np.split(grams, [np.searchsorted(grams, FIRST_SPELLING)])
-            in_context = shared.unigram_probabilities[trigrams & WORD_MASK]
-            in_context = known[BIGRAM_COUNTS].interpolate(bigram_of(trigrams), in_context)
-            in_context = known[TRIGRAM_COUNTS].interpolate(trigrams, in_context)
-            probabilities = np.append(in_context, known[SPELLING_COUNTS].given_shape(spellings))
+            grams, places = unpack_grams(packed.as_py())
+            # Shapes have the lowest ids, so packing has put the rare words first.
+            n_rare = np.count_nonzero(grams[0].view(np.uint64) < N_SHAPES)
+            probabilities = np.append(shard.alone(grams[:, :n_rare]), shard.in_context(grams[:, n_rare:]))
             # Whole numbers add up to the same total in any order.
-            millinats = np.rint(np.bincount(values, -1000 * np.log(probabilities))).astype(np.int64)
+            millinats = np.rint(np.bincount(places, -1000 * np.log(probabilities))).astype(np.int64)
             owners = np.frombuffer(keys.as_py(), "<i8")
-            n_predicted = np.bincount(values[: len(trigrams)], minlength=len(owners))
+            n_predicted = np.bincount(places[n_rare:], minlength=len(owners))
             yield pa.record_batch({"key": owners, "millinats": millinats, "n": n_predicted})

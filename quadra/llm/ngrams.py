@@ -1,25 +1,28 @@
-"""Texts as word trigrams and spellings, and the compact form in which these and their counts are shuffled.
+"""Texts as word trigrams, and the compact form in which n-grams and their counts are shuffled.
 
-In an n-gram, a word outside the vocabulary of common words stands for its *shape*, the kinds of its first and its
-last two bytes. Its *spelling* tells it from the other rare words. An n-gram is one integer with 16 bits per word,
-in which the context sorts first.
+Every word has a *key* of its own: a short id if it is in the vocabulary of common words, and else its 64-bit hash.
+N-grams are the columns of an array of keys, whose last row is the predicted word. A word's *shape*, the kinds of its
+first and its last two bytes, is all that a model can go by if it has never seen the word.
 """
 
 import string
+import struct
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest
 
 from quadra.llm.batches import bytes_of, offsets_of
 
 WORD_BITS = 16
 WORD_MASK = 2**WORD_BITS - 1
 
-# Spellings sort after all trigrams.
-FIRST_SPELLING = 2 ** (3 * WORD_BITS)
+# Packed n-grams begin with their number of rows and the size of their short ids.
+HEADER = "<BQ"
+HEADER_BYTES = struct.calcsize(HEADER)
 
 # Letters in lower case or beyond ASCII, capitals, digits, full stops and commas. Any other byte is a sixth kind.
 BYTE_KINDS = (
@@ -41,7 +44,7 @@ STUTTER_RUN = 8
 
 
 def word_ids(words: pa.Array, owners: np.ndarray, vocabulary: pa.Array) -> np.ndarray:
-    """The id of each word. ``owners`` says which text each belongs to."""
+    """The id of each word, or its shape if it is not in the vocabulary. ``owners`` says which text each belongs to."""
     data, offsets = bytes_of(words)
     first, last = offsets[:-1], offsets[1:] - 1
     kinds = [KIND_OF_BYTE[data[place]] for place in (first, np.maximum(last - 1, first), last)]
@@ -55,41 +58,97 @@ def word_ids(words: pa.Array, owners: np.ndarray, vocabulary: pa.Array) -> np.nd
     return np.where(places - run_starts + 1 >= STUTTER_RUN, STUTTER, ids)
 
 
-def spellings_of(words: pa.Array, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each rare word packed as (length, hash, shape), and its place among the words.
-
-    The hash lies where a trigram has its context, so it picks the shard.
-    """
-    places = np.flatnonzero(ids < N_SHAPES)
-    rare = words.take(places).cast(pa.large_binary()).dictionary_encode()
-    lengths = np.minimum(pc.binary_length(rare.dictionary).to_numpy(), WORD_MASK // 2)
-    hashes = np.fromiter(map(xxh32_intdigest, rare.dictionary.to_pylist()), np.int64)
-    return (lengths * FIRST_SPELLING | hashes << WORD_BITS)[rare.indices.to_numpy()] | ids[places], places
+def word_keys(words: pa.Array, ids: np.ndarray) -> np.ndarray:
+    """The ``word_ids`` with each shape replaced by the hash of its word."""
+    places, keys = np.flatnonzero(ids < N_SHAPES), ids.astype(np.int64)
+    rare = words.take(places).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    keys[places] = np.fromiter(map(xxh3_64_intdigest, rare), np.uint64, len(rare)).view(np.int64)
+    return keys
 
 
-def trigrams_of(ids: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """A trigram for each word and for each text's end, packed as (middle, first, last), and the index of its text."""
+def trigrams_of(keys: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """A trigram for each word and for each text's end, in rows (middle, first, last), and the index of its text."""
     sizes = np.bincount(owners, minlength=n_texts) + 1
-    # Each text is laid out as START START word ... word END.
-    padded = np.full(len(ids) + 3 * n_texts, START)
-    padded[np.arange(len(ids)) + 3 * owners + 2] = ids
-    padded[offsets_of(sizes + 2)[1:] - 1] = END
-    grams = (padded[1:-1] << WORD_BITS | padded[:-2]) << WORD_BITS | padded[2:]
-    return grams[padded[2:] != START], np.repeat(np.arange(n_texts), sizes)
+    starts = offsets_of(sizes)[:-1]
+    grams = np.full((3, len(keys) + n_texts), END)
+    middle, first, last = grams
+    last[np.arange(len(keys)) + owners] = keys
+    for earlier, later in ((middle, last), (first, middle)):
+        earlier[1:] = later[:-1]
+        earlier[starts] = START
+    return grams, np.repeat(np.arange(n_texts), sizes)
 
 
 def bigram_of(trigrams: np.ndarray) -> np.ndarray:
     """The middle and the last word."""
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
+    return trigrams[::2]
+
 
+@dataclass(frozen=True)
+class Grid:
+    """A square of shards, numbered column by column. An n-gram lies in the shard of its middle word.
+
+    Words with an id below ``n_spread`` are too frequent for that. Their trigrams spread over the row by first word.
+    """
 
-def shard_of(trigrams: np.ndarray, side: int) -> np.ndarray:
-    """The place in a square grid whose row follows from the middle word and whose column from the first."""
-    return (trigrams >> 2 * WORD_BITS) % side * side + (trigrams >> WORD_BITS & WORD_MASK) % side
+    side: int
+    n_spread: int
+
+    def of_words(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each word."""
+        return keys % self.side**2
+
+    def of_trigrams(self, trigrams: np.ndarray) -> np.ndarray:
+        """The shard of each trigram."""
+        shards, spread = self.of_words(trigrams[0]), np.flatnonzero(self._is_spread(trigrams[0]))
+        shards[spread] = trigrams[1][spread] % self.side * self.side + shards[spread] % self.side
+        return shards
+
+    def of_bigrams(self, bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a bigram's place and a shard whose trigrams may need it."""
+        shards, is_spread = self.of_words(bigrams[0]), self._is_spread(bigrams[0])
+        single, spread = np.flatnonzero(~is_spread), np.flatnonzero(is_spread)
+        rows = np.arange(self.side)[:, None] * self.side + shards[spread] % self.side
+        return np.append(single, np.tile(spread, self.side)), np.append(shards[single], rows)
+
+    def _is_spread(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.uint64) < self.n_spread
+
+
+def hash_of(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram, by the mixing steps of SplitMix64."""
+    hashes, *later = grams.view(np.uint64)
+    for keys in later:
+        hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
+        hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
+        hashes = (hashes ^ hashes >> 31) + keys
+    return hashes
+
+
+def pack_grams(grams: np.ndarray, values: np.ndarray) -> bytes:
+    """Up to three rows of keys with an integer per column. Keys too long for ``pack`` follow it in full."""
+    short = np.zeros(len(values), np.uint64)
+    for keys in grams.view(np.uint64):
+        short = short << WORD_BITS | np.minimum(keys, WORD_MASK)
+    order = np.argsort(short)
+    head = pack(short[order], values[order])
+    rows = (keys[order] for keys in grams.view(np.uint64))
+    tail = b"".join(keys[keys >= WORD_MASK].astype("<u8").tobytes() for keys in rows)
+    return struct.pack(HEADER, len(grams), len(head)) + head + zstandard.compress(tail, 1)
+
+
+def unpack_grams(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``pack_grams``, but for the order of the columns."""
+    n_rows, size = struct.unpack_from(HEADER, packed)
+    short, values = unpack(packed[HEADER_BYTES : HEADER_BYTES + size])
+    grams = short >> WORD_BITS * np.arange(n_rows)[::-1, None]
+    grams &= WORD_MASK
+    grams[grams == WORD_MASK] = np.frombuffer(zstandard.decompress(packed[HEADER_BYTES + size :]), "<i8")
+    return grams, values
 
 
 def pack(grams: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted n-grams with an integer each, in under three bytes apiece.
+    """Sorted n-grams of 16-bit ids with an integer each, in under three bytes apiece.
 
     The words and the value are fields. Where an entry agrees with the last in all earlier fields, the next is stored
     as a difference. Each byte of a field is compressed on its own.

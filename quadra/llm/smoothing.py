@@ -1,10 +1,11 @@
 """Probabilities from counts, by the three absolute discounts of modified Kneser-Ney (Chen and Goodman, 1998)."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-from quadra.llm.ngrams import N_SHAPES, WORD_BITS, WORD_MASK
+from quadra.llm.ngrams import hash_of
 
 # The usual discounts for counts of 1, 2 and 3 or more where too little text is known to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -25,51 +26,58 @@ def estimate_discounts(spectrum: Sequence[int]) -> np.ndarray:
     return np.array([0.0, *DEFAULT_DISCOUNTS])
 
 
+class GramTable:
+    """A value for each of some distinct n-grams, given by their hashes."""
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.values = hashes[order], values[order]
+
+    def find(self, grams: np.ndarray, default: float) -> np.ndarray:
+        """The value of each n-gram, or ``default`` where it has none."""
+        found = np.full(grams.shape[1], default)
+        if len(self.hashes):
+            wanted = hash_of(grams)
+            # Searches in ascending order stay within the processor's cache.
+            order = np.argsort(wanted)
+            wanted = wanted[order]
+            places = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            is_known = self.hashes[places] == wanted
+            found[order[is_known]] = self.values[places[is_known]]
+        return found
+
+
 class Order:
-    """The sorted n-grams of one length with their counts. It holds all n-grams of the contexts it knows."""
+    """The n-grams of one length with their counts. It holds all n-grams of the contexts it knows."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        self.grams = grams
-        self.contexts, context_of = np.unique(grams >> WORD_BITS, return_inverse=True)
+        contexts, context_of = np.unique(hash_of(grams[:-1]), return_inverse=True)
         taken = discounts[np.minimum(counts, 3)]
         totals = np.bincount(context_of, counts)
-        self.shares = (counts - taken) / totals[context_of]
-        self.leftovers = np.bincount(context_of, taken) / totals
+        self.leftovers = GramTable(contexts, np.bincount(context_of, taken) / totals)
+        self.shares = GramTable(hash_of(grams), (counts - taken) / totals[context_of])
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each last word in its context, given its probability in the shorter context."""
-        leftovers = _find(self.contexts, self.leftovers, grams >> WORD_BITS, 1.0)
-        return _find(self.grams, self.shares, grams, 0.0) + leftovers * lower
+        return self.shares.find(grams, 0.0) + self.leftovers.find(grams[:-1], 1.0) * lower
 
 
-def shape_tallies(spellings: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A row per shape: how often its words occur in all, and how many occur once, twice and more often."""
-    tallies = np.zeros((N_SHAPES, 4), np.int64)
-    np.add.at(tallies, (spellings & WORD_MASK, 0), counts)
-    np.add.at(tallies, (spellings & WORD_MASK, np.minimum(counts, 3)), 1)
-    return tallies
+@dataclass(frozen=True)
+class Unigrams:
+    """Probabilities without context. What the discounts free gives each word an even ``floor``.
 
-
-class RareWords:
-    """Some of the sorted spellings with their counts, and the ``shape_tallies`` of all.
-
-    What the discounts free in a shape is spread evenly over one word more than there are rare words.
+    All unseen words together count as one more word, which is divided by the ``shape_shares`` of the seen ones.
     """
 
-    def __init__(self, spellings: np.ndarray, counts: np.ndarray, discounts: np.ndarray, tallies: np.ndarray):
-        self.spellings = spellings
-        totals = tallies[:, 0]
-        self.shares = (counts - discounts[np.minimum(counts, 3)]) / totals[spellings & WORD_MASK]
-        leftovers = np.divide(tallies @ discounts, totals, out=np.ones(N_SHAPES), where=totals > 0)
-        self.unseen = leftovers / (tallies[:, 1:].sum() + 1)
-
-    def given_shape(self, spellings: np.ndarray) -> np.ndarray:
-        """The probability of each word among those of its shape."""
-        return _find(self.spellings, self.shares, spellings, 0.0) + self.unseen[spellings & WORD_MASK]
+    discounts: np.ndarray
+    total: int
+    floor: float
+    shape_shares: np.ndarray
 
+    def of_counts(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of each seen word or mark."""
+        return (counts - self.discounts[np.minimum(counts, 3)]) / max(self.total, 1) + self.floor
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+    def of_words(self, counts: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+        """The probability of each word, which goes by its shape only if its count is 0."""
+        return self.of_counts(counts) * np.where(counts > 0, 1.0, self.shape_shares[shapes])

@@ -85,13 +85,3 @@ class KneserNey:
     def log_perplexity(self, ids: list[int]) -> float:
         grams = list(zip(ids, ids[1:], ids[2:]))
         return -sum(math.log(self.probability(gram[:2], gram[2])) for gram in grams) / len(grams)
-
-
-def probability_within_shape(rare: Counter, shape: int, word: str) -> float:
-    """``rare`` counts the pairs of shape and word in the trusted text."""
-    discounts, uniform = KneserNey.discounts_of(rare), 1 / (len(rare) + 1)
-    alike = [count for (other, _), count in rare.items() if other == shape]
-    if not alike:
-        return uniform
-    count, freed = rare[shape, word], sum(discounts[min(count, 3)] for count in alike)
-    return (count - discounts[min(count, 3)] + freed * uniform) / sum(alike)

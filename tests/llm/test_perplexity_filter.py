@@ -12,36 +12,38 @@ from pyspark.sql import functions as F
 
 from quadra.llm.batches import words_of
 from quadra.llm.kneser_ney import fit_trigram_model
-from quadra.llm.ngrams import END, FIRST_WORD, N_SHAPES, START, STUTTER, pack, unpack, word_ids
+from quadra.llm.ngrams import END, FIRST_WORD, N_SHAPES, START, STUTTER, pack, pack_grams, unpack, unpack_grams, word_ids
 from quadra.llm.perplexity_filter import PerplexityOptions, classify_by_perplexity, drop_strange_documents
 from quadra.sources.tables import load_table, small_table
-from tests.llm.brute_force import KneserNey, probability_within_shape
+from tests.llm.brute_force import KneserNey
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose, row, words_in
 from tests.support import assert_same_rows, rows_of, settings
 
 
-def test_perplexities_are_those_of_the_textbook_model(spark):
+@pytest.mark.parametrize("n_words", [300, 1, 100_000])
+def test_perplexities_are_those_of_the_textbook_model(spark, n_words):
     trusted = [prose(seed, 150) for seed in range(40)] + ["", None]
     texts = [*trusted[-5:], *[prose(seed, 80) for seed in range(100, 110)], "ba " * 20, "NEW!! words### 12", "ba"]
-    model = fit_trigram_model(small_table(spark, zip(trusted), "text string").coalesce(3), 300, words_per_shard=300)
-    vocabulary = model.vocabulary.value
-    assert model.side == 5 and vocabulary[0].as_py() == "ba"
+    model = fit_trigram_model(small_table(spark, zip(trusted), "text string").coalesce(3), n_words, words_per_shard=300)
+    assert model.grid.side == 5 and model.vocabulary.value[0].as_py() == "ba"
 
-    def padded(text: str | None) -> list[int]:
-        return [START, START, *word_ids(*words_of(pa.array([text or ""], pa.large_string())), vocabulary).tolist(), END]
+    def shaped(text: str | None) -> list[tuple[str, int]]:
+        words, owners = words_of(pa.array([text or ""], pa.large_string()))
+        return list(zip(words_in(text), word_ids(words, owners, words[:0]).tolist()))
 
-    def rare_words(text: str | None) -> list[tuple[int, str]]:
-        return [(shape, word) for shape, word in zip(padded(text)[2:], words_in(text)) if shape < N_SHAPES]
+    def padded(text: str | None) -> list[int | str]:
+        return [START, START, *[STUTTER if shape == STUTTER else word for word, shape in shaped(text)], END]
 
     def log_perplexity(text: str | None) -> float:
-        spelled = sum(math.log(probability_within_shape(rare, *word)) for word in rare_words(text))
-        return plain.log_perplexity(padded(text)) - spelled / (len(words_in(text)) + 1)
+        unseen = [shape for word, shape in shaped(text) if word not in seen]
+        by_shape = sum(math.log((shapes[shape] + 1) / (len(seen) + N_SHAPES)) for shape in unseen)
+        return plain.log_perplexity(padded(text)) - by_shape / (len(words_in(text)) + 1)
 
-    rare = Counter(word for text in trusted for word in rare_words(text))
-    assert model.spellings.agg(F.sum("total")).first()[0] == rare.total() > 0
-    symbols = set(range(FIRST_WORD + len(vocabulary))) - {START}
+    seen = dict(pair for text in trusted for pair in shaped(text))
+    shapes, symbols = Counter(seen.values()), {*seen, END, STUTTER, "any unseen word"}
     plain = KneserNey([padded(text) for text in trusted], len(symbols))
-    assert sum(plain.probability((FIRST_WORD, FIRST_WORD + 1), word) for word in symbols) == pytest.approx(1)
+    assert model.unigrams.agg(F.sum("size")).first()[0] == len(seen) + 1 > 300
+    assert sum(plain.probability(("ba", "baba"), word) for word in symbols) == pytest.approx(1)
     assert model.shared.trigram_discounts.tolist() == pytest.approx(plain.discounts[2])
     assert plain.discounts[2][1] != 0.5
     with settings(spark, {"spark.sql.shuffle.partitions": 50}):
@@ -49,6 +51,21 @@ def test_perplexities_are_those_of_the_textbook_model(spark):
     assert_same_rows(found, [(key, log_perplexity(text)) for key, text in enumerate(texts)], 5e-4)
 
 
+def test_rare_words_of_one_shape_have_their_own_contexts(spark):
+    model = fit_trigram_model(small_table(spark, zip(["the red fox", "the old owl"] * 5), "text string"), n_words=1)
+    texts = small_table(spark, enumerate(["the red fox", "the red owl"]), "key bigint, text string")
+    scores = dict(model.log_perplexities(texts).collect())
+    assert scores[0] + 0.5 < scores[1]
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 3])
+def test_long_and_short_keys_come_back(n_rows):
+    keys = [0, FIRST_WORD, 2**16 - 2, 2**16 - 1, 2**16, 2**63 - 1, -1, -(2**63)]
+    grams = np.random.default_rng(0).choice(keys, (n_rows, 200))
+    found, places = unpack_grams(pack_grams(grams, np.arange(200)))
+    np.testing.assert_array_equal(found[:, np.argsort(places)], grams)
+
+
 def test_unknown_words_keep_their_shape_and_long_runs_stutter():
     texts = pa.array(["known cheap### dear### cheap", "known " * 9, "known"])
     ids = word_ids(*words_of(texts), pa.array(["known"])).tolist()
