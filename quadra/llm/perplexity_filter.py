@@ -22,7 +22,10 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": T
 class PerplexityOptions:
     """A language's cutoff is ``slack`` times the ``quantile`` of the perplexities of its held-out trusted documents.
 
-    A language with fewer than ``min_held_out`` of those takes the quantile of all its documents instead.
+    A language with fewer than ``min_held_out`` of those borrows the quantile: its own median times the trusted ratio
+    of quantile to median, but no less than the quantile of all held-out documents together. The median is that of its
+    held-out documents or, if it has none, of all its documents, most of which are then taken to be good. If no
+    language has a held-out document, the cutoffs are infinite.
     """
 
     quantile: float = 0.99
@@ -69,7 +72,8 @@ def _verdicts(docs: DataFrame, labels: DataFrame, options: PerplexityOptions) ->
 
     described = rows.select("doc_id", "key", F.struct("lang").alias("language"), is_held_out.alias("held_out"))
     scored = pin_table(described.join(scores, "key"), "scored")
-    held_out = with_label(scored.where("held_out"), labels, is_trusted).where("good").drop("good")
+    held_out = with_label(scored.where("held_out"), labels, is_trusted).where("good")
+    held_out = materialize(held_out.select("language", "log_perplexity"))
     return lookup(scored, materialize(_cutoffs(scored, held_out, options)), ["language"]).select(
         "doc_id",
         "language.lang",
@@ -82,9 +86,20 @@ def _verdicts(docs: DataFrame, labels: DataFrame, options: PerplexityOptions) ->
 
 def _cutoffs(scored: DataFrame, held_out: DataFrame, options: PerplexityOptions) -> DataFrame:
     """The logarithm of each language's cutoff."""
-    sizes = materialize(held_out.groupBy("language").agg(F.count("*").alias("n_held_out")))
-    candidates = held_out.withColumn("trusted", F.lit(True)).unionByName(scored.withColumn("trusted", F.lit(False)))
-    has_enough = F.coalesce("n_held_out", F.lit(0)) >= max(options.min_held_out, 1)
-    basis = lookup(candidates, sizes, ["language"]).where(F.col("trusted") == has_enough)
-    quantiles = exact_quantiles(basis, ["language"], "log_perplexity", {"cutoff": options.quantile})
-    return quantiles.withColumn("cutoff", F.col("cutoff") + math.log(options.slack))
+    fractions = {"median": 0.5, "quantile": options.quantile}
+    sizes = held_out.groupBy("language").agg(F.count("*").alias("n_held_out"))
+    own = materialize(exact_quantiles(held_out, ["language"], "log_perplexity", fractions).join(sizes, "language"))
+    unlabelled = lookup(scored, own, ["language"]).where(F.col("n_held_out").isNull())
+    medians = exact_quantiles(unlabelled, ["language"], "log_perplexity", {"median": 0.5})
+
+    has_enough = F.col("n_held_out") >= options.min_held_out
+    # One document shows no spread, so a language weighs as much as it has further ones.
+    weight = F.col("n_held_out") - 1
+    ratio = F.try_divide(F.sum((F.col("quantile") - F.col("median")) * weight), F.sum(weight))
+    together = held_out.withColumn("pool", F.lit(0))
+    pooled = exact_quantiles(together, ["pool"], "log_perplexity", {"pooled": options.quantile}).agg(F.max("pooled"))
+    borrowed = F.lit(math.inf)
+    if (lowest := pooled.first()[0]) is not None:
+        borrowed = F.greatest(F.col("median") + (own.agg(ratio).first()[0] or 0.0), F.lit(lowest))
+    cutoff = F.when(has_enough, F.col("quantile")).otherwise(borrowed) + math.log(options.slack)
+    return own.unionByName(medians, allowMissingColumns=True).select("language", cutoff.alias("cutoff"))

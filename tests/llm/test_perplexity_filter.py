@@ -100,6 +100,19 @@ def test_gibberish_is_strange_even_where_rare_words_are_usual(spark):
     assert [verdict.doc_id for verdict in verdicts.where("NOT kept").collect()] == [200]
 
 
+def test_junk_does_not_lift_the_cutoff_of_a_language_with_few_labels(spark):
+    rows, junk = [row(n, prose(1000 + n, 120)) for n in range(80)], []
+    for first, lang in ((100, "rare"), (200, None)):
+        rows += [row(n, prose(n, 120), lang) for n in range(first, first + 10)]
+        # Corrupted text, made up for the test.
+        junk += [row(n, prose(n, 90).replace(" ", "### "), lang) for n in range(first + 10, first + 13)]
+    # Good text in a language of which the model knows no word.
+    rows += [row(n, prose(n, 300).upper(), "unlabelled") for n in range(300, 310)]
+    trusted = labels(spark, [(n, 1, 0) for n in [*range(80), *range(100, 104)]])
+    verdicts = classify_by_perplexity(documents(spark, rows + junk), trusted)
+    assert_same_rows(verdicts.where("NOT kept").select("doc_id"), [doc[:1] for doc in junk])
+
+
 def test_odd_rows_and_odd_labels(spark):
     # The last two texts are corrupted on purpose.
     junk = [row(201, prose(1, 90).replace(" ", "### ")), row(202, "ba " * 90)]
