@@ -8,12 +8,12 @@ import pytest
 from quadra.queries import files, panels, streams
 from quadra.schema import FILE_SCHEMA, ID_SOURCES, NUMERIC_FIELDS, ROOM_MEASURES
 from quadra.sources.csv_panels import NUMBER_COLUMNS, PanelScan
-from quadra.sources.json_framing import record_arrays
+from quadra.sources.deliveries import MAX_WHOLE_FILE_BYTES, read_json_files
 from quadra.sources.json_listings import ListingScan
 from quadra.sources.tables import load_table
 from tests import brute_force as plain
 from tests.awkward_tables import BROKEN_JSON, ODD_JSON
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, settings
 
 LEAF_KINDS = ("null", "number", "string", "boolean", "array")
 
@@ -195,14 +195,32 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark):
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
-def test_a_document_cut_into_arrays_keeps_its_records_and_its_faults(block_size):
-    for body in [*BROKEN_JSON, *ODD_JSON, '[{"a": "}, {"}, {"b": [{}, {}]}]']:
-        blocks = [body[start : start + block_size] for start in range(0, len(body), block_size)]
-        parts = [(first, plain.json_objects(text or "")) for first, text in record_arrays(blocks)]
+def test_a_document_cut_into_arrays_keeps_its_records_and_its_faults(spark, tmp_path, block_size):
+    bodies = [*BROKEN_JSON, *ODD_JSON, '[{"a": "}, {"}, {"b": [{}, {}]}]', r'[{"a": "}\"}{\\"}, {}, {"é}": {}}, {}]']
+    # Broken on purpose, made up for the test.
+    bodies += ["[{}], [{}]", "[{}, {}], [{}]", "[{} {}]", "[{}, 1, {}]", "{}, {}", "[{}}, {{}]", '[{}, {"}]']
+    for number, body in enumerate(bodies):
+        (tmp_path / str(number)).write_bytes((body or " ").encode())
+    with settings(spark, {MAX_WHOLE_FILE_BYTES: 0, "spark.sql.files.maxPartitionBytes": block_size}):
+        with settings(spark, {"spark.sql.files.maxPartitionNum": 8}):
+            cut = read_json_files(spark, str(tmp_path))
+            rows = cut.orderBy("first_pos").collect()
+            malformed = {row.path for row in ListingScan(cut).malformed_files().collect()}
+    for number, body in enumerate(bodies):
+        own = [row for row in rows if row.path.endswith(f"/{number}")]
+        parts = [(row.first_pos, plain.json_objects(row.body or "")) for row in own]
         if (expected := plain.json_objects(body)) is None:
             assert any(records is None for _, records in parts), body
         else:
             assert [item for first, records in parts for item in enumerate(records, first)] == list(enumerate(expected))
+        assert (own[0].path in malformed) == (expected is None), body
+
+
+def test_a_huge_record_is_read_like_any_other(spark, tmp_path):
+    photos = ", ".join(['{"url": "' + "x" * 2**16 + '"}'] * 540)
+    (tmp_path / "ads.json").write_text(f'[{{"preco": 1}}, {{"fotos": [{photos}], "preco": 2}}, {{"preco": 3}}]')
+    scan = ListingScan(read_json_files(spark, str(tmp_path)))
+    assert_same_rows(scan.listings().select("pos", "preco"), [(0, 1.0), (1, 2.0), (2, 3.0)])
 
 
 def test_each_json_body_is_validated_once_and_read_once(spark, sample_dir, monkeypatch):
