@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadra.functions.errors import mae, mape
-from quadra.models.boosted_trees import LOG_PRICE, Boosting, dealt_rows, fit_until_no_gain
+from quadra.models.boosted_trees import LOG_PRICE, BinnedRows, Boosting, binned_rows, dealt_rows, fit_until_no_gain
 from quadra.models.elastic_net import LinearFit, Penalty, gram_matrix
 from quadra.models.scaling import fit_scaler
 from quadra.operators.split import TemporalSplit, log_target
-from quadra.runtime import materialize, run_together
+from quadra.runtime import run_together
 from quadra.schema import TARGET, InputError
 from quadra.sources.tables import small_table
 
@@ -59,16 +59,17 @@ def tune_boosted_trees(
     """
     inner = _validation_split(split)
     marked = inner.rows.withColumn("is_held_out", inner.is_future)
-    rows = materialize(dealt_rows(marked, split.n_train, fit_scaler(inner), settings.seed, ["is_held_out", TARGET]))
+    rows = dealt_rows(marked, split.n_train, fit_scaler(inner), settings.seed, ["is_held_out", TARGET])
 
-    def trial(depth: int, rate: float) -> tuple:
-        trees = fit_until_no_gain(rows, replace(settings, learning_rate=rate, max_depth=depth))
+    def trial(binned: BinnedRows, depth: int, rate: float) -> tuple:
+        trees = fit_until_no_gain(binned, replace(settings, learning_rate=rate, max_depth=depth))
         actual, predicted = F.col(TARGET), F.expm1(LOG_PRICE)
         errors = trees.transform(rows.where("is_held_out")).agg(mape(actual, predicted), mae(actual, predicted))
         return (rate, depth, trees.getNumTrees, inner.n_train, inner.n_test, *errors.first())
 
     grid = product(sorted(max_depths), sorted(learning_rates))
-    trials = run_together(rows.sparkSession, [partial(trial, *pair) for pair in grid])
+    with binned_rows(rows, settings.max_bins) as binned:
+        trials = run_together(rows.sparkSession, [partial(trial, binned, *pair) for pair in grid])
     return _trial_table(
         split, trials, "learning_rate double, max_depth int, n_trees int, n_fit bigint, n_valid bigint"
     )
