@@ -7,3 +7,8 @@ from tests.job_counts import ALL_TREES, fewer_jobs_than
 def test_score_with_saved_model(spark, tiny_dir):
     with fewer_jobs_than(spark, ALL_TREES.max_trees):
         assert training.score_with_saved_model(spark, tiny_dir, ALL_TREES).collect()
+
+
+def test_train_and_evaluate(spark, tiny_dir):
+    with fewer_jobs_than(spark, ALL_TREES.max_trees):
+        assert training.train_and_evaluate(spark, tiny_dir, ALL_TREES).collect()
