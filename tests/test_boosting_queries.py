@@ -12,3 +12,8 @@ def test_score_with_saved_model(spark, tiny_dir):
 def test_train_and_evaluate(spark, tiny_dir):
     with fewer_jobs_than(spark, ALL_TREES.max_trees):
         assert training.train_and_evaluate(spark, tiny_dir, ALL_TREES).collect()
+
+
+def test_feature_importance(spark, tiny_dir):
+    with fewer_jobs_than(spark, ALL_TREES.max_trees):
+        assert training.feature_importance(spark, tiny_dir, ALL_TREES).collect()
