@@ -17,3 +17,8 @@ def test_train_and_evaluate(spark, tiny_dir):
 def test_feature_importance(spark, tiny_dir):
     with fewer_jobs_than(spark, ALL_TREES.max_trees):
         assert training.feature_importance(spark, tiny_dir, ALL_TREES).collect()
+
+
+def test_past_only_training(spark, tiny_dir):
+    with fewer_jobs_than(spark, ALL_TREES.max_trees):
+        assert training.past_only_training(spark, tiny_dir, ALL_TREES).collect()
