@@ -32,3 +32,8 @@ def test_train_on_external_panel(spark, tiny_dir):
 def test_listing_appraisal(spark, tiny_dir):
     with fewer_jobs_than(spark, ALL_TREES.max_trees):
         assert training.listing_appraisal(spark, tiny_dir, ALL_TREES).collect()
+
+
+def test_listings_to_saved_model(spark, tiny_dir):
+    with fewer_jobs_than(spark, ALL_TREES.max_trees):
+        assert training.listings_to_saved_model(spark, tiny_dir, ALL_TREES).collect()
