@@ -1,7 +1,7 @@
 """One elastic net for each series, solved on the executors.
 
 Each task reduces its rows to one Gram matrix per series before the shuffle, so a series with a third of
-all rows arrives as a few matrices. The series are then solved thousands at a time.
+all rows arrives as a few matrices. The series are then solved hundreds at a time.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -23,6 +23,9 @@ from quadra.schema import TARGET
 
 MIN_SERIES_ROWS = 24
 
+# The solver holds about ten copies of every matrix, so it does not take a whole Arrow batch of them at once.
+MATRICES_PER_SOLVE = 256
+
 ship_with_tasks(__name__)
 ship_with_tasks(solve.__module__)
 
@@ -77,7 +80,7 @@ def _partial_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _solve_series(
     batches: Iterable[pa.RecordBatch], size: int, l1: float, l2: float, min_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    for ids, grams in _whole_grams(batches, size):
+    for ids, grams in _whole_grams(_slices(batches), size):
         n_train = grams[:, 0, 0].astype(np.int64)
         is_fitted = n_train >= min_rows
         intercepts, weights, _ = solve(grams[is_fitted], l1, l2)
@@ -86,6 +89,12 @@ def _solve_series(
         yield pa.record_batch({"id": ids, "n_train": n_train, "coefficients": coefficients})
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), MATRICES_PER_SOLVE):
+            yield batch.slice(start, MATRICES_PER_SOLVE)
+
+
 def _whole_grams(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Add up each series' partial matrices. A batch's last series is held back, as it may go on in the next."""
     held = None
