@@ -1,9 +1,14 @@
 """On a small panel, the queries that grow all their trees take fewer Spark jobs than trees."""
 
-from quadra.queries import training
+from quadra.queries import streams, training
 from tests.job_counts import ALL_TREES, fewer_jobs_than
 
 
+def test_stream_model_refresh(spark, tiny_dir):
+    with fewer_jobs_than(spark, 3 * ALL_TREES.max_trees):
+        assert streams.stream_model_refresh(spark, tiny_dir, ALL_TREES).count() == 3
+
+
 def test_score_with_saved_model(spark, tiny_dir):
     with fewer_jobs_than(spark, ALL_TREES.max_trees):
         assert training.score_with_saved_model(spark, tiny_dir, ALL_TREES).collect()
