@@ -19,6 +19,11 @@ def test_train_and_evaluate(spark, tiny_dir):
         assert training.train_and_evaluate(spark, tiny_dir, ALL_TREES).collect()
 
 
+def test_boosted_trees_fit(spark, tiny_dir):
+    with fewer_jobs_than(spark, ALL_TREES.max_trees):
+        assert training.boosted_trees_fit(spark, tiny_dir, ALL_TREES).collect()
+
+
 def test_feature_importance(spark, tiny_dir):
     with fewer_jobs_than(spark, ALL_TREES.max_trees):
         assert training.feature_importance(spark, tiny_dir, ALL_TREES).collect()
