@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadra.functions.errors import mae, mape
-from quadra.models.boosted_trees import LOG_PRICE, BinnedRows, Boosting, binned_rows, dealt_rows, fit_until_no_gain
+from quadra.models.boosted_trees import (
+    LOG_PRICE,
+    BinnedRows,
+    Boosting,
+    binned_rows,
+    dealt_rows,
+    fit_until_no_gain,
+    labelled_rows,
+)
 from quadra.models.elastic_net import LinearFit, Penalty, gram_matrix
 from quadra.models.scaling import fit_scaler
 from quadra.operators.split import TemporalSplit, log_target
@@ -59,7 +67,8 @@ def tune_boosted_trees(
     """
     inner = _validation_split(split)
     marked = inner.rows.withColumn("is_held_out", inner.is_future)
-    rows = dealt_rows(marked, split.n_train, fit_scaler(inner), settings.seed, ["is_held_out", TARGET])
+    scaler = fit_scaler(inner)
+    rows = dealt_rows(marked, split.n_train, scaler, settings.seed, ["is_held_out", TARGET])
 
     def trial(binned: BinnedRows, depth: int, rate: float) -> tuple:
         trees = fit_until_no_gain(binned, replace(settings, learning_rate=rate, max_depth=depth))
@@ -68,7 +77,7 @@ def tune_boosted_trees(
         return (rate, depth, trees.getNumTrees, inner.n_train, inner.n_test, *errors.first())
 
     grid = product(sorted(max_depths), sorted(learning_rates))
-    with binned_rows(rows, settings.max_bins) as binned:
+    with binned_rows(labelled_rows(marked, scaler, settings.seed, ["is_held_out"]), settings.max_bins) as binned:
         trials = run_together(rows.sparkSession, [partial(trial, binned, *pair) for pair in grid])
     return _trial_table(
         split, trials, "learning_rate double, max_depth int, n_trees int, n_fit bigint, n_valid bigint"

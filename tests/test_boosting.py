@@ -1,5 +1,6 @@
 """Boosting from histograms gives MLlib's trees, on any layout, and does no work that it throws away."""
 
+import pickle
 import uuid
 from collections.abc import Callable
 
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadra.models import boosted_trees
-from quadra.models.boosted_trees import LOG_PRICE, Boosting, dealt_rows, fit_boosted_trees
+from quadra.models.boosted_trees import LOG_PRICE, Boosting, binned_rows, dealt_rows, fit_boosted_trees, labelled_rows
 from quadra.models.scaling import fit_scaler
 from quadra.operators.split import temporal_split
-from quadra.runtime import MAX_GROUP_ROWS
+from quadra.runtime import MAX_GROUP_ROWS, mounted_run_folder
 from quadra.schema import InputError
 from tests.support import settings
 
@@ -84,6 +85,25 @@ def test_a_tree_level_costs_one_stage(spark, split, scaler):
         assert stages(8) - stages(2) == 6 * 2
 
 
+def test_scans_copy_the_residuals_but_not_the_bins(spark, split, scaler):
+    rows = labelled_rows(split.train, scaler, Boosting.seed).withColumn("is_held_out", F.lit(False))
+    with settings(spark, SPREAD), binned_rows(rows, Boosting.max_bins) as binned:
+        shares = binned.blocks.glom().collect()
+    sizes = [sum(len(residuals) for _, _, residuals in blocks) for blocks in shares]
+    assert sum(sizes) == split.n_train and sizes == pytest.approx([800] * 3, rel=0.05)
+    assert len(pickle.dumps(shares)) < 9 * split.n_train
+
+
+def test_a_shared_folder_that_only_spark_reaches_changes_no_prediction(spark, split, scaler, monkeypatch):
+    boosting = Boosting(max_trees=6, max_depth=2)
+    expected = predictions(fit_boosted_trees(split, scaler, boosting), split, scaler)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: "hdfs://made-up/shared")
+    assert mounted_run_folder(spark, "bins") is None
+    with settings(spark, SPREAD):
+        spread = fit_boosted_trees(split, scaler, boosting)
+    np.testing.assert_array_equal(predictions(spread, split, scaler), expected)
+
+
 @pytest.mark.parametrize(
     "wrong", [{"learning_rate": 0}, {"max_depth": -1}, {"max_trees": 0}, {"min_leaf_rows": 0}, {"max_bins": 1}]
 )
