@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quadra.llm.batches import offsets_of, text_slices, words_of
@@ -28,18 +28,18 @@ from quadra.llm.ngrams import (
     Grid,
     bigram_of,
     hash_of,
+    ids_and_keys,
     pack_grams,
     trigrams_of,
     unpack_grams,
     word_ids,
-    word_keys,
 )
 from quadra.llm.smoothing import GramTable, Order, Unigrams, estimate_discounts, spectrum_of
-from quadra.runtime import shuffle_partitions
+from quadra.runtime import max_broadcast_bytes, shuffle_partitions
 from quadra.schema import InputError
 from quadra.sources.tables import pin_table
 
-COUNT_SCHEMA = "shard int, grams binary"
+COUNT_SCHEMA = "kind int, shard int, grams binary"
 SMALLEST_SIDE = 4
 UNMERGED_GRAMS = 2_000_000
 
@@ -49,8 +49,14 @@ SPREAD_SHARE = 0.25
 # The columns of the grid are scored in so many passes, so that the shuffle of one can be released before the next.
 N_PASSES = 4
 
-# The order in which a shard's rows reach the task that scores them.
-BIGRAM_COUNTS, TRIGRAM_COUNTS, UNIGRAM_COUNTS, POSTINGS = range(4)
+# Much text goes through those passes in so many parts. Each part shuffles the counts again, but splits only its texts.
+N_PARTS = 2
+
+# Large counts are copied to further tasks only if each copy gets to score this many times the trusted text.
+TEXT_PER_COPY = 4
+
+# The kinds of packed rows. A shard's rows reach the task that scores them in this order.
+BIGRAM_SPECTRUM, BIGRAM_COUNTS, TRIGRAM_COUNTS, UNIGRAM_COUNTS, POSTINGS = range(5)
 
 
 @dataclass(frozen=True)
@@ -72,6 +78,7 @@ class TrigramModel:
 
     vocabulary: Broadcast
     grid: Grid
+    trusted_bytes: int
     shard_words: np.ndarray
     unigrams: DataFrame
     bigrams: DataFrame
@@ -83,26 +90,36 @@ class TrigramModel:
 
         The end of a text is predicted too, so null and empty texts have a score. Rows with one key share a mean.
         """
-        passes = [pin_table(self._surprisals(texts, number), "surprisals") for number in range(N_PASSES)]
-        sums = reduce(DataFrame.unionByName, passes)
+        text_bytes = texts.agg(F.sum(F.octet_length("text"))).collect()[0][0] or 0
+        n_parts = N_PARTS if text_bytes > max_broadcast_bytes(texts.sparkSession) else 1
+        n_tasks = self.tasks_per_shard(text_bytes / n_parts)
+        parts = [texts.where(F.pmod(F.xxhash64("key"), n_parts) == part) for part in range(n_parts)]
+        passes = [self._surprisals(part, n_tasks, number) for part in parts for number in range(N_PASSES)]
+        sums = reduce(DataFrame.unionByName, [pin_table(one, "surprisals") for one in passes])
         return sums.groupBy("key").agg((F.sum("millinats") / F.sum("n") / 1000).alias("log_perplexity"))
 
-    def _surprisals(self, texts: DataFrame, number: int) -> DataFrame:
+    def tasks_per_shard(self, text_bytes: float) -> np.ndarray:
+        """How many tasks serve each shard while so much text is scored, by its share of the words.
+
+        Each gets a copy of the shard's counts through the shuffle, so the copies are kept small beside the text.
+        """
+        spark = self.trigrams.sparkSession
+        n_copies = max(text_bytes / TEXT_PER_COPY, max_broadcast_bytes(spark)) / max(self.trusted_bytes, 1)
+        n_tasks = min(n_copies * len(self.shard_words), shuffle_partitions(spark))
+        return np.maximum(np.rint(self.shard_words / max(self.shard_words.sum(), 1) * n_tasks), 1).astype(np.int64)
+
+    def _surprisals(self, texts: DataFrame, n_tasks: np.ndarray, number: int) -> DataFrame:
         """Per ``key``, what the shards of one pass add to its ``millinats`` and to its ``n`` predictions."""
         is_due = np.arange(self.grid.side**2) // self.grid.side % N_PASSES == number
-        # A shard is served by as many tasks as its share of the words calls for. Each gets a copy of its counts.
-        shares = self.shard_words / max(self.shard_words.sum(), 1)
-        bounds = offsets_of(np.maximum(np.rint(shares * shuffle_partitions(texts.sparkSession)), 1) * is_due).tolist()
+        bounds = offsets_of(n_tasks * is_due).tolist()
         first, end = (F.expr(f"array({', '.join(map(str, bounds))})[shard + {step}]") for step in (0, 1))
 
         post = partial(_postings, self.vocabulary, self.grid, is_due)
         postings = texts.mapInArrow(post, f"{COUNT_SCHEMA}, keys binary")
-        task = first + F.spark_partition_id() % (end - first)
-        postings = postings.withColumns({"kind": F.lit(POSTINGS), "task": task})
+        postings = postings.withColumn("task", first + F.spark_partition_id() % (end - first))
         counts = (
-            self.bigrams.select("shard", "grams", F.lit(BIGRAM_COUNTS).alias("kind"))
-            .unionByName(self.trigrams.select("shard", "grams", F.lit(TRIGRAM_COUNTS).alias("kind")))
-            .unionByName(self.unigrams.select("shard", "grams", F.lit(UNIGRAM_COUNTS).alias("kind")))
+            reduce(DataFrame.unionByName, [self.bigrams, self.trigrams, self.unigrams])
+            .select("kind", "shard", "grams")
             .where(F.col("shard").isin(np.flatnonzero(is_due).tolist()))
             .withColumn("task", F.explode(F.sequence(first, end - 1)))
         )
@@ -125,24 +142,28 @@ def fit_trigram_model(trusted: DataFrame, n_words: int = 8192, words_per_shard:
     words = pin_table(words, "words")
     commonest = dict(words.orderBy(F.desc("n"), "word").limit(n_words).collect())
     vocabulary = trusted.sparkSession.sparkContext.broadcast(pa.array(list(commonest), pa.large_string()))
-    total = words.agg(F.sum("n")).collect()[0][0] or 0
+    sizes = words.agg(F.sum("n"), F.sum((F.octet_length("word") + 1) * F.col("n"))).collect()[0]
+    total, trusted_bytes = (size or 0 for size in sizes)
     side = max(math.ceil(math.sqrt(total / words_per_shard)), SMALLEST_SIDE)
     grid = Grid(side, FIRST_WORD + sum(n > SPREAD_SHARE * total / side**2 for n in commonest.values()))
 
-    trigrams = _sum_counts(texts.mapInArrow(partial(_trigram_counts, vocabulary, grid), COUNT_SCHEMA), "trigrams")
-    endings = _sum_counts(trigrams.mapInArrow(partial(_bigram_continuations, grid), COUNT_SCHEMA), "endings")
-    bigrams = _sum_counts(endings.mapInArrow(partial(_bigrams_by_context, grid), COUNT_SCHEMA), "bigrams")
-    unigrams = _sum_counts(endings.mapInArrow(_word_continuations, COUNT_SCHEMA), "unigrams")
+    trigrams = _sum_counts(texts.mapInArrow(partial(_trigram_counts, vocabulary, grid), COUNT_SCHEMA))
+    trigrams = pin_table(trigrams, "trigrams")
+    lower = pin_table(_lower_order_counts(trigrams, grid), "lower-orders")
+    bigrams, unigrams, spectrum = (
+        lower.where(F.col("kind") == kind) for kind in (BIGRAM_COUNTS, UNIGRAM_COUNTS, BIGRAM_SPECTRUM)
+    )
+    spectrum = spectrum.mapInArrow(partial(_common_counts, 4), "word bigint, n bigint")
     shapes = words.mapInArrow(_shape_counts, "shape bigint, n bigint").groupBy("shape").sum("n")
     n_ids = FIRST_WORD + len(commonest)
     shared = SharedEstimates(
         unigrams=_unigram_estimates(unigrams, _dense(shapes, N_SHAPES)),
         common_counts=_dense(unigrams.mapInArrow(partial(_common_counts, n_ids), "word bigint, n bigint"), n_ids),
-        bigram_discounts=_discounts(endings),
+        bigram_discounts=estimate_discounts(_dense(spectrum, 4).tolist()),
         trigram_discounts=_discounts(trigrams),
     )
     shard_words = _dense(trigrams.select("shard", "total"), side**2)
-    return TrigramModel(vocabulary, grid, shard_words, unigrams, bigrams, trigrams, shared)
+    return TrigramModel(vocabulary, grid, trusted_bytes, shard_words, unigrams, bigrams, trigrams, shared)
 
 
 def _dense(counts: DataFrame, size: int) -> np.ndarray:
@@ -168,23 +189,39 @@ def _unigram_estimates(unigrams: DataFrame, shape_counts: np.ndarray) -> Unigram
     return Unigrams(discounts, total, leftover / n_symbols, (shape_counts + 1) / (shape_counts + 1).sum())
 
 
-def _sum_counts(counts: DataFrame, name: str) -> DataFrame:
-    shards = counts.repartition(shuffle_partitions(counts.sparkSession), "shard").groupBy("shard")
+def _lower_order_counts(trigrams: DataFrame, grid: Grid) -> DataFrame:
+    def of_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _lower_orders(grid, key[1].as_py(), batches)
+
+    endings = trigrams.mapInArrow(partial(_bigram_continuations, grid), COUNT_SCHEMA)
+    return _sum_counts(_shards_of(endings).applyInArrow(of_shard, COUNT_SCHEMA))
+
+
+def _shards_of(counts: DataFrame) -> GroupedData:
+    return counts.repartitionById(shuffle_partitions(counts.sparkSession), "shard").groupBy("kind", "shard")
+
+
+def _sum_counts(counts: DataFrame) -> DataFrame:
     schema = f"{COUNT_SCHEMA}, spectrum array<bigint>, total bigint, size bigint"
-    return pin_table(shards.applyInArrow(_sum_shard, schema), name)
+    return _shards_of(counts).applyInArrow(_sum_shard, schema)
 
 
 def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grams, counts = _summed(batches)
+    summary = {"spectrum": [spectrum_of(counts)], "total": [counts.sum()], "size": [len(counts)]}
+    yield _shard_rows(key[0].as_py(), [key[1].as_py()], grams=[pack_grams(grams, counts)], **summary)
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Add up the partial counts of one shard, merging as they arrive so that memory follows the result."""
+    pa.default_memory_pool().release_unused()
     parts, unmerged = [], 0
     for part in _unpacked(batches):
         parts.append(part)
         unmerged += len(part[1])
         if unmerged > UNMERGED_GRAMS:
             parts, unmerged = [_merged(parts)], 0
-    grams, counts = _merged(parts)
-    summary = {"spectrum": [spectrum_of(counts)], "total": [counts.sum()], "size": [len(counts)]}
-    yield _shard_rows([key[0].as_py()], grams=[pack_grams(grams, counts)], **summary)
+    return _merged(parts)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -208,8 +245,9 @@ def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nd
     return grams.take(order[starts], axis=1), sums
 
 
-def _shard_rows(shards: Sequence[int], **columns: list) -> pa.RecordBatch:
-    return pa.record_batch({"shard": pa.array(shards, pa.int32()), **columns})
+def _shard_rows(kind: int, shards: Sequence[int], **columns: list) -> pa.RecordBatch:
+    keys = {"kind": pa.array([kind] * len(shards), pa.int32()), "shard": pa.array(shards, pa.int32())}
+    return pa.record_batch({**keys, **columns})
 
 
 def _by_shard(shards: np.ndarray) -> dict[int, np.ndarray]:
@@ -232,40 +270,49 @@ def _shape_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"shape": shapes, "n": counts})
 
 
-def _count_rows(grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+def _count_rows(kind: int, grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     groups = _by_shard(shards)
     packed = [pack_grams(grams.take(places, axis=1), counts[places]) for places in groups.values()]
-    return _shard_rows(list(groups), grams=packed)
+    return _shard_rows(kind, list(groups), grams=packed)
 
 
 def _trigram_counts(vocabulary: Broadcast, grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_slices(batches):
         words, owners = words_of(texts)
-        keys = word_keys(words, word_ids(words, owners, vocabulary.value))
+        _, keys = ids_and_keys(words, owners, vocabulary.value)
         grams, counts = _counted(trigrams_of(keys, owners, len(texts))[0])
-        yield _count_rows(grams, counts, grid.of_trigrams(grams))
+        yield _count_rows(TRIGRAM_COUNTS, grams, counts, grid.of_trigrams(grams))
 
 
 def _bigram_continuations(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard of trigrams, how many different words come before each bigram, sent to the shard of its last word."""
     for trigrams, _ in _unpacked(batches):
         grams, counts = _counted(bigram_of(trigrams))
-        yield _count_rows(grams, counts, grid.of_words(grams[-1]))
+        yield _count_rows(BIGRAM_COUNTS, grams, counts, grid.of_words(grams[-1]))
 
 
-def _bigrams_by_context(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lower_orders(grid: Grid, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All that the model needs of the bigrams in one shard of last words, so that those need not be stored.
+
+    Their spectrum is keyed by place, and adds up in one shard.
+    """
+    grams, counts = _summed(batches)
+    yield _bigrams_by_context(grid, grams, counts)
+    yield _word_continuations(shard, grams)
+    yield _shard_rows(BIGRAM_SPECTRUM, [0], grams=[pack_grams(np.arange(4)[None], np.array(spectrum_of(counts)))])
+
+
+def _bigrams_by_context(grid: Grid, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Send each bigram from the shard of its last word to those of its context, with the word's unigram count."""
-    for grams, counts in _unpacked(batches):
-        _, word_of, n_before = np.unique(grams[-1], return_inverse=True, return_counts=True)
-        places, shards = grid.of_bigrams(grams)
-        yield _count_rows(np.vstack([grams, n_before[word_of]]).take(places, axis=1), counts[places], shards)
+    _, word_of, n_before = np.unique(grams[-1], return_inverse=True, return_counts=True)
+    places, shards = grid.of_bigrams(grams)
+    carrying = np.vstack([grams, n_before[word_of]]).take(places, axis=1)
+    return _count_rows(BIGRAM_COUNTS, carrying, counts[places], shards)
 
 
-def _word_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard of last words, how many different words come before each."""
-    for batch in batches:
-        for shard, (grams, _) in zip(batch["shard"].to_pylist(), _unpacked([batch])):
-            yield _shard_rows([shard], grams=[pack_grams(*_counted(grams[-1:]))])
+def _word_continuations(shard: int, grams: np.ndarray) -> pa.RecordBatch:
+    """In a shard of last words, how many different words come before each."""
+    return _shard_rows(UNIGRAM_COUNTS, [shard], grams=[pack_grams(*_counted(grams[-1:]))])
 
 
 def _common_counts(n_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,8 +324,8 @@ def _common_counts(n_ids: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _trigrams_and_rare_words(texts: pa.Array, vocabulary: pa.Array, grid: Grid) -> tuple[np.ndarray, ...]:
     """All that the model has to look up, and for each its text and its shard. A rare word is (shape, shape, key)."""
     words, word_owners = words_of(texts)
-    ids = word_ids(words, word_owners, vocabulary)
-    keys, rare = word_keys(words, ids), np.flatnonzero(ids < N_SHAPES)
+    ids, keys = ids_and_keys(words, word_owners, vocabulary)
+    rare = np.flatnonzero(ids < N_SHAPES)
     trigrams, owners = trigrams_of(keys, word_owners, len(texts))
     shards = np.append(grid.of_trigrams(trigrams), grid.of_words(keys[rare]))
     return np.hstack([trigrams, [ids[rare], ids[rare], keys[rare]]]), np.append(owners, word_owners[rare]), shards
@@ -297,7 +344,7 @@ def _postings(
             packed.append(pack_grams(grams.take(places, axis=1), (np.cumsum(is_present) - 1)[owners[places]]))
             shard_keys.append(keys[is_present].astype("<i8").tobytes())
         if due:
-            yield _shard_rows(list(due), grams=packed, keys=shard_keys)
+            yield _shard_rows(POSTINGS, list(due), grams=packed, keys=shard_keys)
 
 
 class _Shard:
@@ -338,6 +385,7 @@ class _Shard:
 
 def _score_shard(shared: SharedEstimates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard's counts, which come first, and stream its postings past them."""
+    pa.default_memory_pool().release_unused()
     shard = _Shard(shared)
     for batch in batches:
         for kind, packed, keys in zip(batch["kind"].to_pylist(), batch["grams"], batch["keys"]):

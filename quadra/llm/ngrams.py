@@ -50,12 +50,15 @@ def word_ids(words: pa.Array, owners: np.ndarray, vocabulary: pa.Array) -> np.nd
     kinds = [KIND_OF_BYTE[data[place]] for place in (first, np.maximum(last - 1, first), last)]
     ranks = pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy()
     ids = np.where(ranks < 0, np.ravel_multi_index(kinds, [N_KINDS] * 3), ranks + FIRST_WORD)
+    ids[_stutters(pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False), owners)] = STUTTER
+    return ids
 
-    repeats = np.zeros(len(ids), bool)
-    repeats[1:] = pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False) & (owners[1:] == owners[:-1])
-    places = np.arange(len(ids))
-    run_starts = np.maximum.accumulate(np.where(repeats, 0, places))
-    return np.where(places - run_starts + 1 >= STUTTER_RUN, STUTTER, ids)
+
+def _stutters(equals_next: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The places of the words that end a run of ``STUTTER_RUN`` equal ones within a text."""
+    repeats = np.flatnonzero(equals_next & (owners[1:] == owners[:-1])) + 1
+    ends = repeats[STUTTER_RUN - 2 :]
+    return ends[ends - repeats[: len(ends)] == STUTTER_RUN - 2]
 
 
 def word_keys(words: pa.Array, ids: np.ndarray) -> np.ndarray:
@@ -66,6 +69,17 @@ def word_keys(words: pa.Array, ids: np.ndarray) -> np.ndarray:
     return keys
 
 
+def ids_and_keys(words: pa.Array, owners: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``word_ids`` and the ``word_keys`` of running text, with each distinct word looked up and hashed once."""
+    coded = words.dictionary_encode()
+    codes, distinct = coded.indices.to_numpy().astype(np.intp), coded.dictionary
+    distinct_ids = word_ids(distinct, np.arange(len(distinct)), vocabulary)
+    ids, keys = distinct_ids.take(codes), word_keys(distinct, distinct_ids).take(codes)
+    stutters = _stutters(codes[1:] == codes[:-1], owners)
+    ids[stutters] = keys[stutters] = STUTTER
+    return ids, keys
+
+
 def trigrams_of(keys: np.ndarray, owners: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
     """A trigram for each word and for each text's end, in rows (middle, first, last), and the index of its text."""
     sizes = np.bincount(owners, minlength=n_texts) + 1
@@ -133,7 +147,7 @@ def pack_grams(grams: np.ndarray, values: np.ndarray) -> bytes:
     order = np.argsort(short)
     head = pack(short[order], values[order])
     rows = (keys[order] for keys in grams.view(np.uint64))
-    tail = b"".join(keys[keys >= WORD_MASK].astype("<u8").tobytes() for keys in rows)
+    tail = b"".join(keys.compress(keys >= WORD_MASK).astype("<u8").tobytes() for keys in rows)
     return struct.pack(HEADER, len(grams), len(head)) + head + zstandard.compress(tail, 1)
 
 
@@ -143,7 +157,8 @@ def unpack_grams(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     short, values = unpack(packed[HEADER_BYTES : HEADER_BYTES + size])
     grams = short >> WORD_BITS * np.arange(n_rows)[::-1, None]
     grams &= WORD_MASK
-    grams[grams == WORD_MASK] = np.frombuffer(zstandard.decompress(packed[HEADER_BYTES + size :]), "<i8")
+    long_keys = np.frombuffer(zstandard.decompress(packed[HEADER_BYTES + size :]), "<i8")
+    grams.put(np.flatnonzero(grams == WORD_MASK), long_keys)
     return grams, values
 
 
@@ -151,27 +166,28 @@ def pack(grams: np.ndarray, values: np.ndarray) -> bytes:
     """Sorted n-grams of 16-bit ids with an integer each, in under three bytes apiece.
 
     The words and the value are fields. Where an entry agrees with the last in all earlier fields, the next is stored
-    as a difference. Each byte of a field is compressed on its own.
+    as a difference. Each byte of a field is compressed on its own, after one that gives the width of the values.
     """
     restarts, planes = np.zeros(len(grams), bool), []
-    for field in [*grams.astype("<i8").view("<u2").reshape(-1, 4).T[::-1], values.astype("<i8")]:
+    width = np.min_scalar_type(values.astype(np.uint64).max(initial=0)).itemsize
+    for field in [*grams.astype("<i8").view("<u2").reshape(-1, 4).T[::-1], values.astype(f"<u{width}")]:
         steps = np.diff(field, prepend=field.dtype.type(0))
         planes.extend(np.where(restarts, field, steps).view(np.uint8).reshape(-1, field.itemsize).T)
         restarts |= steps != 0
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=len(planes) * len(grams))
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join(blocks) + stream.flush()
+    return b"".join([bytes([width]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``pack``."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1)
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(8 + packed[0], -1)
     places = np.arange(planes.shape[1])
     restarts, fields = np.zeros(len(places), bool), []
     for own in np.split(planes, [2, 4, 6, 8]):
-        stored = np.ascontiguousarray(own.T).view(f"<u{len(own)}").ravel()
+        stored = np.stack(list(own), axis=1).view(f"<u{len(own)}").ravel()
         totals = np.cumsum(stored, dtype=stored.dtype)
         fields.append(totals - (totals - stored)[np.maximum.accumulate(places * restarts)])
         restarts |= stored != 0
     *words, values = fields
-    return np.column_stack(words[::-1]).view("<i8").ravel(), values.view("<i8")
+    return np.column_stack(words[::-1]).view("<i8").ravel(), values.astype(np.int64)

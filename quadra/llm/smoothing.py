@@ -10,6 +10,9 @@ from quadra.llm.ngrams import hash_of
 # The usual discounts for counts of 1, 2 and 3 or more where too little text is known to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Multiplying by this odd number keeps hashes distinct, and spreads close ones evenly over their leading bits.
+SCATTER = 0x9E3779B97F4A7C15
+
 
 def spectrum_of(counts: np.ndarray) -> list[int]:
     """How many of the counts are 1, 2, 3 and 4."""
@@ -27,25 +30,34 @@ def estimate_discounts(spectrum: Sequence[int]) -> np.ndarray:
 
 
 class GramTable:
-    """A value for each of some distinct n-grams, given by their hashes."""
+    """A value for each of some distinct n-grams, given by their hashes.
+
+    The leading bits of a hash say where in the sorted ones its search starts, which is seldom more than a step away.
+    """
 
     def __init__(self, hashes: np.ndarray, values: np.ndarray):
+        hashes, n_bits = hashes * SCATTER, max(len(hashes).bit_length(), 1)
         order = np.argsort(hashes)
-        self.hashes, self.values = hashes[order], values[order]
+        # The highest possible hash ends every search.
+        self.hashes, self.values, self.shift = np.append(hashes[order], ~np.uint64(0)), values[order], 64 - n_bits
+        sizes = np.bincount(self._leading_bits(self.hashes[:-1]) + 1, minlength=2**n_bits)
+        self.starts = np.cumsum(sizes, dtype=np.min_scalar_type(len(hashes)))
 
     def find(self, grams: np.ndarray, default: float) -> np.ndarray:
         """The value of each n-gram, or ``default`` where it has none."""
-        found = np.full(grams.shape[1], default)
-        if len(self.hashes):
-            wanted = hash_of(grams)
-            # Searches in ascending order stay within the processor's cache.
-            order = np.argsort(wanted)
-            wanted = wanted[order]
-            places = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-            is_known = self.hashes[places] == wanted
-            found[order[is_known]] = self.values[places[is_known]]
+        found, wanted = np.full(grams.shape[1], default), hash_of(grams) * SCATTER
+        places = self.starts.take(self._leading_bits(wanted)).astype(np.intp)
+        behind = np.flatnonzero(self.hashes.take(places) < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind.compress(self.hashes.take(places[behind]) < wanted[behind])
+        known = np.flatnonzero((self.hashes.take(places) == wanted) & (places < len(self.values)))
+        found[known] = self.values.take(places[known])
         return found
 
+    def _leading_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self.shift).view(np.int64)
+
 
 class Order:
     """The n-grams of one length with their counts. It holds all n-grams of the contexts it knows."""

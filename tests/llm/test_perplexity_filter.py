@@ -14,6 +14,7 @@ from quadra.llm.batches import words_of
 from quadra.llm.kneser_ney import fit_trigram_model
 from quadra.llm.ngrams import END, FIRST_WORD, N_SHAPES, START, STUTTER, pack, pack_grams, unpack, unpack_grams, word_ids
 from quadra.llm.perplexity_filter import PerplexityOptions, classify_by_perplexity, drop_strange_documents
+from quadra.runtime import MAX_BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from quadra.sources.tables import load_table, small_table
 from tests.llm.brute_force import KneserNey
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose, row, words_in
@@ -58,6 +59,21 @@ def test_rare_words_of_one_shape_have_their_own_contexts(spark):
     assert scores[0] + 0.5 < scores[1]
 
 
+def test_much_text_is_scored_in_parts_with_few_copies_of_the_counts(spark):
+    texts = small_table(spark, [(seed, prose(seed, 150)) for seed in range(40)], "key bigint, text string").coalesce(2)
+    model = fit_trigram_model(texts)
+    with settings(spark, {SHUFFLE_PARTITIONS: 64}):
+        assert model.tasks_per_shard(model.trusted_bytes).sum() > 48
+        with_copies = sorted(model.log_perplexities(texts).collect())
+        with settings(spark, {MAX_BROADCAST_BYTES: 0}):
+            assert model.tasks_per_shard(model.trusted_bytes).tolist() == [1] * 16
+            assert model.tasks_per_shard(20 * model.trusted_bytes).sum() > 48
+            in_parts = model.log_perplexities(texts)
+    assert sorted(in_parts.collect()) == with_copies
+    passes = {path.rpartition("/")[0] for path in in_parts.inputFiles()}
+    assert max(spark.read.parquet(folder).count() for folder in passes) < 30
+
+
 @pytest.mark.parametrize("n_rows", [1, 2, 3])
 def test_long_and_short_keys_come_back(n_rows):
     keys = [0, FIRST_WORD, 2**16 - 2, 2**16 - 1, 2**16, 2**63 - 1, -1, -(2**63)]
