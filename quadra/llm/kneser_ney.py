@@ -34,14 +34,16 @@ from quadra.llm.ngrams import (
     unpack_grams,
     word_ids,
 )
-from quadra.llm.smoothing import GramTable, Order, Unigrams, estimate_discounts, spectrum_of
+from quadra.llm.smoothing import GramTable, Order, Unigrams, distinct_and_places, estimate_discounts, spectrum_of
 from quadra.runtime import max_broadcast_bytes, shuffle_partitions
 from quadra.schema import InputError
 from quadra.sources.tables import pin_table
 
 COUNT_SCHEMA = "kind int, shard int, grams binary"
 SMALLEST_SIDE = 4
-UNMERGED_GRAMS = 2_000_000
+
+# Partial counts wait to be merged until they number this share of the merged ones.
+UNMERGED_SHARE = 0.4
 
 # A word that would fill more than this share of an average shard is spread over a row of the grid.
 SPREAD_SHARE = 0.25
@@ -215,34 +217,48 @@ def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
 def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Add up the partial counts of one shard, merging as they arrive so that memory follows the result."""
     pa.default_memory_pool().release_unused()
-    parts, unmerged = [], 0
+    parts, unmerged, allowed = [], 0, 0
     for part in _unpacked(batches):
         parts.append(part)
         unmerged += len(part[1])
-        if unmerged > UNMERGED_GRAMS:
+        if unmerged > allowed:
             parts, unmerged = [_merged(parts)], 0
-    return _merged(parts)
+            allowed = UNMERGED_SHARE * len(parts[0][1])
+    return _merged(parts) if unmerged else parts[0]
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (unpack_grams(packed.as_py()) for batch in batches for packed in batch["grams"])
+    return (unpack_grams(_view_of(packed)) for batch in batches for packed in batch["grams"])
+
+
+def _view_of(packed: pa.BinaryScalar) -> memoryview:
+    return memoryview(packed.as_buffer()).cast("B")
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of the partial counts. The list is emptied, to free their memory before the sort."""
-    grams, counts = map(np.hstack, zip(*parts))
-    parts.clear()
-    return _counted(grams, counts)
+    """The sum of the partial counts. They are joined a row of keys at a time, so that they are never held twice."""
+    grams, counts = zip(*parts)
+    places, sums = _first_places_and_sums(np.concatenate(list(map(hash_of, grams))), counts)
+    merged = np.empty((len(grams[0]), len(places)), np.int64)
+    for row, keys in zip(merged, zip(*grams)):
+        np.concatenate(keys).take(places, out=row, mode="clip")
+    return merged, sums
+
+
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, and how often each occurs."""
+    places, counts = _first_places_and_sums(hash_of(grams))
+    return grams.take(places, axis=1), counts
 
 
-def _counted(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams, each with the sum of its ``counts``, which are 1 unless given."""
-    hashes = hash_of(grams)
+def _first_places_and_sums(hashes: np.ndarray, counts: Sequence[np.ndarray] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct hash one of its places, and the sum of its ``counts``, which come in parts or else are 1."""
     order = np.argsort(hashes)
     hashes = hashes[order]
     starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    sums = np.diff(starts, append=len(order)) if counts is None else np.add.reduceat(counts[order], starts)
-    return grams.take(order[starts], axis=1), sums
+    del hashes
+    sums = np.add.reduceat(np.concatenate(counts)[order], starts) if counts else np.diff(starts, append=len(order))
+    return order[starts], sums
 
 
 def _shard_rows(kind: int, shards: Sequence[int], **columns: list) -> pa.RecordBatch:
@@ -270,8 +286,7 @@ def _shape_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"shape": shapes, "n": counts})
 
 
-def _count_rows(kind: int, grams: np.ndarray, counts: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    groups = _by_shard(shards)
+def _count_rows(kind: int, grams: np.ndarray, counts: np.ndarray, groups: dict[int, np.ndarray]) -> pa.RecordBatch:
     packed = [pack_grams(grams.take(places, axis=1), counts[places]) for places in groups.values()]
     return _shard_rows(kind, list(groups), grams=packed)
 
@@ -281,14 +296,16 @@ def _trigram_counts(vocabulary: Broadcast, grid: Grid, batches: Iterator[pa.Reco
         words, owners = words_of(texts)
         _, keys = ids_and_keys(words, owners, vocabulary.value)
         grams, counts = _counted(trigrams_of(keys, owners, len(texts))[0])
-        yield _count_rows(TRIGRAM_COUNTS, grams, counts, grid.of_trigrams(grams))
+        yield _count_rows(TRIGRAM_COUNTS, grams, counts, _by_shard(grid.of_trigrams(grams)))
 
 
 def _bigram_continuations(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard of trigrams, how many different words come before each bigram, sent to the shard of its last word."""
     for trigrams, _ in _unpacked(batches):
         grams, counts = _counted(bigram_of(trigrams))
-        yield _count_rows(BIGRAM_COUNTS, grams, counts, grid.of_words(grams[-1]))
+        del trigrams, _
+        yield _count_rows(BIGRAM_COUNTS, grams, counts, _by_shard(grid.of_words(grams[-1])))
+        del grams, counts
 
 
 def _lower_orders(grid: Grid, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,10 +321,11 @@ def _lower_orders(grid: Grid, shard: int, batches: Iterator[pa.RecordBatch]) ->
 
 def _bigrams_by_context(grid: Grid, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """Send each bigram from the shard of its last word to those of its context, with the word's unigram count."""
-    _, word_of, n_before = np.unique(grams[-1], return_inverse=True, return_counts=True)
+    _, word_of = distinct_and_places(grams[-1])
     places, shards = grid.of_bigrams(grams)
-    carrying = np.vstack([grams, n_before[word_of]]).take(places, axis=1)
-    return _count_rows(BIGRAM_COUNTS, carrying, counts[places], shards)
+    groups = {shard: places[chosen] for shard, chosen in _by_shard(shards).items()}
+    del places, shards
+    return _count_rows(BIGRAM_COUNTS, np.vstack([grams, np.bincount(word_of)[word_of]]), counts, groups)
 
 
 def _word_continuations(shard: int, grams: np.ndarray) -> pa.RecordBatch:
@@ -347,23 +365,33 @@ def _postings(
             yield _shard_rows(POSTINGS, list(due), grams=packed, keys=shard_keys)
 
 
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 class _Shard:
     """The counts of one shard. Those that it has not read are empty."""
 
     def __init__(self, shared: SharedEstimates):
         self.shared = shared
         for kind in (BIGRAM_COUNTS, TRIGRAM_COUNTS, UNIGRAM_COUNTS):
-            self.read(kind, np.empty((3, 0), np.int64), np.empty(0, np.int64))
-
-    def read(self, kind: int, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Take in the counts of one kind."""
-        if kind == BIGRAM_COUNTS:
-            self.bigrams = Order(grams[:2], counts, self.shared.bigram_discounts)
-            self.last_word_counts = GramTable(hash_of(grams[:2]), grams[2])
-        elif kind == TRIGRAM_COUNTS:
-            self.trigrams = Order(grams, counts, self.shared.trigram_discounts)
-        else:
+            self.read(kind, pack_grams(np.empty((3, 0), np.int64), np.empty(0, np.int64)))
+
+    def read(self, kind: int, packed: bytes | memoryview) -> None:
+        """Take in the counts of one kind. Their keys take most of the space, and are let go once they are hashed."""
+        grams, counts = unpack_grams(packed)
+        counts = _narrowed(counts)
+        if kind == UNIGRAM_COUNTS:
             self.word_counts = GramTable(hash_of(grams), counts)
+        elif kind == BIGRAM_COUNTS:
+            hashes, contexts, last_word_counts = hash_of(grams[:2]), hash_of(grams[:1]), _narrowed(grams[2])
+            del grams
+            self.bigrams = Order(hashes, contexts, counts, self.shared.bigram_discounts)
+            self.last_word_counts = GramTable(hashes, last_word_counts)
+        else:
+            hashes, contexts = hash_of(grams), hash_of(grams[:2])
+            del grams
+            self.trigrams = Order(hashes, contexts, counts, self.shared.trigram_discounts)
 
     def in_context(self, trigrams: np.ndarray) -> np.ndarray:
         """The probability of each last word, which for a rare word is divided by its probability ``alone``.
@@ -390,7 +418,7 @@ def _score_shard(shared: SharedEstimates, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         for kind, packed, keys in zip(batch["kind"].to_pylist(), batch["grams"], batch["keys"]):
             if kind != POSTINGS:
-                shard.read(kind, *unpack_grams(packed.as_py()))
+                shard.read(kind, _view_of(packed))
                 continue
             grams, places = unpack_grams(packed.as_py())
             # Shapes have the lowest ids, so packing has put the rare words first.

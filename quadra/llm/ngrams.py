@@ -131,11 +131,14 @@ class Grid:
 
 def hash_of(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each n-gram, by the mixing steps of SplitMix64."""
-    hashes, *later = grams.view(np.uint64)
+    first, *later = grams.view(np.uint64)
+    hashes = first.copy()
     for keys in later:
-        hashes = (hashes ^ hashes >> 30) * 0xBF58476D1CE4E5B9
-        hashes = (hashes ^ hashes >> 27) * 0x94D049BB133111EB
-        hashes = (hashes ^ hashes >> 31) + keys
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            hashes ^= hashes >> shift
+            hashes *= factor
+        hashes ^= hashes >> 31
+        hashes += keys
     return hashes
 
 
@@ -143,9 +146,12 @@ def pack_grams(grams: np.ndarray, values: np.ndarray) -> bytes:
     """Up to three rows of keys with an integer per column. Keys too long for ``pack`` follow it in full."""
     short = np.zeros(len(values), np.uint64)
     for keys in grams.view(np.uint64):
-        short = short << WORD_BITS | np.minimum(keys, WORD_MASK)
+        short <<= WORD_BITS
+        short |= np.minimum(keys, WORD_MASK)
     order = np.argsort(short)
-    head = pack(short[order], values[order])
+    short = short[order]
+    head = pack(short, values[order])
+    del short
     rows = (keys[order] for keys in grams.view(np.uint64))
     tail = b"".join(keys.compress(keys >= WORD_MASK).astype("<u8").tobytes() for keys in rows)
     return struct.pack(HEADER, len(grams), len(head)) + head + zstandard.compress(tail, 1)
@@ -157,8 +163,11 @@ def unpack_grams(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     short, values = unpack(packed[HEADER_BYTES : HEADER_BYTES + size])
     grams = short >> WORD_BITS * np.arange(n_rows)[::-1, None]
     grams &= WORD_MASK
+    del short
     long_keys = np.frombuffer(zstandard.decompress(packed[HEADER_BYTES + size :]), "<i8")
-    grams.put(np.flatnonzero(grams == WORD_MASK), long_keys)
+    for keys in grams:
+        places = np.flatnonzero(keys == WORD_MASK)
+        keys[places], long_keys = long_keys[: len(places)], long_keys[len(places) :]
     return grams, values
 
 
@@ -170,7 +179,7 @@ def pack(grams: np.ndarray, values: np.ndarray) -> bytes:
     """
     restarts, planes = np.zeros(len(grams), bool), []
     width = np.min_scalar_type(values.astype(np.uint64).max(initial=0)).itemsize
-    for field in [*grams.astype("<i8").view("<u2").reshape(-1, 4).T[::-1], values.astype(f"<u{width}")]:
+    for field in [*np.ascontiguousarray(grams, "<i8").view("<u2").reshape(-1, 4).T[::-1], values.astype(f"<u{width}")]:
         steps = np.diff(field, prepend=field.dtype.type(0))
         planes.extend(np.where(restarts, field, steps).view(np.uint8).reshape(-1, field.itemsize).T)
         restarts |= steps != 0

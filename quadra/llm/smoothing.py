@@ -36,12 +36,16 @@ class GramTable:
     """
 
     def __init__(self, hashes: np.ndarray, values: np.ndarray):
-        hashes, n_bits = hashes * SCATTER, max(len(hashes).bit_length(), 1)
-        order = np.argsort(hashes)
+        n_bits = max(len(hashes).bit_length(), 1)
         # The highest possible hash ends every search.
-        self.hashes, self.values, self.shift = np.append(hashes[order], ~np.uint64(0)), values[order], 64 - n_bits
-        sizes = np.bincount(self._leading_bits(self.hashes[:-1]) + 1, minlength=2**n_bits)
-        self.starts = np.cumsum(sizes, dtype=np.min_scalar_type(len(hashes)))
+        self.hashes, self.shift = np.append(hashes, ~np.uint64(0)), 64 - n_bits
+        scattered = self.hashes[:-1]
+        scattered *= SCATTER
+        self.values = values[np.argsort(scattered)]
+        scattered.sort()
+        self.starts = np.zeros(2**n_bits + 1, np.min_scalar_type(len(hashes)))
+        np.add.at(self.starts[1:], self._leading_bits(scattered), self.starts.dtype.type(1))
+        np.cumsum(self.starts, dtype=self.starts.dtype, out=self.starts)
 
     def find(self, grams: np.ndarray, default: float) -> np.ndarray:
         """The value of each n-gram, or ``default`` where it has none."""
@@ -59,15 +63,41 @@ class GramTable:
         return (hashes >> self.shift).view(np.int64)
 
 
+def distinct_and_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and the place of each key among them, in under half the memory that ``np.unique`` takes."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = keys[1:] != keys[:-1]
+    keys = keys[is_new]
+    places = np.empty(len(order), np.min_scalar_type(len(keys)))
+    places[order] = np.cumsum(is_new, dtype=places.dtype)
+    places -= 1
+    return keys, places
+
+
+def _discounted(contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct contexts, the share that the discounts free in each, and the share that each n-gram keeps."""
+    contexts, context_of = distinct_and_places(contexts)
+    totals = np.bincount(context_of, counts)
+    taken = discounts[np.minimum(counts, 3)]
+    leftovers = np.bincount(context_of, taken) / totals
+    shares = np.subtract(counts, taken, out=taken)
+    shares /= totals[context_of]
+    return contexts, leftovers, shares
+
+
 class Order:
-    """The n-grams of one length with their counts. It holds all n-grams of the contexts it knows."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        contexts, context_of = np.unique(hash_of(grams[:-1]), return_inverse=True)
-        taken = discounts[np.minimum(counts, 3)]
-        totals = np.bincount(context_of, counts)
-        self.leftovers = GramTable(contexts, np.bincount(context_of, taken) / totals)
-        self.shares = GramTable(hash_of(grams), (counts - taken) / totals[context_of])
+    """The n-grams of one length, given by their hashes, those of their contexts and their counts.
+
+    It holds all n-grams of the contexts it knows.
+    """
+
+    def __init__(self, hashes: np.ndarray, contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
+        contexts, leftovers, shares = _discounted(contexts, counts, discounts)
+        self.leftovers = GramTable(contexts, leftovers)
+        del contexts, leftovers
+        self.shares = GramTable(hashes, shares)
 
     def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of each last word in its context, given its probability in the shorter context."""
