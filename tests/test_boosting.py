@@ -3,6 +3,7 @@
 import pickle
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 import numpy as np
 import pytest
@@ -85,6 +86,17 @@ def test_a_tree_level_costs_one_stage(spark, split, scaler):
         assert stages(8) - stages(2) == 6 * 2
 
 
+def test_the_levels_of_several_trees_share_two_rdds(spark, split, scaler):
+    rows = labelled_rows(split.train, scaler, Boosting.seed).withColumn("is_held_out", F.col("draw") % 10 == 1)
+    context = spark.sparkContext
+    with settings(spark, SPREAD), binned_rows(rows, Boosting.max_bins) as binned:
+        before = context.emptyRDD().id()
+        with closing(boosted_trees._CachedResiduals(binned.blocks)) as residuals:
+            assert len(boosted_trees._boost(residuals.scan, binned.binning, Boosting(4, max_depth=3))) == 4
+        assert context.emptyRDD().id() - before - 1 == 2
+    assert context.getLocalProperty(boosted_trees.SCAN_ARGUMENTS) is None
+
+
 def test_scans_copy_the_residuals_but_not_the_bins(spark, split, scaler):
     rows = labelled_rows(split.train, scaler, Boosting.seed).withColumn("is_held_out", F.lit(False))
     with settings(spark, SPREAD), binned_rows(rows, Boosting.max_bins) as binned:
