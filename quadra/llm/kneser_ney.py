@@ -216,7 +216,7 @@ def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) ->
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Add up the partial counts of one shard, merging as they arrive so that memory follows the result."""
-    pa.default_memory_pool().release_unused()
+    _release_memory()
     parts, unmerged, allowed = [], 0, 0
     for part in _unpacked(batches):
         parts.append(part)
@@ -227,6 +227,12 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return _merged(parts) if unmerged else parts[0]
 
 
+def _release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, which would otherwise still count against the executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return (unpack_grams(_view_of(packed)) for batch in batches for packed in batch["grams"])
 
@@ -391,6 +397,7 @@ class _Shard:
         else:
             hashes, contexts = hash_of(grams), hash_of(grams[:2])
             del grams
+            _release_memory()
             self.trigrams = Order(hashes, contexts, counts, self.shared.trigram_discounts)
 
     def in_context(self, trigrams: np.ndarray) -> np.ndarray:
@@ -413,12 +420,13 @@ class _Shard:
 
 def _score_shard(shared: SharedEstimates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard's counts, which come first, and stream its postings past them."""
-    pa.default_memory_pool().release_unused()
+    _release_memory()
     shard = _Shard(shared)
     for batch in batches:
         for kind, packed, keys in zip(batch["kind"].to_pylist(), batch["grams"], batch["keys"]):
             if kind != POSTINGS:
                 shard.read(kind, _view_of(packed))
+                _release_memory()
                 continue
             grams, places = unpack_grams(packed.as_py())
             # Shapes have the lowest ids, so packing has put the rare words first.
