@@ -20,6 +20,12 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
     return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * SLICE_BYTES})
 
 
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, which would otherwise still count against the executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -10,9 +10,11 @@ are joined to the counts, and the sums come back by document. No text is shuffle
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quadra.llm.batches import offsets_of, text_slices, words_of
+from quadra.llm.batches import offsets_of, release_memory, text_slices, words_of
 from quadra.llm.ngrams import (
     FIRST_WORD,
     N_SHAPES,
@@ -35,13 +37,22 @@ from quadra.llm.ngrams import (
     word_ids,
 )
 from quadra.llm.smoothing import GramTable, Order, Unigrams, distinct_and_places, estimate_discounts, spectrum_of
-from quadra.runtime import max_broadcast_bytes, shuffle_partitions
+from quadra.runtime import max_broadcast_bytes, session_settings, shuffle_partitions
 from quadra.schema import InputError
 from quadra.sources.tables import pin_table
 
 COUNT_SCHEMA = "kind int, shard int, grams binary"
 SMALLEST_SIDE = 4
 
+# Spark copies a row several times on its way, so a shard's counts are cut into rows of at most so many n-grams.
+GRAMS_PER_ROW = 2**14
+
+# Parquet holds a whole page and row group in memory, and by default looks at their size only every 100 rows.
+SMALL_ROW_GROUPS = {"parquet.block.size": 2**21, "parquet.page.size": 2**16, "parquet.page.size.row.check.min": 1}
+
+# The bigrams of so many rows of trigrams are counted together.
+ROWS_PER_COUNT = 32
+
 # Partial counts wait to be merged until they number this share of the merged ones.
 UNMERGED_SHARE = 0.4
 
@@ -73,7 +84,7 @@ class SharedEstimates:
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``unigrams``, ``bigrams`` and ``trigrams`` have a row of packed counts per shard.
+    """``unigrams``, ``bigrams`` and ``trigrams`` have the packed counts of each shard, in rows of bounded size.
 
     Each bigram carries the unigram count of its last word as a third key.
     """
@@ -150,8 +161,9 @@ def fit_trigram_model(trusted: DataFrame, n_words: int = 8192, words_per_shard:
     grid = Grid(side, FIRST_WORD + sum(n > SPREAD_SHARE * total / side**2 for n in commonest.values()))
 
     trigrams = _sum_counts(texts.mapInArrow(partial(_trigram_counts, vocabulary, grid), COUNT_SCHEMA))
-    trigrams = pin_table(trigrams, "trigrams")
-    lower = pin_table(_lower_order_counts(trigrams, grid), "lower-orders")
+    with session_settings(trusted.sparkSession, SMALL_ROW_GROUPS):
+        trigrams = pin_table(trigrams, "trigrams")
+        lower = pin_table(_lower_order_counts(trigrams, grid), "lower-orders")
     bigrams, unigrams, spectrum = (
         lower.where(F.col("kind") == kind) for kind in (BIGRAM_COUNTS, UNIGRAM_COUNTS, BIGRAM_SPECTRUM)
     )
@@ -164,7 +176,7 @@ def fit_trigram_model(trusted: DataFrame, n_words: int = 8192, words_per_shard:
         bigram_discounts=estimate_discounts(_dense(spectrum, 4).tolist()),
         trigram_discounts=_discounts(trigrams),
     )
-    shard_words = _dense(trigrams.select("shard", "total"), side**2)
+    shard_words = _dense(trigrams.groupBy("shard").sum("total"), side**2)
     return TrigramModel(vocabulary, grid, trusted_bytes, shard_words, unigrams, bigrams, trigrams, shared)
 
 
@@ -204,19 +216,30 @@ def _shards_of(counts: DataFrame) -> GroupedData:
 
 
 def _sum_counts(counts: DataFrame) -> DataFrame:
+    def of_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sum_shard(key, batches, GRAMS_PER_ROW)
+
     schema = f"{COUNT_SCHEMA}, spectrum array<bigint>, total bigint, size bigint"
-    return _shards_of(counts).applyInArrow(_sum_shard, schema)
+    return _shards_of(counts).applyInArrow(of_shard, schema)
 
 
-def _sum_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_shard(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch], max_grams: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """A shard's counts, in rows of up to ``max_grams``. N-grams with the same words share a row, to compress well."""
     grams, counts = _summed(batches)
-    summary = {"spectrum": [spectrum_of(counts)], "total": [counts.sum()], "size": [len(counts)]}
-    yield _shard_rows(key[0].as_py(), [key[1].as_py()], grams=[pack_grams(grams, counts)], **summary)
+    release_memory()
+    order = np.argsort((grams[0] << 32 | grams[-1].astype(np.uint32)).view(np.uint64))
+    for places in np.array_split(order, math.ceil(len(order) / (max_grams or len(order)))):
+        own = counts[places]
+        summary = {"spectrum": [spectrum_of(own)], "total": [own.sum()], "size": [len(own)]}
+        packed = pack_grams(grams.take(places, axis=1), own)
+        yield _shard_rows(key[0].as_py(), [key[1].as_py()], grams=[packed], **summary)
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Add up the partial counts of one shard, merging as they arrive so that memory follows the result."""
-    _release_memory()
+    release_memory()
     parts, unmerged, allowed = [], 0, 0
     for part in _unpacked(batches):
         parts.append(part)
@@ -227,12 +250,6 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return _merged(parts) if unmerged else parts[0]
 
 
-def _release_memory() -> None:
-    """Give back what Arrow and NumPy have freed, which would otherwise still count against the executor."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     return (unpack_grams(_view_of(packed)) for batch in batches for packed in batch["grams"])
 
@@ -242,9 +259,12 @@ def _view_of(packed: pa.BinaryScalar) -> memoryview:
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of the partial counts. They are joined a row of keys at a time, so that they are never held twice."""
+    """Empty the list of partial counts into their sum. Keys are joined a row at a time, so none is held twice."""
     grams, counts = zip(*parts)
+    parts.clear()
     places, sums = _first_places_and_sums(np.concatenate(list(map(hash_of, grams))), counts)
+    del counts
+    release_memory()
     merged = np.empty((len(grams[0]), len(places)), np.int64)
     for row, keys in zip(merged, zip(*grams)):
         np.concatenate(keys).take(places, out=row, mode="clip")
@@ -306,10 +326,11 @@ def _trigram_counts(vocabulary: Broadcast, grid: Grid, batches: Iterator[pa.Reco
 
 
 def _bigram_continuations(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per shard of trigrams, how many different words come before each bigram, sent to the shard of its last word."""
-    for trigrams, _ in _unpacked(batches):
-        grams, counts = _counted(bigram_of(trigrams))
-        del trigrams, _
+    """Per run of trigrams, how many different words come before each bigram, sent to the shard of its last word."""
+    rows = (bigram_of(trigrams) for trigrams, _ in _unpacked(batches))
+    while run := list(islice(rows, ROWS_PER_COUNT)):
+        grams, counts = _counted(np.hstack(run))
+        del run
         yield _count_rows(BIGRAM_COUNTS, grams, counts, _by_shard(grid.of_words(grams[-1])))
         del grams, counts
 
@@ -372,7 +393,16 @@ def _postings(
 
 
 def _narrowed(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return counts.astype(np.min_scalar_type(-1 - counts.max(initial=0)))
+
+
+def _hashed(kind: int, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The columns from which a shard builds its table of this kind."""
+    if kind == UNIGRAM_COUNTS:
+        return hash_of(grams), _narrowed(counts)
+    if kind == BIGRAM_COUNTS:
+        return hash_of(grams[:1]), hash_of(grams[:2]), _narrowed(counts), _narrowed(grams[2])
+    return hash_of(grams[:2]), hash_of(grams), _narrowed(counts)
 
 
 class _Shard:
@@ -381,24 +411,18 @@ class _Shard:
     def __init__(self, shared: SharedEstimates):
         self.shared = shared
         for kind in (BIGRAM_COUNTS, TRIGRAM_COUNTS, UNIGRAM_COUNTS):
-            self.read(kind, pack_grams(np.empty((3, 0), np.int64), np.empty(0, np.int64)))
+            self.read(kind, [pack_grams(np.empty((3, 0), np.int64), np.empty(0, np.int64))])
 
-    def read(self, kind: int, packed: bytes | memoryview) -> None:
-        """Take in the counts of one kind. Their keys take most of the space, and are let go once they are hashed."""
-        grams, counts = unpack_grams(packed)
-        counts = _narrowed(counts)
+    def read(self, kind: int, rows: Iterable[bytes | memoryview]) -> None:
+        """Take in all counts of one kind. Their keys take most of the space, and are hashed a row at a time."""
+        columns = list(map(np.concatenate, zip(*[_hashed(kind, *unpack_grams(packed)) for packed in rows])))
+        release_memory()
         if kind == UNIGRAM_COUNTS:
-            self.word_counts = GramTable(hash_of(grams), counts)
+            self.word_counts = GramTable(*columns)
         elif kind == BIGRAM_COUNTS:
-            hashes, contexts, last_word_counts = hash_of(grams[:2]), hash_of(grams[:1]), _narrowed(grams[2])
-            del grams
-            self.bigrams = Order(hashes, contexts, counts, self.shared.bigram_discounts)
-            self.last_word_counts = GramTable(hashes, last_word_counts)
+            self.bigrams = Order(self.shared.bigram_discounts, columns)
         else:
-            hashes, contexts = hash_of(grams), hash_of(grams[:2])
-            del grams
-            _release_memory()
-            self.trigrams = Order(hashes, contexts, counts, self.shared.trigram_discounts)
+            self.trigrams = Order(self.shared.trigram_discounts, columns)
 
     def in_context(self, trigrams: np.ndarray) -> np.ndarray:
         """The probability of each last word, which for a rare word is divided by its probability ``alone``.
@@ -407,27 +431,30 @@ class _Shard:
         """
         bigrams, common_counts = bigram_of(trigrams), self.shared.common_counts
         is_rare = trigrams[-1].view(np.uint64) >= len(common_counts)
-        counts = common_counts[np.where(is_rare, 0, trigrams[-1])]
-        counts[is_rare] = self.last_word_counts.find(bigrams.compress(is_rare, axis=1), 0)
+        bigram_counts, last_word_counts = self.bigrams.counts.find(bigrams)
+        counts = np.where(is_rare, last_word_counts, common_counts[np.where(is_rare, 0, trigrams[-1])])
         alone = self.shared.unigrams.of_counts(counts)
-        probabilities = self.trigrams.interpolate(trigrams, self.bigrams.interpolate(bigrams, alone))
+        (trigram_counts,) = self.trigrams.counts.find(trigrams)
+        after_one_word = self.bigrams.interpolate(bigrams, bigram_counts, alone)
+        probabilities = self.trigrams.interpolate(trigrams, trigram_counts, after_one_word)
         return probabilities / np.where(is_rare, alone, 1.0)
 
     def alone(self, rare_words: np.ndarray) -> np.ndarray:
         """The probability of each rare word without context."""
-        return self.shared.unigrams.of_words(self.word_counts.find(rare_words[-1:], 0), rare_words[0])
+        return self.shared.unigrams.of_words(*self.word_counts.find(rare_words[-1:]), rare_words[0])
 
 
 def _score_shard(shared: SharedEstimates, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard's counts, which come first, and stream its postings past them."""
-    _release_memory()
+    release_memory()
     shard = _Shard(shared)
-    for batch in batches:
-        for kind, packed, keys in zip(batch["kind"].to_pylist(), batch["grams"], batch["keys"]):
-            if kind != POSTINGS:
-                shard.read(kind, _view_of(packed))
-                _release_memory()
-                continue
+    rows = (row for batch in batches for row in zip(batch["kind"].to_pylist(), batch["grams"], batch["keys"]))
+    for kind, own_rows in groupby(rows, itemgetter(0)):
+        if kind != POSTINGS:
+            shard.read(kind, (_view_of(packed) for _, packed, _ in own_rows))
+            release_memory()
+            continue
+        for _, packed, keys in own_rows:
             grams, places = unpack_grams(packed.as_py())
             # Shapes have the lowest ids, so packing has put the rare words first.
             n_rare = np.count_nonzero(grams[0].view(np.uint64) < N_SHAPES)

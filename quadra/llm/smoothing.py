@@ -30,34 +30,35 @@ def estimate_discounts(spectrum: Sequence[int]) -> np.ndarray:
 
 
 class GramTable:
-    """A value for each of some distinct n-grams, given by their hashes.
+    """Columns of values for some distinct n-grams, given by their ``hashes``, which the table takes over and sorts.
 
     The leading bits of a hash say where in the sorted ones its search starts, which is seldom more than a step away.
     """
 
-    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+    def __init__(self, hashes: np.ndarray, *columns: np.ndarray):
         n_bits = max(len(hashes).bit_length(), 1)
-        # The highest possible hash ends every search.
-        self.hashes, self.shift = np.append(hashes, ~np.uint64(0)), 64 - n_bits
-        scattered = self.hashes[:-1]
-        scattered *= SCATTER
-        self.values = values[np.argsort(scattered)]
-        scattered.sort()
+        hashes *= SCATTER
+        order = np.argsort(hashes)
+        # The zeros after the last n-gram stand for all that the table lacks.
+        self.columns = [np.pad(values[order], (0, 1)) for values in columns]
+        del order
+        hashes.sort()
+        self.size, self.shift = len(hashes), 64 - n_bits
+        self.hashes = hashes if self.size else np.zeros(1, np.uint64)
         self.starts = np.zeros(2**n_bits + 1, np.min_scalar_type(len(hashes)))
-        np.add.at(self.starts[1:], self._leading_bits(scattered), self.starts.dtype.type(1))
+        np.add.at(self.starts[1:], self._leading_bits(hashes), self.starts.dtype.type(1))
         np.cumsum(self.starts, dtype=self.starts.dtype, out=self.starts)
 
-    def find(self, grams: np.ndarray, default: float) -> np.ndarray:
-        """The value of each n-gram, or ``default`` where it has none."""
-        found, wanted = np.full(grams.shape[1], default), hash_of(grams) * SCATTER
+    def find(self, grams: np.ndarray) -> list[np.ndarray]:
+        """Each column's value for each n-gram, or 0 where it has none."""
+        wanted = hash_of(grams) * SCATTER
         places = self.starts.take(self._leading_bits(wanted)).astype(np.intp)
-        behind = np.flatnonzero(self.hashes.take(places) < wanted)
+        behind = np.flatnonzero((self.hashes.take(places, mode="clip") < wanted) & (wanted <= self.hashes[-1]))
         while len(behind):
             places[behind] += 1
             behind = behind.compress(self.hashes.take(places[behind]) < wanted[behind])
-        known = np.flatnonzero((self.hashes.take(places) == wanted) & (places < len(self.values)))
-        found[known] = self.values.take(places[known])
-        return found
+        places = np.where(self.hashes.take(places, mode="clip") == wanted, places, self.size)
+        return [values.take(places) for values in self.columns]
 
     def _leading_bits(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self.shift).view(np.int64)
@@ -77,31 +78,38 @@ def distinct_and_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _discounted(contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct contexts, the share that the discounts free in each, and the share that each n-gram keeps."""
-    contexts, context_of = distinct_and_places(contexts)
-    totals = np.bincount(context_of, counts)
-    taken = discounts[np.minimum(counts, 3)]
-    leftovers = np.bincount(context_of, taken) / totals
-    shares = np.subtract(counts, taken, out=taken)
-    shares /= totals[context_of]
-    return contexts, leftovers, shares
+    """The distinct contexts, the total count of each, and the share that the discounts free in it.
+
+    ``contexts`` is sorted in place.
+    """
+    counts = counts[np.argsort(contexts)]
+    contexts.sort()
+    is_new = np.ones(len(contexts), bool)
+    is_new[1:] = contexts[1:] != contexts[:-1]
+    contexts, starts = contexts[is_new], np.flatnonzero(is_new)
+    totals = np.add.reduceat(counts, starts, dtype=np.min_scalar_type(-1 - int(counts.sum())))
+    leftovers = np.add.reduceat(discounts[np.minimum(counts, 3)], starts)
+    leftovers /= totals
+    return contexts, totals, leftovers
 
 
 class Order:
-    """The n-grams of one length, given by their hashes, those of their contexts and their counts.
+    """The n-grams of one length. It holds all n-grams of the contexts it knows.
 
-    It holds all n-grams of the contexts it knows.
+    ``columns`` are the hashes of their contexts, their own hashes, their counts, and any more values to look up with
+    those. The hashes are taken out of the list, so that they are never held twice.
     """
 
-    def __init__(self, hashes: np.ndarray, contexts: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        contexts, leftovers, shares = _discounted(contexts, counts, discounts)
-        self.leftovers = GramTable(contexts, leftovers)
-        del contexts, leftovers
-        self.shares = GramTable(hashes, shares)
+    def __init__(self, discounts: np.ndarray, columns: list[np.ndarray]):
+        self.discounts, counts = discounts, columns[2]
+        self.contexts = GramTable(*_discounted(columns.pop(0), counts, discounts))
+        self.counts = GramTable(columns.pop(0), *columns)
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of each last word in its context, given its probability in the shorter context."""
-        return self.shares.find(grams, 0.0) + self.leftovers.find(grams[:-1], 1.0) * lower
+    def interpolate(self, grams: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of each last word, given its n-gram's count and its probability in the shorter context."""
+        totals, leftovers = self.contexts.find(grams[:-1])
+        shares = (counts - self.discounts.take(np.minimum(counts, 3))) / np.maximum(totals, 1)
+        return shares + np.where(totals > 0, leftovers, 1.0) * lower
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from quadra.llm.kneser_ney import TRIGRAM_COUNTS, SharedEstimates, _score_shard, _sum_shard
+from quadra.llm import kneser_ney
+from quadra.llm.kneser_ney import TRIGRAM_COUNTS, SharedEstimates, _score_shard, _sum_shard, fit_trigram_model
 from quadra.llm.ngrams import pack_grams, unpack_grams
 from quadra.llm.smoothing import estimate_discounts
+from quadra.sources.tables import small_table
+from tests.llm.corpus import prose
 
 N_GRAMS = 300_000
 
@@ -47,3 +51,21 @@ def test_serving_a_shard_takes_little_more_than_twice_its_counts(grams):
     shared = SharedEstimates(None, np.zeros(800, np.int64), discounts, discounts)
     _, peak = output_and_peak_bytes(_score_shard(shared, iter([batch_of(grams)])))
     assert peak / N_GRAMS < 80
+
+
+def test_a_large_shard_passes_through_spark_in_small_rows(spark, grams):
+    packed = batch_of(grams)["grams"][0].as_py()
+    summed = kneser_ney._sum_counts(small_table(spark, [(TRIGRAM_COUNTS, 0, packed)] * 2, kneser_ney.COUNT_SCHEMA))
+    size, total, largest = summed.agg(F.sum("size"), F.sum("total"), F.max(F.length("grams"))).first()
+    assert (size, total) == (N_GRAMS, 2 * N_GRAMS) and largest < 2**19
+
+
+def test_cutting_the_counts_into_rows_changes_no_score(spark, monkeypatch):
+    texts = small_table(spark, [(seed, prose(seed, 150)) for seed in range(40)], "key bigint, text string").coalesce(2)
+    whole = fit_trigram_model(texts.where("key < 30"))
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_ROW", 20)
+    monkeypatch.setattr(kneser_ney, "ROWS_PER_COUNT", 3)
+    cut = fit_trigram_model(texts.where("key < 30"))
+    assert cut.trigrams.count() > 5 * whole.trigrams.count()
+    assert cut.shard_words.tolist() == whole.shard_words.tolist()
+    assert sorted(cut.log_perplexities(texts).collect()) == sorted(whole.log_perplexities(texts).collect())
