@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quadra.llm.batches import bytes_of, offsets_of, ranges, small_batches, strings_of, text_slices
 from quadra.llm.documents import unused_name
 from quadra.llm.genetic_packing import BIN_TYPE, Island
-from quadra.llm.tokenizer import ID_TYPE, ChunkTokenizer, broadcast_tokenizer, split_all_chunks
+from quadra.llm.tokenizer import ID_TYPE, broadcast_tokenizer, split_all_chunks, worker_tokenizer
 from quadra.operators.ordering import with_position
 from quadra.runtime import shuffle_partitions
 from quadra.schema import InputError
@@ -148,13 +148,11 @@ def evolve_island(residents: pa.Table, capacity: int, search: Search) -> pa.Tabl
 
 
 def _piece_batches(
-    definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
     for batch, texts in text_slices(batches):
-        tokenizer = tokenizer or ChunkTokenizer(definition.value)
         chunks, first_chunks = split_all_chunks(texts)
-        data, offsets = bytes_of(tokenizer.encode_all(chunks))
+        data, offsets = bytes_of(worker_tokenizer(tokenizer).encode_all(chunks))
         bounds = offsets[first_chunks] // ID_TYPE.itemsize
         ids = np.insert(data.view(ID_TYPE), bounds[1:], end_id)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadra.llm.batches import offsets_of, ranges, run_sums, text_slices
 from quadra.llm.segment_tree import LEAF_CHUNKS, ROOT, SegmentTree
-from quadra.llm.tokenizer import ID_TYPE, ChunkTokenizer, broadcast_tokenizer, split_all_chunks
+from quadra.llm.tokenizer import ID_TYPE, ChunkTokenizer, broadcast_tokenizer, split_all_chunks, worker_tokenizer
 from quadra.operators.ordering import with_rank
 from quadra.sources.tables import pin_table
 
@@ -71,9 +71,8 @@ def _index_rows(doc_ids: pa.Array, texts: pa.Array, trees: list[SegmentTree], **
 
 
 def _index_batches(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
     for batch, texts in text_slices(batches):
-        tokenizer = tokenizer or ChunkTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition)
         chunks, first_chunks = split_all_chunks(texts)
         tokens = pc.binary_length(tokenizer.encode_all(chunks)).to_numpy() // ID_TYPE.itemsize
         n_leaves = -(-np.diff(first_chunks) // LEAF_CHUNKS)
@@ -90,9 +89,8 @@ def _index_batches(definition: Broadcast, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _edit_batches(definition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = None
     for batch, texts in text_slices(batches):
-        tokenizer = tokenizer or ChunkTokenizer(definition.value)
+        tokenizer = worker_tokenizer(definition)
         trees = list(map(SegmentTree, _integer_lists(batch["char_tree"]), _integer_lists(batch["token_tree"])))
         scripts = [script or [] for script in batch["edits"].to_pylist()]
         edited, reencoded = zip(*map(partial(_run_script, tokenizer), texts.to_pylist(), trees, scripts))

@@ -9,16 +9,20 @@ seen before need not be encoded again.
 import os
 import re
 import string
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
-from quadra.llm.batches import bytes_of, offsets_of, strings_of
+from quadra.llm.batches import bytes_of, offsets_of, release_memory, strings_of
 from quadra.schema import InputError
 
 ID_TYPE = np.dtype("<u4")
@@ -47,7 +51,14 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     definition = Path(path).read_text(encoding="utf-8")
     if not ChunkTokenizer(definition).respects_chunks(PROBE):
         raise InputError(f"The tokenizer {path} does not encode words independently of each other")
-    return spark.sparkContext.broadcast(definition)
+    return spark.sparkContext.broadcast(SimpleNamespace(definition=definition, tokenizer=None))
+
+
+def worker_tokenizer(broadcast: Broadcast) -> "ChunkTokenizer":
+    """A Python worker builds a ``broadcast_tokenizer`` once, so its later tasks know the chunks of its earlier ones."""
+    held = broadcast.value
+    held.tokenizer = held.tokenizer or ChunkTokenizer(held.definition)
+    return held.tokenizer
 
 
 def split_chunks(text: str) -> list[str]:
@@ -70,6 +81,42 @@ def split_all_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings_of(data, cuts), np.searchsorted(cuts, offsets)
 
 
+class ChunkTable:
+    """``chunks`` and their ``ids`` in flat arrays, which take a third of the space of a dictionary.
+
+    A chunk is looked up by its hash and then compared, so chunks with equal hashes are never confused.
+    """
+
+    def __init__(self):
+        # The highest possible hash ends every search, at the empty chunk.
+        self.chunks, self.ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.array([~np.uint64(0)]), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(values.nbytes for values in (self.chunks, self.ids, self._hashes, self._places))
+
+    def ids_of(self, chunks: pa.LargeStringArray, encode: Callable[[list[str]], list[bytes]]) -> pa.LargeBinaryArray:
+        """The ids of distinct chunks. Those that the table lacks are encoded and added."""
+        spellings = chunks.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(chunks))
+        order = np.argsort(hashes)
+        slots, places = np.searchsorted(self._hashes, hashes[order]), np.empty(len(chunks), np.int32)
+        places[order] = self._places[slots]
+        is_new = pc.not_equal(self.chunks.take(places), chunks).to_numpy(zero_copy_only=False)[order]
+        new, slots = order[is_new], slots[is_new]
+        places[new] = len(self.chunks) + np.arange(len(new))
+
+        unseen = chunks.take(new)
+        ids = pa.array(encode(unseen.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        self.chunks = pa.concat_arrays([self.chunks, unseen])
+        self.ids = pa.concat_arrays([self.ids, ids])
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        release_memory()
+        return self.ids.take(places)
+
+
 class ChunkTokenizer:
     """A tokenizer with a bounded memory of the chunks it has encoded. Ids are little-endian 32-bit bytes."""
 
@@ -79,31 +126,38 @@ class ChunkTokenizer:
         self._tokenizer.no_padding()
         self._memo: dict[str, bytes] = {}
         self._memo_bytes = 0
+        self._table = ChunkTable()
 
     def encode(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk."""
         if self._memo_bytes > MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
         unseen = [chunk for chunk in chunks if chunk not in self._memo]
-        for start in range(0, len(unseen), CHUNKS_PER_CALL):
-            self._remember(unseen[start : start + CHUNKS_PER_CALL])
+        if unseen:
+            ids = self._encode_unseen(unseen)
+            self._memo.update(zip(unseen, ids))
+            self._memo_bytes += MEMO_ENTRY_BYTES * len(unseen) + sum(map(len, unseen)) + sum(map(len, ids))
         return list(map(self._memo.__getitem__, chunks))
 
     def encode_all(self, chunks: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each of very many chunks. Only the distinct ones pass through Python."""
-        coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return pa.array(self.encode(distinct), pa.large_binary()).take(coded.indices)
+        if self._table.nbytes > MEMO_BYTES:
+            self._table = ChunkTable()
+        coded = chunks.cast(pa.large_string()).dictionary_encode()
+        return self._table.ids_of(coded.dictionary, self._encode_unseen).take(coded.indices)
 
     def respects_chunks(self, text: str) -> bool:
         """Whether encoding ``text`` chunk by chunk gives the same ids as encoding it whole."""
         whole = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
         return whole.tobytes() == b"".join(self.encode(split_chunks(text)))
 
-    def _remember(self, chunks: list[str]) -> None:
+    def _encode_unseen(self, chunks: list[str]) -> list[bytes]:
+        starts = range(0, len(chunks), CHUNKS_PER_CALL)
+        return [ids for start in starts for ids in self._encode_together(chunks[start : start + CHUNKS_PER_CALL])]
+
+    def _encode_together(self, chunks: list[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
         bounds = pairwise((offsets_of(counts) * ID_TYPE.itemsize).tolist())
-        self._memo.update(zip(chunks, [ids[start:end] for start, end in bounds]))
-        self._memo_bytes += MEMO_ENTRY_BYTES * len(chunks) + sum(map(len, chunks)) + len(ids)
+        return [ids[start:end] for start, end in bounds]

@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quadra.llm import tokenizer as tokenizing
 from quadra.llm.batches import bytes_of
+from quadra.llm.packing import _piece_batches
 from quadra.llm.tokenizer import (
     ID_TYPE,
     ChunkTokenizer,
@@ -53,3 +55,25 @@ def test_a_tokenizer_that_sees_chunks_differently_is_refused(spark, tmp_path):
     tokenizer.save(f"{tmp_path}/prefixed.json")
     with pytest.raises(InputError, match="independently"):
         broadcast_tokenizer(spark, f"{tmp_path}/prefixed.json")
+
+
+def test_a_later_task_of_a_worker_encodes_only_the_chunks_that_are_new(spark, monkeypatch):
+    broadcast, encoded = broadcast_tokenizer(spark, tokenizer_file(TOKENIZERS[0])), []
+
+    def encode(tokenizer: Tokenizer, chunks: list[str], plain=Tokenizer.encode, **options):
+        encoded.extend(chunks)
+        return plain(tokenizer, chunks, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode", encode)
+    for text in ("the red fox", "the red owl"):
+        assert list(_piece_batches(broadcast, 2048, 0, iter([pa.record_batch({"doc_id": [1], "text": [text]})])))
+    assert sorted(encoded) == [" fox", " owl", " red", "the"]
+
+
+@pytest.mark.parametrize("setting, value", [("xxh3_64_intdigest", len), ("MEMO_BYTES", 0)], ids=["collisions", "full"])
+def test_equal_hashes_and_a_full_memory_change_no_id(monkeypatch, setting, value):
+    monkeypatch.setattr(tokenizing, setting, value)
+    tokenizer = ChunkTokenizer(Path(tokenizer_file(TOKENIZERS[0])).read_text(encoding="utf-8"))
+    for text in ("the red fox", "", "the old owl saw the red fox", "a fox, an owl"):
+        data, _ = bytes_of(tokenizer.encode_all(split_all_chunks(pa.array([text]))[0]))
+        assert np.frombuffer(data, ID_TYPE).tolist() == whole_ids(TOKENIZERS[0], text)
