@@ -230,11 +230,13 @@ def _sum_shard(
     grams, counts = _summed(batches)
     release_memory()
     order = np.argsort((grams[0] << 32 | grams[-1].astype(np.uint32)).view(np.uint64))
-    for places in np.array_split(order, math.ceil(len(order) / (max_grams or len(order)))):
-        own = counts[places]
+    for values in (*grams, counts):
+        values[:] = values[order]
+    del order
+    n_rows = math.ceil(len(counts) / (max_grams or len(counts)))
+    for own_grams, own in zip(np.array_split(grams, n_rows, axis=1), np.array_split(counts, n_rows)):
         summary = {"spectrum": [spectrum_of(own)], "total": [own.sum()], "size": [len(own)]}
-        packed = pack_grams(grams.take(places, axis=1), own)
-        yield _shard_rows(key[0].as_py(), [key[1].as_py()], grams=[packed], **summary)
+        yield _shard_rows(key[0].as_py(), [key[1].as_py()], grams=[pack_grams(own_grams, own)], **summary)
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
