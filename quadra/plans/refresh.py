feature_refresh: merge only the stored rows that updates can reach

Symptom: Applying panel updates shuffled 207 MB for 17 MB of input.
Evidence: The whole history of each updated series crossed three shuffles (115 MB), and measuring the series for hot keys repeated them on the keys (15 MB).
Fix: Take each series from two rows before its earliest update, and merge those rows with the updates once, for both the measurement and the lags.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 601 s, shuffle 3.27 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.18 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 2150 -> 1769 s, shuffle 19.09 -> 11.92 GB, spill 0.24 -> 0.21 GB, read 6.40 -> 6.37 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 612 -> 540 s, shuffle 3.22 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.16 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -135,12 +135,11 @@ class StoredFeatures:
             return {**STANDARD.earlier_rows(window, MEASURES), "refreshed": sees_update}
 
         new = _as_updates(updates)
-        updated_series = materialize(new.select("id").distinct())
-        stored = self.table.combine(lookup(self.table.read_uncombined(), updated_series, ["id"], "inner"))
         rows = new.withColumn("is_updated", F.lit(True)).unionByName(
-            stored.select(*new.columns, F.lit(False).alias("is_updated"))
+            self._within_reach(new).select(*new.columns, F.lit(False).alias("is_updated"))
         )
-        series = newest_rows(rows, F.max("is_updated").alias("is_updated"))
+        # Materialized, or measuring the series for the lookback would repeat the shuffles that merge them.
+        series = materialize(newest_rows(rows, F.max("is_updated").alias("is_updated")))
         refreshed = with_lookback(series, ["id"], ["date"], STANDARD.reach, look_back).where("refreshed")
         self.table.upsert(STANDARD.derive(refreshed.drop("is_updated"), MEASURES), label)
 
@@ -148,6 +147,16 @@ class StoredFeatures:
         """All feature rows. ``refreshed`` marks those that any update has caused to be recomputed."""
         return self.table.read().select(*KEYS, "refreshed", *MEASURES, *DERIVED)
 
+    def _within_reach(self, updates: DataFrame) -> DataFrame:
+        """The current rows of each updated series, starting with those that its earliest update looks back at."""
+        updated_series = materialize(updates.groupBy("id").agg(F.min(F.to_date("date")).alias("first_update")))
+        stored = lookup(self.table.read_uncombined(), updated_series, ["id"], "inner")
+        # A null date sorts last in its series, so a row that cannot be compared is kept.
+        is_earlier = F.coalesce(F.col("date") < F.col("first_update"), F.lit(False))
+        rows = _last_dates(stored.where(is_earlier), STANDARD.reach).unionByName(stored.where(~is_earlier))
+        # A load is combined when it is written, so only a second one can repeat a key.
+        return self.table.combine(rows) if self.table.n_loads() > 1 else rows.select(self.table.columns)
+
 
 class StoredLatestFeatures:
     """The newest feature row of each series.
@@ -183,6 +192,12 @@ def newest_rows(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return rows.groupBy(KEYS).agg(*newest, F.max("update_no").alias("update_no"), *aggregates)
 
 
+def _last_dates(rows: DataFrame, count: int) -> DataFrame:
+    """All rows on the last ``count`` dates of each series. Each task drops its older ones before the shuffle."""
+    age = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc("date")))
+    return rows.withColumn("age", age).where(F.col("age") <= count).drop("age")
+
+
 def _require_first_load(table: MergeTable) -> None:
     if table.n_loads() and not table.has_load(INITIAL_LOAD):
         raise InputError(f"The table at {table.path} has taken updates, which an initial panel would overwrite")
