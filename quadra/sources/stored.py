feature_refresh: drop replaced rows by key when reading the table

Symptom: Reading the refreshed feature table back shuffled 44 of the query's 111 MB.
Evidence: 295,477 replaced and replacing rows were grouped with all 25 columns, only to pick the later load of each key.
Fix: Anti-join the first load to the keys of the later ones and append their rows. Where the later loads are small, only keys are shuffled, to rule out hash collisions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 601 s, shuffle 3.27 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.18 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 2150 -> 1769 s, shuffle 19.09 -> 11.92 GB, spill 0.24 -> 0.21 GB, read 6.40 -> 6.37 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1711 -> 1711 MB; with hot keys, at 1 GB of input CPU 612 -> 540 s, shuffle 3.22 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.16 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -133,17 +133,23 @@ class MergeTable(_LoadedTable):
             return self._read(list(folders))
         (oldest, *newer), (oldest_size, *sizes) = folders, folders.values()
         if sum(sizes) > min(oldest_size / 4, max_broadcast_bytes(self.spark)):
-            return self.combine(self._read(list(folders))).select(self.columns)
+            return self._combine_all(oldest, newer)
 
         base, changes, key = self._read([oldest]), self._read(newer), F.xxhash64(*self.keys)
         touched = broadcast_if_small(changes.select(key.alias("_touched")))
         affected, untouched = (base.join(touched, key == F.col("_touched"), how) for how in ("left_semi", "left_anti"))
-        return untouched.unionByName(self.combine(affected.unionByName(changes)))
+        return untouched.unionByName(self._combine_affected(affected, newer))
 
     def read_uncombined(self) -> DataFrame:
         """The stored rows as they are, for a reader that picks a few keys and combines only those."""
         return self._read(list(self._folders()))
 
+    def _combine_all(self, oldest: str, newer: Sequence[str]) -> DataFrame:
+        return self.combine(self._read([oldest, *newer])).select(self.columns)
+
+    def _combine_affected(self, affected: DataFrame, newer: Sequence[str]) -> DataFrame:
+        return self.combine(affected.unionByName(self._read(newer)))
+
 
 class UpsertTable(MergeTable):
     """A table in which the row of the latest load replaces any with the same ``keys``."""
@@ -155,6 +161,21 @@ class UpsertTable(MergeTable):
         """Insert or replace ``rows``, which have distinct keys."""
         self.merge(rows.withColumn("load_no", F.lit(self.n_loads())), label)
 
+    def _combine_all(self, oldest: str, newer: Sequence[str]) -> DataFrame:
+        return self._not_replaced(self._read([oldest]), newer).unionByName(self._replacements(newer))
+
+    def _combine_affected(self, affected: DataFrame, newer: Sequence[str]) -> DataFrame:
+        # A row stays only if its key merely shares a hash with a newer one. Looking for one shuffles just the keys.
+        kept, replacements = self._not_replaced(affected, newer), self._replacements(newer)
+        return kept.unionByName(replacements) if kept.count() else replacements
+
+    def _not_replaced(self, rows: DataFrame, newer: Sequence[str]) -> DataFrame:
+        replaced = self._read(newer).select(*self.keys)
+        return rows.join(replaced, [rows[key].eqNullSafe(replaced[key]) for key in self.keys], "left_anti")
+
+    def _replacements(self, newer: Sequence[str]) -> DataFrame:
+        return self.combine(self._read(newer)) if len(newer) > 1 else self._read(newer)
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = [F.max_by(name, "load_no").alias(name) for name in self.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*latest).select(self.columns)

@@ -1,5 +1,6 @@
 """Stored tables take each load once, touch only what it affects, and survive a stop."""
 
+import re
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from quadra.schema import UPDATE_SCHEMA
 from quadra.sources.filesystem import write_json
 from quadra.sources.stored import FOLDERS_PER_MERGE, AppendTable, UpsertTable
 from quadra.sources.tables import load_table
-from tests.support import assert_matches_sql, assert_same_rows, file_states
+from tests.support import assert_matches_sql, assert_same_rows, file_states, plan_of
 
 SCHEMA = "key int, value string"
 
@@ -30,6 +31,34 @@ def test_a_failed_merge_leaves_the_earlier_state_and_can_be_repeated(spark, tmp_
     assert_same_rows(reopened().read().drop("load_no"), [(0, "a"), (1, "c"), (3, "d")])
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_replacing_rows_are_read_without_a_shuffle(spark, tmp_path, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(spark.range(5000).selectExpr("int(id) AS key", "'old' AS value"), "first")
+    table.upsert(spark.createDataFrame([(1, "new")], SCHEMA), "second")
+    rows = table.read()
+    assert not re.search("Aggregate" if is_large else "Aggregate|hashpartitioning", plan_of(rows))
+    assert_same_rows(rows.groupBy("value").count(), [("old", 4999), ("new", 1)])
+
+
+@pytest.mark.parametrize("n_others", [0, 20_000])
+def test_upserts_tell_null_keys_and_keys_of_equal_hash_apart(spark, tmp_path, n_others):
+    schema = "a int, b int, value string"
+    table = UpsertTable(spark, str(tmp_path), schema, ["a", "b"])
+    others = spark.range(n_others).selectExpr("int(id)", "-1", "'other'")
+    # Hashing skips nulls, so the first two keys have the same hash.
+    first = [(1, None, "old"), (None, 1, "kept"), (None, None, "old"), (2, 2, "old")]
+    table.upsert(spark.createDataFrame(first, schema).union(others), "first")
+    loads = {"second": [(1, None, "new"), (None, None, "new"), (2, 2, "new")] * 2, "empty": [], "third": [(2, 2, None)]}
+    for label, rows in loads.items():
+        table.upsert(spark.createDataFrame(rows, schema), label)
+        last = (2, 2, None, 3) if label == "third" else (2, 2, "new", 1)
+        expected = [(1, None, "new", 1), (None, 1, "kept", 0), (None, None, "new", 1), last]
+        assert_same_rows(table.read().where("value IS DISTINCT FROM 'other'"), expected)
+
+
 def test_small_loads_are_merged_now_and_then_and_a_large_one_is_left_alone(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(100_000), "large")
