series_coverage: count from narrow marks in one pass over each series

Symptom: The coverage report shuffled 54 MB for 14 MB of input.
Evidence: Five measures crossed the lag shuffle only to be tested for null (33 MB), and finding the gaps moved all 865,775 rows twice more (21 MB).
Fix: Lag only each row's month and a mark for known measures and a usable price, so that gaps come from the same window and only totals per series move on. That window keeps the session's partition count, so its sorts do not grow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 252 -> 218 s, shuffle 0.59 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 169 -> 36 MB; at 6 GB of input CPU 606 -> 443 s, shuffle 3.55 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 575 -> 42 MB; with hot keys, at 1 GB of input CPU 250 -> 234 s, shuffle 0.59 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 169 -> 36 MB.

@@ -1,20 +1,25 @@
 """Each series along the calendar: growth, spikes, gaps and coverage.
 
 Rows are first reduced to one per series and month, so a window never holds more rows than there are
-months, however many rows its series has.
+months, however many rows its series has. Coverage needs no such window: it reads its gaps off the lags.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quadra.functions.dates import month_number
 from quadra.functions.names import column
 from quadra.functions.numbers import finite, is_finite
-from quadra.operators.features import STANDARD, with_temporal_features
-from quadra.operators.split import split_stored_rows
+from quadra.operators.features import LAGGED_MEASURES, STANDARD, with_temporal_features
+from quadra.operators.listings import coerce_numeric
+from quadra.operators.split import IS_USABLE, split_stored_rows
 from quadra.operators.timeline import DEFAULT_FRACTION
-from quadra.runtime import materialize
-from quadra.schema import TARGET
+from quadra.runtime import materialize, session_settings
+from quadra.schema import TARGET, present
 
 
 def priced_rows(panel: DataFrame) -> DataFrame:
@@ -108,37 +113,55 @@ def calendar_features(panel: DataFrame) -> DataFrame:
 
 def series_coverage(panel: DataFrame, fraction: float = DEFAULT_FRACTION) -> DataFrame:
     """Each series' span and gaps, and how many of its rows end up on each side of the split."""
-    featured = with_temporal_features(panel)
-    is_complete = F.least(*[column(name).isNotNull() for name in featured.columns])
-    rows = materialize(featured.select("id", "date", TARGET, is_complete.alias("is_complete")))
+    featured = with_temporal_features(_coverage_marks(panel), measures=[TARGET, "month"])
+    is_complete = F.col("is_filled") & _all_known(STANDARD.names([TARGET]))
+    gap = _gap_after("month_L1", following="month").cast("bigint")
+    # The marks compress so well that Spark, left to choose, would merge them into too few and too large sorts.
+    with session_settings(panel.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = materialize(featured.select("id", "date", TARGET, is_complete.alias("is_complete"), gap.alias("gap")))
     split = split_stored_rows(rows.where("is_complete"), [], fraction)
 
     sides = ("train", "test", "rejected", "incomplete")
-    months = (
+    return (
         rows.withColumn("side", F.when(F.col("is_complete"), split.side).otherwise("incomplete"))
-        .groupBy("id", month_number("date").alias("month"))
+        .groupBy("id")
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
             F.count("*").alias("n_rows"),
+            F.sum("gap").alias("n_missing_months"),
+            F.max("gap").alias("longest_gap"),
             *[F.count_if(F.col("side") == side).alias(f"n_{side}") for side in sides],
         )
-        .withColumn("gap", _gap_after().cast("bigint"))
     )
-    return months.groupBy("id").agg(
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("gap").alias("n_missing_months"),
-        F.max("gap").alias("longest_gap"),
-        *[F.sum(f"n_{side}").alias(f"n_{side}") for side in sides],
+
+
+def _coverage_marks(panel: DataFrame) -> DataFrame:
+    """What decides each row's side in the split, without the values of its measures, which are costly to shuffle.
+
+    ``is_filled`` says that the row itself lacks nothing. The price becomes 0 if a model can train on it and -1 if
+    not. It becomes null if any measure is unknown, so its lags are null exactly where those of some measure are.
+    """
+    measures = present(LAGGED_MEASURES, panel.columns)
+    own_columns = [name for name in panel.columns if name not in STANDARD.names(measures)]
+    return coerce_numeric(panel, measures).select(
+        "id",
+        "date",
+        month_number("date").alias("month"),
+        F.when(_all_known(measures), F.when(F.expr(IS_USABLE), 0.0).otherwise(-1.0)).alias(TARGET),
+        _all_known(own_columns).alias("is_filled"),
     )
 
 
+def _all_known(names: Iterable[str]) -> Column:
+    return reduce(and_, [column(name).isNotNull() for name in names])
+
+
 def _by_month() -> WindowSpec:
     return Window.partitionBy("id").orderBy("month")
 
 
-def _gap_after() -> Column:
-    """The number of months missing between this row and the next one of its series."""
-    return F.coalesce(F.lead("month").over(_by_month()) - F.col("month") - 1, F.lit(0))
+def _gap_after(month: str = "month", following: str | None = None) -> Column:
+    """The number of months missing between ``month`` and the ``following`` one, by default that of the next row."""
+    next_month = F.col(following) if following else F.lead(month).over(_by_month())
+    return F.greatest(next_month - F.col(month) - 1, F.lit(0))
