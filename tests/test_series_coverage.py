@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from quadra.operators import features
+from quadra.operators import features, ordering
 from quadra.operators.series import series_coverage
 from quadra.runtime import MAX_GROUP_ROWS
 from tests.support import assert_same_rows, plan_of, settings
@@ -52,5 +52,12 @@ def test_coverage_of_null_keys_repeats_and_unknown_values(spark, max_group_rows)
     )
 
 
+def test_a_hot_series_is_sorted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "materialize", ranges := Mock(wraps=ordering.materialize))
+    with settings(spark, {MAX_GROUP_ROWS: 4}):
+        series_coverage(spark.createDataFrame([row(1, 1, day) for day in range(1, 32)], SCHEMA))
+    assert ranges.call_args.args[0].rdd.getNumPartitions() > 1
+
+
 def test_an_empty_panel_has_no_coverage(spark):
     assert series_coverage(spark.createDataFrame([], SCHEMA)).collect() == []
